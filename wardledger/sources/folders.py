@@ -1,0 +1,149 @@
+"""Folders on any file system that Spark can reach, with outputs that appear whole or not at all.
+
+An output is written under a hidden draft name and then renamed. Whatever it replaces is kept under ``_replaced``,
+so a mistaken path or run can be undone. The only thing ever deleted here is a draft that the same call created.
+Spark's readers skip names that begin with an underscore. Each folder is meant to have one writer at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+REPLACED = "_replaced"
+INCOMING = "_incoming"
+
+
+def unique_token() -> str:
+    """A name part that no other run will pick."""
+    return uuid.uuid4().hex[:16]
+
+
+def write_counted(rows: DataFrame, path: str) -> int:
+    """Write Parquet to a path that must not exist yet, counting the rows on the way."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    return written.get["rows"]
+
+
+class Folder:
+    """A folder that need not exist yet. Methods take names relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __repr__(self) -> str:
+        return f"Folder({self.path!r})"
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, self.path_of(name))
+
+    def path_of(self, name: str) -> str:
+        """The full path of an entry. Names may come from data, so they cannot lead out of the folder."""
+        if ".." in name.split("/"):
+            raise ValueError(f"{name!r} leads out of {self.path}")
+        return f"{self.path}/{name}"
+
+    def exists(self, name: str = "") -> bool:
+        """Whether the entry, or without a name the folder itself, exists."""
+        return self._fs.exists(self._at(name))
+
+    def is_file(self) -> bool:
+        """Whether the path turns out to be a plain file."""
+        return self._fs.isFile(self._at(""))
+
+    def create(self, name: str = "") -> None:
+        """Make a subfolder, or without a name the folder itself, along with missing parents."""
+        self._fs.mkdirs(self._at(name))
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted relative names that match a glob, leaving out hidden entries."""
+        depth = pattern.count("/") + 1
+        found = self._fs.globStatus(self._at(pattern)) or []
+        paths = (status.getPath().toString().split("/")[-depth:] for status in found)
+        return sorted("/".join(parts) for parts in paths if not parts[-1].startswith(("_", ".")))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        stream = self._fs.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small text file, failing if the name is taken."""
+        draft = f"_draft-{unique_token()}"
+        stream = self._fs.create(self._at(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, name)
+
+    def move(self, source: str, name: str) -> None:
+        """Rename an entry to a name that must be free."""
+        if self.exists(name):
+            raise FileExistsError(self.path_of(name))
+        self._rename(source, name)
+
+    def replace(self, source: str, name: str) -> None:
+        """Rename an entry, first setting aside whatever has that name."""
+        if not self.exists(name):
+            self._rename(source, name)
+            return
+        self.recover()
+        self.create(INCOMING)
+        self._rename(source, f"{INCOMING}/{name}")
+        self.recover()
+
+    def recover(self) -> None:
+        """Complete any replacement that stopped between setting the old entry aside and moving the new one in."""
+        for waiting in self.names(f"{INCOMING}/*"):
+            name = waiting.removeprefix(f"{INCOMING}/")
+            self.set_aside(name)
+            self._rename(waiting, name)
+
+    def set_aside(self, name: str) -> None:
+        """Take an entry out of view, if it exists, and keep it under ``_replaced``."""
+        if self.exists(name):
+            self.create(REPLACED)
+            self._rename(name, f"{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{unique_token()}-{name}")
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """Name a new hidden subfolder to write in. What has not been moved out is removed on leaving."""
+        name = f"_draft-{unique_token()}"
+        try:
+            yield name
+        finally:
+            self._fs.delete(self._at(name), True)
+
+    def temporary(self, label: str) -> Folder:
+        """Make a new, uniquely named subfolder that is removed when the Spark application ends."""
+        name = f"{label}-{unique_token()}"
+        self.create(name)
+        self._fs.deleteOnExit(self._at(name))
+        return self / name
+
+    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store rows as the Parquet table ``name`` in place of any earlier one and return them as stored."""
+        with self.draft() as draft:
+            rows.write.partitionBy(*partition_by).parquet(self.path_of(draft))
+            self.replace(draft, name)
+        return self.spark.read.schema(rows.schema).parquet(self.path_of(name)).select(rows.columns)
+
+    def _at(self, name: str):
+        return self._hadoop_path(self.path_of(name))
+
+    def _rename(self, source: str, name: str) -> None:
+        if not self._fs.rename(self._at(source), self._at(name)):
+            raise OSError(f"could not move {self.path_of(source)} to {self.path_of(name)}")

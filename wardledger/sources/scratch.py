@@ -1,0 +1,58 @@
+"""Working space that every executor can reach, so that intermediate results outlive the loss of any of them."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from wardledger.sources.folders import Folder, unique_token
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardledger-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Folder:
+    """A new, empty folder in the shared working space. It lasts as long as the Spark application."""
+    return Folder(spark, shared_root(spark)).temporary(f"wardledger-{label}")
+
+
+@contextmanager
+def scratch_database(spark: SparkSession) -> Iterator[str]:
+    """Create a catalog database in the shared working space, give its name and drop it on leaving."""
+    name = f"wardledger_{unique_token()}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION :path", {"path": scratch_folder(spark, "database").path})
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them back from the shared working space.
+
+    This cuts the lineage like ``checkpoint()``, but the copy is columnar and Spark learns its true size, which
+    lets it choose the joins that follow.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step").path_of("rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """:func:`materialize`, also counting the rows (that meet a condition) without a second job."""
+    seen = Observation()
+    count = F.count("*") if condition is None else F.count_if(condition)
+    stored = materialize(rows.observe(seen, count.alias("rows")))
+    return stored, seen.get["rows"]
