@@ -28,7 +28,10 @@ def id_number(value: Column, data_type: DataType) -> Column:
 
 
 def id_text(value: Column, data_type: DataType) -> Column:
-    """The id as text. Whole floats become plain digits, where a cast would give '1.2345678E7'."""
+    """The id as text. Whole floats become plain digits, where a cast would give '1.2345678E7'.
+
+    A float beyond the bigint range keeps its significant digits and is filled up with zeros.
+    """
     as_cast = value.cast("string")
     if is_float(data_type):
         beyond_bigint = F.when(value == F.rint(value), F.format_string("%.0f", value))

@@ -1,9 +1,10 @@
 """The risk that a patient misses an appointment, from what was known when it was booked."""
 
+import operator
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,26 +76,23 @@ def predict_missed(booked: DataFrame, train_due_by: date, booked_from: date, due
     site_totals = materialize(
         training.groupBy("site_id").agg(F.count("*").alias("site_booked"), F.count_if("missed").alias("site_missed"))
     )
-
-    def with_features(rows: DataFrame) -> DataFrame:
-        # A training row is taken out of its own site's rate, or the rate would give its label away.
-        own, own_missed = for_training.cast("int"), (for_training & F.col("missed")).cast("int")
-        n_others = F.col("site_booked") - own
-        site_excess = (F.col("site_missed") - own_missed - overall * n_others) / (n_others + SITE_PRIOR_APPOINTMENTS)
-        features = (F.coalesce(value.cast("double"), F.lit(0.0)) for value in (site_excess, *_predictors()))
-        with_site = join_dimension(rows, site_totals, ["site_id"], "left")
-        return with_site.withColumn("features", array_to_vector(F.array(*features)))
-
-    labelled = with_features(training).select("features", F.col("missed").cast("double").alias("label"))
+    training, with_site = (join_dimension(rows, site_totals, ["site_id"], "left") for rows in (training, scored))
+    label = F.col("missed").cast("double")
+    # A training row is taken out of its own site's totals, which would otherwise give its label away.
+    training = training.withColumns({"site_booked": F.col("site_booked") - 1, "site_missed": F.col("site_missed") - label})
+    features = [F.coalesce(value.cast("double"), F.lit(0.0)) for value in _predictors(overall)]
+    labelled = training.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))
     model = LogisticRegression(regParam=10 / n_appointments, tol=1e-4).fit(labelled)
-    risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(with_features(scored)).select(*scored.columns, risk.alias("risk"))
+    log_odds = model.intercept + sum(map(operator.mul, features, model.coefficients.toArray().tolist()))
+    return with_site.select(*scored.columns, (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 
-def _predictors() -> list[Column]:
+def _predictors(overall_rate: float) -> list[Column]:
     age = completed_years(F.col("birthdate"), F.col("day"))
     gender = F.trim("gender")
+    site_excess = F.col("site_missed") - overall_rate * F.col("site_booked")
     return [
+        site_excess / (F.col("site_booked") + SITE_PRIOR_APPOINTMENTS),
         F.log1p("n_booked"),
         F.col("n_missed") / (F.col("n_booked") + 1),
         F.col("lateness"),

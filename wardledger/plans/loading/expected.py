@@ -21,7 +21,7 @@ FILLNA_DEFAULT = "SELECT * REPLACE (coalesce(gender, 'Unknown') AS gender) FROM
 CAST_KEY_STRING = f"""
 SELECT lab_id, site_id,
        CASE WHEN isinf(patient_id) THEN replace(CAST(patient_id AS VARCHAR), 'inf', 'Infinity')
-            WHEN patient_id = floor(patient_id) THEN CAST(CAST(patient_id AS HUGEINT) AS VARCHAR)
+            WHEN patient_id = floor(patient_id) THEN CAST(CAST(CAST(patient_id AS VARCHAR) AS HUGEINT) AS VARCHAR)
             ELSE CAST(patient_id AS VARCHAR) END AS patient_id
 FROM ({DROPNA_KEY})
 """

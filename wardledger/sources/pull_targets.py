@@ -55,7 +55,7 @@ class ParquetTarget(PullTarget):
     def __init__(self, folder: Folder, columns: StructType | None = None) -> None:
         self.folder = folder
         self.name = folder.path.rpartition("/")[2]
-        self._known: dict[int | None, StructType] = {} if columns is None else {None: columns}
+        self._schema_as_of: dict[int | None, StructType] = {} if columns is None else {None: columns}
 
     def pulls(self) -> list[int]:
         """The stored pull numbers in rising order."""
@@ -73,16 +73,17 @@ class ParquetTarget(PullTarget):
 
     def schema(self) -> StructType | None:
         latest = self.latest_pull()
-        if latest is not None and latest not in self._known:
+        if latest is not None and latest not in self._schema_as_of:
             reader = self.folder.spark.read.option("recursiveFileLookup", True)
-            self._known[latest] = reader.parquet(self.folder.path_of(f"{PULL}={latest}")).schema
-        return self._known.get(latest)
+            self._schema_as_of[latest] = reader.parquet(self.folder.path_of(f"{PULL}={latest}")).schema
+        return self._schema_as_of.get(latest)
 
     def read(self) -> DataFrame:
         columns = self.schema()
         if columns is None:
             raise FileNotFoundError(f"{self.folder.path} holds no pulls")
-        return self.folder.spark.read.schema(StructType(list(columns)).add(PULL, "integer")).parquet(self.folder.path)
+        spark, stamped = self.folder.spark, StructType(list(columns)).add(PULL, "integer")
+        return spark.read.schema(stamped).parquet(self.folder.path) if self.pulls() else empty_frame(spark, stamped)
 
     def append(self, rows: DataFrame, pull_number: int) -> int:
         rows = self._with_table_columns(rows)
@@ -90,7 +91,7 @@ class ParquetTarget(PullTarget):
             written = write_counted(rows, self.folder.path_of(draft))
             if written:
                 self.folder.move(draft, f"{PULL}={pull_number}")
-        self._known.setdefault(pull_number if written else None, rows.schema)
+        self._schema_as_of[self.latest_pull()] = rows.schema
         return written
 
     def put_part(self, rows: DataFrame, pull_number: int, part: str) -> None:
@@ -114,8 +115,7 @@ class ParquetTarget(PullTarget):
             rows.write.partitionBy(PULL).parquet(self.folder.path_of(draft))
             for name in (self.folder / draft).names():
                 self.folder.replace(f"{draft}/{name}", name)
-                self._known[int(name.partition("=")[2])] = rows.drop(PULL).schema
-        self._known.setdefault(None, rows.drop(PULL).schema)
+        self._schema_as_of[self.latest_pull()] = rows.drop(PULL).schema
 
     def retire(self, pull_number: int) -> None:
         """Take a pull out of the table."""
