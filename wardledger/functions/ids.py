@@ -28,14 +28,15 @@ def id_number(value: Column, data_type: DataType) -> Column:
 
 
 def id_text(value: Column, data_type: DataType) -> Column:
-    """The id as text. Whole floats become plain digits, where a cast would give '1.2345678E7'.
+    """The id as text. Floats become plain digits, where a cast would give '1.2345678E7'.
 
     A float beyond the bigint range keeps its significant digits and is filled up with zeros.
     """
     as_cast = value.cast("string")
     if is_float(data_type):
         beyond_bigint = F.when(value == F.rint(value), F.format_string("%.0f", value))
-        return F.coalesce(id_number(value, data_type).cast("string"), beyond_bigint, as_cast)
+        fraction = F.when(F.abs(value) > 1, F.rtrim(value.try_cast("decimal(38,20)").cast("string"), F.lit("0")))
+        return F.coalesce(id_number(value, data_type).cast("string"), beyond_bigint, fraction, as_cast)
     if isinstance(data_type, DecimalType):
         return F.when(value == F.floor(value), F.floor(value).cast("string")).otherwise(as_cast)
     return as_cast
