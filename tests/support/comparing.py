@@ -53,6 +53,6 @@ def assert_same_rows(actual: DataFrame | pa.Table | list, expected: DataFrame |
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """Fail unless the names, types and rows are those that DuckDB gives."""
-    got, wanted = actual.toArrow(), duck(data_dir).execute(sql).to_arrow_table()
+    got, wanted = actual.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
     assert [(field.name, field.type) for field in got.schema] == [(field.name, field.type) for field in wanted.schema]
     assert_same_rows(got, wanted)
