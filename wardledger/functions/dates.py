@@ -89,7 +89,7 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def time_slot(moment: Column, seconds: int) -> Column:
     """The number of the slot that a wall-clock time falls in, when time is cut into slots of equal length."""
-    return F.floor(F.floor(seconds_between(midnight(date(1970, 1, 1)), moment)).cast("bigint") / seconds)
+    return F.floor((moment - midnight(date.min)).cast("bigint") / seconds)
 
 
 def clock_parts(seconds: Column) -> list[Column]:

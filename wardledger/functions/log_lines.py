@@ -1,4 +1,8 @@
-"""The lines that reporting runs write to their log."""
+"""The lines that reporting runs write to their log.
+
+A line is checked against its pattern once; its parts are then cut out by position, which is far cheaper than
+matching again for each of them.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,28 +10,35 @@ from pyspark.sql import functions as F
 from wardledger.functions.dates import PADDED_DAY
 
 # '2024-05-14 03:34:10,046 - INFO - message', and the messages that describe a site's task.
-TIMED_LINE = rf"(?s)\A({PADDED_DAY} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9],[0-9]{{3}}) - ([A-Z]+) - (.*)\z"
-TASK_MESSAGE = r"\A(begin|done|fail) step=([A-Za-z0-9_]+) site=([0-9]{1,18})(?: errno=([0-9]+))?\z"
+TIMED_LINE = rf"\A{PADDED_DAY} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9],[0-9]{{3}} - [A-Z]+ - "
+TASK_MESSAGE = r"\A(?:begin|done|fail) step=[A-Za-z0-9_]+ site=[0-9]{1,18}(?: errno=[0-9]+)?\z"
+STAMP_LENGTH = len("2024-05-14 03:34:10,046")
+SEPARATOR = " - "
 
 # MySQL's error number for a deadlock.
-DEADLOCK_ERRNO = "1213"
+DEADLOCK_ERRNO = 1213
 
 
 def timed_parts(line: Column) -> list[Column]:
-    """``logged_at``, ``level`` and ``message``. The time is null unless the whole line has the logging format."""
-    stamp = F.translate(F.regexp_extract(line, TIMED_LINE, 1), ",", ".")
+    """``logged_at``, ``level`` and ``message`` of a line that matches ``TIMED_LINE``. No such day gives no time."""
+    stamp = F.replace(F.substring(line, 1, STAMP_LENGTH), F.lit(","), F.lit("."))
+    stamp_and_level = F.substring_index(line, SEPARATOR, 2)
     return [
         stamp.try_cast("timestamp_ntz").alias("logged_at"),
-        F.regexp_extract(line, TIMED_LINE, 2).alias("level"),
-        F.regexp_extract(line, TIMED_LINE, 3).alias("message"),
+        F.substring_index(stamp_and_level, SEPARATOR, -1).alias("level"),
+        F.substr(line, F.length(stamp_and_level) + len(SEPARATOR) + 1).alias("message"),
     ]
 
 
 def task_parts(message: Column) -> list[Column]:
-    """``event``, ``step``, ``site_id`` and ``errno`` of a message that matches ``TASK_MESSAGE``."""
+    """``event``, ``step``, ``site_id`` and ``is_deadlock`` of a message that matches ``TASK_MESSAGE``."""
+
+    def value(word: int) -> Column:
+        return F.substring_index(F.substring_index(message, " ", word), "=", -1)
+
     return [
-        F.regexp_extract(message, TASK_MESSAGE, 1).alias("event"),
-        F.regexp_extract(message, TASK_MESSAGE, 2).alias("step"),
-        F.regexp_extract(message, TASK_MESSAGE, 3).try_cast("bigint").alias("site_id"),
-        F.regexp_extract(message, TASK_MESSAGE, 4).alias("errno"),
+        value(1).alias("event"),
+        value(2).alias("step"),
+        value(3).try_cast("bigint").alias("site_id"),
+        (message.startswith("fail ") & message.endswith(f" errno={DEADLOCK_ERRNO}")).alias("is_deadlock"),
     ]

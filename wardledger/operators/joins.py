@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.session import shuffle_partitions
+from wardledger.sources.scratch import materialize
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -24,10 +25,15 @@ MOST_HOT_KEYS = 2_000
 
 
 def join_dimension(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinKind = "inner") -> DataFrame:
-    """Join to a table with a few rows per site, file or call. It is cheap to repeat, so every key is salted."""
-    if _is_broadcast(dimension):
+    """Join to a table with a few rows per site, file or call. ``rows`` is shuffled only if that table is large.
+
+    Spark takes a summary of a large table to be large itself, so such a dimension is stored to learn its true size.
+    """
+    if not _fits_broadcast(dimension):
+        dimension = materialize(dimension)
+    if _fits_broadcast(dimension):
         return rows.join(dimension, list(on), how)
-    return _salted_join(rows, dimension, on, how, F.lit(True))
+    return _salted_join(rows, dimension, on, how, is_hot=F.lit(True))
 
 
 def join_splitting_hot_keys(rows: DataFrame, other: DataFrame, on: Sequence[str], how: JoinKind = "inner") -> DataFrame:
@@ -35,7 +41,7 @@ def join_splitting_hot_keys(rows: DataFrame, other: DataFrame, on: Sequence[str]
 
     Finding those keys takes one more pass over the key columns of ``rows``; materialize it first if it is costly.
     """
-    if _is_broadcast(other) or (how == "inner" and _is_broadcast(rows)):
+    if _fits_broadcast(other) or _fits_broadcast(rows):
         return rows.join(other, list(on), how)
     key = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in rows.select(*on).schema))
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -43,10 +49,10 @@ def join_splitting_hot_keys(rows: DataFrame, other: DataFrame, on: Sequence[str]
     hot_keys = [row["key"] for row in heavy.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()]
     if not hot_keys:
         return rows.join(other, list(on), how)
-    return _salted_join(rows, other, on, how, key.isin(hot_keys))
+    return _salted_join(rows, other, on, how, is_hot=key.isin(hot_keys))
 
 
-def _is_broadcast(rows: DataFrame) -> bool:
+def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

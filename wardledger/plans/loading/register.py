@@ -38,8 +38,9 @@ def merge_register(source: DataFrame, table: KeyedTable) -> None:
         .when(F.col("new") != F.col("old"), "updated")
         .otherwise("unchanged")
     )
-    merged = incoming.join(stored, same_key(incoming, stored, PATIENT_KEY), "full").select(
-        *(F.coalesce(incoming[key], stored[key]).alias(key) for key in PATIENT_KEY),
+    paired = incoming.alias("source").join(stored.alias("held"), same_key("source", "held", PATIENT_KEY), "full")
+    merged = paired.select(
+        *(F.coalesce(f"source.{key}", f"held.{key}").alias(key) for key in PATIENT_KEY),
         F.coalesce("new", "old").alias("details"),
         action.alias("action"),
         "last_action",

@@ -28,7 +28,9 @@ def with_site_month(visits: DataFrame) -> DataFrame:
 def count_visits(visits: DataFrame, *keys: str) -> DataFrame:
     """The distinct visits and patients per key; the keys must include the site."""
     per_patient = visits.groupBy(*keys, "patient_id").agg(F.count_distinct("visit_id").alias("n_visits"))
-    return per_patient.groupBy(*keys).agg(F.sum("n_visits").alias("n_visits"), F.count("patient_id").alias("n_patients"))
+    return per_patient.groupBy(*keys).agg(
+        F.sum("n_visits").alias("n_visits"), F.count("patient_id").alias("n_patients")
+    )
 
 
 def area_rollup(visits: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -73,7 +75,8 @@ def rolling_patients(visits: DataFrame, sites: DataFrame, window: ReportWindow,
         .groupBy("site_id", day)
         .agg(F.sum("n_visits").alias("n_visits"), F.sum("change").alias("change"))
     )
-    calendar = sites.withColumn("report_date", F.explode(reach.days())).join(changes, ["site_id", "report_date"], "left")
+    site_days = sites.withColumn("report_date", F.explode(reach.days()))
+    calendar = site_days.join(changes, ["site_id", "report_date"], "left")
     n_patients = F.sum("change").over(Window.partitionBy("site_id").orderBy(day))
     counted = calendar.fillna(0).select("site_id", day, "n_visits", n_patients.alias(f"n_patients_{days}d"))
     return counted.where(day >= window.start)

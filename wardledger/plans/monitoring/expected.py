@@ -10,7 +10,9 @@ FROM run_log
 WHERE regexp_full_match(line_text, '(?s)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - [A-Z]+ - .*') AND year(logged_at) > 0
 """
 
-_SITE_DAYS = f"SELECT site_id, DATE '2024-01-01' + CAST(unnest(range(366)) AS INT) AS report_date FROM ({DISTINCT_SITES})"
+_SITE_DAYS = f"""
+SELECT site_id, DATE '2024-01-01' + CAST(unnest(range(366)) AS INT) AS report_date FROM ({DISTINCT_SITES})
+"""
 
 _PLACED_VISITS = """
 SELECT DISTINCT *, CAST(date_trunc('month', event_ts) AS DATE) AS month_start FROM visits

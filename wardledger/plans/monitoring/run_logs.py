@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.dates import clock_parts, seconds_between
-from wardledger.functions.log_lines import DEADLOCK_ERRNO, TASK_MESSAGE, task_parts, timed_parts
+from wardledger.functions.log_lines import TASK_MESSAGE, TIMED_LINE, task_parts, timed_parts
 
 
 def task_audit(run_log: DataFrame) -> DataFrame:
     """Per run, step and site: the attempts, the deadlocks, how the task ended and how long it took."""
     task_lines = _timed_lines(run_log).where(F.col("message").rlike(TASK_MESSAGE))
-    events = task_lines.select("log_id", "run_id", "logged_at", *task_parts(F.col("message")))
+    events = task_lines.select("log_id", "run_id", "logged_at", *task_parts(F.col("message"))).distinct()
     last_event = F.max_by("event", F.struct("logged_at", "log_id"))
     status = F.when(last_event == "done", "succeeded").when(last_event == "fail", "failed").otherwise("unfinished")
     return events.groupBy("run_id", "step", "site_id").agg(
         F.count_if(F.col("event") == "begin").alias("n_attempts"),
-        F.count_if((F.col("event") == "fail") & (F.col("errno") == DEADLOCK_ERRNO)).alias("n_deadlocks"),
+        F.count_if("is_deadlock").alias("n_deadlocks"),
         status.alias("status"),
         F.min("logged_at").alias("started_at"),
         (seconds_between(F.min("logged_at"), F.max("logged_at")) * 1000).cast("bigint").alias("elapsed_ms"),
@@ -24,19 +24,18 @@ def task_audit(run_log: DataFrame) -> DataFrame:
 
 def run_times(run_log: DataFrame) -> DataFrame:
     """Per run: when it began, how long it took, its errors and whether it reached its end."""
-    return (
-        _timed_lines(run_log)
-        .groupBy("run_id")
-        .agg(
-            F.min("logged_at").alias("started_at"),
-            *clock_parts(seconds_between(F.min("logged_at"), F.max("logged_at"))),
-            F.count_if(F.col("level") == "ERROR").alias("n_errors"),
-            F.bool_or(F.col("message") == "run closed").alias("finished"),
-        )
+    flags = (F.col("level") == "ERROR").alias("is_error"), (F.col("message") == "run closed").alias("closes")
+    lines = _timed_lines(run_log).select("log_id", "run_id", "logged_at", *flags).distinct()
+    return lines.groupBy("run_id").agg(
+        F.min("logged_at").alias("started_at"),
+        *clock_parts(seconds_between(F.min("logged_at"), F.max("logged_at"))),
+        F.count_if("is_error").alias("n_errors"),
+        F.bool_or("closes").alias("finished"),
     )
 
 
 def _timed_lines(run_log: DataFrame) -> DataFrame:
-    """Each line in the logging format once; traces and cut-off lines are left out."""
-    parsed = run_log.select("log_id", "run_id", *timed_parts(F.col("line_text")))
-    return parsed.where(F.col("logged_at").isNotNull()).distinct()
+    """The lines in the logging format, copies included; traces and cut-off lines are left out."""
+    line = F.col("line_text")
+    parsed = run_log.where(line.rlike(TIMED_LINE)).select("log_id", "run_id", *timed_parts(line))
+    return parsed.where(F.col("logged_at").isNotNull())

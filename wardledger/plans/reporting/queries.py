@@ -21,7 +21,7 @@ from wardledger.plans.reporting.site_sql import SqlJob, run_sql_job
 from wardledger.plans.staging.area import StagingArea
 from wardledger.sources.report_files import read_site_files
 from wardledger.sources.scratch import scratch_database, scratch_folder
-from wardledger.sources.tables import CARE_TABLES, Tables
+from wardledger.sources.tables import CARE_TABLES, PATIENT_KEY, Tables
 
 SQL_FOLDER = Path(__file__).with_name("sql")
 SITE_JOB_SCHEMA = """facility string, site_id bigint, category string, n_patients bigint, n_records bigint,
@@ -91,7 +91,9 @@ def requested_site_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every valid request with the visits of its site and period by gender."""
     tables = Tables(spark, data_dir)
     definition = SQL_FOLDER / "visits_by_gender.sql"
-    return run_requests(definition, tables["report_requests"], {"visits": tables["visits"]}, tables["facilities"])
+    # Copies are removed first, while each visit is still there once rather than once per request.
+    visits = tables["visits"].select("visit_id", *PATIENT_KEY, "gender", "event_ts").distinct()
+    return run_requests(definition, tables["report_requests"], {"visits": visits}, tables["facilities"])
 
 
 def report_site_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

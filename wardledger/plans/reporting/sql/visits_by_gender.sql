@@ -5,9 +5,6 @@ SELECT request_id,
        count(*) AS n_visits,
        count(DISTINCT patient_id) AS n_patients,
        max(event_ts) AS last_ts
-FROM (
-    SELECT DISTINCT request_id, site_id, visit_id, patient_id, gender, event_ts
-    FROM visits
-    WHERE CAST(event_ts AS DATE) BETWEEN {start_date} AND {end_date}
-)
+FROM visits
+WHERE CAST(event_ts AS DATE) BETWEEN {start_date} AND {end_date}
 GROUP BY request_id, site_id, gender;

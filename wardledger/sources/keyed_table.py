@@ -5,67 +5,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.frames import empty_frame, same_key
+from wardledger.operators.frames import same_key
 from wardledger.operators.survivors import keep_greatest
 from wardledger.sources.folders import Folder
-
-CHANGES = "changes"
-SNAPSHOT = "snapshot"
+from wardledger.sources.row_log import FOLD_EVERY, RowLog
 
 
 class KeyedTable:
-    """A table with one row per key, stored as numbered sets of changed rows of which the newest wins.
+    """A table with one row per key, stored as a log of changed rows of which the newest wins.
 
     An upsert writes only its own rows, however large the table is, and writing a version again replaces it, which
-    makes a repeated streaming batch harmless. Every ``fold_every`` versions the changes are folded into a
-    snapshot, so reads don't slow down as the table ages.
+    makes a repeated streaming batch harmless.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], fold_every: int = 32) -> None:
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], fold_every: int = FOLD_EVERY) -> None:
         self.folder = folder
-        self.schema = schema
         self.keys = list(keys)
-        self.fold_every = fold_every
-        self._empty = empty_frame(folder.spark, schema)
+        self._log = RowLog(folder, f"{schema}, _version bigint, _deleted boolean", fold_every, self._newest)
 
     def next_version(self) -> int:
         """The version that follows the newest stored one; 0 for a new table."""
-        return max((_version_of(name) + 1 for name in self._live()), default=0)
+        return max(self._log.versions(), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version was written."""
-        live = self._live(before)
-        if not live:
-            return self._empty
-        rows = self._scan(live[:1])
-        if len(live) > 1:
+        logged, versions = self._log.read(before), self._log.versions(before)
+        rows = logged.where(~F.col("_deleted"))
+        if len(versions) > 1:
             # The oldest part holds most rows; an anti join lets it skip the shuffle when the changes are few.
-            changes = self._scan(live[1:])
-            untouched = rows.join(changes, same_key(rows, changes, self.keys), "left_anti")
-            rows = untouched.unionByName(keep_greatest(changes, self.keys, ["_version"]))
-        return rows.where(~F.col("_deleted")).select(self._empty.columns)
+            is_change = F.col("_version") > versions[0]
+            untouched = self._by_key(rows.where(~is_change), logged.where(is_change), "left_anti")
+            rows = untouched.unionByName(self._newest(logged.where(is_change)))
+        return rows.drop("_version", "_deleted")
+
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """What :meth:`read` gives for the keys that occur in ``wanted``, without resolving any other key."""
+        matching = self._by_key(self._log.read(before), wanted.select(self.keys).distinct(), "left_semi")
+        return self._newest(matching).drop("_version", "_deleted")
 
     def upsert(self, version: int, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Store rows, at most one per key, as a version. Those that meet ``delete_where`` remove their key."""
-        self._write(f"{version:012d}-{CHANGES}", rows, F.lit(False) if delete_where is None else delete_where)
-        if len(self._live()) > self.fold_every:
-            self._write(f"{version:012d}-{SNAPSHOT}", self.read(), F.lit(False))
-
-    def _write(self, name: str, rows: DataFrame, deleted: Column) -> None:
-        version = F.lit(_version_of(name)).cast("bigint")
-        columns = [F.col(field.name).cast(field.dataType) for field in self._empty.schema]
-        self.folder.save(name, rows.select(*columns, version.alias("_version"), deleted.alias("_deleted")))
-
-    def _live(self, before: int | None = None) -> list[str]:
-        """The newest snapshot, if any, and the change sets after it."""
-        names = [name for name in self.folder.names("[0-9]*-*") if before is None or _version_of(name) < before]
-        snapshots = [place for place, name in enumerate(names) if name.endswith(SNAPSHOT)]
-        return names[max(snapshots, default=0) :]
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        reader = self.folder.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")
-        return reader.parquet(*map(self.folder.path_of, names))
+        deleted = F.lit(False) if delete_where is None else delete_where
+        self._log.append(version, rows.withColumns({"_version": F.lit(version), "_deleted": deleted}))
 
+    def _newest(self, logged: DataFrame) -> DataFrame:
+        return keep_greatest(logged, self.keys, ["_version"]).where(~F.col("_deleted"))
 
-def _version_of(name: str) -> int:
-    return int(name.partition("-")[0])
+    def _by_key(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        return rows.alias("rows").join(other.alias("other"), same_key("rows", "other", self.keys), how)

@@ -1,15 +1,20 @@
-"""Treatment visits at which no medicine was handed out."""
+"""Treatment visits at which no medicine was handed out.
 
-from pyspark.sql import DataFrame
+Time is cut into six-hour slots. A visit is served exactly if the last handout of its own slot is not before it or
+the first one of the next slot is soon enough. So one row per patient and slot decides, and a patient's visits are
+never paired with all their handouts.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardledger.functions.dates import seconds_between, time_slot
+from wardledger.functions.dates import time_slot
 from wardledger.operators.cleaning import with_patient_key
 from wardledger.operators.joins import join_splitting_hot_keys
-from wardledger.operators.sets import membership
 from wardledger.sources.folders import Folder
 from wardledger.sources.keyed_table import KeyedTable
+from wardledger.sources.row_log import RowLog
 from wardledger.sources.tables import PATIENT_KEY
 from wardledger.streaming.batches import Trigger, for_each_batch
 
@@ -18,6 +23,8 @@ SERVED_WITHIN_SECONDS = 6 * 3600
 
 HANDOUT_COLUMNS = [*PATIENT_KEY, "event_ts"]
 VISIT_COLUMNS = ["visit_id", *HANDOUT_COLUMNS, "visit_type"]
+SLOTS_SCHEMA = """site_id bigint, patient_id bigint, slot bigint, first_handout timestamp_ntz,
+    last_handout timestamp_ntz, batch bigint"""
 
 
 def unserved_visits_table(folder: Folder) -> KeyedTable:
@@ -34,43 +41,45 @@ def start_unserved_visits(
     A stream-stream outer join would need a watermark, which drops late rows and never releases the last visits.
     So the handout times are kept in a table beside the checkpoint, and either side may come first.
     """
-    handouts = KeyedTable(
-        checkpoint / "handouts", "site_id bigint, patient_id bigint, event_ts timestamp_ntz", HANDOUT_COLUMNS
-    )
+    handouts = RowLog(checkpoint / "handouts", SLOTS_SCHEMA)
     treatment_visits = visits.where(F.col("visit_type").isin(*TREATMENT_VISITS)).select(VISIT_COLUMNS)
     both_feeds = treatment_visits.unionByName(dispensings.select(HANDOUT_COLUMNS), allowMissingColumns=True)
+    is_visit, served = F.col("visit_id").isNotNull(), F.col("served")
 
     def match(batch: DataFrame, batch_number: int) -> None:
-        new_visits = batch.where(F.col("visit_id").isNotNull())
-        new_handouts = batch.where(F.col("visit_id").isNull()).select(HANDOUT_COLUMNS)
-        patients = batch.select(PATIENT_KEY).distinct()
-        listed, known_handouts = (
-            stored.read(before=batch_number).join(patients, PATIENT_KEY, "left_semi") for stored in (table, handouts)
-        )
-        candidates = membership(VISIT_COLUMNS, is_new=new_visits, is_listed=listed)
-        judged = mark_served(candidates, known_handouts.unionByName(new_handouts))
-        table.upsert(batch_number, judged.where(F.col("served") == F.col("is_listed")), delete_where=F.col("served"))
-        handouts.upsert(batch_number, new_handouts.distinct())
+        handouts.append(batch_number, handout_slots(batch.where(~is_visit)).withColumn("batch", F.lit(batch_number)))
+        slots, new_visits = handouts.read(), batch.where(is_visit)
+        # A new visit may be served by any handout so far, a listed one only by a new handout.
+        their_slots = slots.join(new_visits.select(PATIENT_KEY).distinct(), PATIENT_KEY, "left_semi")
+        to_list = mark_served(new_visits, their_slots).where(~served).distinct()
+        to_withdraw = mark_served(table.read(before=batch_number), slots.where(F.col("batch") == batch_number))
+        table.upsert(batch_number, to_list.unionByName(to_withdraw.where(served)), delete_where=served)
 
     return for_each_batch(with_patient_key(both_feeds).where(F.col("event_ts").isNotNull()), match, checkpoint, trigger)
 
 
-def mark_served(visits: DataFrame, handouts: DataFrame) -> DataFrame:
-    """Add ``served`` to each visit without pairing a patient's visits with all their handouts.
+def handout_slots(dispensings: DataFrame) -> DataFrame:
+    """The first and last handout of each patient in each slot."""
+    return dispensings.groupBy(*PATIENT_KEY, _slot().alias("slot")).agg(
+        F.min("event_ts").alias("first_handout"), F.max("event_ts").alias("last_handout")
+    )
+
 
-    Cut time into six-hour slots. A visit is served exactly if the last handout of its own slot is not before it or
-    the first one of the next slot is soon enough, so one row per patient and slot decides.
-    """
-    at = F.col("event_ts")
-    slot = time_slot(at, SERVED_WITHIN_SECONDS)
+def mark_served(visits: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add ``served`` to each visit, given :func:`handout_slots` in which a slot may occur more than once."""
     deciding = (
-        handouts.withColumn("slots_back", F.explode(F.lit([0, 1])))
-        .groupBy(*PATIENT_KEY, (slot - F.col("slots_back")).alias("slot"))
+        slots.withColumn("slots_back", F.explode(F.lit([0, 1])))
+        .groupBy(*PATIENT_KEY, (F.col("slot") - F.col("slots_back")).alias("slot"))
         .agg(
-            F.max(F.when(F.col("slots_back") == 0, at)).alias("last_in_slot"),
-            F.min(F.when(F.col("slots_back") == 1, at)).alias("first_in_next"),
+            F.max(F.when(F.col("slots_back") == 0, F.col("last_handout"))).alias("last_in_slot"),
+            F.min(F.when(F.col("slots_back") == 1, F.col("first_handout"))).alias("first_in_next"),
         )
     )
-    served = (F.col("last_in_slot") >= at) | (seconds_between(at, F.col("first_in_next")) <= SERVED_WITHIN_SECONDS)
-    paired = join_splitting_hot_keys(visits.withColumn("slot", slot), deciding, [*PATIENT_KEY, "slot"], "left")
+    deadline = F.col("event_ts") + F.make_dt_interval(secs=F.lit(SERVED_WITHIN_SECONDS))
+    served = (F.col("last_in_slot") >= F.col("event_ts")) | (F.col("first_in_next") <= deadline)
+    paired = join_splitting_hot_keys(visits.withColumn("slot", _slot()), deciding, [*PATIENT_KEY, "slot"], "left")
     return paired.select(*visits.columns, F.coalesce(served, F.lit(False)).alias("served"))
+
+
+def _slot() -> Column:
+    return time_slot(F.col("event_ts"), SERVED_WITHIN_SECONDS)

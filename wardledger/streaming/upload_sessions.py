@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wardledger.functions.dates import seconds_between, time_slot
 from wardledger.sources.folders import Folder
 from wardledger.sources.keyed_table import KeyedTable
-from wardledger.streaming.batches import Trigger, batch_time, first_arrivals, for_each_batch
+from wardledger.sources.row_log import RowLog
+from wardledger.streaming.batches import Trigger, for_each_batch
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -27,29 +28,40 @@ def start_upload_sessions(
     ``session_window`` would sort all of a site's rows in one task and hold back its last session. Here the rows are
     first summed up per half-hour slot, within which they always share a session, and only the slots are chained.
     """
-    rows = visits.where(F.col("site_id").isNotNull())
-    # A row is filed under its visit, which is new only once, and under its batch, which is always new.
-    subjects = F.posexplode(F.array("visit_id", batch_time())).alias("is_batch", "subject")
-    arrivals = first_arrivals(
-        rows.select("site_id", "received_at", "event_ts", subjects),
-        ["site_id", "received_at", "is_batch", "subject"],
-        F.sum("is_batch").alias("n_rows"),
-        F.min("event_ts").alias("oldest_event_ts"),
-    )
-    moments = arrivals.withColumns(
-        {"session_start": F.col("received_at"), "session_end": F.col("received_at"), "n_visits": 1 - F.col("is_batch")}
-    )
+    counted = RowLog(checkpoint / "visits", "visit_id bigint, received_at timestamp_ntz")
 
     def merge(batch: DataFrame, batch_number: int) -> None:
-        slots = batch.groupBy("site_id", time_slot(F.col("received_at"), SESSION_GAP_SECONDS).alias("slot"))
+        # Copies share their arrival time, so with arrivals in order this skips all but the newest stored files.
+        since = F.col("received_at") >= batch.agg(F.min("received_at")).scalar()
+        slots = _slots(batch, counted.read(before=batch_number).where(since))
         stored = table.read(before=batch_number).withColumn("stored_as", F.col("session_start"))
-        changed = _chain(slots.agg(*_totals()).unionByName(stored, allowMissingColumns=True))
+        changed = _chain(slots.unionByName(stored, allowMissingColumns=True))
         # A session that now begins earlier, or has joined another, must give up the key that it was stored under.
         keys = F.array_union(F.array("session_start"), "stored_as")
         rekeyed = changed.withColumn("start", F.col("session_start")).withColumn("session_start", F.explode(keys))
         table.upsert(batch_number, rekeyed, delete_where=F.col("session_start") != F.col("start"))
+        counted.append(batch_number, batch)
+
+    arrivals = visits.where(F.col("site_id").isNotNull()).select("visit_id", "site_id", "received_at", "event_ts")
+    return for_each_batch(arrivals, merge, checkpoint, trigger)
 
-    return for_each_batch(moments, merge, checkpoint, trigger)
+
+def _slots(arrivals: DataFrame, counted: DataFrame) -> DataFrame:
+    """The totals of each site's half-hour slots. A visit that is already ``counted`` adds only to the rows."""
+    visits = (
+        arrivals.unionByName(counted, allowMissingColumns=True)
+        .groupBy("visit_id")
+        .agg(
+            F.max("site_id").alias("site_id"),
+            F.max("received_at").alias("session_start"),
+            F.max("received_at").alias("session_end"),
+            F.count("site_id").alias("n_rows"),
+            F.bool_and(F.col("site_id").isNotNull()).cast("int").alias("n_visits"),
+            F.min("event_ts").alias("oldest_event_ts"),
+        )
+    )
+    slot = time_slot(F.col("session_start"), SESSION_GAP_SECONDS)
+    return visits.where(F.col("n_rows") > 0).groupBy("site_id", slot.alias("slot")).agg(*_totals())
 
 
 def _chain(spans: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def _merging_into(table: KeyedTable, combine: Callable[[DataFrame], DataFrame])
     """
 
     def merge(rows: DataFrame, batch_number: int) -> None:
-        stored = table.read(before=batch_number).join(rows.select(table.keys).distinct(), table.keys, "left_semi")
+        stored = table.lookup(rows, before=batch_number)
         table.upsert(batch_number, combine(rows.unionByName(stored, allowMissingColumns=True)))
 
     return merge
