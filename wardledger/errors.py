@@ -3,3 +3,12 @@
 
 class SchemaError(ValueError):
     """A table or report does not have the columns that a job needs."""
+
+
+class SettingsError(ValueError):
+    """The settings lack something that a command needs."""
+
+
+def first_lines(error: BaseException) -> str:
+    """An error's message without the JVM stack trace that Spark appends to it."""
+    return " ".join(str(error).splitlines()[:2]) or type(error).__name__

@@ -17,10 +17,10 @@ BITS_PER_KEY = 6
 
 def build_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Summarise the keys of some rows as ``(word, bits, n_words)``, about four bytes per distinct key."""
-    hashed = rows.select(F.xxhash64(*keys).alias("hash"))
-    n_keys = hashed.agg(F.hll_sketch_estimate(F.hll_sketch_agg("hash"))).first()[0]
+    key = F.xxhash64(*keys)
+    n_keys = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(key))).first()[0]
     n_words = max(1, math.ceil(n_keys / KEYS_PER_WORD))
-    words = hashed.groupBy(_word(F.col("hash"), n_words).alias("word")).agg(F.bit_or(_bits(F.col("hash"))).alias("bits"))
+    words = rows.groupBy(_word(key, n_words).alias("word")).agg(F.bit_or(_bits(key)).alias("bits"))
     return words.withColumn("n_words", F.lit(n_words).cast("bigint")).sortWithinPartitions("word")
 
 

@@ -47,7 +47,8 @@ def _leaders(edges: DataFrame, pass_number: int) -> DataFrame:
         return F.xxhash64(F.lit((pass_number + 1) // 2), node) if pass_number else node
 
     a, b = F.col("a"), F.col("b")
-    offers = edges.select(F.explode(F.array(a, b)).alias("node"), F.when(rank(a) < rank(b), a).otherwise(b).alias("leader"))
+    first = F.when(rank(a) < rank(b), a).otherwise(b)
+    offers = edges.select(F.explode(F.array(a, b)).alias("node"), first.alias("leader"))
     return offers.groupBy("node").agg(F.min_by("leader", rank(F.col("leader"))).alias("leader"))
 
 

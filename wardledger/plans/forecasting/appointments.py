@@ -79,7 +79,9 @@ def predict_missed(booked: DataFrame, train_due_by: date, booked_from: date, due
     training, with_site = (join_dimension(rows, site_totals, ["site_id"], "left") for rows in (training, scored))
     label = F.col("missed").cast("double")
     # A training row is taken out of its own site's totals, which would otherwise give its label away.
-    training = training.withColumns({"site_booked": F.col("site_booked") - 1, "site_missed": F.col("site_missed") - label})
+    training = training.withColumns(
+        {"site_booked": F.col("site_booked") - 1, "site_missed": F.col("site_missed") - label}
+    )
     features = [F.coalesce(value.cast("double"), F.lit(0.0)) for value in _predictors(overall)]
     labelled = training.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))
     model = LogisticRegression(regParam=10 / n_appointments, tol=1e-4).fit(labelled)

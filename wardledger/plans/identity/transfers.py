@@ -13,7 +13,8 @@ def transfer_ends(outcomes: DataFrame) -> DataFrame:
         subset=[*PATIENT_KEY, "to_site_id", "to_patient_id"]
     )
     destination = F.struct(*(F.col(f"to_{column}").alias(column) for column in PATIENT_KEY))
-    latest = transfers.groupBy(*PATIENT_KEY).agg(F.max_by(destination, F.struct("event_ts", "outcome_id")).alias("next"))
+    recency = F.struct("event_ts", "outcome_id")
+    latest = transfers.groupBy(*PATIENT_KEY).agg(F.max_by(destination, recency).alias("next"))
     return chain_ends(latest.select(F.struct(*PATIENT_KEY).alias("node"), "next")).select(
         "node.*",
         *(F.col(f"end.{column}").alias(f"final_{column}") for column in PATIENT_KEY),

@@ -6,18 +6,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.errors import SchemaError
+from wardledger.errors import SchemaError, first_lines
 from wardledger.operators.cleaning import LATEST_EDIT, require_patient_columns
 from wardledger.plans.loading.pulls import load_pull
 from wardledger.session import side_by_side
-from wardledger.sources.folders import Folder, unique_token
+from wardledger.sources.audit import Audit, audit_trail
+from wardledger.sources.folders import Folder
 from wardledger.sources.journal import Entry, Journal
 from wardledger.sources.pull_targets import PullTarget
 
 log = logging.getLogger(__name__)
 
-AUDIT_SCHEMA = """table_name string, status string, pull_number int, rows_read bigint, rows_loaded bigint,
-    error string, run string, attempt string, recorded_at timestamp"""
+LOADED = "loaded"
 
 
 def load_tables(
@@ -28,13 +28,12 @@ def load_tables(
     run: str | None = None,
     at_once: int = 4,
 ) -> DataFrame:
-    """Load each table as its target's next pull and return this attempt's audit records.
+    """Load each table as its target's next pull and return this attempt's part of the :func:`load_audit`.
 
     ``status`` is 'loaded', 'extract_failed', 'invalid_schema' or 'load_failed'. ``state`` keeps the journals and
     the audit trail. Starting the same named ``run`` again loads only the tables that it has not loaded yet.
     """
-    attempt = unique_token()
-    run = run or attempt
+    audit = Audit(state / "audit", run=run)
 
     def outcome_of(name: str) -> Entry:
         failure = "extract_failed"
@@ -44,23 +43,28 @@ def load_tables(
             rows_read = source.count()
             failure = "load_failed"
             prefer = [column for column in LATEST_EDIT if column in source.columns]
-            receipt = load_pull(source, open_target(name), Journal(state / "loads" / name), run, prefer)
+            receipt = load_pull(source, open_target(name), table_journal(state, name), run, prefer)
         except Exception as error:
             status = "invalid_schema" if isinstance(error, SchemaError) else failure
-            reason = " ".join(str(error).splitlines()[:2])
-            log.error("%s: %s: %s", name, status, reason)
-            return {"status": status, "error": reason}
+            log.error("%s: %s: %s", name, status, first_lines(error))
+            return {"status": status, "error": first_lines(error)}
         counts = {"rows_read": rows_read, "rows_loaded": receipt.rows_loaded}
-        return {"status": "loaded", "pull_number": receipt.pull_number, **counts}
+        return {"status": LOADED, "pull_number": receipt.pull_number, **counts}
 
     def load_and_audit(name: str) -> None:
-        Journal(state / "audit" / name).append({"table_name": name, "run": run, "attempt": attempt, **outcome_of(name)})
+        with audit.step(name) as record:
+            record.update(outcome_of(name))
 
-    state.create("audit")
     side_by_side(state.spark, load_and_audit, dict.fromkeys(names), at_once)
-    return audit_trail(state).where(F.col("attempt") == attempt)
+    return load_audit(state).where(F.col("attempt") == audit.attempt)
 
 
-def audit_trail(state: Folder) -> DataFrame:
-    """The audit records of every attempt so far."""
-    return state.spark.read.schema(AUDIT_SCHEMA).json(state.path_of("audit"), recursiveFileLookup=True)
+def table_journal(state: Folder, name: str) -> Journal:
+    """The record of one table's loads."""
+    return Journal(state / "loads" / name)
+
+
+def load_audit(state: Folder) -> DataFrame:
+    """What every attempt so far did with each table."""
+    records = audit_trail(state / "audit", "run string, pull_number int, rows_read bigint, rows_loaded bigint")
+    return records.withColumnRenamed("step", "table_name")

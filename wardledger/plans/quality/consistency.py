@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.operators.care import care_records
 from wardledger.operators.cleaning import numeric_ids, standardize, text_ids, with_patient
-from wardledger.operators.frames import union_all
 from wardledger.operators.joins import join_splitting_hot_keys
-from wardledger.sources.tables import CARE_TABLES, PATIENT_KEY
+from wardledger.sources.tables import PATIENT_KEY
 
 
 def key_conflicts(patients: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -46,10 +46,7 @@ def value_differences(source: DataFrame, pull: DataFrame, columns: Sequence[str]
 
 def orphans(care: Mapping[str, DataFrame], patients: DataFrame) -> DataFrame:
     """The care records whose patient is not registered, with why: 'null_patient', 'null_site' or 'not_registered'."""
-    records = union_all(
-        rows.select(F.lit(name).alias("source_table"), F.col(CARE_TABLES[name]).alias("row_id"), *PATIENT_KEY)
-        for name, rows in care.items()
-    )
+    records = care_records(care, *PATIENT_KEY)
     unmatched = join_splitting_hot_keys(records, patients.select(PATIENT_KEY).distinct(), PATIENT_KEY, "left_anti")
     reason = F.when(F.col("patient_id").isNull(), "null_patient").when(F.col("site_id").isNull(), "null_site")
     return unmatched.select(records.columns).distinct().withColumn("reason", reason.otherwise("not_registered"))

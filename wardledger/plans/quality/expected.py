@@ -56,3 +56,33 @@ FROM (SELECT DISTINCT lab_id, site_id, CAST({WHOLE_LAB_ID} AS VARCHAR) AS patien
       FROM lab_results WHERE NOT isnan(lab_results.patient_id))
 LEFT JOIN (SELECT DISTINCT site_id, patient_id FROM patient_pulls) p USING (site_id, patient_id)
 """
+
+SITE_CLOCK_FAULTS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS source_table, site_id, count(*) AS n_records, count(*) - count(event_ts) AS n_undated,
+           count(*) FILTER (event_ts < '2023-01-01') AS n_reset,
+           count(*) FILTER (event_ts >= '2023-01-01' AND event_ts > received_at) AS n_after_arrival,
+           count(*) FILTER (event_ts BETWEEN '2023-01-01' AND received_at AND event_ts = date_trunc('day', event_ts))
+               AS n_at_midnight
+    FROM (SELECT DISTINCT * FROM {table}) GROUP BY site_id
+    """
+    for table in CARE_TABLES
+)
+
+DOUBLE_ENTERED_DISPENSINGS = """
+SELECT site_id, patient_id, CAST(event_ts AS DATE) AS event_date, regimen, days_supplied,
+       count(DISTINCT dispensing_id) AS n_entries, min(dispensing_id) AS first_dispensing_id
+FROM dispensings WHERE site_id IS NOT NULL AND patient_id IS NOT NULL AND event_ts IS NOT NULL
+GROUP BY ALL HAVING n_entries > 1
+"""
+
+CARE_AFTER_DEATH = f"""
+SELECT site_id, patient_id, died_on, count(DISTINCT CAST(event_ts AS DATE)) AS n_care_days,
+       CAST(max(event_ts) AS DATE) AS last_care_date
+FROM (SELECT site_id, patient_id, event_ts FROM visits
+      UNION ALL SELECT site_id, patient_id, event_ts FROM dispensings
+      UNION ALL SELECT site_id, {WHOLE_LAB_ID}, event_ts FROM lab_results)
+JOIN (SELECT site_id, patient_id, CAST(min(event_ts) AS DATE) AS died_on
+      FROM outcomes WHERE outcome = 'died' GROUP BY ALL) USING (site_id, patient_id)
+WHERE CAST(event_ts AS DATE) > died_on GROUP BY ALL
+"""

@@ -1,28 +1,55 @@
-"""Column profiles of any table."""
+"""Column profiles of any tables.
 
-from pyspark.sql import Column, DataFrame
+Every figure follows from how often each value occurs. Those counts are taken spread by value, so no column is a
+bottleneck, and for all columns of one type together, so values keep their compact form and each is scanned once.
+"""
+
+from collections import defaultdict
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType
 
 from wardledger.functions.ids import is_float
+from wardledger.operators.frames import literal_frame, union_all
+
+COUNTS = ["n_rows", "n_null", "n_blank", "n_distinct"]
 
 
-def profile_columns(table: DataFrame) -> DataFrame:
-    """Per column: the rows, nulls, blanks (spaces only, or NaN), exact distinct values and longest text.
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: the rows, nulls, blanks (spaces only, or NaN), exact distinct values and longest text."""
+    columns, cells_by_type = [], defaultdict(list)
+    for table_name, table in tables.items():
+        of_type = defaultdict(list)
+        for place, field in enumerate(table.schema):
+            of_type[field.dataType].append(F.struct(F.lit(len(columns)).alias("column"), table[place].alias("value")))
+            columns.append((len(columns), table_name, field.name))
+        for data_type, cells in of_type.items():
+            cells_by_type[data_type].append(table.select(F.inline(F.array(*cells))))
 
-    One scan serves all columns, and the distinct values are counted spread by value, so no column is a bottleneck.
-    """
+    figures = (
+        union_all(_describe_values(union_all(cells)) for cells in cells_by_type.values())
+        .groupBy("column")
+        .agg(*(F.sum(name).alias(name) for name in COUNTS), F.max("length").alias("max_length"))
+    )
+    names = literal_frame(figures.sparkSession, columns, "column int, table_name string, column_name string")
+    return names.join(figures, "column", "left").drop("column").fillna(0, COUNTS)
 
-    def profile(field: StructField) -> Column:
-        value, is_text = table[field.name], isinstance(field.dataType, StringType)
-        is_nan = F.isnan(value) if is_float(field.dataType) else F.lit(False)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(value.isNull()).alias("n_null"),
-            F.count_if(F.trim(value) == "" if is_text else is_nan).alias("n_blank"),
-            F.count_distinct(value).alias("n_distinct"),
-            (F.max(F.length(value)) if is_text else F.lit(None).cast("int")).alias("max_length"),
-        )
 
-    return table.agg(F.array(*map(profile, table.schema)).alias("profiles")).select(F.inline("profiles"))
+def _describe_values(cells: DataFrame) -> DataFrame:
+    """For each column and distinct value, what it adds to the column's figures."""
+    value, rows, data_type = F.col("value"), F.col("count"), cells.schema["value"].dataType
+    if isinstance(data_type, StringType):
+        is_blank, length = F.trim(value) == "", F.length(value)
+    else:
+        is_blank, length = F.isnan(value) if is_float(data_type) else F.lit(False), F.lit(None).cast("int")
+    counted = cells.groupBy("column", "value").count()
+    return counted.select(
+        "column",
+        rows.alias("n_rows"),
+        F.when(value.isNull(), rows).alias("n_null"),
+        F.when(is_blank, rows).alias("n_blank"),
+        value.isNotNull().cast("int").alias("n_distinct"),
+        length.alias("length"),
+    )

@@ -1,12 +1,12 @@
 """The data quality checks, run on a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardledger.operators.frames import union_all
 from wardledger.plans.history.pulls import in_latest_pull
+from wardledger.plans.periods import ALL_RECORDS
 from wardledger.plans.quality.consistency import key_conflicts, match_float_ids, orphans, value_differences
-from wardledger.plans.quality.profile import profile_columns
+from wardledger.plans.quality.plausibility import clock_faults, double_entries, posthumous_care
+from wardledger.plans.quality.profile import profile_tables
 from wardledger.plans.quality.sampling import audit_sample
 from wardledger.sources.tables import CARE_TABLES, PATIENT_DETAILS, PATIENT_KEY, Tables
 
@@ -14,10 +14,7 @@ from wardledger.sources.tables import CARE_TABLES, PATIENT_DETAILS, PATIENT_KEY,
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the register and the care tables: nulls, blanks and distinct values."""
     tables = Tables(spark, data_dir)
-    return union_all(
-        profile_columns(tables.as_stored(name)).select(F.lit(name).alias("table_name"), "*")
-        for name in ("patients", *CARE_TABLES)
-    )
+    return profile_tables({name: tables.as_stored(name) for name in ("patients", *CARE_TABLES)})
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +44,21 @@ def float_key_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable random sample of ten patients at every site."""
     return audit_sample(Tables(spark, data_dir)["patients"], per_site=10)
+
+
+def site_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each site's care records whose time can't be trusted to put them in the right report window."""
+    tables = Tables(spark, data_dir)
+    return clock_faults({name: tables[name] for name in CARE_TABLES}, ALL_RECORDS.start)
+
+
+def double_entered_dispensings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the handouts that were entered more than once under different ids, and so count twice in reports."""
+    return double_entries(Tables(spark, data_dir)["dispensings"])
+
+
+def care_after_death(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the patients who have visits, handouts or tests dated after their recorded death."""
+    tables = Tables(spark, data_dir)
+    care = {name: tables[name] for name in ("visits", "dispensings", "lab_results")}
+    return posthumous_care(care, tables["outcomes"])

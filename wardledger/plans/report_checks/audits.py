@@ -11,8 +11,10 @@ from wardledger.functions.report_text import (
     site_file_name,
     site_text_of,
 )
+from wardledger.operators.frames import all_of
 from wardledger.operators.sets import membership
 from wardledger.plans.report_checks.lines import data_lines, in_site_files
+from wardledger.sources.tables import PATIENT_KEY
 
 
 def filter_losses(lines: DataFrame) -> DataFrame:
@@ -56,3 +58,25 @@ def run_difference(lines: DataFrame, before: str, after: str) -> DataFrame:
     )
     change = F.when(F.col("n_before") == 0, "added").when(F.col("n_after") == 0, "removed").otherwise("recounted")
     return counts.where(F.col("n_before") != F.col("n_after")).withColumn("change", change)
+
+
+def against_sources(filed: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Where the typed rows of site files disagree with the same reports as computed from today's records.
+
+    A row is 'missing' from the files, 'unfounded' if no records stand behind it, or 'outdated' if its count or
+    last date differs. ``filed`` has a ``file_name`` and ``recomputed`` a ``report`` beside the six report columns.
+    """
+    figures = ("n_records", "last_date")
+    in_files = filed.withColumn("report", report_of(F.col("file_name")))
+    both = in_files.withColumn("filed_records", F.col("n_records")).unionByName(
+        recomputed.withColumn("source_records", F.col("n_records")), allowMissingColumns=True
+    )
+    state = (
+        F.when(F.count("filed_records") == 0, "missing")
+        .when(F.count("source_records") == 0, "unfounded")
+        .when(~all_of(F.min(figure) == F.max(figure) for figure in figures), "outdated")
+    )
+    compared = both.groupBy("report", *PATIENT_KEY, "category").agg(
+        state.alias("state"), *(F.max(name).alias(name) for name in ("filed_records", "source_records"))
+    )
+    return compared.where(F.col("state").isNotNull())

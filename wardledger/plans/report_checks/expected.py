@@ -1,7 +1,8 @@
 """What the site file checks return, in DuckDB's SQL."""
 
 from wardledger.functions.report_text import REPORT_COLUMNS
-from wardledger.plans.staging.expected import DISTINCT_SITES
+from wardledger.plans.reporting.expected import COMPLETE_REPORT_ROWS
+from wardledger.plans.staging.expected import DISTINCT_SITES, IN_QUARTER
 
 _IS_SITE_FILE = r"regexp_full_match(file_name, 'REPORT_[1-4]_\d+\.results\.csv')"
 
@@ -60,3 +61,16 @@ FROM (SELECT file_name, line_text, count(*) FILTER (folder = 'final_pull_prev_20
       FROM ({_LINES}) WHERE {_IS_SITE_FILE} AND is_data GROUP BY ALL)
 WHERE n_before <> n_after
 """
+
+_SEPTEMBER_REPORT_ROWS = COMPLETE_REPORT_ROWS.replace(IN_QUARTER, "strftime(event_ts, '%Y-%m') = '2024-09'")
+
+REPORT_FILES_AGAINST_SOURCES = f"""
+SELECT report, site_id, patient_id, category,
+       CASE WHEN count(f.n_records) = 0 THEN 'missing' WHEN count(s.n_records) = 0 THEN 'unfounded'
+            ELSE 'outdated' END AS state,
+       max(f.n_records) AS filed_records, max(s.n_records) AS source_records
+FROM (SELECT file_name[:8] AS report, * FROM ({REPORT_FILES_STRICT_READ})) f
+FULL JOIN ({_SEPTEMBER_REPORT_ROWS}) s USING (report, site_id, patient_id, category)
+GROUP BY 1, 2, 3, 4
+HAVING bool_or(f.n_records IS DISTINCT FROM s.n_records OR f.last_date <> s.last_date)
+"""

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.functions.dates import ReportWindow
 from wardledger.functions.report_text import csv_columns, passes_header_filter
+from wardledger.operators.cleaning import drop_incomplete
 from wardledger.operators.sites import synced_sites
-from wardledger.plans.report_checks.audits import completeness, filter_losses, run_difference
+from wardledger.plans.report_checks.audits import against_sources, completeness, filter_losses, run_difference
 from wardledger.plans.report_checks.lines import FILE_KEY, data_lines, in_site_files, read_strictly
+from wardledger.plans.reporting.reports import labelled, window_reports
 from wardledger.plans.reporting.results import CURRENT
 from wardledger.sources.scratch import scratch_folder
 from wardledger.sources.tables import Tables
 
+# The month that the stored current run covers, and the snapshot of the first run for that month.
+FILED_MONTH = ReportWindow.parse("2024-09-01", "2024-09-30")
 PREVIOUS_RUN = "final_pull_prev_2024-10-21"
 
 
@@ -36,6 +41,12 @@ def report_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_difference(Tables(spark, data_dir)["report_lines"], PREVIOUS_RUN, CURRENT)
 
 
+def report_files_against_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute the filed month's reports from today's records and list the rows in which the files disagree."""
+    recomputed = drop_incomplete(labelled(window_reports(Tables(spark, data_dir), FILED_MONTH)))
+    return against_sources(report_files_strict_read(spark, data_dir), recomputed)
+
+
 def header_row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every stored run that the substring header filter lets through, as text."""
     rows = in_site_files(Tables(spark, data_dir)["report_lines"]).select(*FILE_KEY, csv_columns(F.col("line_text")))

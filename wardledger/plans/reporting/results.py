@@ -4,6 +4,7 @@ final_pull/                 the current run's file per report and site
 final_pull_prev_<date>/     what was current until the last run of that day began
 processed_files/            one merged CSV output per report
 all_reports/                the cleaned bundle: Parquet with one partition per report
+run_audit/                  the status and duration of every step of every run
 """
 
 import logging
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 CURRENT = "final_pull"
 PUBLISHED = "processed_files"
 BUNDLE = "all_reports"
+AUDIT = "run_audit"
 
 
 class Publication(NamedTuple):

@@ -1,24 +1,27 @@
-"""The whole reporting job."""
+"""The whole reporting job, with the standard reports or with a team's own SQL files.
+
+The dates are checked before anything is touched. The published reports are replaced last, so their readers keep the
+previous run's until this one has succeeded. Every step leaves a record in the :func:`run_audit`.
+"""
 
-import logging
-import time
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from wardledger.errors import SchemaError
 from wardledger.functions.dates import ReportWindow
 from wardledger.operators.sites import synced_sites
 from wardledger.plans.reporting.export import export_reports
 from wardledger.plans.reporting.reports import standard_reports
-from wardledger.plans.reporting.results import CURRENT, Publication, publish, rotate
+from wardledger.plans.reporting.results import AUDIT, CURRENT, Publication, publish, rotate
+from wardledger.plans.reporting.site_sql import SqlJob, run_sql_job
 from wardledger.plans.staging.area import StagingArea
+from wardledger.sources.audit import Audit, audit_trail
 from wardledger.sources.folders import Folder
 from wardledger.sources.report_files import read_site_files
 from wardledger.sources.tables import CARE_TABLES
 
-log = logging.getLogger(__name__)
-
 
 def run_reporting(
     tables: Mapping[str, DataFrame],
@@ -28,17 +31,46 @@ def run_reporting(
     end_date: str,
     run_date: date,
 ) -> Publication:
-    """Rotate old results, refresh staging, export the four reports per site, and merge, publish and bundle them.
+    """Rotate old results, refresh staging, export the four reports per site, and merge, publish and bundle them."""
+    window = ReportWindow.parse(start_date, end_date)
+    audit = _begin_run(results, window, run_date)
+    with audit.step("stage"):
+        staging.refresh({name: tables[name] for name in CARE_TABLES}, synced_sites(tables["site_syncs"]), window)
+    with audit.step("export"):
+        staged = {name: staging.read(name) for name in CARE_TABLES}
+        export_reports(standard_reports(staged, tables["facilities"]), results / CURRENT)
+    with audit.step("publish"):
+        return publish(read_site_files(results / CURRENT), results)
+
 
-    The dates are checked before anything is touched. The published reports are replaced last, so their readers
-    keep the previous run's until this one has succeeded.
-    """
+def run_sql_reporting(
+    job: SqlJob,
+    tables: Mapping[str, DataFrame],
+    database: str,
+    results: Folder,
+    start_date: str,
+    end_date: str,
+    run_date: date,
+) -> Publication:
+    """:func:`run_reporting` with the job's scripts filling tables in ``database`` and its queries as the reports."""
     window = ReportWindow.parse(start_date, end_date)
-    began = time.monotonic()
-    rotate(results, run_date)
-    staging.refresh({name: tables[name] for name in CARE_TABLES}, synced_sites(tables["site_syncs"]), window)
-    reports = standard_reports({name: staging.read(name) for name in CARE_TABLES}, tables["facilities"])
-    export_reports(reports, results / CURRENT)
-    publication = publish(read_site_files(results / CURRENT), results)
-    log.info("reported on %s to %s in %s", window.start, window.end, timedelta(seconds=time.monotonic() - began))
-    return publication
+    if "facility" not in job.columns:
+        raise SchemaError("a report can only be published if one of its columns is named facility")
+    audit = _begin_run(results, window, run_date)
+    with audit.step("export"):
+        run_sql_job(job, tables, synced_sites(tables["site_syncs"]), window, database, results / CURRENT)
+    with audit.step("publish"):
+        as_text = ", ".join(f"`{column}` string" for column in job.columns)
+        return publish(read_site_files(results / CURRENT, list(job.reports), as_text), results, list(job.reports))
+
+
+def run_audit(results: Folder) -> DataFrame:
+    """The steps of every run so far, with their status and duration."""
+    return audit_trail(results / AUDIT, "run_date date, start_date date, end_date date")
+
+
+def _begin_run(results: Folder, window: ReportWindow, run_date: date) -> Audit:
+    audit = Audit(results / AUDIT, run_date=str(run_date), start_date=str(window.start), end_date=str(window.end))
+    with audit.step("rotate"):
+        rotate(results, run_date)
+    return audit

@@ -26,3 +26,14 @@ SELECT v.*,
 FROM (SELECT site_id, patient_id, count(DISTINCT visit_id) AS n_visits
       FROM visits WHERE patient_id IS NOT NULL AND {REPORTABLE} GROUP BY ALL) v
 """
+
+STAGING_ROW_ACCOUNTING = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS source_table, site_id, count(*) AS rows_read, count(*) - count(event_ts) AS n_undated,
+           count(*) FILTER (NOT {IN_QUARTER}) AS n_outside_window,
+           count(*) FILTER ({IN_QUARTER} AND staged IS NULL) AS n_unsynced,
+           count(staged) - count(DISTINCT staged) AS n_copies, count(DISTINCT staged) AS n_staged
+    FROM (SELECT *, CASE WHEN {REPORTABLE} THEN {row_id} END AS staged FROM {table}) GROUP BY site_id
+    """
+    for table, row_id in CARE_TABLES.items()
+)

@@ -5,9 +5,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.operators.frames import union_all
+from wardledger.operators.care import care_records
 from wardledger.operators.sites import reportable, synced_sites
 from wardledger.plans.periods import PREVIOUS_QUARTER, QUARTER
+from wardledger.plans.staging.accounting import account_for_rows
 from wardledger.plans.staging.area import StagingArea
 from wardledger.sources.scratch import materialize, scratch_database
 from wardledger.sources.sql_files import run_script, sql_scope
@@ -24,9 +25,7 @@ def staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         staging = StagingArea(spark, database)
         for window in (PREVIOUS_QUARTER, QUARTER):
             staging.refresh(sources, synced_sites(tables["site_syncs"]), window)
-        staged = union_all(
-            staging.read(name).select(F.lit(name).alias("source_table"), "site_id", "event_ts") for name in sources
-        )
+        staged = care_records({name: staging.read(name) for name in sources}, "site_id", "event_ts")
         summary = staged.groupBy("source_table", "site_id").agg(
             F.count("*").alias("n_rows"), F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")
         )
@@ -43,6 +42,12 @@ def staging_rebuild_script(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(spark.table("patient_activity"))
 
 
+def staging_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every care record: staged for the quarter, or left out as undated, out of window or a copy."""
+    tables = Tables(spark, data_dir)
+    return account_for_rows({name: tables[name] for name in CARE_TABLES}, synced_sites(tables["site_syncs"]), QUARTER)
+
+
 def distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites that a run stages and reports on."""
     return synced_sites(Tables(spark, data_dir)["site_syncs"])

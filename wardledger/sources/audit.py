@@ -1,0 +1,46 @@
+"""A durable record of what each step of a run did and how long it took."""
+
+import logging
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+
+from wardledger.errors import first_lines
+from wardledger.sources.folders import Folder, unique_token
+from wardledger.sources.journal import Entry, Journal
+
+log = logging.getLogger(__name__)
+
+STEP_SCHEMA = "attempt string, step string, status string, seconds double, error string, recorded_at timestamp"
+
+
+class Audit:
+    """One attempt at a run. ``facts`` are added to all its records; steps may run side by side."""
+
+    def __init__(self, folder: Folder, **facts: object) -> None:
+        self.folder = folder
+        self.attempt = unique_token()
+        self.facts = facts
+        folder.create()
+
+    @contextmanager
+    def step(self, name: str) -> Iterator[Entry]:
+        """Record a step as 'succeeded' or 'failed'. The step may add figures or a status of its own to the record."""
+        record: Entry = {"attempt": self.attempt, "step": name, "status": "succeeded", **self.facts}
+        began = time.monotonic()
+        try:
+            yield record
+        except BaseException as error:
+            record.update(status="failed", error=first_lines(error))
+            raise
+        finally:
+            record["seconds"] = round(time.monotonic() - began, 3)
+            Journal(self.folder / name).append(record)
+            log.info("%s: %s after %.1f seconds", name, record["status"], record["seconds"])
+
+
+def audit_trail(folder: Folder, more_columns: str) -> DataFrame:
+    """The records of every attempt so far, with the job's own fields as declared by ``more_columns``."""
+    return folder.spark.read.schema(f"{STEP_SCHEMA}, {more_columns}").json(folder.path, recursiveFileLookup=True)

@@ -54,7 +54,7 @@ class ParquetTarget(PullTarget):
 
     def __init__(self, folder: Folder, columns: StructType | None = None) -> None:
         self.folder = folder
-        self.name = folder.path.rpartition("/")[2]
+        self.name = folder.path.rpartition("/")[2].removesuffix(".parquet")
         self._schema_as_of: dict[int | None, StructType] = {} if columns is None else {None: columns}
 
     def pulls(self) -> list[int]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardledger.functions.report_text import CSV_DIALECT, REPORT_NAMES, TYPED_SCHEMA, csv_columns, site_file_pattern
+from wardledger.operators.frames import union_all
 from wardledger.session import shuffle_partitions
 from wardledger.sources.folders import Folder
 
@@ -74,6 +75,26 @@ def parse_site_lines(text_files: DataFrame, reports: Sequence[str] = REPORT_NAME
     return _with_site_file_name(text_files, reports).select("file_name", csv_columns(F.col("value")))
 
 
+def read_report_lines(results: Folder, *runs: str) -> DataFrame:
+    """Every line of every file in the named run folders, as ``(folder, file_name, line_no, line_text)``.
+
+    Many tasks may read one file, so ``line_no`` orders its lines without counting them: by part, by the offset at
+    which the task began and by the order in which it read them.
+    """
+
+    def lines(run: str) -> DataFrame:
+        name, parent = F.col("_metadata.file_name"), F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        place = F.struct(name, "_metadata.file_block_start", F.monotonically_increasing_id())
+        return results.spark.read.text(results.path_of(run), recursiveFileLookup=True).select(
+            F.lit(run).alias("folder"),
+            F.when(name.startswith("part-"), parent).otherwise(name).alias("file_name"),
+            place.alias("line_no"),
+            F.col("value").alias("line_text"),
+        )
+
+    return union_all(map(lines, runs))
+
+
 def _with_site_file_name(files: DataFrame, reports: Sequence[str]) -> DataFrame:
     """Keep the rows of site files. The filter is on the path alone, so Spark never opens the other files."""
     path: Column = F.col("_metadata.file_path")

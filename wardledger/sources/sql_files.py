@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _COMMENT = re.compile(rf"({_QUOTED}|/\*\+.*?\*/)|--[^\n]*|/\*.*?\*/", re.DOTALL)
 _STATEMENT = re.compile(rf"(?:{_QUOTED}|[^;])+", re.DOTALL)
-_PLACEHOLDER = re.compile(rf"""(?:\b(?:DATE|TIMESTAMP)\s+(?='))?(['"]?)\{{(\w+)\}}\1|{_QUOTED}""", re.DOTALL | re.IGNORECASE)
+_PLACEHOLDER = re.compile(
+    rf"""(?:\b(?:DATE|TIMESTAMP)\s+(?='))?(['"]?)\{{(\w+)\}}\1|{_QUOTED}""", re.DOTALL | re.IGNORECASE
+)
 
 
 def read_statements(path: str | Path) -> list[str]:
@@ -67,7 +69,8 @@ def sql_scope(spark: SparkSession, views: Mapping[str, DataFrame], database: str
     """Let SQL use DataFrames by name and a database's tables unqualified. The session is restored on leaving."""
     catalog = spark.catalog
     earlier_database = catalog.currentDatabase()
-    hidden = {name: spark.table(name) for name in views if catalog.tableExists(name) and catalog.getTable(name).isTemporary}
+    taken = filter(catalog.tableExists, views)
+    hidden = {name: spark.table(name) for name in taken if catalog.getTable(name).isTemporary}
     try:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)

@@ -22,6 +22,10 @@ PATIENT_DETAILS = (
 # The tables that record care, each with the column that identifies a row. Rows equal in it are exact copies.
 CARE_TABLES = {"visits": "visit_id", "dispensings": "dispensing_id", "lab_results": "lab_id", "outcomes": "outcome_id"}
 
+# What a site's API is asked, and the key of one such call. A call can have many responses: pages and retries.
+QUESTION = ["tx_indicator", "start_date", "end_date"]
+CALL_KEY = ["site_id", *QUESTION]
+
 _REGISTER_DETAILS = """site_id bigint, gender string, birthdate date, given_name string, family_name string,
     national_id string, phone string, village string, treatment_start date, updated_at timestamp_ntz"""
 
