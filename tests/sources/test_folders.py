@@ -1,0 +1,67 @@
+"""Outputs appear whole or not at all, and nothing that was there before is ever deleted."""
+
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+
+from tests.support.frames import column
+from tests.support.plans import CRASH, crash, crashing
+from wardledger.sources.folders import REPLACED, Folder
+from wardledger.sources.journal import Journal
+from wardledger.sources.scratch import materialize, shared_root
+
+
+def test_saving_again_keeps_the_earlier_table_out_of_view(spark, make, folder):
+    folder.save("table", make.values("int", [1]))
+    assert column(folder.save("table", make.values("int", [2]))) == [2]
+    assert folder.names() == ["table"]
+    (earlier,) = folder.names(f"{REPLACED}/*")
+    assert column(spark.read.parquet(folder.path_of(earlier))) == [1]
+
+
+def test_a_failed_save_leaves_no_trace(spark, make, folder, tmp_path):
+    folder.save("table", make.values("int", [1]))
+    with pytest.raises(Exception, match=CRASH):
+        folder.save("table", crashing(make.values("int", [2])))
+    assert column(spark.read.parquet(folder.path_of("table"))) == [1]
+    assert [path.name for path in tmp_path.iterdir()] == ["table"]
+
+
+def test_a_replacement_that_stopped_halfway_can_be_completed(folder, monkeypatch):
+    folder.write_text("current", "old")
+    folder.write_text("next", "new")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=CRASH):
+        patch.setattr(Folder, "set_aside", crash)
+        folder.replace("next", "current")
+    folder.recover()
+    assert (folder.names(), folder.read_text("current")) == (["current"], "new")
+
+
+def test_a_name_cannot_lead_out_of_its_folder(folder):
+    with pytest.raises(ValueError, match="leads out"):
+        folder.set_aside("../neighbour")
+
+
+def test_a_taken_name_is_not_overwritten(folder):
+    folder.write_text("note", "first")
+    with pytest.raises(FileExistsError):
+        folder.write_text("note", "second")
+    assert folder.read_text("note") == "first"
+
+
+def test_a_journal_keeps_its_order_beyond_ten_entries(folder):
+    for number in range(12):
+        Journal(folder).append({"number": number})
+    assert [entry["number"] for entry in Journal(folder).entries()] == list(range(12))
+
+
+def test_intermediate_results_go_to_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
+    assert all(path.startswith(shared) for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(session)

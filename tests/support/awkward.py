@@ -9,20 +9,11 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.support.frames import arrow_table
 from wardledger.sources.tables import SCHEMAS
 
-ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "date": pa.date32(),
-    "timestamp_ntz": pa.timestamp("us"),
-}
-
 SITES = [1, 1, 1, 2, 3, 4, 5, 6, 7, 5_000_000_000, None]
 PATIENTS = [*range(8), -3, 12_345_678, 50_000_000_001, 2**63 - 1, None]
 FLOAT_PATIENTS = [0.0, -0.0, 1.0, 2.0, 3.0, -3.0, 4.5, 12_345_678.0, 2.0**63, 1e20, float("nan"), float("inf"), None]
@@ -135,9 +126,7 @@ LOG_MESSAGES = [
 def write_tables(folder: Path, tables: dict[str, Sequence[tuple]]) -> str:
     """Write every known table to the folder; those that are not given are empty."""
     for name, ddl in SCHEMAS.items():
-        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(","))])
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(ddl, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.awkward import awkward_tables, write_tables
-from wardledger.session import build_session
-from wardledger.sources.folders import Folder
+from tests.support.frames import Frames
+from wardledger.operators.joins import HOT_KEY_ROWS_SETTING
+from wardledger.session import build_session, session_settings
+from wardledger.sources.folders import Folder, unique_token
+from wardledger.sources.jdbc import Database
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "America/New_York",
@@ -35,6 +40,31 @@ def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, str(tmp_path))
 
 
+@pytest.fixture
+def make(spark: SparkSession) -> Frames:
+    """Builds small DataFrames."""
+    return Frames(spark)
+
+
+@pytest.fixture
+def database(spark: SparkSession) -> Database:
+    """An empty Derby database inside the session's own JVM; it needs no server."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(spark, f"jdbc:derby:memory:{unique_token()};create=true")
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Makes small tables take the paths of large ones: nothing is broadcast and a few rows make a key hot."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        HOT_KEY_ROWS_SETTING: "5",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables of about two thousand patients."""

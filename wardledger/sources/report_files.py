@@ -84,10 +84,12 @@ def read_report_lines(results: Folder, *runs: str) -> DataFrame:
 
     def lines(run: str) -> DataFrame:
         name, parent = F.col("_metadata.file_name"), F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        # Spark gives names as they stand in a URI, where a plus is no escape.
+        in_uri = F.replace(F.when(name.startswith("part-"), parent).otherwise(name), F.lit("+"), F.lit("%2B"))
         place = F.struct(name, "_metadata.file_block_start", F.monotonically_increasing_id())
         return results.spark.read.text(results.path_of(run), recursiveFileLookup=True).select(
             F.lit(run).alias("folder"),
-            F.when(name.startswith("part-"), parent).otherwise(name).alias("file_name"),
+            F.url_decode(in_uri).alias("file_name"),
             place.alias("line_no"),
             F.col("value").alias("line_text"),
         )

@@ -42,11 +42,13 @@ class RowLog:
         return self.folder.spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
     def append(self, version: int, rows: DataFrame) -> None:
-        """Store the log's columns of these rows as a version."""
+        """Store the log's columns of these rows as the next version, or as the newest one again."""
+        earlier = self.versions(before=version)
+        # Only earlier versions are folded, since this one may yet be written again.
+        if len(earlier) > self.fold_every:
+            self.folder.save(f"{earlier[-1]:012d}-{SNAPSHOT}", self.condense(self.read(before=version)))
         columns = [F.col(field.name).cast(field.dataType) for field in self._empty.schema]
         self.folder.save(f"{version:012d}-{PART}", rows.select(columns))
-        if len(self._live()) > self.fold_every:
-            self.folder.save(f"{version:012d}-{SNAPSHOT}", self.condense(self.read()))
 
     def _live(self, before: int | None = None) -> list[str]:
         """The newest snapshot, if any, and the parts after it."""
