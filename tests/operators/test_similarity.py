@@ -1,4 +1,4 @@
-"""The similarity join against comparing every pair."""
+"""Finding texts that are nearly the same."""
 
 import random
 from itertools import combinations
@@ -7,6 +7,7 @@ import pytest
 
 from tests.support.comparing import assert_same_rows
 from wardledger.operators.similarity import close_texts
+from wardledger.operators.spelling import with_usual_spellings
 
 
 def edit_distance(a, b):
@@ -28,3 +29,11 @@ def test_no_close_pair_is_missed_even_when_buckets_are_refined(make, crowded_abo
         if block == other_block and (distance := edit_distance(a, b)) <= 2
     ]
     assert_same_rows(close_texts(make.frame("block int, text string", texts), crowded_above), wanted)
+
+
+def test_a_typing_error_takes_the_commonest_spelling_in_its_own_column(make, as_if_large):
+    # The names are made up for the test.
+    typed = ["banda"] * 8 + ["bandá", "bnda", "baanda", "bnada", "phiri", None]
+    names = make.frame("family string, given string", [(name, "bnda") for name in typed])
+    corrected = [("banda", "bnda")] * 12 + [("phiri", "bnda"), (None, "bnda")]
+    assert_same_rows(with_usual_spellings(names, names.columns), corrected)

@@ -1,4 +1,4 @@
-"""Linkage against comparing every pair, and against national ids, which it never sees."""
+"""Linkage against comparing every pair, and against national ids and transfers, which it never sees."""
 
 import random
 from collections import Counter
@@ -12,12 +12,32 @@ from wardledger.plans.identity.queries import (
     treated_people_by_site,
 )
 
-NATIONAL_IDS = """
-SELECT max(record_id), arg_max(upper(trim(national_id)), record_id) FROM patients
-WHERE upper(trim(national_id)) NOT IN ('', 'UNKNOWN') AND site_id IS NOT NULL AND patient_id IS NOT NULL
-GROUP BY site_id, patient_id
+REGISTRATIONS = """
+SELECT record_id, (site_id, patient_id), nullif(nullif(upper(trim(national_id)), ''), 'UNKNOWN'),
+       lower(trim(given_name) || '/' || trim(family_name)) || '/' || birthdate
+FROM patients WHERE site_id IS NOT NULL AND patient_id IS NOT NULL
+QUALIFY record_id = max(record_id) OVER (PARTITION BY site_id, patient_id)
 """
 
+TRANSFERS = """
+SELECT (site_id, patient_id), (to_site_id, to_patient_id) FROM outcomes WHERE COLUMNS('(site|patient)_id') IS NOT NULL
+"""
+
+
+def components(links):
+    """A function that gives the same label to all that the links connect."""
+    leader = {}
+
+    def label(node):
+        while node in leader:
+            node = leader[node]
+        return node
+
+    for a, b in links:
+        if label(a) != label(b):
+            leader[label(a)] = label(b)
+    return label
+
 
 def pairs_among(labels):
     return sum(size * (size - 1) // 2 for size in Counter(labels).values())
@@ -37,12 +57,22 @@ def test_pattern_counts_equal_those_of_all_pairs(make):
     assert count_patterns(patients) == [wanted[pattern] for pattern in range(2 ** len(FIELDS))]
 
 
-def test_links_between_registrations_agree_with_national_ids(spark, large_sample_dir):
-    national_id = dict(duck(large_sample_dir).execute(NATIONAL_IDS).fetchall())
+def test_links_agree_with_national_ids_and_transfers(spark, large_sample_dir):
+    tables = duck(large_sample_dir)
+    records, keys, national_ids, details = zip(*set(tables.execute(REGISTRATIONS).fetchall()), strict=True)
     person = dict(probabilistic_patient_linkage(spark, large_sample_dir).select("record_id", "person_id").collect())
-    true_links = pairs_among((person[record], number) for record, number in national_id.items())
-    assert true_links / pairs_among(map(person.get, national_id)) >= 0.95
-    assert true_links / pairs_among(national_id.values()) >= 0.85
+    people = [person[record] for record in records]
+    holders = [link for link in zip(keys, national_ids, strict=True) if link[1]]
+    documented = list(map(components(holders + tables.execute(TRANSFERS).fetchall()), keys))
+
+    def share_also_paired(labels, others):
+        both = [pair for pair in zip(labels, others, strict=True) if pair[0] is not None]
+        return pairs_among(both) / pairs_among(label for label, _ in both)
+
+    assert share_also_paired(national_ids, people) >= 0.85
+    # Many moves leave neither a transfer nor a shared national id. Pairs that are equal in full name and birthdate,
+    # which chance all but rules out, show what share of true links the documents can confirm at all.
+    assert share_also_paired(people, documented) / share_also_paired(details, documented) >= 0.95
 
 
 def test_each_record_has_one_person_and_each_treated_person_counts_once(spark, data_dir):

@@ -9,16 +9,19 @@ equality rule, so linking needs no pairs either. A missing value agrees with not
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.ids import stripped
 from wardledger.operators.cleaning import LATEST_EDIT, with_patient_key
+from wardledger.operators.spelling import with_usual_spellings
 from wardledger.operators.survivors import keep_greatest
 from wardledger.plans.identity.clusters import cluster_records, same_registration
+from wardledger.sources.scratch import materialize
 from wardledger.sources.tables import PATIENT_KEY
 
-FIELDS = ("given_name", "family_name", "birthdate", "phone", "village")
+NAMES = ("given_name", "family_name")
+FIELDS = (*NAMES, "birthdate", "phone", "village")
 
 # Row p tells which fields agree in pattern p: those whose bit is set in p.
 PATTERNS = np.array([[pattern >> bit & 1 for bit in range(len(FIELDS))] for pattern in range(2 ** len(FIELDS))], bool)
@@ -49,15 +52,16 @@ class LinkageModel:
         return [[field for field, agrees in zip(FIELDS, PATTERNS[p], strict=True) if agrees] for p in smallest]
 
 
-def compared_value(field: str) -> Column:
-    """A field as it is compared: text without case or padding, or null if it is empty."""
-    return F.lower(stripped(F.col(field).cast("string")))
+def comparable_records(patients: DataFrame) -> DataFrame:
+    """The records as they are compared: without case, padding or empty text, and with names as usually spelled."""
+    plain = (F.lower(stripped(F.col(field).cast("string"))).alias(field) for field in FIELDS)
+    records = patients.select(*PATIENT_KEY, *LATEST_EDIT, "treatment_start", *plain).distinct()
+    return materialize(with_usual_spellings(records, NAMES))
 
 
-def count_patterns(patients: DataFrame) -> list[int]:
+def count_patterns(records: DataFrame) -> list[int]:
     """For each pattern, exactly how many pairs of registrations show it, going by their latest records."""
-    records = with_patient_key(patients).select(*PATIENT_KEY, *LATEST_EDIT, *FIELDS)
-    values = keep_greatest(records, PATIENT_KEY, LATEST_EDIT).select(*(compared_value(f).alias(f) for f in FIELDS))
+    values = keep_greatest(with_patient_key(records), PATIENT_KEY, LATEST_EDIT).select(*FIELDS)
     pattern = F.col("pattern")
     filled = sum(F.when(F.col(field).isNotNull(), 1 << bit).otherwise(0) for bit, field in enumerate(FIELDS))
     chosen = F.xxhash64(*(F.when(pattern.bitwiseAND(1 << bit) > 0, F.col(field)) for bit, field in enumerate(FIELDS)))
@@ -80,9 +84,9 @@ def count_patterns(patients: DataFrame) -> list[int]:
     return counts
 
 
-def fit_linkage(patients: DataFrame) -> LinkageModel:
-    """Fit the model by expectation-maximisation, starting from about one match per registration."""
-    counts = np.array(count_patterns(patients), float)
+def fit_linkage(records: DataFrame) -> LinkageModel:
+    """Fit the model to :func:`comparable_records` by expectation-maximisation, from one match per registration."""
+    counts = np.array(count_patterns(records), float)
     n_pairs = max(counts.sum(), 1)
     model = LinkageModel(0.5 / np.sqrt(n_pairs), np.full(len(FIELDS), 0.9), _agreement_rates(counts))
     for _ in range(FITTING_STEPS):
@@ -92,16 +96,16 @@ def fit_linkage(patients: DataFrame) -> LinkageModel:
     return model
 
 
-def link_people(patients: DataFrame, model: LinkageModel, confidence: float = 0.9) -> DataFrame:
-    """Each record's ``person_id`` and that person's records and sites.
+def link_people(records: DataFrame, model: LinkageModel, confidence: float = 0.9) -> DataFrame:
+    """For each of the :func:`comparable_records`, its ``person_id`` and that person's records and sites.
 
     ``counted`` is true for exactly one record of every treated person, the one with the latest treatment start.
     Counting it gives the people ever treated, each at the site where they last began.
     """
-    rules = [same_registration(), *([*map(compared_value, fields)] for fields in model.sufficient_fields(confidence))]
+    rules = [same_registration(), *([*map(F.col, fields)] for fields in model.sufficient_fields(confidence))]
     began = F.when(F.col("treatment_start").isNotNull(), F.struct("treatment_start", "record_id"))
     linked = cluster_records(
-        patients,
+        records,
         rules,
         [*PATIENT_KEY, "treatment_start"],
         F.min("record_id").alias("person_id"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardledger.operators.frames import literal_frame
 from wardledger.plans.identity.clusters import identity_clusters
-from wardledger.plans.identity.linkage import FIELDS, fit_linkage, link_people
+from wardledger.plans.identity.linkage import FIELDS, comparable_records, fit_linkage, link_people
 from wardledger.plans.identity.near_duplicates import near_duplicates
 from wardledger.plans.identity.transfers import transfer_ends
 from wardledger.sources.tables import Tables
@@ -30,13 +30,13 @@ def near_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probabilistic_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which agreements mean one person, link the records by them and mark each treated person once."""
-    patients = Tables(spark, data_dir)["patients"]
-    return link_people(patients, fit_linkage(patients))
+    records = comparable_records(Tables(spark, data_dir)["patients"])
+    return link_people(records, fit_linkage(records))
 
 
 def linkage_field_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the linkage learned: the evidence, in bits, that each field gives by agreeing and by failing to."""
-    model = fit_linkage(Tables(spark, data_dir)["patients"])
+    model = fit_linkage(comparable_records(Tables(spark, data_dir)["patients"]))
     rates = zip(FIELDS, model.agree_if_same.tolist(), model.agree_by_chance.tolist(), strict=True)
     return literal_frame(
         spark,
