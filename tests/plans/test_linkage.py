@@ -4,13 +4,16 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from tests.support.comparing import assert_same_rows, duck
-from wardledger.plans.identity.linkage import FIELDS, count_patterns
+from wardledger.plans.identity.linkage import FIELDS, comparable_records, count_patterns, fit_linkage, link_people
 from wardledger.plans.identity.queries import (
     linkage_field_weights,
     probabilistic_patient_linkage,
     treated_people_by_site,
 )
+from wardledger.sources.tables import Tables
 
 REGISTRATIONS = """
 SELECT record_id, (site_id, patient_id), nullif(nullif(upper(trim(national_id)), ''), 'UNKNOWN'),
@@ -88,3 +91,12 @@ def test_agreement_speaks_for_a_match_and_rare_agreement_most(spark, sample_dir)
     weights = {row.field: row for row in linkage_field_weights(spark, sample_dir).collect()}
     assert all(row.agreement_bits > 0 > row.disagreement_bits for row in weights.values())
     assert weights["phone"].agreement_bits > weights["given_name"].agreement_bits
+
+
+def test_placeholders_that_many_share_link_nobody(spark, sample_dir):
+    # The placeholder phone is made up for the test.
+    patients = Tables(spark, sample_dir)["patients"]
+    model = fit_linkage(comparable_records(patients))
+    placeholders = {"phone": F.lit("000"), "birthdate": F.lit("1900-01-01")}
+    linked = link_people(comparable_records(patients.withColumns(placeholders)), model)
+    assert linked.agg(F.max("n_records")).first()[0] < 30

@@ -1,5 +1,6 @@
 """The commands from end to end, driven by a settings file."""
 
+from datetime import date
 from pathlib import Path
 from shutil import copy
 
@@ -104,9 +105,12 @@ def test_a_stream_works_off_what_has_landed(run, awkward_dir, folder, job):
     assert folder.names("central/patients.parquet/*" if job == "clean-load" else f"live/{job}/*")
 
 
-def test_a_query_needs_no_settings(spark, awkward_dir, folder):
-    assert main(["--settings", "absent", "query", "distinct_sites", awkward_dir, "--output", folder.path], spark) == OK
-    assert FolderStore(folder).read("distinct_sites").count() == 8
+def test_a_query_takes_a_period_and_needs_no_settings(spark, awkward_dir, folder):
+    options = [awkward_dir, "--period", "2024-02-01", "2024-02-29", "--output", folder.path]
+    assert main(["--settings", "absent", "query", "indicator_current_on_treatment", *options], spark) == OK
+    saved = FolderStore(folder).read("indicator_current_on_treatment")
+    assert saved.select("month_end").distinct().collect() == [(date(2024, 2, 29),)]
+    assert main(["query", "orphan_records", *options], spark) == BAD_USAGE
 
 
 @pytest.mark.parametrize("dates", ["2024-10-01 2024-13-01", "2024-12-31 2024-10-01"])

@@ -11,7 +11,7 @@ import wardledger
 from wardledger.cli import loading, queries, reconciling, reporting, streams
 from wardledger.cli.commands import BAD_USAGE, Command
 from wardledger.cli.settings import Settings
-from wardledger.errors import SchemaError, SettingsError
+from wardledger.errors import SchemaError, UsageError
 from wardledger.session import build_session
 
 log = logging.getLogger("wardledger")
@@ -44,6 +44,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         return arguments.command(Settings(spark or build_session(), arguments.settings), arguments)
-    except (SettingsError, SchemaError) as error:
+    except (UsageError, SchemaError) as error:
         log.error("%s", error)
         return BAD_USAGE

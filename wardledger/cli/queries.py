@@ -2,10 +2,13 @@
 
 import inspect
 from argparse import Namespace, RawDescriptionHelpFormatter
+from functools import partial
 
-from wardledger.catalog import ready_made_queries
-from wardledger.cli.commands import OK, PREVIEW_ROWS, AddCommand
+from wardledger.catalog import Query, ready_made_queries
+from wardledger.cli.commands import OK, PREVIEW_ROWS, AddCommand, day
 from wardledger.cli.settings import Settings
+from wardledger.errors import UsageError
+from wardledger.functions.dates import ReportWindow
 from wardledger.sources.folders import Folder
 
 
@@ -14,16 +17,33 @@ def register(add_command: AddCommand) -> None:
     queries = ready_made_queries()
     parser = add_command("query", run_query)
     parser.formatter_class = RawDescriptionHelpFormatter
-    parser.epilog = "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in queries.items())
+    parser.epilog = "\n".join(map(_describe, queries.values()))
     parser.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     parser.add_argument("data_dir", help="a folder that holds the tables as <table>.parquet")
+    parser.add_argument("--period", nargs=2, type=day, metavar=("START", "END"), help="the days to report on")
     parser.add_argument("--output", help="a folder to save the whole result in, as <name>.parquet")
 
 
 def run_query(settings: Settings, arguments: Namespace) -> int:
     """Run a ready-made query on a folder of tables and show the first rows."""
-    result = ready_made_queries()[arguments.name](settings.spark, arguments.data_dir)
+    query = ready_made_queries()[arguments.name]
+    if arguments.period:
+        if _default_period(query) is None:
+            raise UsageError(f"{arguments.name} takes no period")
+        query = partial(query, period=ReportWindow(*arguments.period))
+    result = query(settings.spark, arguments.data_dir)
     if arguments.output:
         result = Folder(settings.spark, arguments.output).save(f"{arguments.name}.parquet", result)
     result.show(PREVIEW_ROWS)
     return OK
+
+
+def _default_period(query: Query) -> ReportWindow | None:
+    parameter = inspect.signature(query).parameters.get("period")
+    return parameter.default if parameter else None
+
+
+def _describe(query: Query) -> str:
+    period = _default_period(query)
+    heading = f"{query.__name__} (--period {period.start} {period.end})" if period else query.__name__
+    return f"{heading}\n    {inspect.getdoc(query)}"

@@ -5,7 +5,11 @@ class SchemaError(ValueError):
     """A table or report does not have the columns that a job needs."""
 
 
-class SettingsError(ValueError):
+class UsageError(ValueError):
+    """A job was asked for something that makes no sense, such as a window that ends before it starts."""
+
+
+class SettingsError(UsageError):
     """The settings lack something that a command needs."""
 
 

@@ -8,6 +8,8 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardledger.errors import UsageError
+
 # Year-month-day as people type it, and the same with month and day padded to two digits.
 TYPED_DAY = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 PADDED_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -40,7 +42,7 @@ class ReportWindow:
 
     def __post_init__(self) -> None:
         if self.start > self.end:
-            raise ValueError(f"the window starts on {self.start}, after its end on {self.end}")
+            raise UsageError(f"the window starts on {self.start}, after its end on {self.end}")
 
     @classmethod
     def parse(cls, start: str, end: str) -> Self:

@@ -1,13 +1,13 @@
 """The models, trained and applied on a folder of tables."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.functions.dates import ReportWindow
 from wardledger.plans.forecasting.appointments import appointments, predict_missed
 from wardledger.plans.forecasting.volume import forecast_visits
-from wardledger.plans.periods import ALL_RECORDS, PREVIOUS_QUARTER, QUARTER
+from wardledger.plans.periods import ALL_RECORDS, QUARTER
 from wardledger.sources.tables import PATIENT_KEY, Tables
 
 
@@ -23,7 +23,7 @@ def missed_appointment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("visit_id", *PATIENT_KEY, "next_appointment", "missed", "risk")
 
 
-def site_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each site's daily visits in the quarter from all the days before it."""
-    training = ReportWindow(ALL_RECORDS.start, PREVIOUS_QUARTER.end)
-    return forecast_visits(Tables(spark, data_dir)["visits"], training, QUARTER)
+def site_volume_forecast(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
+    """Forecast each site's daily visits in the period from all the days before it."""
+    training = ReportWindow(ALL_RECORDS.start, period.start - timedelta(days=1))
+    return forecast_visits(Tables(spark, data_dir)["visits"], training, period)

@@ -32,16 +32,23 @@ def identifier_rules() -> list[Rule]:
     ]
 
 
-def cluster_records(patients: DataFrame, rules: Sequence[Rule], columns: Sequence[str], *figures: Column) -> DataFrame:
-    """Each distinct record with its ``columns`` and with ``figures``, aggregates of those over its whole cluster."""
+def rule_keys(patients: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``(record_id, key)`` rows such that two records share a key exactly if one of the rules links them."""
 
     def key(number: int, rule: Rule) -> Column:
         values = F.array(F.lit(str(number)), *(value.cast("string") for value in rule))
         return F.when(all_of(value.isNotNull() for value in rule), F.to_json(values))
 
     keys = F.array(*(key(number, rule) for number, rule in enumerate(rules)))
-    members = patients.select(F.col("record_id").alias("node"), F.explode(keys).alias("key")).dropna(subset="key")
-    components = group_by_shared_keys(members).withColumnRenamed("node", "record_id")
+    return patients.select("record_id", F.explode(keys).alias("key")).dropna(subset="key")
+
+
+def cluster_records(patients: DataFrame, keys: DataFrame, columns: Sequence[str], *figures: Column) -> DataFrame:
+    """Each distinct record with its ``columns`` and with ``figures``, aggregates of those over its whole cluster.
+
+    A cluster is all the records that chains of shared ``keys`` connect.
+    """
+    components = group_by_shared_keys(keys.toDF("node", "key")).withColumnRenamed("node", "record_id")
     records = patients.select("record_id", *columns).distinct().join(components, "record_id", "left")
     labelled = materialize(records.withColumn("component", F.coalesce("component", "record_id")))
     clusters = labelled.groupBy("component").agg(*figures)
@@ -55,4 +62,4 @@ def identity_clusters(patients: DataFrame) -> DataFrame:
         F.count("*").alias("n_records"),
         F.count_distinct("site_id").alias("n_sites"),
     ]
-    return cluster_records(patients, identifier_rules(), ["site_id"], *figures).drop("site_id")
+    return cluster_records(patients, rule_keys(patients, identifier_rules()), ["site_id"], *figures).drop("site_id")

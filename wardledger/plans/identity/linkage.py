@@ -2,21 +2,23 @@
 
 The model needs to know, for each pattern of agreeing fields, how many of all pairs of registrations show it. That
 takes no pairs: n registrations equal in some fields make n(n-1)/2 pairs that agree on at least those fields, and
-inclusion-exclusion turns these counts into exact ones. Each pattern that the fitted model trusts is then an
-equality rule, so linking needs no pairs either. A missing value agrees with nothing.
+inclusion-exclusion turns these counts into exact ones. A record is then filed under every set of its values that is
+evidence enough, so linking needs no pairs either. A missing value agrees with nothing.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.ids import stripped
 from wardledger.operators.cleaning import LATEST_EDIT, with_patient_key
+from wardledger.operators.joins import join_splitting_hot_keys
 from wardledger.operators.spelling import with_usual_spellings
 from wardledger.operators.survivors import keep_greatest
-from wardledger.plans.identity.clusters import cluster_records, same_registration
+from wardledger.plans.identity.clusters import cluster_records, rule_keys, same_registration
 from wardledger.sources.scratch import materialize
 from wardledger.sources.tables import PATIENT_KEY
 
@@ -43,13 +45,16 @@ class LinkageModel:
         same = self.match_share * _likelihood(self.agree_if_same)
         return same / (same + (1 - self.match_share) * _likelihood(self.agree_by_chance))
 
-    def sufficient_fields(self, confidence: float) -> list[list[str]]:
-        """The smallest sets of fields whose agreement is enough, whatever the other fields say."""
-        trusted = self.match_probability() >= confidence
-        patterns = range(1, len(PATTERNS))
-        enough = [p for p in patterns if all(trusted[wider] for wider in patterns if wider & p == p)]
-        smallest = [p for p in enough if not any(narrower != p and narrower & p == narrower for narrower in enough)]
-        return [[field for field, agrees in zip(FIELDS, PATTERNS[p], strict=True) if agrees] for p in smallest]
+    def evidence(self, field: str, chance: Column) -> Column:
+        """How much the log odds of a match rise if a field agrees, on a value that others have by this chance."""
+        place = FIELDS.index(field)
+        same, different = self.agree_if_same[place], self.agree_by_chance[place]
+        return F.log(float(same * (1 - different) / (1 - same)) / chance)
+
+    def evidence_needed(self, confidence: float) -> float:
+        """The rise in log odds from a pair that agrees on nothing to one that is a match with this probability."""
+        unrelated = self.match_probability()[0]
+        return float(np.log(confidence / (1 - confidence) * (1 - unrelated) / unrelated))
 
 
 def comparable_records(patients: DataFrame) -> DataFrame:
@@ -62,17 +67,13 @@ def comparable_records(patients: DataFrame) -> DataFrame:
 def count_patterns(records: DataFrame) -> list[int]:
     """For each pattern, exactly how many pairs of registrations show it, going by their latest records."""
     values = keep_greatest(with_patient_key(records), PATIENT_KEY, LATEST_EDIT).select(*FIELDS)
-    pattern = F.col("pattern")
-    filled = sum(F.when(F.col(field).isNotNull(), 1 << bit).otherwise(0) for bit, field in enumerate(FIELDS))
-    chosen = F.xxhash64(*(F.when(pattern.bitwiseAND(1 << bit) > 0, F.col(field)) for bit, field in enumerate(FIELDS)))
     size = F.col("count").cast("decimal(18,0)")
     agreeing = (
-        values.withColumn("pattern", F.explode(F.sequence(F.lit(0), F.lit(len(PATTERNS) - 1))))
-        .where(pattern.bitwiseAND(filled) == pattern)
-        .groupBy(pattern, chosen)
+        _by_pattern(values)
+        .groupBy("pattern", F.xxhash64(*_in_pattern(FIELDS)))
         .count()
         .where(F.col("count") > 1)
-        .groupBy(pattern)
+        .groupBy("pattern")
         .agg(F.sum(size * (size - 1)))
     )
     counts = [0] * len(PATTERNS)
@@ -102,11 +103,11 @@ def link_people(records: DataFrame, model: LinkageModel, confidence: float = 0.9
     ``counted`` is true for exactly one record of every treated person, the one with the latest treatment start.
     Counting it gives the people ever treated, each at the site where they last began.
     """
-    rules = [same_registration(), *([*map(F.col, fields)] for fields in model.sufficient_fields(confidence))]
+    keys = materialize(rule_keys(records, [same_registration()]).union(_convincing_keys(records, model, confidence)))
     began = F.when(F.col("treatment_start").isNotNull(), F.struct("treatment_start", "record_id"))
     linked = cluster_records(
         records,
-        rules,
+        keys,
         [*PATIENT_KEY, "treatment_start"],
         F.min("record_id").alias("person_id"),
         F.count("*").alias("n_records"),
@@ -117,6 +118,42 @@ def link_people(records: DataFrame, model: LinkageModel, confidence: float = 0.9
     return linked.withColumn("counted", counted).drop("last_began")
 
 
+def _convincing_keys(records: DataFrame, model: LinkageModel, confidence: float) -> DataFrame:
+    """File each record under the smallest sets of its values that are enough, even if all its other fields differ."""
+    gains = _in_pattern(f"{field}_evidence" for field in FIELDS)
+    surplus = sum(map(F.zeroifnull, gains)) - model.evidence_needed(confidence)
+    just_enough = _by_pattern(_with_evidence(records, model)).where((surplus >= 0) & (surplus < F.least(*gains)))
+    return just_enough.select("record_id", F.to_json(F.array(*_in_pattern(FIELDS))).alias("key"))
+
+
+def _with_evidence(records: DataFrame, model: LinkageModel) -> DataFrame:
+    """Add ``<field>_evidence``. A rare value says more than a common name, a clinic's phone or a 1 January birthdate.
+
+    A value's chance is estimated from its holders other than the pair itself, starting from the field's average.
+    """
+    n_records = records.count()
+    values = records.unpivot([], list(FIELDS), "field", "value").dropna()
+    common = materialize(values.groupBy("field", "value").count().where(F.col("count") > 2))
+    for field, average_chance in zip(FIELDS, model.agree_by_chance.tolist(), strict=True):
+        holders = common.where(F.col("field") == field).select(F.col("value").alias(field), "count")
+        chance = (F.zeroifnull(F.col("count") - 2) + 1) / (n_records + 1 / average_chance)
+        counted = join_splitting_hot_keys(records, holders, [field], "left")
+        records = counted.withColumn(f"{field}_evidence", model.evidence(field, chance)).drop("count")
+    return records
+
+
+def _by_pattern(records: DataFrame) -> DataFrame:
+    """Each record once for every ``pattern`` whose fields it has values in."""
+    filled = sum(F.when(F.col(field).isNotNull(), 1 << bit).otherwise(0) for bit, field in enumerate(FIELDS))
+    repeated = records.withColumn("pattern", F.explode(F.sequence(F.lit(0), F.lit(len(PATTERNS) - 1))))
+    return repeated.where(F.col("pattern").bitwiseAND(filled) == F.col("pattern"))
+
+
+def _in_pattern(columns: Iterable[str]) -> list[Column]:
+    """One column per field, each null unless the row's ``pattern`` includes that field."""
+    return [F.when(F.col("pattern").bitwiseAND(1 << bit) > 0, F.col(name)) for bit, name in enumerate(columns)]
+
+
 def _likelihood(agreement: np.ndarray) -> np.ndarray:
     return np.where(PATTERNS, agreement, 1 - agreement).prod(axis=1)
 

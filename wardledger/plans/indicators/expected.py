@@ -1,7 +1,7 @@
 """What the treatment indicators return, in DuckDB's SQL."""
 
 from wardledger.plans.loading.expected import CLEAN_PATIENTS, WHOLE_LAB_ID
-from wardledger.plans.staging.expected import DISTINCT_SITES
+from wardledger.plans.staging.expected import SYNCED_SITES
 
 SUPPLIES = """
 SELECT DISTINCT site_id, patient_id, dispensing_id, CAST(event_ts AS DATE) AS first_day,
@@ -21,7 +21,7 @@ GROUP BY ALL
 """
 
 INDICATOR_CURRENT_ON_TREATMENT = f"""
-WITH grid AS (SELECT site_id, last_day(make_date(2024, unnest(range(1, 13)), 1)) AS month_end FROM ({DISTINCT_SITES})),
+WITH grid AS (SELECT site_id, last_day(make_date(2024, unnest(range(1, 13)), 1)) AS month_end FROM ({SYNCED_SITES})),
 exits AS (
     SELECT DISTINCT site_id, patient_id, CAST(event_ts AS DATE) AS exit_day FROM outcomes
     WHERE outcome IN ('died', 'stopped', 'transferred_out')

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardledger.functions.dates import ReportWindow
 from wardledger.operators.sites import synced_sites
 from wardledger.plans.indicators.enrolment import new_on_treatment, retention
 from wardledger.plans.indicators.treatment import current_on_treatment, episodes, movements
@@ -16,21 +17,22 @@ def indicator_new_on_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_on_treatment(tables["patients"], synced_sites(tables["site_syncs"]))
 
 
-def indicator_current_on_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the patients on treatment at each synced site at every month end of the year."""
+def indicator_current_on_treatment(spark: SparkSession, data_dir: str, period: ReportWindow = YEAR) -> DataFrame:
+    """Count the patients on treatment at each synced site at every month end of the period."""
     tables = Tables(spark, data_dir)
-    return current_on_treatment(tables["dispensings"], tables["outcomes"], synced_sites(tables["site_syncs"]), YEAR)
+    return current_on_treatment(tables["dispensings"], tables["outcomes"], synced_sites(tables["site_syncs"]), period)
 
 
-def indicator_treatment_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the patients who started, returned to or left treatment during the quarter."""
+def indicator_treatment_movements(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
+    """List the patients who started, returned to or left treatment during the period."""
     tables = Tables(spark, data_dir)
-    return movements(tables["dispensings"], tables["outcomes"], QUARTER, reasons_from=YEAR)
+    year_to_date = ReportWindow(period.start.replace(month=1, day=1), period.end)
+    return movements(tables["dispensings"], tables["outcomes"], period, reasons_from=year_to_date)
 
 
-def indicator_viral_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each site's share of the year's tested patients whose viral load is suppressed."""
-    return viral_suppression(Tables(spark, data_dir)["lab_results"], YEAR)
+def indicator_viral_suppression(spark: SparkSession, data_dir: str, period: ReportWindow = YEAR) -> DataFrame:
+    """Give each site's share of the period's tested patients whose viral load is suppressed."""
+    return viral_suppression(Tables(spark, data_dir)["lab_results"], period)
 
 
 def treatment_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def treatment_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes(Tables(spark, data_dir)["dispensings"])
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: str, period: ReportWindow = ALL_RECORDS) -> DataFrame:
     """Measure how many of each month's new patients are still on treatment after 90, 180 and 365 days."""
     tables = Tables(spark, data_dir)
-    return retention(tables["patients"], tables["dispensings"], ALL_RECORDS, offsets=(90, 180, 365))
+    return retention(tables["patients"], tables["dispensings"], period, offsets=(90, 180, 365))

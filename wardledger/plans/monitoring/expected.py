@@ -1,6 +1,6 @@
 """What the exact monitoring queries return, in DuckDB's SQL."""
 
-from wardledger.plans.staging.expected import DISTINCT_SITES
+from wardledger.plans.staging.expected import SYNCED_SITES
 from wardledger.sources.tables import CARE_TABLES
 
 _TIMED_LINES = r"""
@@ -11,7 +11,7 @@ WHERE regexp_full_match(line_text, '(?s)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - [
 """
 
 _SITE_DAYS = f"""
-SELECT site_id, DATE '2024-01-01' + CAST(unnest(range(366)) AS INT) AS report_date FROM ({DISTINCT_SITES})
+SELECT site_id, DATE '2024-01-01' + CAST(unnest(range(366)) AS INT) AS report_date FROM ({SYNCED_SITES})
 """
 
 _PLACED_VISITS = """

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardledger.functions.dates import ReportWindow
 from wardledger.operators.sites import synced_sites
 from wardledger.plans.monitoring.activity import area_rollup, hierarchy_totals, rolling_patients, silent_spells
 from wardledger.plans.monitoring.estimates import patient_sketches, patients_from_sketches, upload_lag_quantiles
@@ -32,16 +33,16 @@ def visits_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_rollup(tables["visits"], tables["facilities"])
 
 
-def site_rolling_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each synced site's daily visits and its distinct patients of the trailing 90 days, for every day of the year."""
+def site_rolling_patients(spark: SparkSession, data_dir: str, period: ReportWindow = YEAR) -> DataFrame:
+    """Each synced site's daily visits and its distinct patients of the trailing 90 days, throughout the period."""
     tables = Tables(spark, data_dir)
-    return rolling_patients(tables["visits"], synced_sites(tables["site_syncs"]), YEAR)
+    return rolling_patients(tables["visits"], synced_sites(tables["site_syncs"]), period)
 
 
-def site_silent_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_silent_spells(spark: SparkSession, data_dir: str, period: ReportWindow = YEAR) -> DataFrame:
     """The stretches of a week or more in which a synced site recorded no care at all."""
     tables = Tables(spark, data_dir)
-    return silent_spells([tables[name] for name in CARE_TABLES], synced_sites(tables["site_syncs"]), YEAR)
+    return silent_spells([tables[name] for name in CARE_TABLES], synced_sites(tables["site_syncs"]), period)
 
 
 def facility_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The periods that the ready-made queries report on. The jobs underneath take any window."""
+"""The periods that the ready-made queries report on unless they are given another."""
 
 from wardledger.functions.dates import ReportWindow
 

@@ -1,7 +1,7 @@
 """What the reconciliation queries return, in DuckDB's SQL."""
 
 from wardledger.plans.indicators.expected import SUPPLIES
-from wardledger.plans.staging.expected import DISTINCT_SITES
+from wardledger.plans.staging.expected import SYNCED_SITES
 
 _CALL = "site_id, tx_indicator, start_date, end_date"
 
@@ -150,9 +150,9 @@ API_CALL_COVERAGE = f"""
 WITH due AS (
     SELECT site_id, unnest((SELECT list(DISTINCT struct_pack(tx_indicator, start_date, end_date)) FROM api_responses),
                            recursive := true)
-    FROM ({DISTINCT_SITES} UNION SELECT site_id FROM api_responses)
+    FROM ({SYNCED_SITES} UNION SELECT site_id FROM api_responses)
 )
-SELECT {_CALL}, site_id IN ({DISTINCT_SITES}) AS listed, count(response_id) AS n_responses,
+SELECT {_CALL}, site_id IN ({SYNCED_SITES}) AS listed, count(response_id) AS n_responses,
        count(*) FILTER (status_code = 200) AS n_ok,
        last(status_code ORDER BY fetched_at, response_id) AS last_status, max(fetched_at) AS last_fetched_at,
        CASE WHEN n_responses = 0 THEN 'never_called' WHEN n_ok = 0 THEN 'failed' ELSE 'ok' END AS state

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardledger.functions.dates import ReportWindow
 from wardledger.operators.cleaning import LATEST_EDIT
 from wardledger.operators.sites import synced_sites
 from wardledger.plans.loading.pulls import load_pull
@@ -23,11 +24,11 @@ from wardledger.sources.scratch import scratch_folder
 from wardledger.sources.tables import Tables
 
 
-def reconcile_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_facilities(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
     """For every facility, the patient ids that its API reports but no pull holds, and the reverse."""
     tables = Tables(spark, data_dir)
-    period = QUARTER.start.isoformat(), QUARTER.end.isoformat()
-    return reconcile(tables["api_responses"], tables["patient_pulls"], EVER_ON_TREATMENT, *period).differences
+    dates = period.start.isoformat(), period.end.isoformat()
+    return reconcile(tables["api_responses"], tables["patient_pulls"], EVER_ON_TREATMENT, *dates).differences
 
 
 def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,33 +37,33 @@ def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_verdicts(tables["api_responses"], tables["patients"])
 
 
-def load_then_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_then_reconcile(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
     """Load a new pull into a trial copy of the target and store which differences it resolved, kept or introduced."""
     tables = Tables(spark, data_dir)
     target, journal = trial_target(spark, "patients", tables["patient_pulls"])
     old_pull = target.latest_pull()
     new_pull = load_pull(tables["patients"], target, journal, prefer=LATEST_EDIT).pull_number
-    effect = load_effect(_ever_treated(tables), target.read_pull(old_pull), target.read_pull(new_pull))
+    effect = load_effect(_ever_treated(tables, period), target.read_pull(old_pull), target.read_pull(new_pull))
     return scratch_folder(spark, "reconciliation").save("differences", effect)
 
 
-def reconcile_explain_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_explain_missing(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
     """Explain each patient whom a site reports but the latest pull lacks."""
     tables = Tables(spark, data_dir)
-    return explain_missing(_ever_treated(tables), tables["patient_pulls"], tables["patients"], tables["visits"])
+    return explain_missing(_ever_treated(tables, period), tables["patient_pulls"], tables["patients"], tables["visits"])
 
 
-def reconcile_by_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_by_pull(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
     """Score how well every stored pull agrees with each site's API."""
     tables = Tables(spark, data_dir)
-    return agreement_by_pull(_ever_treated(tables), tables["patient_pulls"])
+    return agreement_by_pull(_ever_treated(tables, period), tables["patient_pulls"])
 
 
-def reconcile_treatment_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the patients reported as currently on treatment with those covered by a handout at the quarter's end."""
+def reconcile_treatment_cohort(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
+    """Compare the patients reported as currently on treatment with those covered by a handout at the period's end."""
     tables = Tables(spark, data_dir)
-    answers = answers_to(tables["api_responses"], CURRENTLY_ON_TREATMENT, QUARTER)
-    return cohort_differences(answers, tables["dispensings"], QUARTER.end)
+    answers = answers_to(tables["api_responses"], CURRENTLY_ON_TREATMENT, period)
+    return cohort_differences(answers, tables["dispensings"], period.end)
 
 
 def payload_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +99,5 @@ def distinct_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_ids(Tables(spark, data_dir)["patient_pulls"]).distinct()
 
 
-def _ever_treated(tables: Tables) -> DataFrame:
-    return answers_to(tables["api_responses"], EVER_ON_TREATMENT, QUARTER)
+def _ever_treated(tables: Tables, period: ReportWindow) -> DataFrame:
+    return answers_to(tables["api_responses"], EVER_ON_TREATMENT, period)

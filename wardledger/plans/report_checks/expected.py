@@ -2,7 +2,7 @@
 
 from wardledger.functions.report_text import REPORT_COLUMNS
 from wardledger.plans.reporting.expected import COMPLETE_REPORT_ROWS
-from wardledger.plans.staging.expected import DISTINCT_SITES, IN_QUARTER
+from wardledger.plans.staging.expected import IN_QUARTER, SYNCED_SITES
 
 _IS_SITE_FILE = r"regexp_full_match(file_name, 'REPORT_[1-4]_\d+\.results\.csv')"
 
@@ -42,7 +42,7 @@ FROM ({HEADER_ROW_FILTER_EXACT}) WHERE facility IS NULL OR contains(facility, 'f
 
 REPORT_FILE_COMPLETENESS = rf"""
 WITH expected AS (
-    SELECT 'REPORT_' || unnest([1, 2, 3, 4]) || '_' || site_id || '.results.csv' AS file_name FROM ({DISTINCT_SITES})
+    SELECT 'REPORT_' || unnest([1, 2, 3, 4]) || '_' || site_id || '.results.csv' AS file_name FROM ({SYNCED_SITES})
 ),
 present AS (SELECT file_name, count(*) FILTER (is_data) AS n FROM ({_LINES}) WHERE folder = 'final_pull' GROUP BY ALL)
 SELECT file_name,

@@ -41,9 +41,9 @@ def report_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_difference(Tables(spark, data_dir)["report_lines"], PREVIOUS_RUN, CURRENT)
 
 
-def report_files_against_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the filed month's reports from today's records and list the rows in which the files disagree."""
-    recomputed = drop_incomplete(labelled(window_reports(Tables(spark, data_dir), FILED_MONTH)))
+def report_files_against_sources(spark: SparkSession, data_dir: str, period: ReportWindow = FILED_MONTH) -> DataFrame:
+    """Recompute the period's reports from today's records and list the rows in which the files disagree."""
+    recomputed = drop_incomplete(labelled(window_reports(Tables(spark, data_dir), period)))
     return against_sources(report_files_strict_read(spark, data_dir), recomputed)
 
 

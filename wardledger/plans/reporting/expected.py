@@ -1,7 +1,7 @@
 """What the reporting queries return, in DuckDB's SQL."""
 
 from wardledger.plans.loading.expected import WHOLE_LAB_ID
-from wardledger.plans.staging.expected import DISTINCT_SITES, REPORTABLE
+from wardledger.plans.staging.expected import REPORTABLE, SYNCED_SITES
 
 _RECORDS = f"""
 SELECT * FROM (
@@ -49,7 +49,7 @@ SELECT site_id, facility,
        count(DISTINCT patient_id) FILTER (report = 'REPORT_3') AS n_tested,
        count(DISTINCT patient_id) FILTER (report = 'REPORT_4') AS n_exited,
        count(DISTINCT patient_id) AS n_any
-FROM ({DISTINCT_SITES}) LEFT JOIN facilities USING (site_id) LEFT JOIN ({_RECORDS}) USING (site_id) GROUP BY ALL
+FROM ({SYNCED_SITES}) LEFT JOIN facilities USING (site_id) LEFT JOIN ({_RECORDS}) USING (site_id) GROUP BY ALL
 """
 
 REPORT_SNAPSHOT_ROTATE = """

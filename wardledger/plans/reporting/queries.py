@@ -36,27 +36,27 @@ MONTHLY_RUNS = (
 )
 
 
-def reporting_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole reporting job for the quarter and return the published bundle."""
+def reporting_run(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
+    """Run the whole reporting job for the period and return the published bundle."""
     with scratch_database(spark) as database:
         return run_reporting(
             Tables(spark, data_dir),
             StagingArea(spark, database),
             scratch_folder(spark, "results"),
-            QUARTER.start.isoformat(),
-            QUARTER.end.isoformat(),
-            run_date=QUARTER.end + timedelta(days=1),
+            period.start.isoformat(),
+            period.end.isoformat(),
+            run_date=period.end + timedelta(days=1),
         ).bundle
 
 
-def site_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the quarter's four reports as one CSV output per report and site, and read them back."""
+def site_report_export(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
+    """Write the period's four reports as one CSV output per report and site, and read them back."""
     folder = scratch_folder(spark, "site-files")
-    export_reports(window_reports(Tables(spark, data_dir), QUARTER), folder)
+    export_reports(window_reports(Tables(spark, data_dir), period), folder)
     return read_site_files(folder)
 
 
-def sql_file_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_file_report_run(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
     """Run the example insert and report files in ``sql/site_job`` for every synced site and read the saved results."""
     tables = Tables(spark, data_dir)
     schema = StructType.fromDDL(SITE_JOB_SCHEMA)
@@ -64,7 +64,7 @@ def sql_file_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = {name: tables[name] for name in (*CARE_TABLES, "facilities")}
     folder = scratch_folder(spark, "site-files")
     with scratch_database(spark) as database:
-        run_sql_job(job, sources, synced_sites(tables["site_syncs"]), QUARTER, database, folder)
+        run_sql_job(job, sources, synced_sites(tables["site_syncs"]), period, database, folder)
     return read_site_files(folder, list(job.reports), schema)
 
 
@@ -96,19 +96,19 @@ def requested_site_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_requests(definition, tables["report_requests"], {"visits": visits}, tables["facilities"])
 
 
-def report_site_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per synced site with the quarter's patient counts from all four report sources side by side."""
-    return site_overview(Tables(spark, data_dir), QUARTER)
+def report_site_matrix(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
+    """One row per synced site with the period's patient counts from all four report sources side by side."""
+    return site_overview(Tables(spark, data_dir), period)
 
 
-def report_null_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_null_losses(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
     """Count the report rows that the export drops for holding a null, by report, site and cause."""
-    return null_losses(window_reports(Tables(spark, data_dir), QUARTER))
+    return null_losses(window_reports(Tables(spark, data_dir), period))
 
 
-def site_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarter's four reports for all synced sites as computed, before any row is dropped or saved."""
-    return labelled(window_reports(Tables(spark, data_dir), QUARTER))
+def site_fanout_report(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
+    """The period's four reports for all synced sites as computed, before any row is dropped or saved."""
+    return labelled(window_reports(Tables(spark, data_dir), period))
 
 
 def dropna_any(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,14 @@ from wardledger.sources.tables import CARE_TABLES
 IN_QUARTER = "CAST(event_ts AS DATE) BETWEEN '2024-10-01' AND '2024-12-31'"
 REPORTABLE = f"site_id IN (SELECT id FROM site_syncs) AND {IN_QUARTER}"
 
-DISTINCT_SITES = "SELECT DISTINCT id AS site_id FROM site_syncs WHERE id IS NOT NULL"
+SYNCED_SITES = "SELECT DISTINCT id AS site_id FROM site_syncs WHERE id IS NOT NULL"
+
+DISTINCT_SITES = f"""
+SELECT site_id, site_id IN ({SYNCED_SITES}) AS synced,
+       EXISTS (FROM patients p WHERE p.site_id = s.site_id) AS has_patients,
+       EXISTS (FROM visits v WHERE v.site_id = s.site_id) AS has_visits
+FROM ({SYNCED_SITES} UNION SELECT site_id FROM patients UNION SELECT site_id FROM visits) s WHERE site_id IS NOT NULL
+"""
 
 FILTER_REPORT_WINDOW = f"SELECT * FROM dispensings WHERE {REPORTABLE}"
 

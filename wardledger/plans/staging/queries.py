@@ -5,7 +5,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.functions.dates import ReportWindow
 from wardledger.operators.care import care_records
+from wardledger.operators.sets import membership
 from wardledger.operators.sites import reportable, synced_sites
 from wardledger.plans.periods import PREVIOUS_QUARTER, QUARTER
 from wardledger.plans.staging.accounting import account_for_rows
@@ -42,18 +44,20 @@ def staging_rebuild_script(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(spark.table("patient_activity"))
 
 
-def staging_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every care record: staged for the quarter, or left out as undated, out of window or a copy."""
+def staging_row_accounting(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
+    """Account for every care record: staged for the period, or left out as undated, out of window or a copy."""
     tables = Tables(spark, data_dir)
-    return account_for_rows({name: tables[name] for name in CARE_TABLES}, synced_sites(tables["site_syncs"]), QUARTER)
+    return account_for_rows({name: tables[name] for name in CARE_TABLES}, synced_sites(tables["site_syncs"]), period)
 
 
 def distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites that a run stages and reports on."""
-    return synced_sites(Tables(spark, data_dir)["site_syncs"])
+    """Every site that has synced or has patients or visits. A run reports only on those that have synced."""
+    tables = Tables(spark, data_dir)
+    synced = synced_sites(tables["site_syncs"])
+    return membership(["site_id"], synced=synced, has_patients=tables["patients"], has_visits=tables["visits"]).dropna()
 
 
-def filter_report_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dispensings that fall in the quarter at synced sites, as staging selects them before removing copies."""
+def filter_report_window(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
+    """The dispensings that fall in the period at synced sites, as staging selects them before removing copies."""
     tables = Tables(spark, data_dir)
-    return reportable(tables["dispensings"], synced_sites(tables["site_syncs"]), QUARTER)
+    return reportable(tables["dispensings"], synced_sites(tables["site_syncs"]), period)

@@ -46,7 +46,7 @@ def start_reconciliation(
         found = membership(
             table.keys,
             in_api=listed,
-            settled=listed.join(loaded_ids, PATIENT_KEY, "left_semi"),
+            settled=listed.join(loaded_ids, PATIENT_KEY),
             opened=join_dimension(loaded_ids, new_calls, ["site_id"]),
         )
         changes = found.where(~(F.col("opened") & F.col("settled"))).select("*", side_of(F.col("in_api")))
