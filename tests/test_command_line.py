@@ -12,7 +12,9 @@ from wardledger.cli.main import main
 from wardledger.cli.settings import Settings
 from wardledger.cli.streams import JOBS
 from wardledger.errors import SettingsError
+from wardledger.plans.loading.register import register_table
 from wardledger.plans.reporting.queries import SQL_FOLDER
+from wardledger.sources.scratch import scratch_database
 from wardledger.sources.stores import FolderStore
 
 QUARTER = "2024-10-01 2024-12-31"
@@ -27,7 +29,11 @@ def run(spark, database, awkward_dir, tmp_path):
         stores.care.folder = "{awkward_dir}"
         stores.central.folder = "{tmp_path}/central"
         stores.archive.folder = "{tmp_path}/archive"
-        load = {{ source = "sites", target = "central", archive = "archive", state = "{tmp_path}/state" }}
+        load.source = "sites"
+        load.target = "central"
+        load.archive = "archive"
+        load.state = "{tmp_path}/state"
+        load.register = "{tmp_path}/register"
         reporting.source = "care"
         reporting.results = "{tmp_path}/reports"
         api.url = "{tmp_path.as_uri()}/{{tx_indicator}}-{{site_id}}.json"
@@ -60,6 +66,12 @@ def test_loading_compacting_and_extracting(run, register, folder):
     assert sizes == [3, 1, 4]
 
 
+def test_merging_the_register(run, register, folder):
+    for action in ("inserted", "unchanged"):
+        assert run("merge-register") == OK
+        assert register_table(folder / "register").read().select("action").collect() == [(action,)] * 3
+
+
 @pytest.mark.parametrize("store", ["sites", "central"])
 def test_fetching_and_reconciling(spark, run, register, tmp_path, capsys, store):
     compared_with = f"reconciliation.store = '{store}'"
@@ -77,8 +89,19 @@ def test_fetching_and_reconciling(spark, run, register, tmp_path, capsys, store)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/differences"), [(2, "7", "in_api_not_in_db")])
 
 
-def test_reporting_checking_and_publishing(run, folder, capsys):
-    assert run(f"report {QUARTER}") == OK
+def test_an_export_that_is_started_again_writes_nothing_more(spark, run, folder):
+    for _ in range(2):
+        assert run(f"export {QUARTER} {folder.path}") == OK
+    manifest = spark.read.parquet(folder.path_of("2024-10-01_2024-12-31/manifest"))
+    assert manifest.select("attempt").distinct().collect() == [(1,)]
+
+
+def test_reporting_restaging_checking_and_publishing(spark, run, folder, capsys):
+    with scratch_database(spark) as staging:
+        assert run(f"report {QUARTER}", f"reporting.staging_database = '{staging}'") == OK
+        staged = spark.table(f"{staging}.staged_visits").collect()
+        assert run(f"restage {QUARTER} --since 2025-01-25", f"reporting.staging_database = '{staging}'") == OK
+        assert_same_rows(spark.table(f"{staging}.staged_visits"), staged)
     assert len(folder.names("reports/processed_files/*")) == 4
     assert run("check-files") == NEEDS_ATTENTION
     listed = capsys.readouterr().out

@@ -10,6 +10,7 @@ from wardledger.errors import SettingsError
 from wardledger.plans.history.upkeep import compact
 from wardledger.plans.loading.extract import extract_table
 from wardledger.plans.loading.pulls import load_new_arrivals
+from wardledger.plans.loading.register import merge_register, register_table
 from wardledger.plans.loading.table_list import LOADED, load_tables, table_journal
 from wardledger.sources.folders import Folder
 from wardledger.sources.stores import DatabaseStore
@@ -27,6 +28,8 @@ def register(add_command: AddCommand) -> None:
     parser.add_argument("--arrival", default="received_at", help="the arrival time column (default: %(default)s)")
     parser.add_argument("--before", type=day, help="leave what arrived from this day on to a later run")
 
+    add_command("merge-register", merge)
+
     parser = add_command("extract", extract)
     parser.add_argument("table")
     parser.add_argument("output", help="the folder to save <table>.parquet in")
@@ -63,6 +66,14 @@ def load_new(settings: Settings, arguments: Namespace) -> int:
     return OK
 
 
+def merge(settings: Settings, arguments: Namespace) -> int:
+    """Merge the source's patients into the register with one row per patient, flagging those that have vanished."""
+    table = register_table(settings.folder("load.register"))
+    merge_register(settings.store("load.source").read("patients"), table)
+    table.read().groupBy("action").count().show()
+    return OK
+
+
 def extract(settings: Settings, arguments: Namespace) -> int:
     """Copy a table of the source database into a folder, unchanged."""
     source = settings.store("load.source")

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from wardledger.cli.commands import NEEDS_ATTENTION, OK, PREVIEW_ROWS, AddCommand, add_window, day
 from wardledger.cli.settings import Settings
+from wardledger.functions.dates import ReportWindow
 from wardledger.operators.sites import synced_sites
 from wardledger.plans.report_checks.audits import completeness
+from wardledger.plans.reporting.export import export_resumably
+from wardledger.plans.reporting.reports import window_reports
 from wardledger.plans.reporting.results import CURRENT, Publication, amalgamate
 from wardledger.plans.reporting.run import run_reporting, run_sql_reporting
 from wardledger.plans.reporting.site_sql import SqlJob
 from wardledger.plans.staging.area import StagingArea
+from wardledger.sources.folders import Folder
 from wardledger.sources.report_files import read_report_lines
 from wardledger.sources.scratch import materialize, scratch_database
 from wardledger.sources.tables import CARE_TABLES
@@ -26,6 +30,15 @@ def register(add_command: AddCommand) -> None:
     parser = add_command("report", report)
     add_window(parser)
     parser.add_argument("--run-date", type=day, help="the day that names the snapshot of old results (default: today)")
+
+    parser = add_command("restage", restage)
+    add_window(parser)
+    parser.add_argument("--since", type=day, required=True, help="reload the sites that have synced from this day on")
+
+    parser = add_command("export", export)
+    add_window(parser)
+    parser.add_argument("output", help="the folder in which each window gets a subfolder")
+
     add_command("check-files", check_files)
     add_command("publish", publish_files)
 
@@ -43,7 +56,28 @@ def report(settings: Settings, arguments: Namespace) -> int:
         if sql_folder := settings.get("reporting.sql.folder", None):
             job = SqlJob.in_folder(sql_folder, settings.get("reporting.sql.columns"))
             return _summarise(run_sql_reporting(job, tables, database, results, *dates))
-        return _summarise(run_reporting(tables, StagingArea(settings.spark, database), results, *dates))
+        staging = StagingArea(settings.spark, database, by_site=bool(configured))
+        return _summarise(run_reporting(tables, staging, results, *dates))
+
+
+def restage(settings: Settings, arguments: Namespace) -> int:
+    """Replace the rows that the last run left in reporting.staging_database for the sites that have synced again."""
+    source, window = settings.store("reporting.source"), ReportWindow(arguments.start, arguments.end)
+    staging = StagingArea(settings.spark, settings.get("reporting.staging_database"), by_site=True)
+    sites = synced_sites(source.read("site_syncs"), arguments.since)
+    for name in CARE_TABLES:
+        staging.reload_sites(name, source.read(name), sites, window)
+    return OK
+
+
+def export(settings: Settings, arguments: Namespace) -> int:
+    """Write the standard reports per site without publishing them. Started again, it keeps the finished reports."""
+    source, window = settings.store("reporting.source"), ReportWindow(arguments.start, arguments.end)
+    reports = window_reports({name: source.read(name) for name in STANDARD_TABLES}, window)
+    output = Folder(settings.spark, arguments.output) / f"{window.start}_{window.end}"
+    manifest = export_resumably(reports, output / "site_files", output)
+    manifest.groupBy("report", "attempt").agg(F.sum("n_rows").alias("n_rows")).orderBy("report").show()
+    return OK
 
 
 def check_files(settings: Settings, arguments: Namespace) -> int:

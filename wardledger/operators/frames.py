@@ -21,11 +21,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def same_key(left: str, right: str, keys: Sequence[str]) -> Column:
-    """A condition for joining two aliased frames under which null equals null, as it does in a grouping."""
-    return all_of(F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys)
-
-
 def literal_frame(spark: SparkSession, rows: Sequence[Sequence[object]], schema: StructType | str) -> DataFrame:
     """A handful of rows as part of the plan. ``createDataFrame`` would start Python workers and hide the size."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

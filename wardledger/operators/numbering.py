@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardledger.operators.joins import join_dimension
 from wardledger.session import shuffle_partitions
 from wardledger.sources.scratch import materialize
 
@@ -22,5 +23,5 @@ def number_within(rows: DataFrame, group: str, order: str, name: str = "position
     sizes = placed.groupBy(group, "_slice").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
     rows_before = F.sum("_rows").over(Window.partitionBy(group).orderBy("_slice")) - F.col("_rows")
     offsets = sizes.select(group, "_slice", (rows_before - F.col("_first")).alias("_offset"))
-    numbered = placed.join(offsets, [group, "_slice"])
+    numbered = join_dimension(placed, offsets, [group, "_slice"])
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_offset")).alias(name))

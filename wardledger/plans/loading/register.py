@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.cleaning import LATEST_EDIT, clean_rows
-from wardledger.operators.frames import same_key
+from wardledger.operators.cleaning import LATEST_EDIT, require_patient_columns, standardize, with_patient
 from wardledger.operators.survivors import keep_greatest
 from wardledger.sources.folders import Folder
 from wardledger.sources.keyed_table import KeyedTable
@@ -26,24 +25,26 @@ def start_register(pull: DataFrame, table: KeyedTable) -> None:
 def merge_register(source: DataFrame, table: KeyedTable) -> None:
     """Insert new patients, update changed ones and flag those that vanished, who keep their last values.
 
-    Only patients whose values or action change are written.
+    One aggregation both picks each patient's last edited source row and pairs it with the stored one. Only
+    patients whose values or action change are written.
     """
-    cleaned = clean_rows(source, LATEST_EDIT)
-    details = F.struct(*cleaned.drop(*PATIENT_KEY).columns)
-    incoming = cleaned.select(*PATIENT_KEY, details.alias("new"))
-    stored = table.read().select(*PATIENT_KEY, details.alias("old"), F.col("action").alias("last_action"))
+    require_patient_columns(source)
+    held = table.read()
+    details = F.struct(*held.drop(*PATIENT_KEY, "action").columns)
+    stored = held.select(*PATIENT_KEY, details.alias("old"), F.col("action").alias("last_action"))
+    recency = F.struct(*LATEST_EDIT).alias("recency")
+    incoming = standardize(with_patient(source)).select(*PATIENT_KEY, details.alias("new"), recency)
+    paired = (
+        incoming.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*PATIENT_KEY)
+        .agg(F.max_by("new", "recency").alias("new"), *(F.max(name).alias(name) for name in ("old", "last_action")))
+    )
     action = (
         F.when(F.col("new").isNull(), "deleted")
         .when(F.col("old").isNull() | (F.col("last_action") == "deleted"), "inserted")
         .when(F.col("new") != F.col("old"), "updated")
         .otherwise("unchanged")
     )
-    paired = incoming.alias("source").join(stored.alias("held"), same_key("source", "held", PATIENT_KEY), "full")
-    merged = paired.select(
-        *(F.coalesce(f"source.{key}", f"held.{key}").alias(key) for key in PATIENT_KEY),
-        F.coalesce("new", "old").alias("details"),
-        action.alias("action"),
-        "last_action",
-    )
+    merged = paired.withColumns({"details": F.coalesce("new", "old"), "action": action})
     changed = merged.where((F.col("action") == "updated") | ~F.col("action").eqNullSafe(F.col("last_action")))
     table.upsert(table.next_version(), changed.select(*PATIENT_KEY, "details.*", "action"))

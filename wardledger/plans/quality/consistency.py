@@ -29,13 +29,12 @@ def key_conflicts(patients: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def value_differences(source: DataFrame, pull: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each cell in which a pulled record differs from what a load would make of its source record today."""
-
-    def cells(rows: DataFrame, name: str) -> DataFrame:
-        as_text = rows.select("record_id", *(F.col(column).cast("string") for column in columns)).distinct()
-        return as_text.select("record_id", F.array(*columns).alias(name))
-
+    cells = F.array(*(F.col(column).cast("string") for column in columns))
+    as_loaded = standardize(source).select("record_id", cells.alias("source_value"))
+    both = as_loaded.unionByName(pull.select("record_id", cells.alias("target_value")), allowMissingColumns=True)
+    # One aggregation both removes the copies and pairs the sides; a join would shuffle each of them twice.
+    paired = both.groupBy("record_id").agg(*(F.max(side).alias(side) for side in ("source_value", "target_value")))
     source_value, target_value = F.col("source_value"), F.col("target_value")
-    paired = cells(standardize(source), "source_value").join(cells(pull, "target_value"), "record_id")
     return (
         paired.where(source_value != target_value)
         .withColumn("column_name", F.lit(list(columns)))

@@ -8,7 +8,8 @@ Spark's readers skip names that begin with an underscore. Each folder is meant t
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 REPLACED = "_replaced"
 INCOMING = "_incoming"
+RENAMES_AT_ONCE = 8
 
 
 def unique_token() -> str:
@@ -95,6 +97,13 @@ class Folder:
             raise FileExistsError(self.path_of(name))
         self._rename(source, name)
 
+    def move_all(self, names_by_source: Mapping[str, str]) -> None:
+        """:meth:`move` many entries to the top of the folder, several at a time, as each rename may be slow."""
+        if taken := set(self.names()) & set(names_by_source.values()):
+            raise FileExistsError(self.path_of(min(taken)))
+        with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+            list(pool.map(self._rename, names_by_source, names_by_source.values()))
+
     def replace(self, source: str, name: str) -> None:
         """Rename an entry, first setting aside whatever has that name."""
         if not self.exists(name):

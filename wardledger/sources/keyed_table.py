@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.frames import same_key
+from wardledger.operators.frames import all_of
 from wardledger.operators.survivors import keep_greatest
 from wardledger.sources.folders import Folder
 from wardledger.sources.row_log import FOLD_EVERY, RowLog
@@ -52,4 +52,6 @@ class KeyedTable:
         return keep_greatest(logged, self.keys, ["_version"]).where(~F.col("_deleted"))
 
     def _by_key(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        return rows.alias("rows").join(other.alias("other"), same_key("rows", "other", self.keys), how)
+        """Join on the keys, with null equal to null as it is in a grouping."""
+        same_key = all_of(F.col(f"rows.{key}").eqNullSafe(F.col(f"other.{key}")) for key in self.keys)
+        return rows.alias("rows").join(other.alias("other"), same_key, how)

@@ -48,8 +48,7 @@ def name_outputs(folder: Folder, draft: str) -> None:
     parts = defaultdict(list)
     for part in folder.names(f"{draft}/file_name=*/part-*"):
         parts[part.rpartition("/")[0]].append(part)
-    for partition, files in parts.items():
-        folder.move(files[0] if len(files) == 1 else partition, partition.partition("=")[2])
+    folder.move_all({files[0] if len(files) == 1 else path: path.partition("=")[2] for path, files in parts.items()})
 
 
 def site_file_names(folder: Folder, reports: Sequence[str] = REPORT_NAMES) -> list[str]:
