@@ -13,8 +13,8 @@ from wardledger.plans.periods import QUARTER
 from wardledger.plans.report_checks.lines import read_strictly
 from wardledger.plans.reporting.export import export_reports, export_resumably
 from wardledger.plans.reporting.results import BUNDLE, CURRENT, PUBLISHED, amalgamate, rotate, stored_runs
-from wardledger.plans.reporting.run import run_audit, run_reporting
-from wardledger.plans.reporting.site_sql import AllSites
+from wardledger.plans.reporting.run import run_audit, run_reporting, run_sql_reporting
+from wardledger.plans.reporting.site_sql import AllSites, SqlJob
 from wardledger.plans.staging.area import StagingArea
 from wardledger.sources.scratch import materialize, scratch_database
 from wardledger.sources.sql_files import run_statement, sql_scope
@@ -111,3 +111,20 @@ def test_a_query_for_all_sites_equals_running_it_site_by_site(spark, visits_view
 def test_a_query_for_many_sites_scans_its_table_once(spark, visits_view):
     query = "SELECT gender, count(*) FROM visits WHERE site_id = {site_id} GROUP BY gender"
     assert plan_of(AllSites(spark, range(500), QUARTER).query(query)).count("ReadSchema") == 1
+
+
+def test_own_scripts_run_in_the_given_order_and_a_blank_report_is_only_noted(spark, make, folder):
+    files = {
+        "prepare.sql": "CREATE TABLE staged (site BIGINT, day DATE); TRUNCATE TABLE staged;",
+        "fill.sql": "INSERT INTO staged VALUES ({site_id}, '{end_date}');",
+        "report_1.sql": "SELECT 'Site {site_id}', day FROM staged WHERE site = {site_id};",
+        "report_no3.sql": "\n",
+    }
+    for name, text in files.items():
+        (folder / "sql").write_text(name, text)
+    job = SqlJob.in_folder(folder.path_of("sql"), ["facility", "day"], ["prepare.sql", "fill.sql"])
+    tables = {"site_syncs": make.table("site_syncs", "id", [(1,), (2,), (2,), (None,)])}
+    with scratch_database(spark) as database:
+        publication = run_sql_reporting(job, tables, database, folder, "2024-10-01", "2024-12-31", RUN_DATE)
+    assert_same_rows(publication.bundle, [("REPORT_1", f"Site {site}", "2024-12-31") for site in (1, 2)])
+    assert publication.without_files == ["REPORT_3"]

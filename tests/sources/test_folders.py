@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.frames import column
 from tests.support.plans import CRASH, crash, crashing
-from wardledger.sources.folders import REPLACED, Folder
+from wardledger.sources.folders import INCOMING, REPLACED, Folder
 from wardledger.sources.journal import Journal
 from wardledger.sources.scratch import materialize, shared_root
 
@@ -38,6 +38,16 @@ def test_a_replacement_that_stopped_halfway_can_be_completed(folder, monkeypatch
     assert (folder.names(), folder.read_text("current")) == (["current"], "new")
 
 
+def test_a_stopped_replacement_never_overtakes_a_later_one(folder):
+    (folder / INCOMING).write_text("report", "left by a run that stopped")
+    for name in ("newer", "other", "next"):
+        folder.write_text(name, name)
+    folder.replace("newer", "report")
+    folder.replace("next", "other")
+    folder.recover()
+    assert folder.read_text("report") == "newer"
+
+
 def test_a_name_cannot_lead_out_of_its_folder(folder):
     with pytest.raises(ValueError, match="leads out"):
         folder.set_aside("../neighbour")

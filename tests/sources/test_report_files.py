@@ -16,7 +16,7 @@ SMALL, LARGE = "REPORT_1_1.results.csv", "REPORT_1_2.results.csv"
 
 
 def write(make, folder, rows, reports=("REPORT_1",)):
-    write_site_files(make.frame(f"file_name string, {COLUMNS}", rows), folder, reports)
+    write_site_files(make.frame(f"file_name string, {COLUMNS}", rows), folder, reports, rows_per_part=50)
 
 
 def test_any_text_survives_the_round_trip(make, folder):

@@ -34,7 +34,7 @@ def fetch(settings: Settings, arguments: Namespace) -> int:
     The exit code is 1 while calls remain open; running the command again retries just those.
     """
     landing = settings.folder("api.responses")
-    sites = synced_sites(settings.store("reporting.source").read("site_syncs"))
+    sites = synced_sites(settings.site_syncs())
     question = arguments.indicator, ReportWindow(arguments.start, arguments.end)
     due = open_calls(landed_responses(landing), sites, *question)
     land_responses(due, settings.get("api.url"), landing, **settings.get("api.options", {}))

@@ -1,9 +1,11 @@
 """Commands that produce, check and publish the per-site reports."""
 
 from argparse import Namespace
+from collections.abc import Sequence
 from contextlib import nullcontext
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.cli.commands import NEEDS_ATTENTION, OK, PREVIEW_ROWS, AddCommand, add_window, day
@@ -22,7 +24,7 @@ from wardledger.sources.report_files import read_report_lines
 from wardledger.sources.scratch import materialize, scratch_database
 from wardledger.sources.tables import CARE_TABLES
 
-STANDARD_TABLES = (*CARE_TABLES, "site_syncs", "facilities")
+STANDARD_TABLES = (*CARE_TABLES, "facilities")
 
 
 def register(add_command: AddCommand) -> None:
@@ -48,13 +50,14 @@ def report(settings: Settings, arguments: Namespace) -> int:
 
     The reports are the four standard ones unless reporting.sql names a folder of SQL files.
     """
-    source, results = settings.store("reporting.source"), settings.folder("reporting.results")
-    tables = {name: source.read(name) for name in settings.get("reporting.tables", STANDARD_TABLES)}
+    results = settings.folder("reporting.results")
+    tables = _tables(settings, settings.get("reporting.sql.tables", STANDARD_TABLES))
     dates = str(arguments.start), str(arguments.end), arguments.run_date or date.today()
     configured = settings.get("reporting.staging_database", None)
     with nullcontext(configured) if configured else scratch_database(settings.spark) as database:
         if sql_folder := settings.get("reporting.sql.folder", None):
-            job = SqlJob.in_folder(sql_folder, settings.get("reporting.sql.columns"))
+            scripts = settings.get("reporting.sql.scripts", None)
+            job = SqlJob.in_folder(sql_folder, settings.get("reporting.sql.columns"), scripts)
             return _summarise(run_sql_reporting(job, tables, database, results, *dates))
         staging = StagingArea(settings.spark, database, by_site=bool(configured))
         return _summarise(run_reporting(tables, staging, results, *dates))
@@ -64,7 +67,7 @@ def restage(settings: Settings, arguments: Namespace) -> int:
     """Replace the rows that the last run left in reporting.staging_database for the sites that have synced again."""
     source, window = settings.store("reporting.source"), ReportWindow(arguments.start, arguments.end)
     staging = StagingArea(settings.spark, settings.get("reporting.staging_database"), by_site=True)
-    sites = synced_sites(source.read("site_syncs"), arguments.since)
+    sites = synced_sites(settings.site_syncs(), arguments.since)
     for name in CARE_TABLES:
         staging.reload_sites(name, source.read(name), sites, window)
     return OK
@@ -72,8 +75,8 @@ def restage(settings: Settings, arguments: Namespace) -> int:
 
 def export(settings: Settings, arguments: Namespace) -> int:
     """Write the standard reports per site without publishing them. Started again, it keeps the finished reports."""
-    source, window = settings.store("reporting.source"), ReportWindow(arguments.start, arguments.end)
-    reports = window_reports({name: source.read(name) for name in STANDARD_TABLES}, window)
+    window = ReportWindow(arguments.start, arguments.end)
+    reports = window_reports(_tables(settings, STANDARD_TABLES), window)
     output = Folder(settings.spark, arguments.output) / f"{window.start}_{window.end}"
     manifest = export_resumably(reports, output / "site_files", output)
     manifest.groupBy("report", "attempt").agg(F.sum("n_rows").alias("n_rows")).orderBy("report").show()
@@ -82,7 +85,7 @@ def export(settings: Settings, arguments: Namespace) -> int:
 
 def check_files(settings: Settings, arguments: Namespace) -> int:
     """List the current site files that are missing, empty or out of place. If there are any, the exit code is 1."""
-    sites = synced_sites(settings.store("reporting.source").read("site_syncs"))
+    sites = synced_sites(settings.site_syncs())
     lines = read_report_lines(settings.folder("reporting.results"), CURRENT)
     amiss = materialize(completeness(lines, CURRENT, sites).where(F.col("status") != "ok"))
     amiss.groupBy("status").count().show()
@@ -95,6 +98,11 @@ def publish_files(settings: Settings, arguments: Namespace) -> int:
     return _summarise(amalgamate(settings.folder("reporting.results")))
 
 
+def _tables(settings: Settings, names: Sequence[str]) -> dict[str, DataFrame]:
+    source = settings.store("reporting.source")
+    return {"site_syncs": settings.site_syncs(), **{name: source.read(name) for name in names}}
+
+
 def _summarise(publication: Publication) -> int:
     publication.bundle.groupBy("report").count().orderBy("report").show()
     return OK

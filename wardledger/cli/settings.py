@@ -7,7 +7,7 @@ from functools import cached_property
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.errors import SettingsError
 from wardledger.sources.folders import Folder
@@ -58,6 +58,10 @@ class Settings:
             raise SettingsError(f"for this command, {key} must name a store that has a folder")
         return store
 
+    def site_syncs(self) -> DataFrame:
+        """The table whose distinct ``id`` values are the sites to report on."""
+        return self.store("reporting.source").read(self.get("reporting.sites_table", "site_syncs"))
+
     @cached_property
     def _values(self) -> dict[str, Any]:
         try:

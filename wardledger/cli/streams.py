@@ -55,8 +55,8 @@ def _patient_status(settings: Settings, output: Folder) -> Job:
 
 
 def _daily_report(settings: Settings, output: Folder) -> Job:
-    store, table = settings.store("reporting.source"), visit_summaries.daily_report_table(output)
-    sites, facilities = synced_sites(store.read("site_syncs")), store.read("facilities")
+    sites, facilities = synced_sites(settings.site_syncs()), settings.store("reporting.source").read("facilities")
+    table = visit_summaries.daily_report_table(output)
     return partial(visit_summaries.start_daily_report, _feed(settings, "visits"), sites, facilities, table)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.errors import SchemaError, UsageError
 from wardledger.operators.frames import distinct_values
 from wardledger.plans.history.pulls import PullOrder, one_per_pull
 from wardledger.sources.pull_targets import PULL, ParquetTarget
@@ -46,11 +47,13 @@ def compact(target: ParquetTarget, archive: ParquetTarget, keep: int = 2) -> Non
     stopped anywhere and run again. The latest pull always stays, because the next number derives from it.
     """
     if keep < 1:
-        raise ValueError("the latest pull must stay in the target")
+        raise UsageError("the latest pull must stay in the target")
     target.folder.recover()
     pulls = target.pulls()
     if not pulls:
         return
+    if "record_id" not in target.schema().names:
+        raise SchemaError(f"{target.name} has no record_id by which to choose among a patient's rows")
     if old := pulls[:-keep]:
         archive.put_pulls(one_per_pull(target.read().where(F.col(PULL).isin(old))))
         for pull_number in old:

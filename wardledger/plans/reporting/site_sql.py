@@ -2,7 +2,8 @@
 
 The files use ``{site_id}``, ``{start_date}`` and ``{end_date}``, quoted or not. Running them site by site would scan
 every table once per site. Instead a query becomes a lateral subquery of the site list, which Spark rewrites into a
-single scan grouped by site.
+single scan grouped by site. Each statement is finished for all sites before the next begins, so a statement that
+reads a staging table sees every site's rows in it and must pick its own.
 """
 
 import logging
@@ -16,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.errors import UsageError
 from wardledger.functions.dates import ReportWindow
 from wardledger.functions.report_text import site_file_name
 from wardledger.operators.cleaning import drop_incomplete, name_by_position
@@ -43,13 +45,18 @@ class SqlJob:
     columns: Sequence[str]
 
     @classmethod
-    def in_folder(cls, folder: str | Path, columns: Sequence[str]) -> Self:
-        """A folder's ``report*<n>.sql`` files become REPORT_<n>; its other SQL files are the scripts, in name order."""
+    def in_folder(cls, folder: str | Path, columns: Sequence[str], scripts: Sequence[str] | None = None) -> Self:
+        """A folder's ``report*<n>.sql`` files become REPORT_<n>.
+
+        ``scripts`` names the files to run before them; by default these are all its other SQL files, in name order.
+        """
         numbered = {path: re.fullmatch(r"report\D*(\d+)", path.stem) for path in sorted(Path(folder).glob("*.sql"))}
         reports = {f"REPORT_{int(found[1])}": path for path, found in numbered.items() if found}
-        if not reports:
-            raise ValueError(f"{folder} holds no report file such as report_1.sql")
-        return cls([path for path, found in numbered.items() if not found], reports, columns)
+        if not any(map(read_statements, reports.values())):
+            raise UsageError(f"{folder} holds no report file with a query, such as report_1.sql")
+        if scripts is None:
+            scripts = [path.name for path, found in numbered.items() if not found]
+        return cls([Path(folder, name) for name in scripts], reports, columns)
 
 
 class AllSites:
@@ -63,7 +70,7 @@ class AllSites:
     def query(self, query: str) -> DataFrame:
         """What the query returns for each site: the column ``_site``, then its own columns as ``c1``, ``c2``, ..."""
         if SITE_PLACEHOLDER not in query:
-            raise ValueError(f"a query without {SITE_PLACEHOLDER} would give every site the rows of all sites")
+            raise UsageError(f"a query without {SITE_PLACEHOLDER} would give every site the rows of all sites")
         try:
             return _numbered(self._in_one_pass(query))
         except AnalysisException as error:
@@ -104,11 +111,11 @@ def run_sql_job(
     """Run the scripts, then save each report as one CSV output per site, without the rows that hold a null.
 
     The SQL sees ``sources`` by name, and the tables that it creates or fills lie in ``database``. All files are
-    read before the first statement runs.
+    read before the first statement runs. A blank report file gives no output.
     """
     spark = output.spark
     statements = [statement for script in job.scripts for statement in read_statements(script)]
-    queries = {name: read_query(path) for name, path in job.reports.items()}
+    queries = {name: read_query(path) for name, path in job.reports.items() if read_statements(path)}
     all_sites = AllSites(spark, distinct_values(sites, "site_id"), window)
 
     def site_files(name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 An output is written under a hidden draft name and then renamed. Whatever it replaces is kept under ``_replaced``,
 so a mistaken path or run can be undone. The only thing ever deleted here is a draft that the same call created.
-Spark's readers skip names that begin with an underscore. Each folder is meant to have one writer at a time.
+Spark's readers skip names that begin with an underscore. Each output is meant to have one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,20 +107,18 @@ class Folder:
 
     def replace(self, source: str, name: str) -> None:
         """Rename an entry, first setting aside whatever has that name."""
+        self._finish_replacing(name)
         if not self.exists(name):
             self._rename(source, name)
             return
-        self.recover()
         self.create(INCOMING)
         self._rename(source, f"{INCOMING}/{name}")
-        self.recover()
+        self._finish_replacing(name)
 
     def recover(self) -> None:
-        """Complete any replacement that stopped between setting the old entry aside and moving the new one in."""
-        for waiting in self.names(f"{INCOMING}/*"):
-            name = waiting.removeprefix(f"{INCOMING}/")
-            self.set_aside(name)
-            self._rename(waiting, name)
+        """Complete every replacement that stopped between setting the old entry aside and moving the new one in."""
+        for name in (self / INCOMING).names():
+            self._finish_replacing(name)
 
     def set_aside(self, name: str) -> None:
         """Take an entry out of view, if it exists, and keep it under ``_replaced``."""
@@ -150,7 +149,12 @@ class Folder:
             self.replace(draft, name)
         return self.spark.read.schema(rows.schema).parquet(self.path_of(name)).select(rows.columns)
 
-    def _at(self, name: str):
+    def _finish_replacing(self, name: str) -> None:
+        if self.exists(f"{INCOMING}/{name}"):
+            self.set_aside(name)
+            self._rename(f"{INCOMING}/{name}", name)
+
+    def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path_of(name))
 
     def _rename(self, source: str, name: str) -> None:

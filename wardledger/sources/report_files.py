@@ -10,10 +10,15 @@ from pyspark.sql.types import StructType
 
 from wardledger.functions.report_text import CSV_DIALECT, REPORT_NAMES, TYPED_SCHEMA, csv_columns, site_file_pattern
 from wardledger.operators.frames import union_all
+from wardledger.operators.joins import join_dimension
 from wardledger.session import shuffle_partitions
 from wardledger.sources.folders import Folder
+from wardledger.sources.scratch import materialize_counting
 
-WRITE_OPTIONS = {**CSV_DIALECT, "header": "true", "lineSep": "\n", "maxRecordsPerFile": "5000000"}
+# Few enough for one task to write, and for a spreadsheet to open.
+ROWS_PER_PART = 500_000
+
+WRITE_OPTIONS = {**CSV_DIALECT, "header": "true", "lineSep": "\n", "maxRecordsPerFile": str(ROWS_PER_PART)}
 
 # Null is written as an empty field and empty text as "". Spark reads both as null unless its null marker is
 # something else, hence a marker that no report holds. Headers are checked against the schema, not skipped.
@@ -28,21 +33,33 @@ READ_OPTIONS = {
 }
 
 
-def write_site_files(rows: DataFrame, folder: Folder, reports: Sequence[str]) -> None:
-    """Write the rows of these reports as one headed CSV output per value of their ``file_name`` column.
+def write_site_files(
+    rows: DataFrame, folder: Folder, reports: Sequence[str], rows_per_part: int = ROWS_PER_PART
+) -> None:
+    """Write the rows of these reports as one sorted, headed CSV file per value of their ``file_name`` column.
 
-    Tasks take equal ranges of the sorted rows, so a very large site is shared by many of them. Files that an
-    earlier run left for the same reports are set aside, including those of sites that now have no rows.
+    An output with more than ``rows_per_part`` rows is shared by several tasks and becomes a folder of parts. Files
+    that an earlier run left for the same reports are set aside, including those of sites that now have no rows.
     """
-    order = ["file_name", *(column for column in rows.columns if column != "file_name")]
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
+    in_parts = _in_parts(rows, rows_per_part).sortWithinPartitions("file_name", *rows.drop("file_name").columns)
     with folder.draft() as draft:
-        ranges.write.partitionBy("file_name").options(**WRITE_OPTIONS).csv(folder.path_of(draft))
+        in_parts.write.partitionBy("file_name").options(**WRITE_OPTIONS).csv(folder.path_of(draft))
         for earlier in site_file_names(folder, reports):
             folder.set_aside(earlier)
         name_outputs(folder, draft)
 
 
+def _in_parts(rows: DataFrame, rows_per_part: int) -> DataFrame:
+    """Bring each output's rows together, dealing them out evenly if there are too many for one part."""
+    rows, n_rows = materialize_counting(rows)
+    part = F.lit(0)
+    if n_rows > rows_per_part:
+        sizes = rows.groupBy("file_name").agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
+        rows, part = join_dimension(rows, sizes, ["file_name"]), F.monotonically_increasing_id() % F.col("_parts")
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("_part", part).repartition(n_tasks, "file_name", "_part").drop("_part", "_parts")
+
+
 def name_outputs(folder: Folder, draft: str) -> None:
     """Move a draft partitioned by ``file_name`` into place: as a plain file if it has one part, else as a folder."""
     parts = defaultdict(list)
@@ -114,6 +131,7 @@ def write_merged(rows: DataFrame, folder: Folder, reports: Sequence[str]) -> Dat
     Earlier merged reports are set aside, also those for which there are no rows this time.
     """
     columns = rows.drop("report").schema
+    folder.recover()
     with folder.draft() as draft:
         rows.write.partitionBy("report").options(**WRITE_OPTIONS).csv(folder.path_of(draft))
         written = {merged_name(report): report for report in reports if folder.exists(f"{draft}/report={report}")}

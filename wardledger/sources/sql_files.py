@@ -7,6 +7,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardledger.errors import UsageError
+
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _COMMENT = re.compile(rf"({_QUOTED}|/\*\+.*?\*/)|--[^\n]*|/\*.*?\*/", re.DOTALL)
 _STATEMENT = re.compile(rf"(?:{_QUOTED}|[^;])+", re.DOTALL)
@@ -25,7 +27,7 @@ def read_query(path: str | Path) -> str:
     """The one statement of a report file."""
     statements = read_statements(path)
     if len(statements) != 1:
-        raise ValueError(f"{path} must hold exactly one query, not {len(statements)}")
+        raise UsageError(f"{path} must hold exactly one query, not {len(statements)}")
     return statements[0]
 
 
@@ -37,7 +39,7 @@ def fill(statement: str, expressions: Mapping[str, str]) -> str:
         if name in expressions:
             return expressions[name]
         if name is not None and not found[1]:
-            raise ValueError(f"unknown placeholder {{{name}}}; expected one of {sorted(expressions)}")
+            raise UsageError(f"unknown placeholder {{{name}}}; expected one of {sorted(expressions)}")
         if any(f"{{{known}}}" in found[0] for known in expressions):
             return _concatenation(found[0], expressions)
         return found[0]
