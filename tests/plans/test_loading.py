@@ -13,8 +13,8 @@ from wardledger.plans.loading.pulls import load_new_arrivals, load_pull
 from wardledger.plans.loading.quarantine import clean_with_quarantine
 from wardledger.plans.loading.register import merge_register, register_table
 from wardledger.plans.loading.table_list import load_audit, load_tables
-from wardledger.sources.journal import Journal
 from wardledger.sources.pull_targets import PULL, DatabaseTarget, ParquetTarget
+from wardledger.storage.journal import Journal
 
 SCHEMA = "patient_id bigint, site_id bigint, gender string"
 CLEANED = [("1", 7, "F"), ("2", None, "Unknown")]

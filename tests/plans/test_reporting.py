@@ -16,9 +16,9 @@ from wardledger.plans.reporting.results import BUNDLE, CURRENT, PUBLISHED, amalg
 from wardledger.plans.reporting.run import run_audit, run_reporting, run_sql_reporting
 from wardledger.plans.reporting.site_sql import AllSites, SqlJob
 from wardledger.plans.staging.area import StagingArea
-from wardledger.sources.scratch import materialize, scratch_database
 from wardledger.sources.sql_files import run_statement, sql_scope
 from wardledger.sources.tables import Tables
+from wardledger.storage.scratch import materialize, scratch_database
 
 HEADER = ",".join(REPORT_COLUMNS)
 ROW = ("Hilltop", 1, 2, "refill", 3, "2024-10-05")

@@ -7,7 +7,7 @@ from tests.support.plans import CRASH, crashing
 from wardledger.errors import SchemaError
 from wardledger.plans.periods import PREVIOUS_QUARTER, QUARTER
 from wardledger.plans.staging.area import StagingArea
-from wardledger.sources.scratch import scratch_database
+from wardledger.storage.scratch import scratch_database
 
 
 @pytest.fixture

@@ -7,9 +7,9 @@ import pytest
 
 from tests.support.frames import column
 from tests.support.plans import CRASH, crash, crashing
-from wardledger.sources.folders import INCOMING, REPLACED, Folder
-from wardledger.sources.journal import Journal
-from wardledger.sources.scratch import materialize, shared_root
+from wardledger.storage.folders import INCOMING, REPLACED, Folder
+from wardledger.storage.journal import Journal
+from wardledger.storage.scratch import materialize, shared_root
 
 
 def test_saving_again_keeps_the_earlier_table_out_of_view(spark, make, folder):

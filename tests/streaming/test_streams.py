@@ -10,9 +10,9 @@ import pytest
 from tests.support.comparing import assert_same_rows
 from tests.support.frames import arrow_table, column
 from wardledger.plans.reconciliation.compare import API_ONLY, DB_ONLY
-from wardledger.sources.folders import unique_token
+from wardledger.schemas import SCHEMAS
 from wardledger.sources.pull_targets import PULL, ParquetTarget
-from wardledger.sources.tables import SCHEMAS
+from wardledger.storage.folders import unique_token
 from wardledger.streaming import loading, reconciliation, unserved_visits, upload_sessions, visit_summaries
 from wardledger.streaming.feeds import site_file_feed, table_feed
 

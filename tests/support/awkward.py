@@ -12,7 +12,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.support.frames import arrow_table
-from wardledger.sources.tables import SCHEMAS
+from wardledger.schemas import SCHEMAS
 
 SITES = [1, 1, 1, 2, 3, 4, 5, 6, 7, 5_000_000_000, None]
 PATIENTS = [*range(8), -3, 12_345_678, 50_000_000_001, 2**63 - 1, None]

@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardledger.sources.tables import SCHEMAS
+from wardledger.schemas import SCHEMAS
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

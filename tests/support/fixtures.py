@@ -11,8 +11,8 @@ from tests.support.awkward import awkward_tables, write_tables
 from tests.support.frames import Frames
 from wardledger.operators.joins import HOT_KEY_ROWS_SETTING
 from wardledger.session import build_session, session_settings
-from wardledger.sources.folders import Folder, unique_token
 from wardledger.sources.jdbc import Database
+from wardledger.storage.folders import Folder, unique_token
 
 # The tests run thousands of tiny jobs, whose time goes into compiling code and allocating memory.
 QUICK_JOBS = {

@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wardledger.sources.tables import SCHEMAS
+from wardledger.schemas import SCHEMAS
 
 ARROW_TYPES = {
     "bigint": pa.int64(),

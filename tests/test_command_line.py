@@ -14,8 +14,8 @@ from wardledger.cli.streams import JOBS
 from wardledger.errors import SettingsError
 from wardledger.plans.loading.register import register_table
 from wardledger.plans.reporting.queries import SQL_FOLDER
-from wardledger.sources.scratch import scratch_database
 from wardledger.sources.stores import FolderStore
+from wardledger.storage.scratch import scratch_database
 
 QUARTER = "2024-10-01 2024-12-31"
 EXAMPLE_SETTINGS = Path(__file__).parents[1] / "examples" / "settings.toml"

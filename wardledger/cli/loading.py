@@ -12,8 +12,8 @@ from wardledger.plans.loading.extract import extract_table
 from wardledger.plans.loading.pulls import load_new_arrivals
 from wardledger.plans.loading.register import merge_register, register_table
 from wardledger.plans.loading.table_list import LOADED, load_tables, table_journal
-from wardledger.sources.folders import Folder
 from wardledger.sources.stores import DatabaseStore
+from wardledger.storage.folders import Folder
 
 
 def register(add_command: AddCommand) -> None:

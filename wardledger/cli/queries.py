@@ -9,7 +9,7 @@ from wardledger.cli.commands import OK, PREVIEW_ROWS, AddCommand, day
 from wardledger.cli.settings import Settings
 from wardledger.errors import UsageError
 from wardledger.functions.dates import ReportWindow
-from wardledger.sources.folders import Folder
+from wardledger.storage.folders import Folder
 
 
 def register(add_command: AddCommand) -> None:

@@ -19,10 +19,10 @@ from wardledger.plans.reporting.results import CURRENT, Publication, amalgamate
 from wardledger.plans.reporting.run import run_reporting, run_sql_reporting
 from wardledger.plans.reporting.site_sql import SqlJob
 from wardledger.plans.staging.area import StagingArea
-from wardledger.sources.folders import Folder
+from wardledger.schemas import CARE_TABLES
 from wardledger.sources.report_files import read_report_lines
-from wardledger.sources.scratch import materialize, scratch_database
-from wardledger.sources.tables import CARE_TABLES
+from wardledger.storage.folders import Folder
+from wardledger.storage.scratch import materialize, scratch_database
 
 STANDARD_TABLES = (*CARE_TABLES, "facilities")
 

@@ -10,9 +10,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.errors import SettingsError
-from wardledger.sources.folders import Folder
 from wardledger.sources.jdbc import Database
 from wardledger.sources.stores import DatabaseStore, FolderStore, Store
+from wardledger.storage.folders import Folder
 
 REQUIRED = object()
 VARIABLE = re.compile(r"\$\{(\w+)\}")

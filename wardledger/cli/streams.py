@@ -11,7 +11,7 @@ from wardledger.cli.commands import OK, AddCommand
 from wardledger.cli.settings import Settings
 from wardledger.operators.sites import synced_sites
 from wardledger.plans.reconciliation.responses import EVER_ON_TREATMENT
-from wardledger.sources.folders import Folder
+from wardledger.storage.folders import Folder
 from wardledger.streaming import loading, reconciliation, unserved_visits, upload_sessions, visit_summaries
 from wardledger.streaming.batches import Trigger
 from wardledger.streaming.feeds import site_file_feed, table_feed

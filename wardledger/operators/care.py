@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.frames import union_all
-from wardledger.sources.tables import CARE_TABLES
+from wardledger.schemas import CARE_TABLES
 
 
 def care_records(sources: Mapping[str, DataFrame], *columns: str) -> DataFrame:

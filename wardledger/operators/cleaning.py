@@ -10,7 +10,7 @@ from wardledger.errors import SchemaError
 from wardledger.functions.ids import has_value, id_number, id_text
 from wardledger.operators.frames import all_of
 from wardledger.operators.survivors import keep_greatest
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.schemas import PATIENT_KEY
 
 UNKNOWN_GENDER = "Unknown"
 

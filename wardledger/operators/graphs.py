@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardledger.operators.frames import union_all
 from wardledger.operators.joins import join_splitting_hot_keys
-from wardledger.sources.scratch import materialize, materialize_counting
+from wardledger.storage.scratch import materialize, materialize_counting
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.session import shuffle_partitions
-from wardledger.sources.scratch import materialize
+from wardledger.storage.scratch import materialize
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardledger.operators.joins import join_dimension
 from wardledger.session import shuffle_partitions
-from wardledger.sources.scratch import materialize
+from wardledger.storage.scratch import materialize
 
 
 def number_within(rows: DataFrame, group: str, order: str, name: str = "position") -> DataFrame:

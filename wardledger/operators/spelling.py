@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.operators.joins import join_splitting_hot_keys
-from wardledger.sources.scratch import materialize
+from wardledger.storage.scratch import materialize
 
 
 def with_usual_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

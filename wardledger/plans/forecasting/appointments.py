@@ -14,8 +14,8 @@ from wardledger.operators.cleaning import LATEST_EDIT, with_patient_key
 from wardledger.operators.joins import join_dimension, join_splitting_hot_keys
 from wardledger.operators.supplies import GRACE_DAYS
 from wardledger.operators.survivors import keep_greatest
-from wardledger.sources.scratch import materialize
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.schemas import PATIENT_KEY
+from wardledger.storage.scratch import materialize
 
 # Risk may change at each of these ages, and at each of these lengths of time until the appointment.
 AGE_STEPS = (15, 20, 25, 30, 40, 50)

@@ -8,7 +8,8 @@ from wardledger.functions.dates import ReportWindow
 from wardledger.plans.forecasting.appointments import appointments, predict_missed
 from wardledger.plans.forecasting.volume import forecast_visits
 from wardledger.plans.periods import ALL_RECORDS, QUARTER
-from wardledger.sources.tables import PATIENT_KEY, Tables
+from wardledger.schemas import PATIENT_KEY
+from wardledger.sources.tables import Tables
 
 
 def missed_appointment_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.dates import ReportWindow, day_of
-from wardledger.sources.scratch import materialize
+from wardledger.storage.scratch import materialize
 
 HALF_LIFE_DAYS = 180
 

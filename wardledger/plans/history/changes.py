@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardledger.plans.history.pulls import PullOrder, latest_pull_number, one_per_pull
+from wardledger.schemas import PATIENT_KEY
 from wardledger.sources.pull_targets import PULL
-from wardledger.sources.tables import PATIENT_KEY
 
 
 def latest_known(pulls: DataFrame, details: Sequence[str]) -> DataFrame:

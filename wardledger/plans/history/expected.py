@@ -1,6 +1,6 @@
 """What the pull history queries return, in DuckDB's SQL."""
 
-from wardledger.sources.tables import PATIENT_DETAILS
+from wardledger.schemas import PATIENT_DETAILS
 
 _SNAPSHOTS = """
 steps AS (

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wardledger.operators.frames import distinct_values
 from wardledger.operators.survivors import keep_greatest
+from wardledger.schemas import PATIENT_KEY
 from wardledger.sources.pull_targets import PULL
-from wardledger.sources.tables import PATIENT_KEY
 
 
 class PullOrder:

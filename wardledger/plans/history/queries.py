@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from wardledger.operators.frames import union_all
 from wardledger.plans.history.changes import change_feed, latest_known, version_history
 from wardledger.plans.history.upkeep import compact, integrity_audit
+from wardledger.schemas import PATIENT_DETAILS, PATIENT_KEY
 from wardledger.sources.pull_targets import PULL, ParquetTarget
-from wardledger.sources.scratch import scratch_folder
-from wardledger.sources.tables import PATIENT_DETAILS, PATIENT_KEY, Tables
+from wardledger.sources.tables import Tables
+from wardledger.storage.scratch import scratch_folder
 
 
 def latest_known_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wardledger.errors import SchemaError, UsageError
 from wardledger.operators.frames import distinct_values
 from wardledger.plans.history.pulls import PullOrder, one_per_pull
+from wardledger.schemas import PATIENT_KEY
 from wardledger.sources.pull_targets import PULL, ParquetTarget
-from wardledger.sources.tables import PATIENT_KEY
 
 
 def pull_sizes(pulls: DataFrame) -> DataFrame:

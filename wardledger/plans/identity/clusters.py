@@ -10,8 +10,8 @@ from wardledger.functions.ids import stripped
 from wardledger.operators.frames import all_of
 from wardledger.operators.graphs import group_by_shared_keys
 from wardledger.operators.joins import join_splitting_hot_keys
-from wardledger.sources.scratch import materialize
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.schemas import PATIENT_KEY
+from wardledger.storage.scratch import materialize
 
 # A rule links two records if they are equal, and not null, in all of its values.
 Rule = Sequence[Column]

@@ -19,8 +19,8 @@ from wardledger.operators.joins import join_splitting_hot_keys
 from wardledger.operators.spelling import with_usual_spellings
 from wardledger.operators.survivors import keep_greatest
 from wardledger.plans.identity.clusters import cluster_records, rule_keys, same_registration
-from wardledger.sources.scratch import materialize
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.schemas import PATIENT_KEY
+from wardledger.storage.scratch import materialize
 
 NAMES = ("given_name", "family_name")
 FIELDS = (*NAMES, "birthdate", "phone", "village")

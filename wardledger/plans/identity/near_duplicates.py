@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.ids import stripped
 from wardledger.operators.joins import join_splitting_hot_keys
 from wardledger.operators.similarity import close_texts
-from wardledger.sources.scratch import materialize
+from wardledger.storage.scratch import materialize
 
 
 def near_duplicates(patients: DataFrame) -> DataFrame:

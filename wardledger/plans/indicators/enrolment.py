@@ -10,7 +10,7 @@ from wardledger.operators.cleaning import LATEST_EDIT, fill_gender, with_patient
 from wardledger.operators.sites import at_sites
 from wardledger.operators.supplies import covers, supplies
 from wardledger.operators.survivors import keep_greatest
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.schemas import PATIENT_KEY
 
 
 def new_on_treatment(patients: DataFrame, sites: DataFrame) -> DataFrame:

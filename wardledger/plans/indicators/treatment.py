@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.dates import ReportWindow, day_of
 from wardledger.operators.cleaning import with_patient_key
 from wardledger.operators.supplies import covers, supplies
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.schemas import PATIENT_KEY
 
 # The outcomes that end treatment at a site. An untraceable patient stays on it until their supply runs out.
 EXIT_OUTCOMES = ("died", "stopped", "transferred_out")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.dates import ReportWindow
 from wardledger.operators.cleaning import numeric_ids, with_patient_key
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.schemas import PATIENT_KEY
 
 # Copies per millilitre.
 SUPPRESSED_BELOW = 1000

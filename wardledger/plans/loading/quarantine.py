@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from wardledger.functions.ids import has_value
 from wardledger.operators.cleaning import LATEST_EDIT, require_patient_columns, standardize, with_patient
 from wardledger.operators.survivors import keep_greatest
+from wardledger.schemas import PATIENT_KEY
 from wardledger.session import side_by_side
-from wardledger.sources.folders import Folder
-from wardledger.sources.scratch import materialize
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.storage.folders import Folder
+from wardledger.storage.scratch import materialize
 
 
 class SortedRows(NamedTuple):

@@ -12,10 +12,11 @@ from wardledger.plans.loading.quarantine import clean_with_quarantine
 from wardledger.plans.loading.register import merge_register, register_table, start_register
 from wardledger.plans.loading.table_list import load_tables
 from wardledger.plans.loading.trial import trial_target
-from wardledger.sources.journal import Journal
+from wardledger.schemas import PATIENT_KEY
 from wardledger.sources.pull_targets import PULL, ParquetTarget
-from wardledger.sources.scratch import scratch_folder
-from wardledger.sources.tables import PATIENT_KEY, Tables
+from wardledger.sources.tables import Tables
+from wardledger.storage.journal import Journal
+from wardledger.storage.scratch import scratch_folder
 
 CONFIGURED_TABLES = ("patients", "referrals", "outcomes", "visits", "lab_results")
 

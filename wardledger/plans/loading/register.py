@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from wardledger.operators.cleaning import LATEST_EDIT, require_patient_columns, standardize, with_patient
 from wardledger.operators.survivors import keep_greatest
-from wardledger.sources.folders import Folder
+from wardledger.schemas import LOADED_REGISTER, PATIENT_KEY
 from wardledger.sources.keyed_table import KeyedTable
-from wardledger.sources.tables import LOADED_REGISTER, PATIENT_KEY
+from wardledger.storage.folders import Folder
 
 
 def register_table(folder: Folder) -> KeyedTable:

@@ -10,10 +10,10 @@ from wardledger.errors import SchemaError, first_lines
 from wardledger.operators.cleaning import LATEST_EDIT, require_patient_columns
 from wardledger.plans.loading.pulls import load_pull
 from wardledger.session import side_by_side
-from wardledger.sources.audit import Audit, audit_trail
-from wardledger.sources.folders import Folder
-from wardledger.sources.journal import Entry, Journal
 from wardledger.sources.pull_targets import PullTarget
+from wardledger.storage.audit import Audit, audit_trail
+from wardledger.storage.folders import Folder
+from wardledger.storage.journal import Entry, Journal
 
 log = logging.getLogger(__name__)
 

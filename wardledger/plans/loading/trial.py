@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardledger.sources.journal import Journal
 from wardledger.sources.pull_targets import ParquetTarget
-from wardledger.sources.scratch import scratch_folder
+from wardledger.storage.journal import Journal
+from wardledger.storage.scratch import scratch_folder
 
 
 def trial_target(spark: SparkSession, name: str, history: DataFrame | None = None) -> tuple[ParquetTarget, Journal]:

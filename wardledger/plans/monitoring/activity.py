@@ -14,7 +14,7 @@ from wardledger.functions.dates import ReportWindow, day_of, month_of
 from wardledger.operators.frames import union_all
 from wardledger.operators.graphs import ancestors
 from wardledger.operators.sites import at_sites
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.schemas import PATIENT_KEY
 
 SITE_MONTH = ["site_id", "month_start"]
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.dates import seconds_between
 from wardledger.operators.cleaning import with_patient
 from wardledger.plans.monitoring.activity import SITE_MONTH, with_site_month
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.schemas import PATIENT_KEY
 
 # 2^14 registers: a standard error of 0.8% from at most 16 kB.
 SKETCH_PRECISION = 14

@@ -1,7 +1,7 @@
 """What the exact monitoring queries return, in DuckDB's SQL."""
 
 from wardledger.plans.staging.expected import SYNCED_SITES
-from wardledger.sources.tables import CARE_TABLES
+from wardledger.schemas import CARE_TABLES
 
 _TIMED_LINES = r"""
 SELECT DISTINCT log_id, run_id, try_strptime(line_text[:23], '%Y-%m-%d %H:%M:%S,%g') AS logged_at,

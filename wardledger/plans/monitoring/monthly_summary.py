@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wardledger.functions.dates import midnight
 from wardledger.operators.joins import join_dimension
 from wardledger.plans.monitoring.activity import SITE_MONTH, count_visits, with_site_month
-from wardledger.sources.folders import Folder
 from wardledger.sources.keyed_table import KeyedTable
-from wardledger.sources.scratch import materialize
+from wardledger.storage.folders import Folder
+from wardledger.storage.scratch import materialize
 
 
 def summary_table(folder: Folder) -> KeyedTable:

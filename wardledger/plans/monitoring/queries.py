@@ -11,8 +11,9 @@ from wardledger.plans.monitoring.estimates import patient_sketches, patients_fro
 from wardledger.plans.monitoring.monthly_summary import build_summary, restate, summary_table
 from wardledger.plans.monitoring.run_logs import run_times, task_audit
 from wardledger.plans.periods import YEAR
-from wardledger.sources.scratch import scratch_folder
-from wardledger.sources.tables import CARE_TABLES, Tables
+from wardledger.schemas import CARE_TABLES
+from wardledger.sources.tables import Tables
+from wardledger.storage.scratch import scratch_folder
 
 FIRST_PUBLISHED = date(2024, 10, 2)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardledger.operators.care import care_records
 from wardledger.operators.cleaning import numeric_ids, standardize, text_ids, with_patient
 from wardledger.operators.joins import join_splitting_hot_keys
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.schemas import PATIENT_KEY
 
 
 def key_conflicts(patients: DataFrame, columns: Sequence[str]) -> DataFrame:

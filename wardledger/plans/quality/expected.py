@@ -1,7 +1,7 @@
 """What the data quality checks return, in DuckDB's SQL."""
 
 from wardledger.plans.loading.expected import WHOLE_LAB_ID
-from wardledger.sources.tables import CARE_TABLES, PATIENT_DETAILS, PATIENT_KEY
+from wardledger.schemas import CARE_TABLES, PATIENT_DETAILS, PATIENT_KEY
 
 SOURCE_COLUMN_PROFILE = " UNION ALL ".join(
     f"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.dates import day_of, midnight
 from wardledger.operators.care import care_records
 from wardledger.operators.cleaning import numeric_ids, with_patient_key
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.schemas import PATIENT_KEY
 
 
 def clock_faults(care: Mapping[str, DataFrame], records_begin: date) -> DataFrame:
@@ -18,18 +18,17 @@ def clock_faults(care: Mapping[str, DataFrame], records_begin: date) -> DataFram
     Reports select by that time, so the first three kinds end up in the wrong window or in none.
     """
     at = F.col("event_ts")
-    fault = (
-        F.when(at.isNull(), 0)
-        .when(at < midnight(records_begin), 1)
-        .when(at > F.col("received_at"), 2)
-        .when(at == day_of().cast("timestamp_ntz"), 3)
-    )
+    faults = {
+        "n_undated": at.isNull(),
+        "n_reset": at < midnight(records_begin),
+        "n_after_arrival": at > F.col("received_at"),
+        "n_at_midnight": at == day_of().cast("timestamp_ntz"),
+    }
+    first_fault = F.coalesce(*(F.when(applies, name) for name, applies in faults.items()))
     records = care_records(care, "site_id", "event_ts", "received_at")
-    judged = records.select("source_table", "site_id", "row_id", fault.alias("fault")).distinct()
-    names = ("n_undated", "n_reset", "n_after_arrival", "n_at_midnight")
+    judged = records.select("source_table", "site_id", "row_id", first_fault.alias("fault")).distinct()
     return judged.groupBy("source_table", "site_id").agg(
-        F.count("*").alias("n_records"),
-        *(F.count_if(F.col("fault") == number).alias(name) for number, name in enumerate(names)),
+        F.count("*").alias("n_records"), *(F.count_if(F.col("fault") == name).alias(name) for name in faults)
     )
 
 

@@ -8,7 +8,8 @@ from wardledger.plans.quality.consistency import key_conflicts, match_float_ids,
 from wardledger.plans.quality.plausibility import clock_faults, double_entries, posthumous_care
 from wardledger.plans.quality.profile import profile_tables
 from wardledger.plans.quality.sampling import audit_sample
-from wardledger.sources.tables import CARE_TABLES, PATIENT_DETAILS, PATIENT_KEY, Tables
+from wardledger.schemas import CARE_TABLES, PATIENT_DETAILS, PATIENT_KEY
+from wardledger.sources.tables import Tables
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

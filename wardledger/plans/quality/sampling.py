@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.operators.cleaning import with_patient_key
+from wardledger.schemas import PATIENT_KEY
 from wardledger.session import shuffle_partitions
-from wardledger.sources.tables import PATIENT_KEY
 
 
 def audit_sample(patients: DataFrame, per_site: int, seed: int = 0) -> DataFrame:

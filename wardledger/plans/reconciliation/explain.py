@@ -12,8 +12,8 @@ from wardledger.operators.supplies import supplies
 from wardledger.plans.history.pulls import PullOrder, latest_pull_number
 from wardledger.plans.reconciliation.compare import at_answering_sites, side_of, stored_ids
 from wardledger.plans.reconciliation.responses import listed_ids
+from wardledger.schemas import PATIENT_KEY
 from wardledger.sources.pull_targets import PULL
-from wardledger.sources.tables import PATIENT_KEY
 
 
 def load_effect(answers: DataFrame, old_pull: DataFrame, new_pull: DataFrame) -> DataFrame:

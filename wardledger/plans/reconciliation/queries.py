@@ -20,8 +20,8 @@ from wardledger.plans.reconciliation.responses import (
     id_mentions,
 )
 from wardledger.plans.reconciliation.screen import screen_visited, summarise_loaded
-from wardledger.sources.scratch import scratch_folder
 from wardledger.sources.tables import Tables
+from wardledger.storage.scratch import scratch_folder
 
 
 def reconcile_facilities(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardledger.operators.bloom import build_filter, probe_filter
 from wardledger.operators.cleaning import with_patient_key
 from wardledger.plans.reconciliation.compare import stored_ids
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.schemas import PATIENT_KEY
 
 
 def summarise_loaded(pulls: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from wardledger.functions.report_text import (
 from wardledger.operators.frames import all_of
 from wardledger.operators.sets import membership
 from wardledger.plans.report_checks.lines import data_lines, in_site_files
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.schemas import PATIENT_KEY
 
 
 def filter_losses(lines: DataFrame) -> DataFrame:

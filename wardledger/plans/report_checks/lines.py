@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.dates import PADDED_DAY, parse_day
 from wardledger.functions.report_text import REPORT_COLUMNS, REPORT_TYPES, csv_columns, csv_width, is_site_file
 from wardledger.operators.joins import join_dimension
-from wardledger.sources.folders import Folder
+from wardledger.storage.folders import Folder
 
 FILE_KEY = ["folder", "file_name"]
 WHOLE_NUMBER = r"\A[0-9]{1,18}\z"

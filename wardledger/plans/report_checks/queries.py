@@ -11,8 +11,8 @@ from wardledger.plans.report_checks.audits import against_sources, completeness,
 from wardledger.plans.report_checks.lines import FILE_KEY, data_lines, in_site_files, read_strictly
 from wardledger.plans.reporting.reports import labelled, window_reports
 from wardledger.plans.reporting.results import CURRENT
-from wardledger.sources.scratch import scratch_folder
 from wardledger.sources.tables import Tables
+from wardledger.storage.scratch import scratch_folder
 
 # The month that the stored current run covers, and the snapshot of the first run for that month.
 FILED_MONTH = ReportWindow.parse("2024-09-01", "2024-09-30")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wardledger.functions.report_text import REPORT_COLUMNS, report_of, site_file_name
 from wardledger.operators.cleaning import drop_incomplete, name_by_position
 from wardledger.operators.frames import union_all
-from wardledger.sources.folders import Folder
-from wardledger.sources.journal import Journal
 from wardledger.sources.report_files import read_site_files, write_site_files
+from wardledger.storage.folders import Folder
+from wardledger.storage.journal import Journal
 
 
 def export_reports(reports: Mapping[str, DataFrame], folder: Folder, columns: Sequence[str] = REPORT_COLUMNS) -> None:

@@ -19,9 +19,10 @@ from wardledger.plans.reporting.results import CURRENT, rotate, stored_runs
 from wardledger.plans.reporting.run import run_reporting
 from wardledger.plans.reporting.site_sql import SqlJob, run_sql_job
 from wardledger.plans.staging.area import StagingArea
+from wardledger.schemas import CARE_TABLES, PATIENT_KEY
 from wardledger.sources.report_files import read_site_files
-from wardledger.sources.scratch import scratch_database, scratch_folder
-from wardledger.sources.tables import CARE_TABLES, PATIENT_KEY, Tables
+from wardledger.sources.tables import Tables
+from wardledger.storage.scratch import scratch_database, scratch_folder
 
 SQL_FOLDER = Path(__file__).with_name("sql")
 SITE_JOB_SCHEMA = """facility string, site_id bigint, category string, n_patients bigint, n_records bigint,

@@ -12,7 +12,7 @@ from wardledger.operators.cleaning import numeric_ids, with_patient
 from wardledger.operators.frames import union_all
 from wardledger.operators.sets import membership
 from wardledger.operators.sites import reportable, synced_sites, with_facility
-from wardledger.sources.tables import CARE_TABLES, PATIENT_KEY
+from wardledger.schemas import CARE_TABLES, PATIENT_KEY
 
 
 class ReportSource(NamedTuple):

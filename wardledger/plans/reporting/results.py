@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.report_text import REPORT_NAMES, passes_header_filter, report_of
-from wardledger.sources.folders import Folder
 from wardledger.sources.report_files import merged_name, read_site_lines, write_merged
+from wardledger.storage.folders import Folder
 
 log = logging.getLogger(__name__)
 

@@ -17,10 +17,10 @@ from wardledger.plans.reporting.reports import standard_reports
 from wardledger.plans.reporting.results import AUDIT, CURRENT, Publication, publish, rotate
 from wardledger.plans.reporting.site_sql import SqlJob, run_sql_job
 from wardledger.plans.staging.area import StagingArea
-from wardledger.sources.audit import Audit, audit_trail
-from wardledger.sources.folders import Folder
+from wardledger.schemas import CARE_TABLES
 from wardledger.sources.report_files import read_site_files
-from wardledger.sources.tables import CARE_TABLES
+from wardledger.storage.audit import Audit, audit_trail
+from wardledger.storage.folders import Folder
 
 
 def run_reporting(

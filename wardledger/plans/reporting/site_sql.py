@@ -22,9 +22,9 @@ from wardledger.functions.dates import ReportWindow
 from wardledger.functions.report_text import site_file_name
 from wardledger.operators.cleaning import drop_incomplete, name_by_position
 from wardledger.operators.frames import distinct_values, union_all
-from wardledger.sources.folders import Folder
 from wardledger.sources.report_files import write_site_files
 from wardledger.sources.sql_files import fill, read_query, read_statements, run_statement, sql_scope
+from wardledger.storage.folders import Folder
 
 log = logging.getLogger(__name__)
 

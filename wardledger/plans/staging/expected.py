@@ -1,6 +1,6 @@
 """What the staging queries return, in DuckDB's SQL."""
 
-from wardledger.sources.tables import CARE_TABLES
+from wardledger.schemas import CARE_TABLES
 
 IN_QUARTER = "CAST(event_ts AS DATE) BETWEEN '2024-10-01' AND '2024-12-31'"
 REPORTABLE = f"site_id IN (SELECT id FROM site_syncs) AND {IN_QUARTER}"

@@ -12,9 +12,10 @@ from wardledger.operators.sites import reportable, synced_sites
 from wardledger.plans.periods import PREVIOUS_QUARTER, QUARTER
 from wardledger.plans.staging.accounting import account_for_rows
 from wardledger.plans.staging.area import StagingArea
-from wardledger.sources.scratch import materialize, scratch_database
+from wardledger.schemas import CARE_TABLES
 from wardledger.sources.sql_files import run_script, sql_scope
-from wardledger.sources.tables import CARE_TABLES, Tables
+from wardledger.sources.tables import Tables
+from wardledger.storage.scratch import materialize, scratch_database
 
 ACTIVITY_SCRIPT = Path(__file__).with_name("patient_activity.sql")
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wardledger.operators.frames import all_of
 from wardledger.operators.survivors import keep_greatest
-from wardledger.sources.folders import Folder
 from wardledger.sources.row_log import FOLD_EVERY, RowLog
+from wardledger.storage.folders import Folder
 
 
 class KeyedTable:

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from wardledger.errors import SchemaError
 from wardledger.operators.frames import empty_frame
-from wardledger.sources.folders import Folder, write_counted
 from wardledger.sources.jdbc import Database
+from wardledger.storage.folders import Folder, write_counted
 
 PULL = "pull_number"
 

@@ -12,8 +12,8 @@ from wardledger.functions.report_text import CSV_DIALECT, REPORT_NAMES, TYPED_SC
 from wardledger.operators.frames import union_all
 from wardledger.operators.joins import join_dimension
 from wardledger.session import shuffle_partitions
-from wardledger.sources.folders import Folder
-from wardledger.sources.scratch import materialize_counting
+from wardledger.storage.folders import Folder
+from wardledger.storage.scratch import materialize_counting
 
 # Few enough for one task to write, and for a spreadsheet to open.
 ROWS_PER_PART = 500_000

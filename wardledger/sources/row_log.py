@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.frames import empty_frame
-from wardledger.sources.folders import Folder
+from wardledger.storage.folders import Folder
 
 PART = "part"
 SNAPSHOT = "snapshot"

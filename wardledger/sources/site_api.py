@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.frames import empty_frame
-from wardledger.sources.folders import Folder, unique_token
-from wardledger.sources.tables import CALL_KEY, SCHEMAS
+from wardledger.schemas import CALL_KEY, SCHEMAS
+from wardledger.storage.folders import Folder, unique_token
 
 ANSWER_SCHEMA = "status_code int, fetched_at timestamp_ntz, payload string"
 

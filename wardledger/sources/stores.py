@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wardledger.sources.folders import Folder
 from wardledger.sources.jdbc import Database
 from wardledger.sources.pull_targets import PULL, DatabaseTarget, ParquetTarget
+from wardledger.storage.folders import Folder
 
 
 @dataclass(frozen=True)

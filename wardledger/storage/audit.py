@@ -8,8 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from wardledger.errors import first_lines
-from wardledger.sources.folders import Folder, unique_token
-from wardledger.sources.journal import Entry, Journal
+from wardledger.storage.folders import Folder, unique_token
+from wardledger.storage.journal import Entry, Journal
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.sources.folders import Folder, unique_token
+from wardledger.storage.folders import Folder, unique_token
 
 
 def shared_root(spark: SparkSession) -> str:

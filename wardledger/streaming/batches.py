@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardledger.session import session_settings
-from wardledger.sources.folders import Folder, write_counted
+from wardledger.storage.folders import Folder, write_counted
 
 # Keyword arguments of ``DataStreamWriter.trigger``, such as {"availableNow": True}; None runs batch after batch.
 Trigger = Mapping[str, Any] | None

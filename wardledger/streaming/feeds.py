@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from wardledger.sources.folders import Folder
+from wardledger.schemas import SCHEMAS
 from wardledger.sources.report_files import parse_site_lines
-from wardledger.sources.tables import SCHEMAS
+from wardledger.storage.folders import Folder
 
 # A backlog is worked off in batches of bounded size. By default Spark would skip a file that is a week older than
 # the newest one, and a moved file keeps its age.

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardledger.functions.report_text import TEXT_SCHEMA, passes_header_filter, report_of
 from wardledger.operators.cleaning import LATEST_EDIT, require_patient_columns, standardize, with_patient
-from wardledger.sources.folders import Folder
-from wardledger.sources.journal import Journal
+from wardledger.schemas import PATIENT_KEY
 from wardledger.sources.pull_targets import PULL, ParquetTarget
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.storage.folders import Folder
+from wardledger.storage.journal import Journal
 from wardledger.streaming.batches import Trigger, first_arrivals, for_each_batch, start
 
 

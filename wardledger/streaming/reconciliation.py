@@ -8,10 +8,10 @@ from wardledger.operators.joins import join_dimension
 from wardledger.operators.sets import membership
 from wardledger.plans.reconciliation.compare import side_of, stored_ids
 from wardledger.plans.reconciliation.responses import is_answer, listed_ids
-from wardledger.sources.folders import Folder
+from wardledger.schemas import PATIENT_KEY
 from wardledger.sources.keyed_table import KeyedTable
-from wardledger.sources.scratch import materialize
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.storage.folders import Folder
+from wardledger.storage.scratch import materialize
 from wardledger.streaming.batches import Trigger, for_each_batch
 
 CALL = ["site_id", "start_date", "end_date"]

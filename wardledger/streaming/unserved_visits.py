@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from wardledger.functions.dates import time_slot
 from wardledger.operators.cleaning import with_patient_key
 from wardledger.operators.joins import join_splitting_hot_keys
-from wardledger.sources.folders import Folder
+from wardledger.schemas import PATIENT_KEY
 from wardledger.sources.keyed_table import KeyedTable
 from wardledger.sources.row_log import RowLog
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.storage.folders import Folder
 from wardledger.streaming.batches import Trigger, for_each_batch
 
 TREATMENT_VISITS = ("enrolment", "refill")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardledger.functions.dates import seconds_between, time_slot
-from wardledger.sources.folders import Folder
 from wardledger.sources.keyed_table import KeyedTable
 from wardledger.sources.row_log import RowLog
+from wardledger.storage.folders import Folder
 from wardledger.streaming.batches import Trigger, for_each_batch
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -48,15 +48,17 @@ def start_upload_sessions(
 
 def _slots(arrivals: DataFrame, counted: DataFrame) -> DataFrame:
     """The totals of each site's half-hour slots. A visit that is already ``counted`` adds only to the rows."""
+    in_batch = F.col("in_batch")
     visits = (
-        arrivals.unionByName(counted, allowMissingColumns=True)
+        arrivals.withColumn("in_batch", F.lit(True))
+        .unionByName(counted.withColumn("in_batch", F.lit(False)), allowMissingColumns=True)
         .groupBy("visit_id")
         .agg(
             F.max("site_id").alias("site_id"),
-            F.max("received_at").alias("session_start"),
+            F.min("received_at").alias("session_start"),
             F.max("received_at").alias("session_end"),
-            F.count("site_id").alias("n_rows"),
-            F.bool_and(F.col("site_id").isNotNull()).cast("int").alias("n_visits"),
+            F.count_if(in_batch).alias("n_rows"),
+            F.bool_and(in_batch).cast("int").alias("n_visits"),
             F.min("event_ts").alias("oldest_event_ts"),
         )
     )

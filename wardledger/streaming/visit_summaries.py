@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wardledger.functions.dates import day_of, seconds_between
 from wardledger.operators.cleaning import with_patient_key
 from wardledger.operators.sites import at_sites, with_facility
-from wardledger.sources.folders import Folder
+from wardledger.schemas import PATIENT_KEY
 from wardledger.sources.keyed_table import KeyedTable
-from wardledger.sources.tables import PATIENT_KEY
+from wardledger.storage.folders import Folder
 from wardledger.streaming.batches import Trigger, first_arrivals, for_each_batch
 
 SITE_DAY = ["site_id", "visit_date"]
