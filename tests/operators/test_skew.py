@@ -38,7 +38,7 @@ def test_a_small_summary_of_a_large_table_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(join_dimension(large, large.select("key").distinct(), ["key"]))
 
 
-def test_numbering_counts_on_across_tasks(make):
+def test_numbering_counts_on_across_tasks(make, as_if_large):
     rows = [(1, value) for value in range(0, 900, 3)] + [(2, 5), (2, -5), (3, 0)]
     numbered = number_within(make.frame("site int, value int", rows).repartition(5), "site", "value")
     assert_same_rows(numbered, [(1, value, value // 3) for _, value in rows[:300]] + [(2, -5, 0), (2, 5, 1), (3, 0, 0)])

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.operators.joins import join_dimension
-from wardledger.session import shuffle_partitions
 from wardledger.storage.scratch import materialize
 
 
@@ -14,7 +13,7 @@ def number_within(rows: DataFrame, group: str, order: str, name: str = "position
     ``row_number`` would sort a whole group in one task. Here all rows are sorted into equal slices, and a row's
     position is its place in its slice plus the size of its group in the slices before.
     """
-    ordered = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), group, order)
+    ordered = rows.repartitionByRange(group, order)
     placed = ordered.sortWithinPartitions(group, order).withColumns(
         {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     )

@@ -18,7 +18,7 @@ def pull_sizes(pulls: DataFrame) -> DataFrame:
 
 
 def integrity_audit(pulls: DataFrame, short_below_percent: int = 90) -> DataFrame:
-    """Judge every pull at every site: 'missing', 'short' against the pull before, 'doubled' or 'ok'."""
+    """Rate every pull at every site: 'missing', 'short' against the pull before, 'doubled' or 'ok'."""
     order = PullOrder(pulls)
     sizes = F.collect_list(F.struct(PULL, F.struct("n_rows", "n_patients")))
     sites = pull_sizes(pulls).groupBy("site_id").agg(F.map_from_entries(sizes).alias("by_pull"))

@@ -28,7 +28,7 @@ def filter_losses(lines: DataFrame) -> DataFrame:
 
 
 def completeness(lines: DataFrame, folder: str, sites: DataFrame) -> DataFrame:
-    """Judge every file that a folder should hold or does hold: 'unexpected', 'missing', 'header_only' or 'ok'."""
+    """Rate every file that a folder should hold or does hold: 'unexpected', 'missing', 'header_only' or 'ok'."""
     lines = lines.where(F.col("folder") == folder)
     names = F.array(*(site_file_name(F.lit(report), F.col("site_id")) for report in REPORT_NAMES))
     files = membership(["file_name"], expected=sites.select(F.explode(names).alias("file_name")), present=lines)

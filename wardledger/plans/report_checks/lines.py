@@ -10,6 +10,7 @@ from wardledger.functions.dates import PADDED_DAY, parse_day
 from wardledger.functions.report_text import REPORT_COLUMNS, REPORT_TYPES, csv_columns, csv_width, is_site_file
 from wardledger.operators.joins import join_dimension
 from wardledger.storage.folders import Folder
+from wardledger.storage.scratch import materialize
 
 FILE_KEY = ["folder", "file_name"]
 WHOLE_NUMBER = r"\A[0-9]{1,18}\z"
@@ -44,9 +45,13 @@ def read_strictly(lines: DataFrame, output: Folder) -> DataFrame:
         F.when(csv_width(F.col("line_text")) != len(REPORT_COLUMNS), "wrong_width"),
         *(F.when(F.col(name).isNull(), f"bad_{name}") for name in REPORT_COLUMNS if REPORT_TYPES[name] != "string"),
     )
-    rejected = typed.where(reason.isNotNull()).select(*FILE_KEY, "line_no", "line_text", reason.alias("reason"))
-    output.save("quarantine", rejected)
-    return typed.where(reason.isNull()).select("file_name", *REPORT_COLUMNS)
+    # Parsing is the costly part, so it is done once for both outputs. Only rejected lines keep their text.
+    is_rejected = F.col("reason").isNotNull()
+    damaged_text = F.when(is_rejected, F.col("line_text")).alias("line_text")
+    with_reason = typed.withColumn("reason", reason)
+    checked = materialize(with_reason.select(*FILE_KEY, "line_no", damaged_text, "reason", *REPORT_COLUMNS))
+    output.save("quarantine", checked.where(is_rejected).drop(*REPORT_COLUMNS))
+    return checked.where(~is_rejected).select("file_name", *REPORT_COLUMNS)
 
 
 def _layouts(lines: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def report_snapshot_rotate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_window_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse and judge the typed dates of every report request."""
+    """Parse and check the typed dates of every report request."""
     return validate_requests(Tables(spark, data_dir)["report_requests"]).drop("site_id")
 
 

@@ -17,7 +17,7 @@ PARAMETER_COLUMNS = {"site_id": "site_id", "start_date": "start_day", "end_date"
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """Parse each request's dates and judge it 'bad_start', 'bad_end', 'reversed' or 'ok'. None raises an error."""
+    """Parse each request's dates and mark it 'bad_start', 'bad_end', 'reversed' or 'ok'. None raises an error."""
     start, end = parse_day(F.col("start_date")), parse_day(F.col("end_date"))
     status = F.when(start.isNull(), "bad_start").when(end.isNull(), "bad_end").when(start > end, "reversed")
     return requests.select(

@@ -9,7 +9,7 @@ from wardledger.errors import SchemaError
 from wardledger.functions.dates import ReportWindow
 from wardledger.operators.frames import distinct_values
 from wardledger.operators.sites import reportable
-from wardledger.session import session_settings, shuffle_partitions, side_by_side
+from wardledger.session import session_settings, side_by_side
 
 
 class StagingArea:
@@ -66,7 +66,7 @@ class StagingArea:
         if not self.by_site:
             return rows
         # Ranges keep a small site in one file and share a large one among many tasks.
-        return rows.repartitionByRange(shuffle_partitions(self.spark), "site_id", F.xxhash64(*rows.columns))
+        return rows.repartitionByRange("site_id", F.xxhash64(*rows.columns))
 
     def _table(self, name: str) -> str:
         return f"{self.database}.staged_{name}"

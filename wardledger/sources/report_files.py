@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from wardledger.functions.report_text import CSV_DIALECT, REPORT_NAMES, TYPED_SCHEMA, csv_columns, site_file_pattern
 from wardledger.operators.frames import union_all
 from wardledger.operators.joins import join_dimension
-from wardledger.session import shuffle_partitions
 from wardledger.storage.folders import Folder
 from wardledger.storage.scratch import materialize_counting
 
@@ -56,7 +55,7 @@ def _in_parts(rows: DataFrame, rows_per_part: int) -> DataFrame:
     if n_rows > rows_per_part:
         sizes = rows.groupBy("file_name").agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
         rows, part = join_dimension(rows, sizes, ["file_name"]), F.monotonically_increasing_id() % F.col("_parts")
-    n_tasks = shuffle_partitions(rows.sparkSession)
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // rows_per_part)
     return rows.withColumn("_part", part).repartition(n_tasks, "file_name", "_part").drop("_part", "_parts")
 
 
