@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support.awkward import CSV_LINES
 from tests.support.frames import column
-from wardledger.functions.report_text import csv_fields, csv_width, is_site_file, passes_header_filter
+from wardledger.functions.report_text import by_position, is_site_file, passes_header_filter, split_fields
 
 
 def test_a_report_takes_in_neither_longer_numbers_nor_backups(make):
@@ -21,7 +21,8 @@ def test_the_header_filter_is_a_case_sensitive_substring_test(make):
 
 def test_lines_split_as_the_standard_library_splits_them(make):
     lines = [line for line in CSV_LINES if line]
-    parsed = make.values("string", lines).select(csv_fields(F.col("value")), csv_width(F.col("value"))).collect()
-    for (fields, width), wanted in zip(parsed, csv.reader(lines), strict=True):
+    split = make.values("string", lines).select(split_fields(F.col("value")))
+    parsed = split.select(*by_position(), F.size("fields")).collect()
+    for (*fields, width), wanted in zip(parsed, csv.reader(lines), strict=True):
         assert width == len(wanted)
-        assert list(fields) == [field or None for field in (wanted + [""] * 6)[:6]]
+        assert fields == [field or None for field in (wanted + [""] * 6)[:6]]

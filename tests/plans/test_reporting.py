@@ -64,7 +64,7 @@ def test_a_resumed_export_does_not_compute_finished_reports(make, folder):
 def test_publishing_withdraws_a_report_that_no_longer_has_files(folder):
     for report in ("REPORT_1", "REPORT_2"):
         rotate(folder, RUN_DATE)
-        (folder / CURRENT).write_text(f"{report}_1.results.csv", f"{HEADER}\n{LINE}\n{HEADER}\n")
+        (folder / CURRENT).write_text(f"{report}_1.results.csv", f"{HEADER}\n{LINE}\r\n{HEADER}\n")
         publication = amalgamate(folder)
     assert publication.without_files == ["REPORT_1", "REPORT_3", "REPORT_4"]
     assert (folder / PUBLISHED).names() == ["REPORT_2_amalgamated.csv"]

@@ -19,8 +19,8 @@ def write(make, folder, rows, reports=("REPORT_1",)):
     write_site_files(make.frame(f"file_name string, {COLUMNS}", rows), folder, reports, rows_per_part=50)
 
 
-def test_any_text_survives_the_round_trip(make, folder):
-    rows = [(SMALL, 1, text) for text in FREE_TEXT]
+def test_any_text_and_site_survive_the_round_trip(make, folder):
+    rows = [(f"REPORT_1_{site}.results.csv", site, text) for site in (1, -4) for text in FREE_TEXT]
     write(make, folder, rows)
     assert_same_rows(read_site_files(folder, schema=COLUMNS), rows)
 

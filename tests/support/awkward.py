@@ -99,6 +99,8 @@ CSV_LINES = [
     "Hilltop,1, 2,refill,-3,2024-09-03",
     "Hilltop,1,1234567890123456789,refill,3,2024-09-03",
     "Hilltop,1,2,refill",
+    "Hilltop,1,2,refill,3,2024-09-03" + ",x" * 21_000,
+    '"Hill\rtop",1,2,re\tfill\0,3,2024-09-03',
     "rows follow",
     "   ",
     ",,,,,",

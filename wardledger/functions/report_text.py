@@ -21,8 +21,12 @@ REPORT_COLUMNS = tuple(REPORT_TYPES)
 TYPED_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in REPORT_TYPES.items())
 TEXT_SCHEMA = ", ".join(f"{name} string" for name in REPORT_COLUMNS)
 
-# Commas, double quotes, inner quotes doubled, nothing trimmed.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A field in double quotes with inner quotes doubled, or else everything up to the next comma.
+FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+
+# The site in the name of a file of any origin, and in that of an exported one, which may be any bigint.
+DIGITS = "[0-9]+"
+ANY_SITE = "-?[0-9]+"
 
 SITE_FILE_FORMAT = "%s_%s.results.csv"
 SITE_FILE_PARTS = r"(?s)\A(REPORT_[0-9]+)_(.+)\.results\.csv\z"
@@ -43,9 +47,9 @@ def site_text_of(file_name: Column) -> Column:
     return F.nullif(F.regexp_extract(file_name, SITE_FILE_PARTS, 2), F.lit(""))
 
 
-def site_file_pattern(reports: Sequence[str] = REPORT_NAMES) -> str:
+def site_file_pattern(reports: Sequence[str], site: str = DIGITS) -> str:
     """A pattern for the site files of these reports. REPORT_1 does not take in REPORT_10 or backup copies."""
-    return rf"(?:{'|'.join(map(re.escape, reports))})_[0-9]+\.results\.csv"
+    return rf"(?:{'|'.join(map(re.escape, reports))})_{site}\.results\.csv"
 
 
 def is_site_file(file_name: Column, reports: Sequence[str] = REPORT_NAMES) -> Column:
@@ -53,19 +57,26 @@ def is_site_file(file_name: Column, reports: Sequence[str] = REPORT_NAMES) -> Co
     return file_name.rlike(rf"\A{site_file_pattern(reports)}\z")
 
 
-def csv_fields(line: Column) -> Column:
-    """A line's first six fields by position, as a struct of texts. Missing and empty fields are null."""
-    return F.from_csv(line, TEXT_SCHEMA, CSV_DIALECT)
+def split_fields(line: Column) -> Column:
+    """The column ``fields``: all fields of a CSV line, still with their quotes.
+
+    ``from_csv`` would fail the whole job over one line with too many fields. As a generator, this also keeps later
+    filters from splitting the line again.
+    """
+    minding_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
+    return F.explode(F.array(F.when(line.contains('"'), minding_quotes).otherwise(F.split(line, ",")))).alias("fields")
 
 
-def csv_columns(line: Column) -> Column:
-    """:func:`csv_fields` as six columns. As a generator it keeps later filters from parsing the line again."""
-    return F.inline(F.array(csv_fields(line)))
+def field_text(place: Column | int) -> Column:
+    """The text of one of the :func:`split_fields`, counting from 0. A missing or empty field is null."""
+    field = F.get("fields", place)
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
 
 
-def csv_width(line: Column) -> Column:
-    """The number of fields in a line: one more than the commas outside quotes."""
-    return F.length(F.regexp_replace(line, r'"[^"]*+"|[^,"]++|"', "")) + 1
+def by_position() -> list[Column]:
+    """The first six :func:`split_fields` as text under the names of the report columns."""
+    return [field_text(place).alias(name) for place, name in enumerate(REPORT_COLUMNS)]
 
 
 def passes_header_filter(facility: Column) -> Column:

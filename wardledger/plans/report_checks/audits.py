@@ -3,23 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.functions.report_text import (
-    REPORT_NAMES,
-    csv_columns,
-    passes_header_filter,
-    report_of,
-    site_file_name,
-    site_text_of,
-)
+from wardledger.functions.report_text import REPORT_NAMES, passes_header_filter, report_of, site_file_name, site_text_of
 from wardledger.operators.frames import all_of
 from wardledger.operators.sets import membership
-from wardledger.plans.report_checks.lines import data_lines, in_site_files
+from wardledger.plans.report_checks.lines import data_lines, in_site_files, read_by_position
 from wardledger.schemas import PATIENT_KEY
 
 
 def filter_losses(lines: DataFrame) -> DataFrame:
     """Per folder, report and facility, the real rows that publishing would mistake for header rows."""
-    rows = data_lines(in_site_files(lines)).select("folder", "file_name", csv_columns(F.col("line_text")))
+    rows = read_by_position(data_lines(in_site_files(lines)))
     return (
         rows.where(~passes_header_filter(F.col("facility")))
         .groupBy("folder", report_of(F.col("file_name")).alias("report"), "facility")

@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.dates import PADDED_DAY, parse_day
-from wardledger.functions.report_text import REPORT_COLUMNS, REPORT_TYPES, csv_columns, csv_width, is_site_file
+from wardledger.functions.report_text import (
+    REPORT_COLUMNS,
+    REPORT_TYPES,
+    by_position,
+    field_text,
+    is_site_file,
+    split_fields,
+)
 from wardledger.operators.joins import join_dimension
 from wardledger.storage.folders import Folder
 from wardledger.storage.scratch import materialize
@@ -33,16 +40,21 @@ def data_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     return headed.where((F.col("line_text") != "") & (F.col("line_text") != F.col("header")))
 
 
+def read_by_position(lines: DataFrame) -> DataFrame:
+    """Each line's file and its first six fields as text, whatever the file's header says."""
+    return lines.select(*FILE_KEY, split_fields(F.col("line_text"))).select(*FILE_KEY, *by_position())
+
+
 def read_strictly(lines: DataFrame, output: Folder) -> DataFrame:
     """Typed report rows with their ``file_name``, each field found by its name in the file's own header.
 
     Damaged lines go to ``<output>/quarantine`` with a reason: 'bad_header', 'wrong_width' or 'bad_<column>'.
     """
-    fields = data_lines(lines, _layouts(lines)).select("*", csv_columns(F.col("line_text")))
+    fields = data_lines(lines, _layouts(lines)).select("*", split_fields(F.col("line_text")))
     typed = fields.withColumns({name: _named_field(name) for name in REPORT_COLUMNS})
     reason = F.coalesce(
         F.when(F.col("places").isNull(), "bad_header"),
-        F.when(csv_width(F.col("line_text")) != len(REPORT_COLUMNS), "wrong_width"),
+        F.when(F.size("fields") != len(REPORT_COLUMNS), "wrong_width"),
         *(F.when(F.col(name).isNull(), f"bad_{name}") for name in REPORT_COLUMNS if REPORT_TYPES[name] != "string"),
     )
     # Parsing is the costly part, so it is done once for both outputs. Only rejected lines keep their text.
@@ -57,16 +69,16 @@ def read_strictly(lines: DataFrame, output: Folder) -> DataFrame:
 def _layouts(lines: DataFrame) -> DataFrame:
     """Each file's header and the ``places`` of the report columns in it; null unless it names exactly those."""
     names = F.array(*REPORT_COLUMNS)
-    right_width = csv_width(F.col("header")) == len(REPORT_COLUMNS)
+    right_width = F.size("fields") == len(REPORT_COLUMNS)
     right_names = F.sort_array(names) == F.lit(sorted(REPORT_COLUMNS))
     places = F.struct(*(F.array_position(names, name).cast("int").alias(name) for name in REPORT_COLUMNS))
-    headers = file_headers(lines).select("*", csv_columns(F.col("header")))
+    headers = file_headers(lines).select("*", split_fields(F.col("header"))).select("*", *by_position())
     return headers.select(*FILE_KEY, "header", F.when(right_width & right_names, places).alias("places"))
 
 
 def _named_field(name: str) -> Column:
     """The field that the file's header gives this name, in its declared type, or null if it is unreadable."""
-    text = F.try_element_at(F.array(*REPORT_COLUMNS), F.col("places")[name])
+    text = field_text(F.col("places")[name] - 1)
     match REPORT_TYPES[name]:
         case "date":
             return parse_day(text, PADDED_DAY)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.dates import ReportWindow
-from wardledger.functions.report_text import csv_columns, passes_header_filter
+from wardledger.functions.report_text import passes_header_filter
 from wardledger.operators.cleaning import drop_incomplete
 from wardledger.operators.sites import synced_sites
 from wardledger.plans.report_checks.audits import against_sources, completeness, filter_losses, run_difference
-from wardledger.plans.report_checks.lines import FILE_KEY, data_lines, in_site_files, read_strictly
+from wardledger.plans.report_checks.lines import data_lines, in_site_files, read_by_position, read_strictly
 from wardledger.plans.reporting.reports import labelled, window_reports
 from wardledger.plans.reporting.results import CURRENT
 from wardledger.sources.tables import Tables
@@ -49,11 +49,11 @@ def report_files_against_sources(spark: SparkSession, data_dir: str, period: Rep
 
 def header_row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every stored run that the substring header filter lets through, as text."""
-    rows = in_site_files(Tables(spark, data_dir)["report_lines"]).select(*FILE_KEY, csv_columns(F.col("line_text")))
+    rows = read_by_position(in_site_files(Tables(spark, data_dir)["report_lines"]))
     return rows.where(passes_header_filter(F.col("facility")))
 
 
 def header_row_filter_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every stored run without true headers and blank lines only, so no real facility is lost."""
     lines = in_site_files(Tables(spark, data_dir)["report_lines"])
-    return data_lines(lines).select(*FILE_KEY, csv_columns(F.col("line_text")))
+    return read_by_position(data_lines(lines))

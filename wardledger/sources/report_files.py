@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardledger.functions.report_text import CSV_DIALECT, REPORT_NAMES, TYPED_SCHEMA, csv_columns, site_file_pattern
+from wardledger.functions.report_text import (
+    ANY_SITE,
+    REPORT_NAMES,
+    TYPED_SCHEMA,
+    by_position,
+    site_file_pattern,
+    split_fields,
+)
 from wardledger.operators.frames import union_all
 from wardledger.operators.joins import join_dimension
 from wardledger.storage.folders import Folder
@@ -17,6 +24,8 @@ from wardledger.storage.scratch import materialize_counting
 # Few enough for one task to write, and for a spreadsheet to open.
 ROWS_PER_PART = 500_000
 
+# Commas, double quotes, inner quotes doubled, nothing trimmed.
+CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 WRITE_OPTIONS = {**CSV_DIALECT, "header": "true", "lineSep": "\n", "maxRecordsPerFile": str(ROWS_PER_PART)}
 
 # Null is written as an empty field and empty text as "". Spark reads both as null unless its null marker is
@@ -31,6 +40,9 @@ READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+# Only a line feed ends a line, so a stray carriage return inside a field does not cut its row in two.
+LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+
 
 def write_site_files(
     rows: DataFrame, folder: Folder, reports: Sequence[str], rows_per_part: int = ROWS_PER_PART
@@ -69,7 +81,7 @@ def name_outputs(folder: Folder, draft: str) -> None:
 
 def site_file_names(folder: Folder, reports: Sequence[str] = REPORT_NAMES) -> list[str]:
     """The site files of these reports that a folder holds."""
-    return [name for name in folder.names() if re.fullmatch(site_file_pattern(reports), name)]
+    return [name for name in folder.names() if re.fullmatch(site_file_pattern(reports, ANY_SITE), name)]
 
 
 def read_site_files(
@@ -77,17 +89,18 @@ def read_site_files(
 ) -> DataFrame:
     """Read back what :func:`write_site_files` wrote, with ``file_name``. A foreign header or bad value fails."""
     files = folder.spark.read.schema(schema).options(**READ_OPTIONS, recursiveFileLookup=True).csv(folder.path)
-    return _with_site_file_name(files, reports)
+    return _with_site_file_name(files, site_file_pattern(reports, ANY_SITE))
 
 
 def read_site_lines(folder: Folder, reports: Sequence[str] = REPORT_NAMES) -> DataFrame:
     """Read site files of any origin by position and as text, with ``file_name``. Header lines come back as rows."""
-    return parse_site_lines(folder.spark.read.text(folder.path, recursiveFileLookup=True), reports)
+    return parse_site_lines(folder.spark.read.text(folder.path, **LINE_OPTIONS), reports)
 
 
 def parse_site_lines(text_files: DataFrame, reports: Sequence[str] = REPORT_NAMES) -> DataFrame:
     """The parsing of :func:`read_site_lines`, for a batch or streaming scan of text files."""
-    return _with_site_file_name(text_files, reports).select("file_name", csv_columns(F.col("value")))
+    lines = _with_site_file_name(text_files, site_file_pattern(reports))
+    return lines.select("file_name", split_fields(_line_text())).select("file_name", *by_position())
 
 
 def read_report_lines(results: Folder, *runs: str) -> DataFrame:
@@ -102,20 +115,25 @@ def read_report_lines(results: Folder, *runs: str) -> DataFrame:
         # Spark gives names as they stand in a URI, where a plus is no escape.
         in_uri = F.replace(F.when(name.startswith("part-"), parent).otherwise(name), F.lit("+"), F.lit("%2B"))
         place = F.struct(name, "_metadata.file_block_start", F.monotonically_increasing_id())
-        return results.spark.read.text(results.path_of(run), recursiveFileLookup=True).select(
+        return results.spark.read.text(results.path_of(run), **LINE_OPTIONS).select(
             F.lit(run).alias("folder"),
             F.url_decode(in_uri).alias("file_name"),
             place.alias("line_no"),
-            F.col("value").alias("line_text"),
+            _line_text().alias("line_text"),
         )
 
     return union_all(map(lines, runs))
 
 
-def _with_site_file_name(files: DataFrame, reports: Sequence[str]) -> DataFrame:
+def _line_text() -> Column:
+    """A line without what is left of a Windows line end."""
+    return F.rtrim("value", F.lit("\r"))
+
+
+def _with_site_file_name(files: DataFrame, name_pattern: str) -> DataFrame:
     """Keep the rows of site files. The filter is on the path alone, so Spark never opens the other files."""
     path: Column = F.col("_metadata.file_path")
-    site_file = rf"/({site_file_pattern(reports)})(?:/part-[^/]*)?\z"
+    site_file = rf"/({name_pattern})(?:/part-[^/]*)?\z"
     return files.where(path.rlike(site_file)).select(F.regexp_extract(path, site_file, 1).alias("file_name"), "*")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wardledger.schemas import SCHEMAS
-from wardledger.sources.report_files import parse_site_lines
+from wardledger.sources.report_files import LINE_OPTIONS, parse_site_lines
 from wardledger.storage.folders import Folder
 
 # A backlog is worked off in batches of bounded size. By default Spark would skip a file that is a week older than
@@ -18,4 +18,4 @@ def table_feed(landing: Folder, table: str) -> DataFrame:
 
 def site_file_feed(landing: Folder) -> DataFrame:
     """The lines of the standard reports' site files as six text columns, with ``file_name``."""
-    return parse_site_lines(landing.spark.readStream.options(**LANDING_OPTIONS).text(landing.path))
+    return parse_site_lines(landing.spark.readStream.options(**LANDING_OPTIONS).text(landing.path, **LINE_OPTIONS))
