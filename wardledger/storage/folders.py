@@ -84,10 +84,14 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small text file, failing if the name is taken."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file, failing if the name is taken."""
         draft = f"_draft-{unique_token()}"
         stream = self._fs.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
