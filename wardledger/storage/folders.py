@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can reach, with outputs that appear whole or not at all.
 
 An output is written under a hidden draft name and then renamed. Whatever it replaces is kept under ``_replaced``,
-so a mistaken path or run can be undone. The only thing ever deleted here is a draft that the same call created.
+so a mistaken path or run can be undone. Nothing is ever deleted here but what the same run has written itself.
 Spark's readers skip names that begin with an underscore. Each output is meant to have one writer at a time.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 REPLACED = "_replaced"
 INCOMING = "_incoming"
+SUPERSEDED_SUFFIX = "_superseded"
 RENAMES_AT_ONCE = 8
 
 
@@ -42,6 +43,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._written: set[str] = set()
 
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
@@ -130,6 +132,22 @@ class Folder:
             self.create(REPLACED)
             self._rename(name, f"{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{unique_token()}-{name}")
 
+    def hand_over_replaced(self) -> None:
+        """Move all that was set aside out of this folder, to ``<folder>_superseded``, whose owner decides its fate."""
+        outside = Folder(self.spark, self.path + SUPERSEDED_SUFFIX)
+        for name in (self / REPLACED).names():
+            outside.create()
+            if not self._fs.rename(self._at(f"{REPLACED}/{name}"), outside._at(name)):
+                raise OSError(f"could not move {name} from {self.path} to {outside.path}")
+
+    def discard(self, name: str) -> None:
+        """Remove a table that this very object has written. One that an earlier run wrote is only set aside."""
+        if name in self._written:
+            self._written.remove(name)
+            self._fs.delete(self._at(name), True)
+        else:
+            self.set_aside(name)
+
     @contextmanager
     def draft(self) -> Iterator[str]:
         """Name a new hidden subfolder to write in. What has not been moved out is removed on leaving."""
@@ -146,11 +164,16 @@ class Folder:
         self._fs.deleteOnExit(self._at(name))
         return self / name
 
-    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store rows as the Parquet table ``name`` in place of any earlier one and return them as stored."""
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Store rows as the Parquet table ``name`` in place of any earlier one."""
         with self.draft() as draft:
             rows.write.partitionBy(*partition_by).parquet(self.path_of(draft))
             self.replace(draft, name)
+        self._written.add(name)
+
+    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """:meth:`write` rows and return them as stored."""
+        self.write(name, rows, partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path_of(name)).select(rows.columns)
 
     def _finish_replacing(self, name: str) -> None:

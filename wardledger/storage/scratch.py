@@ -3,12 +3,15 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.storage.folders import Folder, unique_token
 
+_SHORT_LIVED: ContextVar[Folder | None] = ContextVar("short_lived", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -38,6 +41,17 @@ def scratch_database(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP DATABASE {name} CASCADE")
 
 
+@contextmanager
+def short_lived_copies(folder: Folder) -> Iterator[None]:
+    """Inside the block, :func:`materialize` writes to a draft in this folder, which is removed on leaving."""
+    with folder.draft() as draft:
+        earlier = _SHORT_LIVED.set(folder / draft)
+        try:
+            yield
+        finally:
+            _SHORT_LIVED.reset(earlier)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from the shared working space.
 
@@ -45,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     lets it choose the joins that follow.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step").path_of("rows")
+    path = (_SHORT_LIVED.get() or scratch_folder(spark, "step")).path_of(f"rows-{unique_token()}")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
