@@ -6,21 +6,23 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows
 from wardledger.sources.keyed_table import KeyedTable
+from wardledger.sources.row_log import RowLog
+from wardledger.storage.folders import REPLACED
 
 SCHEMA = "key int, value int"
 KEYS = [None, *range(6)]
 
 
-def test_upserts_and_deletes_hold_across_snapshots(make, folder):
-    table, rng, states = KeyedTable(folder, SCHEMA, ["key"], fold_every=3), random.Random(3), [{}]
-    for version in range(6):
+def test_upserts_and_deletes_hold_across_folds(make, folder):
+    table, rng, states = KeyedTable(folder, SCHEMA, ["key"], fold_every=2), random.Random(3), [{}]
+    for version in range(8):
         changes = {key: rng.choice([None, version, version]) for key in rng.sample(KEYS, 4)}
         table.upsert(table.next_version(), make.frame(SCHEMA, changes.items()), F.col("value").isNull())
         states.append({key: value for key, value in (states[-1] | changes).items() if value is not None})
+        assert_same_rows(table.read(before=version), list(states[-2].items()))
+        assert_same_rows(table.read(), list(states[-1].items()))
 
-    assert folder.names("*-snapshot")
-    for version, state in enumerate(states):
-        assert_same_rows(table.read(before=version), list(state.items()))
+    assert folder.names("*-2-*")
     wanted = make.values("int", KEYS[:4] * 2).toDF("key")
     assert_same_rows(table.lookup(wanted), [item for item in states[-1].items() if item[0] in KEYS[:4]])
 
@@ -31,3 +33,26 @@ def test_writing_a_version_again_replaces_it(make, folder):
     table.upsert(1, make.frame(SCHEMA, [(2, 2)]))
     table.upsert(1, make.frame(SCHEMA, [(3, 3)]))
     assert_same_rows(table.read(), [(1, 1), (3, 3)])
+
+
+def test_a_lookup_reads_only_its_own_bucket_of_the_history(make, folder):
+    table = KeyedTable(folder, SCHEMA, ["key"], fold_every=2)
+    for version in range(3):
+        table.upsert(version, make.frame(SCHEMA, [(key, version) for key in range(version, 20)]))
+    found = table.lookup(make.values("int", [1]).toDF("key"))
+    assert found.collect() == [(1, 1)]
+    assert sum("bucket=" in path for path in found.inputFiles()) == 1 < len(folder.names("*/bucket=*"))
+
+
+def test_stored_rows_stay_within_a_small_factor_of_live_ones(spark, make, folder, tmp_path):
+    log = RowLog(folder, SCHEMA, F.col("value"), fold_every=2)
+    for version in range(10):
+        log.append(version, make.frame(SCHEMA, [(key, version) for key in range(10)]))
+        assert spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))).count() <= 3 * 10 * (version + 1)
+    assert (log.read().count(), log.read(buckets={3, 9}).count(), len(log.versions())) == (100, 20, 3)
+
+
+def test_folded_parts_of_an_earlier_run_are_set_aside_and_not_removed(make, folder):
+    for version in range(4):
+        RowLog(folder / "log", SCHEMA, F.col("value"), fold_every=2).append(version, make.frame(SCHEMA, [(1, version)]))
+    assert len(folder.names(f"log/{REPLACED}/*")) == 2

@@ -1,12 +1,13 @@
 """Upserts on plain Parquet, which has no ``MERGE``."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.frames import all_of
 from wardledger.operators.survivors import keep_greatest
+from wardledger.sources.buckets import touched_buckets
 from wardledger.sources.row_log import FOLD_EVERY, RowLog
 from wardledger.storage.folders import Folder
 
@@ -15,21 +16,32 @@ class KeyedTable:
     """A table with one row per key, stored as a log of changed rows of which the newest wins.
 
     An upsert writes only its own rows, however large the table is, and writing a version again replaces it, which
-    makes a repeated streaming batch harmless.
+    makes a repeated streaming batch harmless. Older rows are laid out in buckets of ``bucket_by``, by default a hash
+    of the key; it must be the same for all rows of a key.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], fold_every: int = FOLD_EVERY) -> None:
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        keys: Sequence[str],
+        fold_every: int = FOLD_EVERY,
+        bucket_by: Column | None = None,
+    ) -> None:
         self.folder = folder
         self.keys = list(keys)
-        self._log = RowLog(folder, f"{schema}, _version bigint, _deleted boolean", fold_every, self._newest)
+        key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+        self.bucket_by = key_hash if bucket_by is None else bucket_by
+        logged = f"{schema}, _version bigint, _deleted boolean"
+        self._log = RowLog(folder, logged, self.bucket_by, fold_every, self._condensed)
 
     def next_version(self) -> int:
         """The version that follows the newest stored one; 0 for a new table."""
         return max(self._log.versions(), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a version was written."""
-        logged, versions = self._log.read(before), self._log.versions(before)
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those from before the newest version was written, in some buckets or all."""
+        logged, versions = self._log.read(before, buckets), self._log.versions(before)
         rows = logged.where(~F.col("_deleted"))
         if len(versions) > 1:
             # The oldest part holds most rows; an anti join lets it skip the shuffle when the changes are few.
@@ -39,8 +51,9 @@ class KeyedTable:
         return rows.drop("_version", "_deleted")
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """What :meth:`read` gives for the keys that occur in ``wanted``, without resolving any other key."""
-        matching = self._by_key(self._log.read(before), wanted.select(self.keys).distinct(), "left_semi")
+        """What :meth:`read` gives for the keys that occur in ``wanted``, reading only their buckets."""
+        logged = self._log.read(before, touched_buckets(wanted, self.bucket_by))
+        matching = self._by_key(logged, wanted.select(self.keys).distinct(), "left_semi")
         return self._newest(matching).drop("_version", "_deleted")
 
     def upsert(self, version: int, rows: DataFrame, delete_where: Column | None = None) -> None:
@@ -48,6 +61,10 @@ class KeyedTable:
         deleted = F.lit(False) if delete_where is None else delete_where
         self._log.append(version, rows.withColumns({"_version": F.lit(version), "_deleted": deleted}))
 
+    def _condensed(self, logged: DataFrame, are_oldest: bool) -> DataFrame:
+        """A deletion has to be kept as long as an older part may hold its key."""
+        return self._newest(logged) if are_oldest else keep_greatest(logged, self.keys, ["_version"])
+
     def _newest(self, logged: DataFrame) -> DataFrame:
         return keep_greatest(logged, self.keys, ["_version"]).where(~F.col("_deleted"))
 

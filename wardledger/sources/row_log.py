@@ -1,61 +1,86 @@
 """Rows that pile up batch by batch, stored so that writing a batch twice does no harm."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wardledger.operators.frames import empty_frame
+from wardledger.sources.buckets import bucket_paths, in_buckets, read_paths, save_bucketed
 from wardledger.storage.folders import Folder
 
-PART = "part"
-SNAPSHOT = "snapshot"
-FOLD_EVERY = 32
+FOLD_EVERY = 8
+
+
+class Part(NamedTuple):
+    """The rows of the versions from ``first`` through ``last``, which have been folded ``tier`` times."""
+
+    last: int
+    tier: int
+    first: int
+
+    @property
+    def name(self) -> str:
+        """The part's folder."""
+        return f"{self.last:012d}-{self.tier}-{self.first:012d}"
 
 
 class RowLog:
-    """A table that only grows, stored as one Parquet part per version. Writing a version again replaces its part.
+    """A table that only grows, stored as one Parquet part per version. Writing the newest version again replaces it.
 
-    Every ``fold_every`` versions the parts are folded into a snapshot, so that reads don't open ever more files.
-    ``condense`` says which of the rows a snapshot has to keep.
+    ``fold_every`` parts of one tier are folded into one of the next, so a row is rewritten only a logarithmic number
+    of times. Folded parts are laid out in buckets of the whole number ``bucket_by``; a read of some buckets then costs
+    those and the last few batches, not all history. ``condense(rows, are_oldest)`` says what a fold has to keep.
     """
 
     def __init__(
         self,
         folder: Folder,
         schema: str,
+        bucket_by: Column,
         fold_every: int = FOLD_EVERY,
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        condense: Callable[[DataFrame, bool], DataFrame] = lambda rows, _: rows,
     ) -> None:
         self.folder = folder
-        self.fold_every = fold_every
+        self.schema = StructType.fromDDL(schema)
+        self.bucket_by = bucket_by
+        self.fold_every = max(fold_every, 2)
         self.condense = condense
-        self._empty = empty_frame(folder.spark, schema)
 
     def versions(self, before: int | None = None) -> list[int]:
-        """The versions that a read draws on, in rising order. The first may be a snapshot of all before it."""
-        return [_version_of(name) for name in self._live(before)]
+        """The last version of each part that a read draws on, in rising order."""
+        return [part.last for part in self._live(before)]
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those that were there before a version was written. This is a plain scan."""
-        paths = [self.folder.path_of(name) for name in self._live(before)]
-        return self.folder.spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows in some buckets or all. ``before`` may be the newest version, or the next, to leave that out."""
+        rows = self._scan(self._live(before), buckets)
+        return rows if buckets is None else rows.where(in_buckets(self.bucket_by, buckets))
 
     def append(self, version: int, rows: DataFrame) -> None:
         """Store the log's columns of these rows as the next version, or as the newest one again."""
-        earlier = self.versions(before=version)
+        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        self.folder.write(Part(version, 0, version).name, rows.select(columns))
+        # Parts are kept for one more version after they were folded, for the readers that had already begun.
+        for folded in set(self._parts()) - set(self._live()):
+            self.folder.discard(folded.name)
         # Only earlier versions are folded, since this one may yet be written again.
-        if len(earlier) > self.fold_every:
-            self.folder.save(f"{earlier[-1]:012d}-{SNAPSHOT}", self.condense(self.read(before=version)))
-        columns = [F.col(field.name).cast(field.dataType) for field in self._empty.schema]
-        self.folder.save(f"{version:012d}-{PART}", rows.select(columns))
+        while len(due := self._live(version)[-self.fold_every :]) == self.fold_every and due[0].tier == due[-1].tier:
+            kept = self.condense(self._scan(due), due[0] == self._live()[0])
+            save_bucketed(self.folder, Part(due[-1].last, due[0].tier + 1, due[0].first).name, kept, self.bucket_by)
 
-    def _live(self, before: int | None = None) -> list[str]:
-        """The newest snapshot, if any, and the parts after it."""
-        names = [name for name in self.folder.names("[0-9]*-*") if before is None or _version_of(name) < before]
-        snapshots = [place for place, name in enumerate(names) if name.endswith(SNAPSHOT)]
-        return names[max(snapshots, default=0) :]
+    def _parts(self) -> list[Part]:
+        return sorted(Part(*map(int, name.split("-"))) for name in self.folder.names("[0-9]*-*"))
 
+    def _live(self, before: int | None = None) -> list[Part]:
+        """The widest parts that together hold each version once, oldest first."""
+        live = []
+        for part in reversed(self._parts()):
+            if before is None or part.last < before:
+                live.insert(0, part)
+                before = part.first
+        return live
 
-def _version_of(name: str) -> int:
-    return int(name.partition("-")[0])
+    def _scan(self, parts: list[Part], buckets: Collection[int] | None = None) -> DataFrame:
+        held = (bucket_paths(self.folder, part.name, buckets if part.tier else None) for part in parts)
+        return read_paths(self.folder.spark, self.schema, [path for paths in held for path in paths])

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardledger.session import session_settings
 from wardledger.storage.folders import Folder, write_counted
+from wardledger.storage.scratch import short_lived_copies
 
 # Keyword arguments of ``DataStreamWriter.trigger``, such as {"availableNow": True}; None runs batch after batch.
 Trigger = Mapping[str, Any] | None
@@ -53,11 +54,12 @@ def for_each_batch(
     """Call ``handle(rows, batch_number)`` for every batch that has rows. After a stop it may get a batch again.
 
     The rows are stored for the length of the call, so the handler can read them many times without the stream's
-    state being updated twice, and Spark knows their size when it plans joins with them.
+    state being updated twice, and Spark knows their size when it plans joins with them. Whatever else the handler
+    materializes is removed with them.
     """
 
     def store_and_handle(batch: DataFrame, batch_number: int) -> None:
-        with checkpoint.draft() as draft:
+        with checkpoint.draft() as draft, short_lived_copies(checkpoint):
             path = checkpoint.path_of(f"{draft}/rows")
             if write_counted(batch, path):
                 handle(checkpoint.spark.read.schema(batch.schema).parquet(path), batch_number)

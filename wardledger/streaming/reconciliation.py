@@ -9,9 +9,10 @@ from wardledger.operators.sets import membership
 from wardledger.plans.reconciliation.compare import side_of, stored_ids
 from wardledger.plans.reconciliation.responses import is_answer, listed_ids
 from wardledger.schemas import PATIENT_KEY
+from wardledger.sources.buckets import bucket_paths, read_paths, save_bucketed, touched_buckets
 from wardledger.sources.keyed_table import KeyedTable
 from wardledger.storage.folders import Folder
-from wardledger.storage.scratch import materialize
+from wardledger.storage.scratch import materialize, scratch_folder
 from wardledger.streaming.batches import Trigger, for_each_batch
 
 CALL = ["site_id", "start_date", "end_date"]
@@ -35,19 +36,24 @@ def start_reconciliation(
 
     A call's first page opens a difference for each of the site's loaded ids. From then on a listed id withdraws
     its difference if it is loaded and opens one if it is not. Doing either twice changes nothing, so all that has
-    to be remembered is which calls have begun.
+    to be remembered is which calls have begun. A batch reads the loaded ids of its own sites' buckets only.
     """
     begun = KeyedTable(checkpoint / "calls", CALL_SCHEMA, CALL)
-    loaded_ids = materialize(stored_ids(loaded).distinct())
+    ids, by_site = stored_ids(loaded).distinct(), F.xxhash64(F.col("site_id").cast("bigint"))
+    laid_out = scratch_folder(checkpoint.spark, "loaded-ids")
+    save_bucketed(laid_out, "ids", ids, by_site)
+
+    def loaded_at(calls: DataFrame) -> DataFrame:
+        return read_paths(laid_out.spark, ids.schema, bucket_paths(laid_out, "ids", touched_buckets(calls, by_site)))
 
     def compare(pages: DataFrame, batch_number: int) -> None:
-        new_calls = pages.select(CALL).subtract(begun.read(before=batch_number))
+        new_calls = materialize(pages.select(CALL).subtract(begun.read(before=batch_number)))
         listed = listed_ids(pages, CALL).distinct()
         found = membership(
             table.keys,
             in_api=listed,
-            settled=listed.join(loaded_ids, PATIENT_KEY),
-            opened=join_dimension(loaded_ids, new_calls, ["site_id"]),
+            settled=listed.join(loaded_at(pages), PATIENT_KEY),
+            opened=join_dimension(loaded_at(new_calls), new_calls, ["site_id"]),
         )
         changes = found.where(~(F.col("opened") & F.col("settled"))).select("*", side_of(F.col("in_api")))
         table.upsert(batch_number, changes, delete_where=F.col("settled"))

@@ -13,24 +13,27 @@ from wardledger.functions.dates import time_slot
 from wardledger.operators.cleaning import with_patient_key
 from wardledger.operators.joins import join_splitting_hot_keys
 from wardledger.schemas import PATIENT_KEY
+from wardledger.sources.buckets import touched_buckets
 from wardledger.sources.keyed_table import KeyedTable
 from wardledger.sources.row_log import RowLog
 from wardledger.storage.folders import Folder
+from wardledger.storage.scratch import materialize
 from wardledger.streaming.batches import Trigger, for_each_batch
 
 TREATMENT_VISITS = ("enrolment", "refill")
 SERVED_WITHIN_SECONDS = 6 * 3600
+SLOTS_PER_WEEK = 28
 
 HANDOUT_COLUMNS = [*PATIENT_KEY, "event_ts"]
 VISIT_COLUMNS = ["visit_id", *HANDOUT_COLUMNS, "visit_type"]
 SLOTS_SCHEMA = """site_id bigint, patient_id bigint, slot bigint, first_handout timestamp_ntz,
-    last_handout timestamp_ntz, batch bigint"""
+    last_handout timestamp_ntz"""
 
 
 def unserved_visits_table(folder: Folder) -> KeyedTable:
     """The treatment visits that no dispensing received so far serves."""
     schema = "visit_id bigint, site_id bigint, patient_id bigint, event_ts timestamp_ntz, visit_type string"
-    return KeyedTable(folder, schema, ["visit_id"])
+    return KeyedTable(folder, schema, ["visit_id"], bucket_by=_week(_slot()))
 
 
 def start_unserved_visits(
@@ -39,20 +42,23 @@ def start_unserved_visits(
     """List each treatment visit without a handout in the six hours after it, and withdraw it if one turns up.
 
     A stream-stream outer join would need a watermark, which drops late rows and never releases the last visits.
-    So the handout times are kept in a table beside the checkpoint, and either side may come first.
+    So the handout times are kept in a table beside the checkpoint, and either side may come first. Handouts and
+    listed visits are laid out by week, and a batch reads only the weeks of its own rows.
     """
-    handouts = RowLog(checkpoint / "handouts", SLOTS_SCHEMA)
+    handouts = RowLog(checkpoint / "handouts", SLOTS_SCHEMA, _week(F.col("slot")))
     treatment_visits = visits.where(F.col("visit_type").isin(*TREATMENT_VISITS)).select(VISIT_COLUMNS)
     both_feeds = treatment_visits.unionByName(dispensings.select(HANDOUT_COLUMNS), allowMissingColumns=True)
     is_visit, served = F.col("visit_id").isNotNull(), F.col("served")
 
     def match(batch: DataFrame, batch_number: int) -> None:
-        handouts.append(batch_number, handout_slots(batch.where(~is_visit)).withColumn("batch", F.lit(batch_number)))
-        slots, new_visits = handouts.read(), batch.where(is_visit)
+        new_slots, new_visits = materialize(handout_slots(batch.where(~is_visit))), batch.where(is_visit)
+        handouts.append(batch_number, new_slots)
         # A new visit may be served by any handout so far, a listed one only by a new handout.
+        slots = handouts.read(buckets=touched_buckets(new_visits, _week(_slot()), _week(_slot() + 1)))
         their_slots = slots.join(new_visits.select(PATIENT_KEY).distinct(), PATIENT_KEY, "left_semi")
         to_list = mark_served(new_visits, their_slots).where(~served).distinct()
-        to_withdraw = mark_served(table.read(before=batch_number), slots.where(F.col("batch") == batch_number))
+        weeks_served = touched_buckets(new_slots, _week(F.col("slot")), _week(F.col("slot") - 1))
+        to_withdraw = mark_served(table.read(batch_number, weeks_served), new_slots)
         table.upsert(batch_number, to_list.unionByName(to_withdraw.where(served)), delete_where=served)
 
     return for_each_batch(with_patient_key(both_feeds).where(F.col("event_ts").isNotNull()), match, checkpoint, trigger)
@@ -83,3 +89,7 @@ def mark_served(visits: DataFrame, slots: DataFrame) -> DataFrame:
 
 def _slot() -> Column:
     return time_slot(F.col("event_ts"), SERVED_WITHIN_SECONDS)
+
+
+def _week(slot: Column) -> Column:
+    return F.floor(slot / SLOTS_PER_WEEK)

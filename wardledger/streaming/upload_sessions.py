@@ -5,19 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardledger.functions.dates import seconds_between, time_slot
+from wardledger.sources.buckets import touched_buckets
 from wardledger.sources.keyed_table import KeyedTable
 from wardledger.sources.row_log import RowLog
 from wardledger.storage.folders import Folder
 from wardledger.streaming.batches import Trigger, for_each_batch
 
 SESSION_GAP_SECONDS = 30 * 60
+WEEK_SECONDS = 7 * 24 * 3600
 
 
 def upload_sessions_table(folder: Folder) -> KeyedTable:
     """Each site's upload sessions, including the one that is still open."""
     schema = """site_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, n_rows bigint,
         n_visits bigint, oldest_event_ts timestamp_ntz"""
-    return KeyedTable(folder, schema, ["site_id", "session_start"])
+    return KeyedTable(folder, schema, ["site_id", "session_start"], bucket_by=F.col("site_id"))
 
 
 def start_upload_sessions(
@@ -28,13 +30,15 @@ def start_upload_sessions(
     ``session_window`` would sort all of a site's rows in one task and hold back its last session. Here the rows are
     first summed up per half-hour slot, within which they always share a session, and only the slots are chained.
     """
-    counted = RowLog(checkpoint / "visits", "visit_id bigint, received_at timestamp_ntz")
+    week = time_slot(F.col("received_at"), WEEK_SECONDS)
+    counted = RowLog(checkpoint / "visits", "visit_id bigint, received_at timestamp_ntz", week)
 
     def merge(batch: DataFrame, batch_number: int) -> None:
-        # Copies share their arrival time, so with arrivals in order this skips all but the newest stored files.
+        # Copies share their arrival time, so only the batch's own weeks can hold one.
         since = F.col("received_at") >= batch.agg(F.min("received_at")).scalar()
-        slots = _slots(batch, counted.read(before=batch_number).where(since))
-        stored = table.read(before=batch_number).withColumn("stored_as", F.col("session_start"))
+        slots = _slots(batch, counted.read(batch_number, touched_buckets(batch, week)).where(since))
+        stored = table.read(batch_number, touched_buckets(batch, table.bucket_by))
+        stored = stored.withColumn("stored_as", F.col("session_start"))
         changed = _chain(slots.unionByName(stored, allowMissingColumns=True))
         # A session that now begins earlier, or has joined another, must give up the key that it was stored under.
         keys = F.array_union(F.array("session_start"), "stored_as")
