@@ -136,3 +136,44 @@ def test_compaction_loses_nothing_when_stopped_and_rewrites_nothing_once_settled
     assert target.read().inputFiles() == files
     assert (archive.pulls(), target.pulls(), target.next_pull()) == ([1], [4, 6], 7)
     assert column(archive.read().unionByName(target.read()).select("record_id")) == [2, 2, 2]
+
+
+def test_compaction_shrinks_the_targets_folder(make, folder, tmp_path):
+    target = ParquetTarget(folder / "target")
+    history = [(record, str(record // 2), pull) for pull in (1, 2, 3) for record in range(200)]
+    target.put_pulls(make.table("patient_pulls", f"record_id patient_id {PULL}", history))
+    compact(target, ParquetTarget(folder / "archive"))
+    assert {path.name for path in (tmp_path / "target").rglob("*.parquet")} == {
+        path.rpartition("/")[2] for path in target.read().inputFiles()
+    }
+    assert target.read().count() == 200
+
+
+def test_damaged_data_pages_are_a_failed_extract(spark, make, folder, tmp_path):
+    folder.write("source", make.frame(SCHEMA, [(n, n, str(n)) for n in range(2_000)]).coalesce(1))
+    (sound,) = (tmp_path / "source").glob("*.parquet")
+    # The pages are overwritten on purpose; the footer, which holds the row count, stays whole.
+    (tmp_path / "damaged").write_bytes(b"PAR1" + b"\xff" * 4_000 + sound.read_bytes()[4_004:])
+
+    def open_source(name):
+        return spark.read.parquet(folder.path_of(name))
+
+    audit = load_tables(["source", "damaged"], open_source, lambda name: ParquetTarget(folder / "to" / name), folder)
+    assert_same_rows(audit.select("status", "rows_read"), [("loaded", 2_000), ("extract_failed", None)])
+
+
+def test_a_load_reads_its_source_once(spark, source, target, journal):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        passes.add(1)
+        return batches
+
+    assert load_pull(source.coalesce(1).mapInArrow(counting, SCHEMA), target, journal).rows_read == 4
+    assert passes.value == 1
+
+
+def test_a_table_with_a_map_column_loads(source, folder, journal):
+    target = ParquetTarget(folder / "patients")
+    load_pull(source.selectExpr("*", "map('site', site_id) AS extras"), target, journal)
+    assert column(target.read().orderBy("patient_id").select("extras")) == [{"site": 7}, {"site": None}]

@@ -9,10 +9,13 @@ import pytest
 
 from tests.support.comparing import assert_same_rows
 from tests.support.frames import arrow_table, column
+from tests.support.plans import CRASH, crashing
+from wardledger.plans.loading.pulls import load_pull
 from wardledger.plans.reconciliation.compare import API_ONLY, DB_ONLY
 from wardledger.schemas import SCHEMAS
 from wardledger.sources.pull_targets import PULL, ParquetTarget
 from wardledger.storage.folders import unique_token
+from wardledger.storage.journal import Journal
 from wardledger.streaming import loading, reconciliation, unserved_visits, upload_sessions, visit_summaries
 from wardledger.streaming.feeds import site_file_feed, table_feed
 
@@ -59,6 +62,27 @@ def test_a_patient_is_appended_once_however_late_a_repeat_comes(make, folder, st
     assert_same_rows(stored, [(0, "F", 3), (1, "Unknown", 4), (4, "Unknown", 4)])
 
 
+def test_a_stream_that_began_before_a_batch_load_fills_a_pull_of_its_own(make, folder, stage):
+    target = ParquetTarget(folder / "target")
+    job = partial(loading.start_clean_load, stage.feed("patients"), target)
+    stage.run(job)
+    load_pull(make.table("patients", "patient_id", [(5,), (6,)]), target, Journal(folder / "journal"))
+    stage.land("patients", "patient_id", [(5,)])
+    stage.run_twice(job)
+    assert_same_rows(target.read().select("patient_id", PULL), [("5", 1), ("6", 1), ("5", 2)])
+
+
+def test_a_restarted_load_does_not_take_a_streams_pull_for_its_own(make, folder, stage):
+    target, journal = ParquetTarget(folder / "target"), Journal(folder / "journal")
+    source, feed = make.table("patients", "patient_id", [(5,), (6,)]), stage.feed("patients")
+    with pytest.raises(Exception, match=CRASH):
+        load_pull(crashing(source), target, journal, run="nightly")
+    stage.land("patients", "patient_id", [(5,)])
+    stage.run(partial(loading.start_clean_load, feed, target))
+    assert load_pull(source, target, journal, run="nightly").rows_loaded == 2
+    assert_same_rows(target.read().select("patient_id", PULL), [("5", 1), ("5", 2), ("6", 2)])
+
+
 def test_a_late_older_visit_is_counted_but_does_not_become_the_latest(folder, stage):
     table, given = visit_summaries.patient_status_table(folder / "status"), "visit_id site_id patient_id event_ts"
     job = partial(visit_summaries.start_patient_status, stage.feed("visits"), table)

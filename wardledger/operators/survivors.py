@@ -4,25 +4,35 @@ These are aggregations, not windows: every task reduces its own rows to one per
 with a billion copies moves one row per task. Unlike ``dropDuplicates``, a rerun picks the same row.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Aggregate = Callable[..., Column]
+
+# Maps and variants have no order, so columns that hold any are compared by their JSON text.
+UNORDERED_TYPE = re.compile(r"\bmap<|\bvariant\b")
+
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """The row of each key that sorts last by ``order``, then by the remaining columns. Nulls sort first."""
-    return _keep(rows, keys, order, F.max)
+    return _keep(rows, keys, order, F.max, F.max_by)
 
 
 def keep_least(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """The row of each key that sorts first by ``order``, then by the remaining columns. Nulls sort first."""
-    return _keep(rows, keys, order, F.min)
+    return _keep(rows, keys, order, F.min, F.min_by)
 
 
-def _keep(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
+def _keep(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Aggregate, pick_by: Aggregate) -> DataFrame:
     named = {column.lower() for column in (*keys, *order)}
     quoted = {column: "`" + column.replace("`", "``") + "`" for column in rows.columns}
     rest = [quoted[column] for column in rows.columns if column.lower() not in named]
-    survivors = rows.groupBy(*keys).agg(pick(F.struct(*order, *rest)).alias("_survivor"))
+    survivor = pick(F.struct(*order, *rest))
+    if unordered := {quoted[column] for column, kind in rows.dtypes if UNORDERED_TYPE.search(kind)}:
+        comparable = (F.to_json(column) if column in unordered else column for column in rest)
+        survivor = pick_by(F.struct(*order, *rest), F.struct(*order, *comparable))
+    survivors = rows.groupBy(*keys).agg(survivor.alias("_survivor"))
     return survivors.select(*keys, "_survivor.*").select(*quoted.values())

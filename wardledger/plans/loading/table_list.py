@@ -36,19 +36,17 @@ def load_tables(
     audit = Audit(state / "audit", run=run)
 
     def outcome_of(name: str) -> Entry:
-        failure = "extract_failed"
+        source = None
         try:
             source = open_source(name)
             require_patient_columns(source)
-            rows_read = source.count()
-            failure = "load_failed"
             prefer = [column for column in LATEST_EDIT if column in source.columns]
             receipt = load_pull(source, open_target(name), table_journal(state, name), run, prefer)
         except Exception as error:
-            status = "invalid_schema" if isinstance(error, SchemaError) else failure
+            status = "invalid_schema" if isinstance(error, SchemaError) else _failed_side(source)
             log.error("%s: %s: %s", name, status, first_lines(error))
             return {"status": status, "error": first_lines(error)}
-        counts = {"rows_read": rows_read, "rows_loaded": receipt.rows_loaded}
+        counts = {"rows_read": receipt.rows_read, "rows_loaded": receipt.rows_loaded}
         return {"status": LOADED, "pull_number": receipt.pull_number, **counts}
 
     def load_and_audit(name: str) -> None:
@@ -59,6 +57,17 @@ def load_tables(
     return load_audit(state).where(F.col("attempt") == audit.attempt)
 
 
+def _failed_side(source: DataFrame | None) -> str:
+    """Reading and writing are one job, so after a failure the source is read alone to see whether it is to blame."""
+    if source is None:
+        return "extract_failed"
+    try:
+        source.write.format("noop").mode("append").save()
+    except Exception:
+        return "extract_failed"
+    return "load_failed"
+
+
 def table_journal(state: Folder, name: str) -> Journal:
     """The record of one table's loads."""
     return Journal(state / "loads" / name)

@@ -1,5 +1,6 @@
 """Append-only tables that collect numbered pulls, as a Parquet folder or in a database."""
 
+import hashlib
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -32,8 +33,12 @@ class PullTarget(ABC):
         """All pulls."""
 
     @abstractmethod
-    def append(self, rows: DataFrame, pull_number: int) -> int:
-        """Stamp rows with a pull number and add all of them or none. Returns how many were added."""
+    def append(self, rows: DataFrame, pull_number: int, owner: str) -> int:
+        """Stamp rows with a pull number and add all of them or none as a run's own. Returns how many were added."""
+
+    @abstractmethod
+    def holds(self, pull_number: int, owner: str) -> bool:
+        """Whether the run has stored its pull under this number."""
 
     def next_pull(self) -> int:
         """The number for a new pull: one more than the greatest, or 1 for the first."""
@@ -49,7 +54,8 @@ class ParquetTarget(PullTarget):
 
     A new pull is written with every column that the table has ever had, so the newest pull's schema is the
     table's schema and older pulls read as null in columns that came later. ``columns`` lets a table be read
-    before it has any pull.
+    before it has any pull. A pull appears together with a mark of the run that owns it, so batch loads and streams
+    never take each other's pulls for their own.
     """
 
     def __init__(self, folder: Folder, columns: StructType | None = None) -> None:
@@ -85,25 +91,31 @@ class ParquetTarget(PullTarget):
         spark, stamped = self.folder.spark, StructType(list(columns)).add(PULL, "integer")
         return spark.read.schema(stamped).parquet(self.folder.path) if self.pulls() else empty_frame(spark, stamped)
 
-    def append(self, rows: DataFrame, pull_number: int) -> int:
+    def holds(self, pull_number: int, owner: str) -> bool:
+        return self.folder.exists(f"{PULL}={pull_number}/{_owner_mark(owner)}")
+
+    def append(self, rows: DataFrame, pull_number: int, owner: str) -> int:
         rows = self._with_table_columns(rows)
         with self.folder.draft() as draft:
             written = write_counted(rows, self.folder.path_of(draft))
             if written:
-                self.folder.move(draft, f"{PULL}={pull_number}")
+                self._open(draft, pull_number, owner)
         self._schema_as_of[self.latest_pull()] = rows.schema
         return written
 
-    def put_part(self, rows: DataFrame, pull_number: int, part: str) -> None:
-        """Store one named part of a pull that is filled over time. Storing a part again replaces it."""
+    def put_part(self, rows: DataFrame, owner: str, part: str) -> None:
+        """Store one named part of a pull that its owner fills over time. Storing a part again replaces it.
+
+        The first part takes the next pull number.
+        """
         rows = self._with_table_columns(rows)
-        pull = f"{PULL}={pull_number}"
-        if self.folder.exists(pull):
-            (self.folder / pull).save(part, rows)
-            return
+        for pull_number in reversed(self.pulls()):
+            if self.holds(pull_number, owner):
+                (self.folder / f"{PULL}={pull_number}").write(part, rows)
+                return
         with self.folder.draft() as draft:
             rows.write.parquet(self.folder.path_of(f"{draft}/{part}"))
-            self.folder.move(draft, pull)
+            self._open(draft, self.next_pull(), owner)
 
     def put_pulls(self, rows: DataFrame) -> None:
         """Store rows that carry their pull number, replacing exactly the pulls that they hold.
@@ -121,6 +133,10 @@ class ParquetTarget(PullTarget):
         """Take a pull out of the table."""
         self.folder.set_aside(f"{PULL}={pull_number}")
 
+    def _open(self, draft: str, pull_number: int, owner: str) -> None:
+        (self.folder / draft).write_text(_owner_mark(owner), owner)
+        self.folder.move(draft, f"{PULL}={pull_number}")
+
     def _with_table_columns(self, rows: DataFrame) -> DataFrame:
         columns = self.schema()
         if columns is None:
@@ -133,6 +149,10 @@ class ParquetTarget(PullTarget):
         return empty_frame(rows.sparkSession, columns).unionByName(rows, allowMissingColumns=True)
 
 
+def _owner_mark(owner: str) -> str:
+    return f"_owner-{hashlib.sha256(owner.encode()).hexdigest()[:32]}"
+
+
 class DatabaseTarget(PullTarget):
     """A database table, created on first use. Columns that the source gains must be added by its owner."""
 
@@ -153,5 +173,9 @@ class DatabaseTarget(PullTarget):
     def read(self) -> DataFrame:
         return self.database.read(self.name, self.readers)
 
-    def append(self, rows: DataFrame, pull_number: int) -> int:
+    def holds(self, pull_number: int, owner: str) -> bool:
+        """Only batch loads write here, and they settle each other's unfinished runs first, so any owner is the one."""
+        return self.next_pull() > pull_number
+
+    def append(self, rows: DataFrame, pull_number: int, owner: str) -> int:
         return self.database.append_once(rows.withColumn(PULL, F.lit(pull_number)), self.name)

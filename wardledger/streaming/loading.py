@@ -7,30 +7,29 @@ from pyspark.sql.streaming import StreamingQuery
 from wardledger.functions.report_text import TEXT_SCHEMA, passes_header_filter, report_of
 from wardledger.operators.cleaning import LATEST_EDIT, require_patient_columns, standardize, with_patient
 from wardledger.schemas import PATIENT_KEY
-from wardledger.sources.pull_targets import PULL, ParquetTarget
-from wardledger.storage.folders import Folder
+from wardledger.sources.pull_targets import ParquetTarget
+from wardledger.storage.folders import Folder, unique_token
 from wardledger.storage.journal import Journal
 from wardledger.streaming.batches import Trigger, first_arrivals, for_each_batch, start
 
 
-def open_pull(target: ParquetTarget, checkpoint: Folder) -> int:
-    """The number of the pull that a stream fills. It is taken at the first start and kept with the checkpoint."""
-    journal = Journal(checkpoint / "pull")
-    entries = journal.entries() or [journal.append({"table": target.name, PULL: target.next_pull()})]
-    return entries[0][PULL]
+def _stream_name(checkpoint: Folder) -> str:
+    """The name under which a stream owns its pull. It is chosen at the first start and kept with the checkpoint."""
+    journal = Journal(checkpoint / "owner")
+    return (journal.entries() or [journal.append({"name": f"stream-{unique_token()}"})])[0]["name"]
 
 
 def start_clean_load(
     patients: DataFrame, target: ParquetTarget, checkpoint: Folder, trigger: Trigger = None
 ) -> StreamingQuery:
-    """Clean register rows and append each patient once to the :func:`open_pull`, however late a repeat comes."""
+    """Clean register rows and append each patient once to the stream's own pull, however late a repeat comes."""
     require_patient_columns(patients)
-    pull_number = open_pull(target, checkpoint)
+    owner = _stream_name(checkpoint)
     survivor = F.max_by(F.struct(*patients.columns), F.struct(*LATEST_EDIT)).alias("survivor")
     new_patients = first_arrivals(with_patient(patients), PATIENT_KEY, survivor).select("survivor.*")
 
     def append(rows: DataFrame, batch_number: int) -> None:
-        target.put_part(rows, pull_number, f"batch-{batch_number:09d}")
+        target.put_part(rows, owner, f"batch-{batch_number:09d}")
 
     return for_each_batch(standardize(new_patients), append, checkpoint, trigger)
 
