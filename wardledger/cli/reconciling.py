@@ -1,5 +1,6 @@
 """Commands that ask the sites for their patients and compare the answers with a table."""
 
+import re
 from argparse import Namespace
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ def register(add_command: AddCommand) -> None:
     parser.add_argument("table", help="a table with site_id and patient_id")
     parser.add_argument("indicator", help="such as tx_ever, tx_new or tx_curr")
     add_window(parser)
-    parser.add_argument("--site", type=int, help="compare this site only")
+    parser.add_argument("--site", type=_site, help="compare only the site with this number or code")
 
 
 def fetch(settings: Settings, arguments: Namespace) -> int:
@@ -62,13 +63,18 @@ def compare(settings: Settings, arguments: Namespace) -> int:
     return NEEDS_ATTENTION
 
 
+def _site(text: str) -> int | str:
+    """A number if it is written as one; with leading zeros or other characters it is a code."""
+    return int(text) if re.fullmatch(r"0|-?[1-9][0-9]*", text) else text
+
+
 def _differences(settings: Settings, arguments: Namespace) -> DataFrame | None:
     store, responses = settings.store("reconciliation.store"), landed_responses(settings.folder("api.responses"))
     question = arguments.indicator, str(arguments.start), str(arguments.end)
     if arguments.site is not None:
         if isinstance(store, DatabaseStore):
             return reconcile_site(responses, store.database, arguments.table, arguments.site, *question, store.readers)
-        responses = responses.where(F.col("site_id") == arguments.site)
+        responses = responses.where(F.col("site_id").cast("string") == str(arguments.site))
     if answers_to(responses, arguments.indicator, ReportWindow(arguments.start, arguments.end)).isEmpty():
         return None
     return reconcile(responses, store.read(arguments.table), *question).differences

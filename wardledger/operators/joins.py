@@ -52,6 +52,14 @@ def join_splitting_hot_keys(rows: DataFrame, other: DataFrame, on: Sequence[str]
     return _salted_join(rows, other, on, how, is_hot=key.isin(hot_keys))
 
 
+def every_combination(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The grid of two lists, such as sites and pulls, for a result that has a row even where there is no data.
+
+    Both are stored first, so that Spark knows their true sizes and broadcasts one only if it is small.
+    """
+    return materialize(first).join(materialize(second))
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

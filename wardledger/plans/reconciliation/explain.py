@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wardledger.operators.cleaning import text_ids
 from wardledger.operators.frames import union_all
+from wardledger.operators.joins import every_combination
 from wardledger.operators.sets import membership
 from wardledger.operators.supplies import supplies
-from wardledger.plans.history.pulls import PullOrder, latest_pull_number
+from wardledger.plans.history.pulls import latest_pull_number
 from wardledger.plans.reconciliation.compare import at_answering_sites, side_of, stored_ids
 from wardledger.plans.reconciliation.responses import listed_ids
 from wardledger.schemas import PATIENT_KEY
@@ -61,7 +62,7 @@ def agreement_by_pull(answers: DataFrame, pulls: DataFrame) -> DataFrame:
         .groupBy("site_id", PULL)
         .agg(F.count("*").alias("n_db"), F.count("reported").alias("n_both"))
     )
-    grid = answers.select("site_id").distinct().withColumn(PULL, F.explode(PullOrder(pulls).numbers))
+    grid = every_combination(answers.select("site_id").distinct(), pulls.select(PULL).distinct())
     api_counts = reported.groupBy("site_id").agg(F.count("*").alias("n_api"))
     counted = grid.join(api_counts, "site_id", "left").join(pull_counts, ["site_id", PULL], "left").fillna(0)
 
