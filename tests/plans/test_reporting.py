@@ -7,14 +7,16 @@ import pytest
 from tests.support.comparing import assert_same_rows
 from tests.support.frames import column
 from tests.support.plans import CRASH, crashing, plan_of
-from wardledger.errors import SchemaError
+from wardledger.errors import SchemaError, UsageError
 from wardledger.functions.report_text import REPORT_COLUMNS, TYPED_SCHEMA
 from wardledger.plans.periods import QUARTER
+from wardledger.plans.report_checks.audits import stored_completeness
 from wardledger.plans.report_checks.lines import read_strictly
+from wardledger.plans.reporting.all_sites import AllSites
 from wardledger.plans.reporting.export import export_reports, export_resumably
 from wardledger.plans.reporting.results import BUNDLE, CURRENT, PUBLISHED, amalgamate, rotate, stored_runs
 from wardledger.plans.reporting.run import run_audit, run_reporting, run_sql_reporting
-from wardledger.plans.reporting.site_sql import AllSites, SqlJob
+from wardledger.plans.reporting.site_sql import SqlJob
 from wardledger.plans.staging.area import StagingArea
 from wardledger.sources.sql_files import run_statement, sql_scope
 from wardledger.sources.tables import Tables
@@ -89,28 +91,89 @@ def visits_view(spark, make):
         yield
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        "SELECT count(*), max(visit_id) FROM visits WHERE site_id = '{site_id}' AND event_ts >= '{start_date}'",
-        "SELECT {site_id}, visit_id FROM visits WHERE site_id = {site_id} ORDER BY visit_id DESC LIMIT 1",
-        "WITH own AS (SELECT * FROM visits WHERE site_id = {site_id}) SELECT visit_id, visit_id FROM own",
-        "SELECT count_if(site_id = {site_id}) / count(*) FROM visits",
-    ],
-)
-def test_a_query_for_all_sites_equals_running_it_site_by_site(spark, visits_view, query):
-    all_sites = AllSites(spark, [1, 2, 3], QUARTER)
+OWN = "FROM visits WHERE site_id = {site_id}"
+IN_ONE_PASS = [
+    "SELECT count(*), max(visit_id) FROM visits WHERE site_id = '{site_id}' AND event_ts >= '{start_date}'",
+    "SELECT count_if(site_id = {site_id}) / count(*) FROM visits",
+    f"SELECT {{site_id}}, visit_id {OWN} ORDER BY visit_id DESC LIMIT 1",
+    f"WITH own AS (SELECT * {OWN}) SELECT visit_id, visit_id FROM own",
+    f"SELECT * {OWN} AND visit_id IN (SELECT max(visit_id) {OWN})",
+    f"SELECT count(*) {OWN} AND visit_id NOT IN (SELECT visit_id + 1 {OWN})",
+    f"SELECT visit_id FROM visits v WHERE site_id = {{site_id}} AND EXISTS (SELECT 1 {OWN} AND visit_id > v.visit_id)",
+    f"SELECT (SELECT count(*) {OWN}), 'Site {{site_id}}'",
+    f"SELECT (SELECT min(visit_id) {OWN}) AS first_visit, {{site_id}}, count(*) {OWN}",
+    f"SELECT {{site_id}} AS s, gender, count(*) {OWN} GROUP BY gender",
+    f"SELECT {{site_id}} + 1, gender {OWN} GROUP BY 2 HAVING count(*) > 1 UNION ALL SELECT {{site_id}}, 'all'",
+    f"SELECT visit_id {OWN} AND visit_id IN (SELECT visit_id {OWN} AND visit_id > (SELECT avg(visit_id) {OWN}))",
+]
+
+
+@pytest.mark.parametrize("query", [*IN_ONE_PASS, f"SELECT sum({{site_id}}), gender {OWN} GROUP BY gender WITH ROLLUP"])
+def test_a_query_for_all_sites_equals_running_it_site_by_site(spark, make, visits_view, query):
+    all_sites = AllSites(make.sites(1, 2, 3), QUARTER)
     one_by_one = [
         (site, *row)
-        for site in all_sites.site_ids
+        for site in (1, 2, 3)
         for row in run_statement(spark, query, {**all_sites.dates, "site_id": site}).collect()
     ]
     assert_same_rows(all_sites.query(query), one_by_one)
 
 
-def test_a_query_for_many_sites_scans_its_table_once(spark, visits_view):
+@pytest.mark.parametrize("query", IN_ONE_PASS)
+def test_scans_do_not_grow_with_the_sites(make, visits_view, query, caplog):
+    few, many = (plan_of(AllSites(make.sites(*range(n)), QUARTER).query(query)) for n in (2, 40))
+    assert "once per site" not in caplog.text
+    assert 0 < few.count("ReadSchema") == many.count("ReadSchema")
+
+
+def test_a_query_for_many_sites_scans_its_table_once(make, visits_view):
     query = "SELECT gender, count(*) FROM visits WHERE site_id = {site_id} GROUP BY gender"
-    assert plan_of(AllSites(spark, range(500), QUARTER).query(query)).count("ReadSchema") == 1
+    assert plan_of(AllSites(make.sites(*range(500)), QUARTER).query(query)).count("ReadSchema") == 1
+
+
+@pytest.mark.parametrize("names", [["report_curr_1.sql", "report_new_1.sql"], ["report_1.sql", "report_2_visits.sql"]])
+def test_clashing_and_unrecognised_report_files_are_refused(folder, names):
+    for name in names:
+        folder.write_text(name, "SELECT {site_id}")
+    with pytest.raises(UsageError, match=names[1]):
+        SqlJob.in_folder(folder.path, ["site"])
+
+
+def test_a_failure_stays_with_its_report_and_site(spark, make, folder):
+    files = {
+        "report_1.sql": "CREATE TEMP VIEW own AS SELECT {site_id} AS n; SELECT n, 6 div (n - 2) FROM own",
+        "report_2.sql": "SELECT {site_id} FROM absent",
+        "report_3.sql": "SELECT nullif({site_id}, 1) WHERE {site_id} < 3",
+    }
+    for name, text in files.items():
+        (folder / "sql").write_text(name, text)
+    job = SqlJob.in_folder(folder.path_of("sql"), {"REPORT_1": ["site", "ratio"], "REPORT_2": ["n"], "REPORT_3": ["n"]})
+    tables = {"site_syncs": make.table("site_syncs", "id", [(1,), (2,), (3,)])}
+    run = run_sql_reporting(job, tables, "default", folder, "2024-10-01", "2024-12-31", RUN_DATE)
+    tasks = sorted(run.tasks.collect())
+    assert [task.status for task in tasks] == ["saved", "failed", "saved", *["failed"] * 3, "saved", "saved", "no_data"]
+    assert "DIVIDE_BY_ZERO" in tasks[1].error and "absent" in tasks[3].error
+    published = [("REPORT_1", "1", "-6", None), ("REPORT_1", "3", "6", None), ("REPORT_3", None, None, "2")]
+    assert_same_rows(run.bundle, published)
+    assert column(spark.read.text(folder.path_of(f"{CURRENT}/REPORT_3_1.results.csv"))) == ["n"]
+
+
+def test_a_replaced_snapshot_leaves_the_results(folder, tmp_path):
+    results = folder / "results"
+    for month in ("october", "november"):
+        (results / CURRENT).write_text(month, month)
+        rotate(results, RUN_DATE)
+    assert [path.name for path in (tmp_path / "results").rglob("[a-z]*ber")] == ["november"]
+    assert len(folder.names("results_superseded/*/october")) == 1
+    assert amalgamate(results).bundle.collect() == []
+
+
+def test_files_without_a_single_byte_are_noticed(make, folder):
+    wanted = {"REPORT_1_1.results.csv": "empty", "stray": "unexpected"}
+    for name in wanted:
+        (folder / CURRENT).write_text(name, "")
+    rated = stored_completeness(folder, CURRENT, make.sites(1)).where("status <> 'missing'")
+    assert dict(rated.select("file_name", "status").collect()) == wanted
 
 
 def test_own_scripts_run_in_the_given_order_and_a_blank_report_is_only_noted(spark, make, folder):

@@ -25,9 +25,10 @@ def test_any_text_and_site_survive_the_round_trip(make, folder):
     assert_same_rows(read_site_files(folder, schema=COLUMNS), rows)
 
 
-def test_a_small_site_gets_a_plain_file_and_a_large_one_a_folder_of_parts(make, folder, tmp_path):
+def test_an_output_is_a_folder_of_parts_at_every_size(make, folder):
     write(make, folder, [(SMALL, 1, 'a "b", c'), *((LARGE, 2, str(number)) for number in range(500))])
-    assert list(csv.reader((tmp_path / SMALL).read_text().splitlines())) == [["site_id", "text"], ["1", 'a "b", c']]
+    (part,) = folder.names(f"{SMALL}/part-*")
+    assert list(csv.reader(folder.read_text(part).splitlines())) == [["site_id", "text"], ["1", 'a "b", c']]
     assert len(folder.names(f"{LARGE}/part-*")) > 1
     assert read_site_files(folder, schema=COLUMNS).count() == 501
 

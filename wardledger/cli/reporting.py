@@ -12,15 +12,14 @@ from wardledger.cli.commands import NEEDS_ATTENTION, OK, PREVIEW_ROWS, AddComman
 from wardledger.cli.settings import Settings
 from wardledger.functions.dates import ReportWindow
 from wardledger.operators.sites import synced_sites
-from wardledger.plans.report_checks.audits import completeness
+from wardledger.plans.report_checks.audits import stored_completeness
 from wardledger.plans.reporting.export import export_resumably
 from wardledger.plans.reporting.reports import window_reports
 from wardledger.plans.reporting.results import CURRENT, Publication, amalgamate
 from wardledger.plans.reporting.run import run_reporting, run_sql_reporting
-from wardledger.plans.reporting.site_sql import SqlJob
+from wardledger.plans.reporting.site_sql import FAILED, SqlJob
 from wardledger.plans.staging.area import StagingArea
 from wardledger.schemas import CARE_TABLES
-from wardledger.sources.report_files import read_report_lines
 from wardledger.storage.folders import Folder
 from wardledger.storage.scratch import materialize, scratch_database
 
@@ -48,7 +47,8 @@ def register(add_command: AddCommand) -> None:
 def report(settings: Settings, arguments: Namespace) -> int:
     """Rotate old results, stage a window, write every report per site, then merge and publish them.
 
-    The reports are the four standard ones unless reporting.sql names a folder of SQL files.
+    The reports are the four standard ones unless reporting.sql names a folder of SQL files. If one of those
+    fails at any site, the rest is published and the exit code is 1.
     """
     results = settings.folder("reporting.results")
     tables = _tables(settings, settings.get("reporting.sql.tables", STANDARD_TABLES))
@@ -86,8 +86,8 @@ def export(settings: Settings, arguments: Namespace) -> int:
 def check_files(settings: Settings, arguments: Namespace) -> int:
     """List the current site files that are missing, empty or out of place. If there are any, the exit code is 1."""
     sites = synced_sites(settings.site_syncs())
-    lines = read_report_lines(settings.folder("reporting.results"), CURRENT)
-    amiss = materialize(completeness(lines, CURRENT, sites).where(F.col("status") != "ok"))
+    rated = stored_completeness(settings.folder("reporting.results"), CURRENT, sites)
+    amiss = materialize(rated.where(F.col("status") != "ok"))
     amiss.groupBy("status").count().show()
     amiss.orderBy("file_name").show(PREVIEW_ROWS, truncate=False)
     return OK if amiss.isEmpty() else NEEDS_ATTENTION
@@ -105,4 +105,7 @@ def _tables(settings: Settings, names: Sequence[str]) -> dict[str, DataFrame]:
 
 def _summarise(publication: Publication) -> int:
     publication.bundle.groupBy("report").count().orderBy("report").show()
-    return OK
+    if publication.tasks is None or (failed := publication.tasks.where(F.col("status") == FAILED)).isEmpty():
+        return OK
+    failed.groupBy("report").agg(F.count("*").alias("failed_sites"), F.min("error").alias("error")).show(truncate=False)
+    return NEEDS_ATTENTION

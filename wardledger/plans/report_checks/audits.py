@@ -1,5 +1,6 @@
 """Questions to ask of a run's site files before they are published."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +9,8 @@ from wardledger.operators.frames import all_of
 from wardledger.operators.sets import membership
 from wardledger.plans.report_checks.lines import data_lines, in_site_files, read_by_position
 from wardledger.schemas import PATIENT_KEY
+from wardledger.sources.report_files import read_report_lines
+from wardledger.storage.folders import Folder
 
 
 def filter_losses(lines: DataFrame) -> DataFrame:
@@ -41,6 +44,16 @@ def completeness(lines: DataFrame, folder: str, sites: DataFrame) -> DataFrame:
     )
 
 
+def stored_completeness(results: Folder, run: str, sites: DataFrame) -> DataFrame:
+    """The :func:`completeness` of a run's folder. A file without a single line is 'empty', or else 'unexpected'."""
+    results.create(run)
+    names = pa.table({"file_name": pa.array((results / run).names(), pa.string())})
+    listed = results.spark.createDataFrame(names).withColumn("listed", F.lit(True))
+    rated = completeness(read_report_lines(results, run), run, sites).join(listed, "file_name", "full")
+    status = F.when(F.col("listed") & (F.col("status") == "missing"), "empty").otherwise(F.col("status"))
+    return rated.withColumn("status", status).drop("listed").fillna({"status": "unexpected", "n_data_lines": 0})
+
+
 def run_difference(lines: DataFrame, before: str, after: str) -> DataFrame:
     """The data lines that two folders' site files hold a different number of times, in whatever order."""
     folder = F.col("folder")

@@ -1,7 +1,7 @@
 """What the reporting queries return, in DuckDB's SQL."""
 
 from wardledger.plans.loading.expected import WHOLE_LAB_ID
-from wardledger.plans.staging.expected import REPORTABLE, SYNCED_SITES
+from wardledger.plans.staging.expected import IN_QUARTER, REPORTABLE, SYNCED_SITES
 
 _RECORDS = f"""
 SELECT * FROM (
@@ -85,3 +85,17 @@ GROUP BY ALL
 """
 
 DROPNA_ANY = "SELECT * FROM lab_results WHERE COLUMNS(*) IS NOT NULL"
+
+SITE_SCRIPT_FREQUENT_VISITORS = f"""
+WITH visitors AS (
+    SELECT site_id, patient_id, count(DISTINCT visit_id) AS n_visits, CAST(max(event_ts) AS DATE) AS last_date
+    FROM visits SEMI JOIN (SELECT site_id, patient_id FROM dispensings WHERE {IN_QUARTER}) USING (site_id, patient_id)
+    WHERE {REPORTABLE} GROUP BY ALL
+),
+frequent AS (
+    SELECT *, count(*) OVER (PARTITION BY site_id) AS site_patients FROM visitors
+    QUALIFY n_visits * site_patients > sum(n_visits) OVER (PARTITION BY site_id)
+)
+SELECT facility, frequent.* FROM frequent ANTI JOIN outcomes USING (site_id, patient_id) JOIN facilities USING (site_id)
+WHERE facility IS NOT NULL
+"""

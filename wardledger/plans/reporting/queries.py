@@ -27,6 +27,8 @@ from wardledger.storage.scratch import scratch_database, scratch_folder
 SQL_FOLDER = Path(__file__).with_name("sql")
 SITE_JOB_SCHEMA = """facility string, site_id bigint, category string, n_patients bigint, n_records bigint,
     last_date date"""
+VISITORS_SCHEMA = """facility string, site_id bigint, patient_id bigint, n_visits bigint, last_date date,
+    site_patients bigint"""
 
 # The monthly runs, each as the day on which it ran and the month that it covered. The last two share a day.
 MONTHLY_RUNS = (
@@ -59,9 +61,18 @@ def site_report_export(spark: SparkSession, data_dir: str, period: ReportWindow
 
 def sql_file_report_run(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
     """Run the example insert and report files in ``sql/site_job`` for every synced site and read the saved results."""
+    return _saved_by_sql_job(spark, data_dir, period, "site_job", SITE_JOB_SCHEMA)
+
+
+def site_script_frequent_visitors(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
+    """Run the one-site scripts in ``sql/frequent_visitors``: patients in care seen more than their site's average."""
+    return _saved_by_sql_job(spark, data_dir, period, "frequent_visitors", VISITORS_SCHEMA).drop("file_name")
+
+
+def _saved_by_sql_job(spark: SparkSession, data_dir: str, period: ReportWindow, name: str, columns: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    schema = StructType.fromDDL(SITE_JOB_SCHEMA)
-    job = SqlJob.in_folder(SQL_FOLDER / "site_job", schema.names)
+    schema = StructType.fromDDL(columns)
+    job = SqlJob.in_folder(SQL_FOLDER / name, schema.names)
     sources = {name: tables[name] for name in (*CARE_TABLES, "facilities")}
     folder = scratch_folder(spark, "site-files")
     with scratch_database(spark) as database:
@@ -72,7 +83,7 @@ def sql_file_report_run(spark: SparkSession, data_dir: str, period: ReportWindow
 def report_snapshot_rotate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the monthly runs of the daily visit counts, rotating before each, and return all that stays stored."""
     visits = Tables(spark, data_dir)["visits"].where(F.col("site_id").isNotNull())
-    results = scratch_folder(spark, "results")
+    results = scratch_folder(spark, "rotation") / "results"
     for run_date, month in MONTHLY_RUNS:
         rotate(results, run_date)
         days = visits.where(month.holds()).groupBy("site_id", day_of().alias("visit_date"))

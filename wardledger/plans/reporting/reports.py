@@ -37,14 +37,18 @@ def window_records(tables: Mapping[str, DataFrame], window: ReportWindow) -> dic
     return {name: reportable(tables[name], sites, window) for name in CARE_TABLES}
 
 
-def standard_reports(records: Mapping[str, DataFrame], facilities: DataFrame) -> dict[str, DataFrame]:
-    """By report name, each patient's number of records and latest day per category. Rows with nulls are still in."""
+def standard_reports(
+    records: Mapping[str, DataFrame], facilities: DataFrame, has_copies: bool = True
+) -> dict[str, DataFrame]:
+    """By report name, each patient's number of records and latest day per category. Rows with nulls are still in.
+
+    Staged records have no copies, which spares a shuffle.
+    """
 
     def report(source: ReportSource) -> DataFrame:
         groups = numeric_ids(records[source.table]).groupBy(*PATIENT_KEY, F.col(source.category).alias("category"))
-        counted = groups.agg(
-            F.count_distinct(CARE_TABLES[source.table]).alias("n_records"), F.max(day_of()).alias("last_date")
-        )
+        n_records = F.count_distinct(CARE_TABLES[source.table]) if has_copies else F.count("*")
+        counted = groups.agg(n_records.alias("n_records"), F.max(day_of()).alias("last_date"))
         return with_facility(counted, facilities).select(*REPORT_COLUMNS)
 
     return {name: report(source) for name, source in REPORTS.items()}

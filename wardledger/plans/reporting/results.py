@@ -5,11 +5,13 @@ final_pull_prev_<date>/     what was current until the last run of that day bega
 processed_files/            one merged CSV output per report
 all_reports/                the cleaned bundle: Parquet with one partition per report
 run_audit/                  the status and duration of every step of every run
+task_audit/                 for runs of a team's own SQL, the status of every report at every site
 """
 
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,20 +27,26 @@ CURRENT = "final_pull"
 PUBLISHED = "processed_files"
 BUNDLE = "all_reports"
 AUDIT = "run_audit"
+TASK_AUDIT = "task_audit"
 
 
 class Publication(NamedTuple):
-    """The bundle as stored, and the reports for which there was nothing to merge."""
+    """The bundle as stored, the reports for which there was nothing to merge, and the run's task audit, if any."""
 
     bundle: DataFrame
     without_files: list[str]
+    tasks: DataFrame | None = None
 
 
 def rotate(results: Folder, run_date: date) -> None:
-    """Turn the current results, if any, into that day's snapshot. It is a rename, so no data is copied."""
+    """Turn the current results, if any, into that day's snapshot. It is a rename, so no data is copied.
+
+    An earlier snapshot of that day leaves the results for ``<results>_superseded``.
+    """
     results.recover()
     if results.exists(CURRENT):
         results.replace(CURRENT, f"{CURRENT}_prev_{run_date.isoformat()}")
+    results.hand_over_replaced()
 
 
 def stored_runs(results: Folder) -> list[str]:
@@ -46,17 +54,25 @@ def stored_runs(results: Folder) -> list[str]:
     return results.names(f"{CURRENT}*")
 
 
-def publish(site_rows: DataFrame, results: Folder, reports: Sequence[str] = REPORT_NAMES) -> Publication:
-    """Merge rows read from site files into one output per report, then bundle those without their header rows."""
-    by_report = site_rows.select(report_of(F.col("file_name")).alias("report"), "*").drop("file_name")
-    published = write_merged(by_report, results / PUBLISHED, reports)
+def publish(site_rows: Sequence[DataFrame], results: Folder, reports: Sequence[str] = REPORT_NAMES) -> Publication:
+    """Merge rows read from site files into one output per report, then bundle those without their header rows.
+
+    ``site_rows`` has one frame for each set of columns. Header rows are recognised by a column named facility.
+    """
+    by_report = [rows.select(report_of(F.col("file_name")).alias("report"), "*") for rows in site_rows]
+    published = write_merged([rows.drop("file_name") for rows in by_report], results / PUBLISHED, reports)
     without_files = [report for report in reports if not results.exists(f"{PUBLISHED}/{merged_name(report)}")]
     if without_files:
         log.warning("there are no site files for %s", ", ".join(without_files))
-    bundle = results.save(BUNDLE, published.where(passes_header_filter(F.col("facility"))), partition_by=["report"])
-    return Publication(bundle, without_files)
+    bundled = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(_without_headers, published))
+    return Publication(results.save(BUNDLE, bundled, partition_by=["report"]), without_files)
+
+
+def _without_headers(rows: DataFrame) -> DataFrame:
+    return rows.where(passes_header_filter(F.col("facility"))) if "facility" in rows.columns else rows
 
 
 def amalgamate(results: Folder, reports: Sequence[str] = REPORT_NAMES) -> Publication:
     """:func:`publish` the current site files whoever wrote them, reading every line by position and as text."""
-    return publish(read_site_lines(results / CURRENT, reports), results, reports)
+    results.create(CURRENT)
+    return publish([read_site_lines(results / CURRENT, reports)], results, reports)

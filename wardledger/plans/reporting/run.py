@@ -4,17 +4,17 @@ The dates are checked before anything is touched. The published reports are repl
 previous run's until this one has succeeded. Every step leaves a record in the :func:`run_audit`.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from wardledger.errors import SchemaError
 from wardledger.functions.dates import ReportWindow
 from wardledger.operators.sites import synced_sites
 from wardledger.plans.reporting.export import export_reports
 from wardledger.plans.reporting.reports import standard_reports
-from wardledger.plans.reporting.results import AUDIT, CURRENT, Publication, publish, rotate
+from wardledger.plans.reporting.results import AUDIT, CURRENT, TASK_AUDIT, Publication, publish, rotate
 from wardledger.plans.reporting.site_sql import SqlJob, run_sql_job
 from wardledger.plans.staging.area import StagingArea
 from wardledger.schemas import CARE_TABLES
@@ -38,9 +38,9 @@ def run_reporting(
         staging.refresh({name: tables[name] for name in CARE_TABLES}, synced_sites(tables["site_syncs"]), window)
     with audit.step("export"):
         staged = {name: staging.read(name) for name in CARE_TABLES}
-        export_reports(standard_reports(staged, tables["facilities"]), results / CURRENT)
+        export_reports(standard_reports(staged, tables["facilities"], has_copies=False), results / CURRENT)
     with audit.step("publish"):
-        return publish(read_site_files(results / CURRENT), results)
+        return publish([read_site_files(results / CURRENT)], results)
 
 
 def run_sql_reporting(
@@ -52,16 +52,21 @@ def run_sql_reporting(
     end_date: str,
     run_date: date,
 ) -> Publication:
-    """:func:`run_reporting` with the job's scripts filling tables in ``database`` and its queries as the reports."""
+    """:func:`run_reporting` with the job's scripts filling tables in ``database`` and its queries as the reports.
+
+    What could be computed is published even if some reports or sites fail; the publication's ``tasks`` say which.
+    """
     window = ReportWindow.parse(start_date, end_date)
-    if "facility" not in job.columns:
-        raise SchemaError("a report can only be published if one of its columns is named facility")
     audit = _begin_run(results, window, run_date)
     with audit.step("export"):
-        run_sql_job(job, tables, synced_sites(tables["site_syncs"]), window, database, results / CURRENT)
+        outcomes = run_sql_job(job, tables, synced_sites(tables["site_syncs"]), window, database, results / CURRENT)
+        tasks = (results / TASK_AUDIT).save(f"attempt-{audit.attempt}", outcomes)
     with audit.step("publish"):
-        as_text = ", ".join(f"`{column}` string" for column in job.columns)
-        return publish(read_site_files(results / CURRENT, list(job.reports), as_text), results, list(job.reports))
+        alike = defaultdict(list)
+        for name, report in job.reports.items():
+            alike[", ".join(f"`{column}` string" for column in report.columns)].append(name)
+        site_rows = [read_site_files(results / CURRENT, names, as_text) for as_text, names in alike.items()]
+        return publish(site_rows, results, list(job.reports))._replace(tasks=tasks)
 
 
 def run_audit(results: Folder) -> DataFrame:

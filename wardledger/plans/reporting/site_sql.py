@@ -1,9 +1,6 @@
-"""Running a team's own SQL files, written for one site, for all sites.
+"""A team's own SQL files, written for one site: scripts that stage rows, then reports that are saved per site.
 
-The files use ``{site_id}``, ``{start_date}`` and ``{end_date}``, quoted or not. Running them site by site would scan
-every table once per site. Instead a query becomes a lateral subquery of the site list, which Spark rewrites into a
-single scan grouped by site. Each statement is finished for all sites before the next begins, so a statement that
-reads a staging table sees every site's rows in it and must pick its own.
+A script that fails stops the job. A report that fails, everywhere or at some sites, is audited and stops nothing else.
 """
 
 import logging
@@ -11,119 +8,119 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.errors import UsageError
+from wardledger.errors import SchemaError, UsageError, first_lines
 from wardledger.functions.dates import ReportWindow
 from wardledger.functions.report_text import site_file_name
 from wardledger.operators.cleaning import drop_incomplete, name_by_position
-from wardledger.operators.frames import distinct_values, union_all
-from wardledger.sources.report_files import write_site_files
-from wardledger.sources.sql_files import fill, read_query, read_statements, run_statement, sql_scope
+from wardledger.operators.frames import union_all
+from wardledger.plans.reporting.all_sites import SPARK_ERRORS, AllSites
+from wardledger.plans.reporting.site_scope import SITE
+from wardledger.sources.report_files import set_aside_site_files, write_site_files
+from wardledger.sources.sql_files import read_statements, sql_scope
 from wardledger.storage.folders import Folder
+from wardledger.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-SITE_PLACEHOLDER = "{site_id}"
-INSERT_FROM_QUERY = re.compile(
-    r"(INSERT\s+INTO\s+(?:TABLE\s+)?[\w.`]+\s*(?:\([\w\s,`]*\))?)\s*(\(?\s*(?:SELECT|WITH)\b.*)",
-    re.DOTALL | re.IGNORECASE,
-)
-NOT_REWRITABLE = "UNSUPPORTED_SUBQUERY_EXPRESSION_CATEGORY"
+SAVED, NO_DATA, FAILED = "saved", "no_data", "failed"
+
+
+class SqlReport(NamedTuple):
+    """A file of set-up statements and a final query, and the names of that query's columns."""
+
+    path: Path
+    columns: Sequence[str]
 
 
 @dataclass(frozen=True)
 class SqlJob:
-    """Scripts that prepare and fill staging tables, in order, then report files and the names of their columns."""
+    """Scripts that prepare and fill staging tables, in order, and the reports by name."""
 
     scripts: Sequence[Path]
-    reports: Mapping[str, Path]
-    columns: Sequence[str]
+    reports: Mapping[str, SqlReport]
 
     @classmethod
-    def in_folder(cls, folder: str | Path, columns: Sequence[str], scripts: Sequence[str] | None = None) -> Self:
-        """A folder's ``report*<n>.sql`` files become REPORT_<n>.
+    def in_folder(
+        cls,
+        folder: str | Path,
+        columns: Sequence[str] | Mapping[str, Sequence[str]],
+        scripts: Sequence[str] | None = None,
+    ) -> Self:
+        """A folder's ``report*<n>.sql`` files become REPORT_<n>, with the same ``columns`` or each with its own.
 
         ``scripts`` names the files to run before them; by default these are all its other SQL files, in name order.
         """
-        numbered = {path: re.fullmatch(r"report\D*(\d+)", path.stem) for path in sorted(Path(folder).glob("*.sql"))}
-        reports = {f"REPORT_{int(found[1])}": path for path, found in numbered.items() if found}
-        if not any(map(read_statements, reports.values())):
+        files, reports = sorted(Path(folder).glob("*.sql")), {}
+        report_files = [path for path in files if path.stem.lower().startswith("report")]
+        for path in (path for path in report_files if path.name not in (scripts or ())):
+            if not (numbered := re.fullmatch(r"\D*(\d+)", path.stem)):
+                raise UsageError(f"{path} must end in its only number, like report_1.sql, or be listed as a script")
+            name = f"REPORT_{int(numbered[1])}"
+            if name in reports:
+                raise UsageError(f"{reports[name].path} and {path.name} would both be {name}")
+            if isinstance(columns, Mapping) and name not in columns:
+                raise UsageError(f"no column names are given for {name}")
+            reports[name] = SqlReport(path, columns[name] if isinstance(columns, Mapping) else columns)
+        if not any(read_statements(report.path) for report in reports.values()):
             raise UsageError(f"{folder} holds no report file with a query, such as report_1.sql")
         if scripts is None:
-            scripts = [path.name for path, found in numbered.items() if not found]
-        return cls([Path(folder, name) for name in scripts], reports, columns)
-
-
-class AllSites:
-    """Runs statements for a list of sites and one window."""
-
-    def __init__(self, spark: SparkSession, site_ids: Sequence[int], window: ReportWindow) -> None:
-        self.spark = spark
-        self.site_ids = list(site_ids)
-        self.dates = {"start_date": window.start, "end_date": window.end}
-
-    def query(self, query: str) -> DataFrame:
-        """What the query returns for each site: the column ``_site``, then its own columns as ``c1``, ``c2``, ..."""
-        if SITE_PLACEHOLDER not in query:
-            raise UsageError(f"a query without {SITE_PLACEHOLDER} would give every site the rows of all sites")
-        try:
-            return _numbered(self._in_one_pass(query))
-        except AnalysisException as error:
-            if not (error.getCondition() or "").startswith(NOT_REWRITABLE):
-                raise
-        log.warning("this query runs once per site; use {site_id} only in WHERE clauses to run it once:\n%s", query)
-        no_rows = self._for_site(query, 0).limit(0)
-        return union_all([no_rows, *(self._for_site(query, site_id) for site_id in self.site_ids)])
-
-    def execute(self, statement: str) -> None:
-        """Run a statement: once if it names no site, as a single insert if it inserts a query, else once per site."""
-        if SITE_PLACEHOLDER not in statement:
-            run_statement(self.spark, statement, self.dates)
-        elif insert := INSERT_FROM_QUERY.fullmatch(statement):
-            self.spark.sql(insert[1] + " SELECT * FROM {rows}", rows=self.query(insert[2]).drop("_site"))
-        else:
-            for site_id in self.site_ids:
-                run_statement(self.spark, statement, {**self.dates, "site_id": site_id})
-
-    def _in_one_pass(self, query: str) -> DataFrame:
-        per_site = fill(query, {"site_id": "_sites._site", **{name: f":{name}" for name in self.dates}})
-        sites = "SELECT explode(from_json(:sites, 'array<bigint>')) AS _site"
-        parameters = {**self.dates, "sites": str(self.site_ids)}
-        return self.spark.sql(f"SELECT * FROM ({sites}) _sites JOIN LATERAL ({per_site})", parameters)
-
-    def _for_site(self, query: str, site_id: int) -> DataFrame:
-        rows = run_statement(self.spark, query, {**self.dates, "site_id": site_id})
-        return _numbered(rows.select(F.lit(site_id).cast("bigint"), "*"))
-
-
-def _numbered(rows: DataFrame) -> DataFrame:
-    return rows.toDF("_site", *(f"c{place}" for place in range(1, len(rows.columns))))
+            scripts = [path.name for path in files if path not in report_files]
+        return cls([Path(folder, name) for name in scripts], reports)
 
 
 def run_sql_job(
     job: SqlJob, sources: Mapping[str, DataFrame], sites: DataFrame, window: ReportWindow, database: str, output: Folder
-) -> None:
+) -> DataFrame:
     """Run the scripts, then save each report as one CSV output per site, without the rows that hold a null.
 
     The SQL sees ``sources`` by name, and the tables that it creates or fills lie in ``database``. All files are
-    read before the first statement runs. A blank report file gives no output.
+    read before the first statement runs. Returns each ``report`` and ``site_id`` with its ``status`` and ``error``:
+    'failed', 'no_data' if the file is blank or its query has no rows there, or else 'saved'.
     """
-    spark = output.spark
     statements = [statement for script in job.scripts for statement in read_statements(script)]
-    queries = {name: read_query(path) for name, path in job.reports.items() if read_statements(path)}
-    all_sites = AllSites(spark, distinct_values(sites, "site_id"), window)
-
-    def site_files(name: str) -> DataFrame:
-        rows = drop_incomplete(name_by_position(all_sites.query(queries[name]), job.columns, after=["_site"]))
-        as_text = (rows[column].cast("string") for column in job.columns)
-        return rows.select(site_file_name(F.lit(name), F.col("_site")).alias("file_name"), *as_text)
-
-    with sql_scope(spark, sources, database):
+    report_statements = {name: read_statements(report.path) for name, report in job.reports.items()}
+    all_sites = AllSites(materialize(sites.select("site_id")), window)
+    tasks = []
+    with sql_scope(output.spark, sources, database):
         for statement in statements:
             all_sites.execute(statement)
-        write_site_files(union_all(map(site_files, queries)), output, list(queries))
+        output.create()
+        set_aside_site_files(output, list(job.reports))
+        for name, report in job.reports.items():
+            own_views = AllSites(all_sites.sites, window, all_sites.views)
+            outcomes = _save_report(own_views, name, report_statements[name], report.columns, output)
+            tasks.append(outcomes.select(F.lit(name).alias("report"), "site_id", "status", "error"))
+    return union_all(tasks)
+
+
+def _save_report(
+    all_sites: AllSites, name: str, statements: Sequence[str], columns: Sequence[str], output: Folder
+) -> DataFrame:
+    def everywhere(status: str, error: str | None = None) -> DataFrame:
+        return all_sites.sites.withColumns({"status": F.lit(status), "error": F.lit(error).cast("string")})
+
+    if not statements:
+        return everywhere(NO_DATA)
+    *set_up, query = statements
+    try:
+        for statement in set_up:
+            all_sites.execute(statement)
+        name_by_position(all_sites.no_rows(query), columns, after=[SITE])
+    except (*SPARK_ERRORS, SchemaError, UsageError) as error:
+        log.error("%s fails at every site: %s", name, first_lines(error))
+        return everywhere(FAILED, first_lines(error))
+
+    rows, failures = all_sites.query_isolating_failures(query)
+    file_name = site_file_name(F.lit(name), F.col(SITE)).alias("file_name")
+    as_text = (F.col(column).cast("string") for column in rows.columns[1:])
+    complete = drop_incomplete(rows).select(file_name, *as_text).toDF("file_name", *columns)
+    write_site_files(complete, output, [name], even_if_empty=rows.select(file_name))
+    answered = rows.select(F.col(SITE).alias("site_id"), F.lit(SAVED).alias("saved")).distinct()
+    status = F.when(F.col("error").isNotNull(), FAILED).otherwise(F.coalesce("saved", F.lit(NO_DATA)))
+    outcomes = all_sites.sites.join(answered, "site_id", "left").join(failures, "site_id", "left")
+    return outcomes.withColumn("status", status)

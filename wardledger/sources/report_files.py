@@ -1,7 +1,6 @@
 """Writing and reading the CSV files of a reporting run."""
 
 import re
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +16,15 @@ from wardledger.functions.report_text import (
     split_fields,
 )
 from wardledger.operators.frames import union_all
-from wardledger.operators.joins import join_dimension
+from wardledger.session import session_settings
 from wardledger.storage.folders import Folder
-from wardledger.storage.scratch import materialize_counting
 
-# Few enough for one task to write, and for a spreadsheet to open.
+# Few enough for a spreadsheet to open.
 ROWS_PER_PART = 500_000
 
+# Creating a file costs more than its few bytes suggest, so even a little data is left spread over the cores.
+MANY_SMALL_OUTPUTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+
 # Commas, double quotes, inner quotes doubled, nothing trimmed.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 WRITE_OPTIONS = {**CSV_DIALECT, "header": "true", "lineSep": "\n", "maxRecordsPerFile": str(ROWS_PER_PART)}
@@ -45,38 +46,38 @@ LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
 def write_site_files(
-    rows: DataFrame, folder: Folder, reports: Sequence[str], rows_per_part: int = ROWS_PER_PART
+    rows: DataFrame,
+    folder: Folder,
+    reports: Sequence[str],
+    rows_per_part: int = ROWS_PER_PART,
+    even_if_empty: DataFrame | None = None,
 ) -> None:
-    """Write the rows of these reports as one sorted, headed CSV file per value of their ``file_name`` column.
+    """Write the rows of these reports as one folder of sorted, headed CSV parts per value of their ``file_name``.
 
-    An output with more than ``rows_per_part`` rows is shared by several tasks and becomes a folder of parts. Files
-    that an earlier run left for the same reports are set aside, including those of sites that now have no rows.
+    A large output is shared by several tasks. A ``file_name`` of ``even_if_empty`` that has no rows gets a header.
+    What an earlier run left for the same reports is set aside, including the outputs of sites that now have no rows.
     """
-    in_parts = _in_parts(rows, rows_per_part).sortWithinPartitions("file_name", *rows.drop("file_name").columns)
-    with folder.draft() as draft:
-        in_parts.write.partitionBy("file_name").options(**WRITE_OPTIONS).csv(folder.path_of(draft))
-        for earlier in site_file_names(folder, reports):
-            folder.set_aside(earlier)
+    columns, options = rows.drop("file_name").columns, {**WRITE_OPTIONS, "maxRecordsPerFile": rows_per_part}
+    gathered = rows.hint("rebalance", "file_name").sortWithinPartitions("file_name", *columns)
+    with folder.draft() as draft, session_settings(folder.spark, MANY_SMALL_OUTPUTS):
+        gathered.write.partitionBy("file_name").options(**options).csv(folder.path_of(draft))
+        if even_if_empty is not None:
+            empty = even_if_empty.distinct().subtract(rows.select("file_name").distinct())
+            headers = empty.withColumns({column: F.lit(column) for column in columns}).write.partitionBy("file_name")
+            headers.options(**options).csv(folder.path_of(draft), mode="append", header=False)
+        set_aside_site_files(folder, reports)
         name_outputs(folder, draft)
 
 
-def _in_parts(rows: DataFrame, rows_per_part: int) -> DataFrame:
-    """Bring each output's rows together, dealing them out evenly if there are too many for one part."""
-    rows, n_rows = materialize_counting(rows)
-    part = F.lit(0)
-    if n_rows > rows_per_part:
-        sizes = rows.groupBy("file_name").agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
-        rows, part = join_dimension(rows, sizes, ["file_name"]), F.monotonically_increasing_id() % F.col("_parts")
-    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // rows_per_part)
-    return rows.withColumn("_part", part).repartition(n_tasks, "file_name", "_part").drop("_part", "_parts")
+def set_aside_site_files(folder: Folder, reports: Sequence[str]) -> None:
+    """Take these reports' site files out of view."""
+    for name in site_file_names(folder, reports):
+        folder.set_aside(name)
 
 
 def name_outputs(folder: Folder, draft: str) -> None:
-    """Move a draft partitioned by ``file_name`` into place: as a plain file if it has one part, else as a folder."""
-    parts = defaultdict(list)
-    for part in folder.names(f"{draft}/file_name=*/part-*"):
-        parts[part.rpartition("/")[0]].append(part)
-    folder.move_all({files[0] if len(files) == 1 else path: path.partition("=")[2] for path, files in parts.items()})
+    """Move the partitions of a draft that is partitioned by ``file_name`` into place under those names."""
+    folder.move_all({path: path.partition("=")[2] for path in folder.names(f"{draft}/file_name=*")})
 
 
 def site_file_names(folder: Folder, reports: Sequence[str] = REPORT_NAMES) -> list[str]:
@@ -142,22 +143,25 @@ def merged_name(report: str) -> str:
     return f"{report}_amalgamated.csv"
 
 
-def write_merged(rows: DataFrame, folder: Folder, reports: Sequence[str]) -> DataFrame:
-    """Publish one headed CSV output per value of ``report``, in a single pass, and return the published rows.
+def write_merged(batches: Sequence[DataFrame], folder: Folder, reports: Sequence[str]) -> list[DataFrame]:
+    """Publish one headed CSV output per value of ``report`` and return each batch's published rows.
 
-    Earlier merged reports are set aside, also those for which there are no rows this time.
+    A batch holds all reports with the same columns and is written in a single pass. Earlier merged reports are set
+    aside, also those for which there are no rows this time.
     """
-    columns = rows.drop("report").schema
     folder.recover()
     with folder.draft() as draft:
-        rows.write.partitionBy("report").options(**WRITE_OPTIONS).csv(folder.path_of(draft))
-        written = {merged_name(report): report for report in reports if folder.exists(f"{draft}/report={report}")}
-        for stale in set(folder.names(merged_name("*"))) - set(written):
+        written = {}
+        for number, rows in enumerate(batches):
+            rows.write.partitionBy("report").options(**WRITE_OPTIONS).csv(folder.path_of(f"{draft}/{number}"))
+            written |= {report: number for report in reports if folder.exists(f"{draft}/{number}/report={report}")}
+        for stale in set(folder.names(merged_name("*"))) - set(map(merged_name, written)):
             folder.set_aside(stale)
-        for name, report in written.items():
-            folder.replace(f"{draft}/report={report}", name)
-    published = rows.limit(0)
-    for name, report in written.items():
-        merged = folder.spark.read.schema(columns).options(**READ_OPTIONS).csv(folder.path_of(name))
-        published = published.unionByName(merged.withColumn("report", F.lit(report)))
+        for report, number in written.items():
+            folder.replace(f"{draft}/{number}/report={report}", merged_name(report))
+    published = [rows.limit(0) for rows in batches]
+    for report, number in written.items():
+        reader = folder.spark.read.schema(batches[number].drop("report").schema).options(**READ_OPTIONS)
+        merged = reader.csv(folder.path_of(merged_name(report))).withColumn("report", F.lit(report))
+        published[number] = published[number].unionByName(merged)
     return published

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.errors import UsageError
 
-_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
-_COMMENT = re.compile(rf"({_QUOTED}|/\*\+.*?\*/)|--[^\n]*|/\*.*?\*/", re.DOTALL)
-_STATEMENT = re.compile(rf"(?:{_QUOTED}|[^;])+", re.DOTALL)
+QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+_COMMENT = re.compile(rf"({QUOTED}|/\*\+.*?\*/)|--[^\n]*|/\*.*?\*/", re.DOTALL)
+_STATEMENT = re.compile(rf"(?:{QUOTED}|[^;])+", re.DOTALL)
 _PLACEHOLDER = re.compile(
-    rf"""(?:\b(?:DATE|TIMESTAMP)\s+(?='))?(['"]?)\{{(\w+)\}}\1|{_QUOTED}""", re.DOTALL | re.IGNORECASE
+    rf"""(?:\b(?:DATE|TIMESTAMP)\s+(?='))?(['"]?)\{{(\w+)\}}\1|{QUOTED}""", re.DOTALL | re.IGNORECASE
 )
 
 
