@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardledger.plans.history.pulls import PullOrder, latest_pull_number, one_per_pull
+from wardledger.operators.joins import join_dimension
+from wardledger.plans.history.pulls import latest_pull_number, one_per_pull, pull_order
 from wardledger.schemas import PATIENT_KEY
 from wardledger.sources.pull_targets import PULL
 
@@ -37,13 +38,15 @@ def change_feed(pulls: DataFrame, tracked: Sequence[str]) -> DataFrame:
     Every row is compared with the patient's neighbouring rows, so no two pulls are ever joined. A row reports how
     it came about and, if the following pull lacks the patient, its own deletion.
     """
-    order, timeline, pull = PullOrder(pulls), _timeline(), F.col(PULL)
+    timeline, pull, before, after = _timeline(), F.col(PULL), F.col("previous_pull"), F.col("next_pull")
     differing = (F.when(~F.col(name).eqNullSafe(F.lag(name).over(timeline)), name) for name in tracked)
     compared = _snapshots(pulls, tracked).select(
         *PATIENT_KEY,
         PULL,
-        F.lag(PULL).over(timeline).eqNullSafe(order.before(pull)).alias("carried_over"),
-        F.lead(PULL).over(timeline).eqNullSafe(order.after(pull)).alias("carries_on"),
+        before,
+        after,
+        F.lag(PULL).over(timeline).eqNullSafe(before).alias("carried_over"),
+        F.lead(PULL).over(timeline).eqNullSafe(after).alias("carries_on"),
         F.concat_ws(",", *differing).alias("differing"),
     )
 
@@ -52,10 +55,10 @@ def change_feed(pulls: DataFrame, tracked: Sequence[str]) -> DataFrame:
         fields = {PULL: at, "previous_pull": previous, "change": F.lit(change), "changed_columns": changed}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    arrival = F.when(~F.col("carried_over"), event(pull, order.before(pull), "insert")).when(
-        F.col("differing") != "", event(pull, order.before(pull), "update", F.col("differing"))
+    arrival = F.when(~F.col("carried_over"), event(pull, before, "insert")).when(
+        F.col("differing") != "", event(pull, before, "update", F.col("differing"))
     )
-    departure = F.when(~F.col("carries_on"), event(order.after(pull), pull, "delete"))
+    departure = F.when(~F.col("carries_on"), event(after, pull, "delete"))
     events = compared.select(*PATIENT_KEY, F.inline(F.array(arrival, departure)))
     return events.where(F.col("previous_pull").isNotNull()).select(
         PULL, "previous_pull", *PATIENT_KEY, "change", "changed_columns"
@@ -64,8 +67,8 @@ def change_feed(pulls: DataFrame, tracked: Sequence[str]) -> DataFrame:
 
 def version_history(pulls: DataFrame, tracked: Sequence[str]) -> DataFrame:
     """One row per stretch of successive pulls in which a patient was present with the same details."""
-    order, timeline, details = PullOrder(pulls), _timeline(), F.struct(*tracked)
-    was_in_previous = F.lag(PULL).over(timeline) == order.before(F.col(PULL))
+    timeline, details = _timeline(), F.struct(*tracked)
+    was_in_previous = F.lag(PULL).over(timeline) == F.col("previous_pull")
     continues = was_in_previous & (F.lag(details).over(timeline) == details)
     numbered = (
         _snapshots(pulls, tracked)
@@ -75,12 +78,13 @@ def version_history(pulls: DataFrame, tracked: Sequence[str]) -> DataFrame:
     return numbered.groupBy(*PATIENT_KEY, "version_no", *tracked).agg(
         F.min(PULL).alias("from_pull"),
         F.max(PULL).alias("to_pull"),
-        (F.max(PULL) == order.latest).alias("is_current"),
+        F.bool_or(F.col("next_pull").isNull()).alias("is_current"),
     )
 
 
 def _snapshots(pulls: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    return one_per_pull(pulls.select(PULL, *PATIENT_KEY, "record_id", *tracked))
+    snapshots = one_per_pull(pulls.select(PULL, *PATIENT_KEY, "record_id", *tracked))
+    return join_dimension(snapshots, pull_order(pulls), [PULL])
 
 
 def _timeline() -> WindowSpec:

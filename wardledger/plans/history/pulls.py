@@ -1,29 +1,18 @@
 """Finding one's way among the pulls of a table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.operators.frames import distinct_values
 from wardledger.operators.survivors import keep_greatest
 from wardledger.schemas import PATIENT_KEY
 from wardledger.sources.pull_targets import PULL
 
 
-class PullOrder:
-    """The pull numbers that a table holds. They can have gaps, so a pull's neighbours are looked up, not computed."""
-
-    def __init__(self, pulls: DataFrame) -> None:
-        numbers = distinct_values(pulls, PULL)
-        self.numbers = F.lit(numbers).cast("array<int>")
-        self.latest = F.lit(max(numbers, default=None)).cast("int")
-
-    def before(self, pull: Column) -> Column:
-        """The next lower number; null for the first pull."""
-        return F.get(self.numbers, F.array_position(self.numbers, pull).cast("int") - 2)
-
-    def after(self, pull: Column) -> Column:
-        """The next higher number; null for the latest pull."""
-        return F.get(self.numbers, F.array_position(self.numbers, pull).cast("int"))
+def pull_order(pulls: DataFrame) -> DataFrame:
+    """Each pull number with its ``previous_pull`` and ``next_pull``, null at the ends. The numbers can have gaps."""
+    in_order = Window.orderBy(PULL)
+    neighbours = {"previous_pull": F.lag(PULL).over(in_order), "next_pull": F.lead(PULL).over(in_order)}
+    return pulls.select(PULL).dropna().distinct().withColumns(neighbours)
 
 
 def latest_pull_number(pulls: DataFrame) -> Column:

@@ -1,13 +1,14 @@
 """Finding damaged pulls, and repairing and shrinking a target."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.errors import SchemaError, UsageError
-from wardledger.operators.frames import distinct_values
-from wardledger.plans.history.pulls import PullOrder, one_per_pull
+from wardledger.operators.joins import every_combination
+from wardledger.plans.history.pulls import one_per_pull
 from wardledger.schemas import PATIENT_KEY
 from wardledger.sources.pull_targets import PULL, ParquetTarget
+from wardledger.storage.scratch import materialize
 
 
 def pull_sizes(pulls: DataFrame) -> DataFrame:
@@ -19,18 +20,12 @@ def pull_sizes(pulls: DataFrame) -> DataFrame:
 
 def integrity_audit(pulls: DataFrame, short_below_percent: int = 90) -> DataFrame:
     """Rate every pull at every site: 'missing', 'short' against the pull before, 'doubled' or 'ok'."""
-    order = PullOrder(pulls)
-    sizes = F.collect_list(F.struct(PULL, F.struct("n_rows", "n_patients")))
-    sites = pull_sizes(pulls).groupBy("site_id").agg(F.map_from_entries(sizes).alias("by_pull"))
-    previous = order.before(F.col(PULL))
-    this_pull, pull_before = F.try_element_at("by_pull", F.col(PULL)), F.try_element_at("by_pull", previous)
-    grid = sites.withColumn(PULL, F.explode(order.numbers)).select(
-        PULL,
-        "site_id",
-        F.zeroifnull(this_pull["n_rows"]).alias("n_rows"),
-        F.zeroifnull(this_pull["n_patients"]).alias("n_patients"),
-        F.when(previous.isNotNull(), F.zeroifnull(pull_before["n_patients"])).alias("previous_patients"),
-    )
+    sizes = materialize(pull_sizes(pulls))
+    due = every_combination(sizes.select(PULL).distinct(), sizes.select("site_id").distinct())
+    cells = due.unionByName(sizes, allowMissingColumns=True).groupBy(PULL, "site_id")
+    counted = cells.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ("n_rows", "n_patients")))
+    timeline = Window.partitionBy("site_id").orderBy(PULL)
+    grid = counted.withColumn("previous_patients", F.lag("n_patients").over(timeline))
     status = (
         F.when(F.col("n_rows") == 0, "missing")
         .when(F.col("n_patients") * 100 < F.col("previous_patients") * short_below_percent, "short")
@@ -45,6 +40,7 @@ def compact(target: ParquetTarget, archive: ParquetTarget, keep: int = 2) -> Non
 
     A pull leaves the target only after the archive holds it, and a sound pull is not rewritten, so the job can be
     stopped anywhere and run again. The latest pull always stays, because the next number derives from it.
+    The files that the target no longer needs leave its folder for ``<target>_superseded``.
     """
     if keep < 1:
         raise UsageError("the latest pull must stay in the target")
@@ -58,6 +54,8 @@ def compact(target: ParquetTarget, archive: ParquetTarget, keep: int = 2) -> Non
         archive.put_pulls(one_per_pull(target.read().where(F.col(PULL).isin(old))))
         for pull_number in old:
             target.retire(pull_number)
-    kept = target.read()
-    if doubled := distinct_values(kept.groupBy(PULL, *PATIENT_KEY).count().where(F.col("count") > 1), PULL):
-        target.put_pulls(one_per_pull(kept.where(F.col(PULL).isin(doubled))))
+    for pull_number in pulls[-keep:]:
+        pull = target.read_pull(pull_number)
+        if not pull.groupBy(*PATIENT_KEY).count().where(F.col("count") > 1).isEmpty():
+            target.put_pulls(one_per_pull(pull))
+    target.folder.hand_over_replaced()

@@ -1,15 +1,19 @@
 """Refreshing staging tables as a whole or site by site."""
 
 from collections.abc import Mapping
+from itertools import batched
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.errors import SchemaError
 from wardledger.functions.dates import ReportWindow
-from wardledger.operators.frames import distinct_values
 from wardledger.operators.sites import reportable
+from wardledger.schemas import CARE_TABLES
 from wardledger.session import session_settings, side_by_side
+from wardledger.storage.scratch import materialize
+
+PARTITIONS_PER_STATEMENT = 500
 
 
 class StagingArea:
@@ -51,18 +55,21 @@ class StagingArea:
         columns = self.spark.catalog.listColumns(self._table(name))
         if [column.name for column in columns if column.isPartition] != ["site_id"]:
             raise SchemaError(f"{self._table(name)} is not partitioned by site; it can only be refreshed as a whole")
-        listed = distinct_values(sites, "site_id")
-        written = Observation()
-        rows = self._rows_to_stage(name, source, sites, window).observe(written, F.collect_set("site_id").alias("ids"))
+        rows = materialize(self._rows_to_stage(name, source, sites, window))
         with session_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            rows.write.insertInto(self._table(name), overwrite=True)
+            self._laid_out(rows).write.insertInto(self._table(name), overwrite=True)
         # An overwrite leaves a partition alone if no row is written to it, so sites that now have none remain.
-        if emptied := sorted(set(listed) - set(written.get["ids"])):
-            partitions = ", ".join(f"PARTITION (site_id = {site_id:d})" for site_id in emptied)
+        emptied = sites.select("site_id").dropna().subtract(rows.select("site_id").distinct())
+        for some in batched(emptied.toLocalIterator(), PARTITIONS_PER_STATEMENT):
+            partitions = ", ".join(f"PARTITION (site_id = {site.site_id:d})" for site in some)
             self._run(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {partitions}", name)
 
     def _rows_to_stage(self, name: str, source: DataFrame, sites: DataFrame, window: ReportWindow) -> DataFrame:
-        rows = reportable(source, sites, window).distinct().select(self.read(name).columns)
+        """Rows of a care table that are equal in its id are copies, so their other columns need not be compared."""
+        identity = [CARE_TABLES[name]] if name in CARE_TABLES else source.columns
+        return reportable(source, sites, window).dropDuplicates(identity).select(self.read(name).columns)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         if not self.by_site:
             return rows
         # Ranges keep a small site in one file and share a large one among many tasks.
