@@ -37,3 +37,8 @@ def test_a_typing_error_takes_the_commonest_spelling_in_its_own_column(make, as_
     names = make.frame("family string, given string", [(name, "bnda") for name in typed])
     corrected = [("banda", "bnda")] * 12 + [("phiri", "bnda"), (None, "bnda")]
     assert_same_rows(with_usual_spellings(names, names.columns), corrected)
+
+
+def test_two_common_names_stay_apart_however_alike(make):
+    names = make.frame("given string", [("mark",)] * 99 + [("mary",)] * 100 + [("marry",)])
+    assert_same_rows(with_usual_spellings(names, ["given"]).groupBy("given").count(), [("mark", 99), ("mary", 101)])

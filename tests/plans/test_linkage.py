@@ -100,3 +100,26 @@ def test_placeholders_that_many_share_link_nobody(spark, sample_dir):
     placeholders = {"phone": F.lit("000"), "birthdate": F.lit("1900-01-01")}
     linked = link_people(comparable_records(patients.withColumns(placeholders)), model)
     assert linked.agg(F.max("n_records")).first()[0] < 30
+
+
+def test_precision_and_recall_on_people_of_known_identity(make):
+    # The people are made up for the test. One in ten has a twin, who shares all but the given name.
+    rng = random.Random(7)
+    names = ["".join(rng.choices("abdegiklmnoprstu", k=6)) for _ in range(240)]
+    people = []
+    for number in range(2_500):
+        born = f"{rng.randint(1950, 2010)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}"
+        household = [rng.choice(names[100:]), born, f"555{number:05}", f"village {rng.randrange(60)}"]
+        people += [[given, *household] for given in rng.sample(names[:100], 1 + (number % 10 == 0))]
+    registrations = list(enumerate(people))
+    for person, (given, family, born, phone, village) in rng.sample(registrations, 900):
+        typed = [name[1:] if rng.random() < 0.05 else name for name in (given, family)]
+        moved = [None if rng.random() < 0.3 else phone, "elsewhere" if rng.random() < 0.3 else village]
+        registrations.append((person, [*typed, born, *moved]))
+    rows = [(number, 1, number, *details) for number, (_, details) in enumerate(registrations)]
+    records = comparable_records(make.table("patients", " ".join(["record_id site_id patient_id", *FIELDS]), rows))
+    linked = dict(link_people(records, fit_linkage(records)).select("record_id", "person_id").collect())
+    truth, found = [person for person, _ in registrations], [linked[number] for number in range(len(rows))]
+    right = pairs_among(zip(truth, found, strict=True))
+    assert right / pairs_among(found) >= 0.98
+    assert right / pairs_among(truth) >= 0.95

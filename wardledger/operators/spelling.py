@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.operators.joins import join_splitting_hot_keys
 from wardledger.storage.scratch import materialize
 
+# Two spellings that are both common are two names, however alike.
+TYPO_RARER_BY = 8
+
 
 def with_usual_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each text by the most frequent one in its column that is a typing error away, which may be itself."""
+    """Replace each text by the most frequent one in its column that is a typing error away and far more frequent."""
     corrections = materialize(_corrections(rows.unpivot([], list(columns), "column", "text").dropna()))
     corrected = rows
     for column in columns:
@@ -20,22 +23,26 @@ def with_usual_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return corrected
 
 
+def shortened_forms(text: Column) -> Column:
+    """Hashes of a text with at most one character dropped. Two texts are a typing error apart if they share one."""
+    places = F.sequence(F.lit(1), F.length(text) + 1)
+    return F.transform(places, lambda place: F.xxhash64(F.overlay(text, F.lit(""), place, 1)))
+
+
 def _corrections(texts: DataFrame) -> DataFrame:
     """The ``usual`` spelling of every text that has another.
 
-    Two texts are a typing error apart if dropping at most one character from each makes them equal. Only distinct
-    texts are filed under those shortened forms, so the alphabet and the text's length bound each group.
+    Only distinct texts are filed under their shortened forms, so the alphabet and the text's length bound each group.
     """
-    text = F.col("text")
-    places = F.sequence(F.lit(1), F.length(text) + 1)
-    forms = F.transform(places, lambda place: F.xxhash64(F.overlay(text, F.lit(""), place, 1)))
+    # A row cannot vouch for its own spelling.
+    text, other_holders = F.col("text"), F.col("count") - 1
     commonest = F.max(F.struct("count", "text")).over(Window.partitionBy("column", "form"))
     return (
         texts.groupBy("column", "text")
         .count()
-        .withColumn("form", F.explode(forms))
+        .withColumn("form", F.explode(shortened_forms(text)))
         .withColumn("commonest", commonest)
-        .where(F.col("commonest.text") != text)
+        .where((F.col("commonest.text") != text) & (F.col("commonest.count") >= TYPO_RARER_BY * other_holders))
         .groupBy("column", "text")
         .agg(F.max("commonest")["text"].alias("usual"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.ids import stripped
 from wardledger.operators.cleaning import LATEST_EDIT, with_patient_key
 from wardledger.operators.joins import join_splitting_hot_keys
-from wardledger.operators.spelling import with_usual_spellings
+from wardledger.operators.spelling import shortened_forms, with_usual_spellings
 from wardledger.operators.survivors import keep_greatest
 from wardledger.plans.identity.clusters import cluster_records, rule_keys, same_registration
 from wardledger.schemas import PATIENT_KEY
@@ -119,11 +119,17 @@ def link_people(records: DataFrame, model: LinkageModel, confidence: float = 0.9
 
 
 def _convincing_keys(records: DataFrame, model: LinkageModel, confidence: float) -> DataFrame:
-    """File each record under the smallest sets of its values that are enough, even if all its other fields differ."""
+    """File each record under the smallest sets of its values that are enough, even if all its other fields differ.
+
+    Twins share all but the given name. So a set without it still needs given names at most a typing error apart.
+    """
     gains = _in_pattern(f"{field}_evidence" for field in FIELDS)
     surplus = sum(map(F.zeroifnull, gains)) - model.evidence_needed(confidence)
     just_enough = _by_pattern(_with_evidence(records, model)).where((surplus >= 0) & (surplus < F.least(*gains)))
-    return just_enough.select("record_id", F.to_json(F.array(*_in_pattern(FIELDS))).alias("key"))
+    given_name, *others = _in_pattern(FIELDS)
+    similar_names = F.explode_outer(F.when(given_name.isNull(), shortened_forms(F.col("given_name"))))
+    key = F.to_json(F.array(given_name, *others, F.col("similar_name").cast("string")))
+    return just_enough.withColumn("similar_name", similar_names).select("record_id", key.alias("key"))
 
 
 def _with_evidence(records: DataFrame, model: LinkageModel) -> DataFrame:
