@@ -97,3 +97,55 @@ SELECT site_id, CAST(date_trunc('month', started) AS DATE) AS cohort_month, offs
 FROM checks LEFT JOIN ({SUPPLIES}) USING (site_id, patient_id)
 WHERE started + offset_days <= '2024-12-31' GROUP BY 1, 2, 3
 """
+
+_OWN = "site_id = p.site_id AND patient_id = p.patient_id AND event_ts < '2025-01-01'"
+
+PATIENT_LINE_LIST = f"""
+WITH tests AS (SELECT * REPLACE ({WHOLE_LAB_ID} AS patient_id) FROM lab_results WHERE test_name = 'viral_load'),
+exits AS (FROM outcomes WHERE outcome IN ('died', 'stopped', 'transferred_out')),
+supplies AS (SELECT *, CAST(event_ts AS DATE) AS day FROM dispensings WHERE days_supplied > 0),
+unclosed AS (FROM supplies p WHERE NOT EXISTS (FROM exits WHERE {_OWN} AND event_ts >= p.day)),
+registered AS (
+    FROM patients WHERE site_id IS NOT NULL AND patient_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY site_id, patient_id ORDER BY updated_at DESC NULLS LAST, record_id DESC) = 1
+)
+SELECT site_id, patient_id, coalesce(gender, 'Unknown') AS gender, birthdate, treatment_start,
+       (SELECT CAST(max(event_ts) AS DATE) FROM visits WHERE {_OWN}) AS last_visit,
+       (SELECT max(day) FROM supplies WHERE {_OWN}) AS last_supply,
+       (SELECT last(regimen ORDER BY event_ts, dispensing_id) FROM supplies WHERE {_OWN}) AS regimen,
+       (SELECT last(result_text ORDER BY event_ts, lab_id) FROM tests WHERE {_OWN}) AS viral_load,
+       coalesce((SELECT min(if(DATE '2024-12-31' - day - 28 <= days_supplied, 'current', 'interrupted'))
+                 FROM unclosed WHERE {_OWN}),
+                (SELECT last(outcome ORDER BY event_ts, outcome_id) FROM exits WHERE {_OWN}),
+                'never_supplied') AS status
+FROM registered p
+"""
+
+HIGH_VIRAL_LOAD_FOLLOW_UP = rf"""
+WITH tests AS (
+    SELECT site_id, {WHOLE_LAB_ID} AS patient, event_ts, lab_id, CAST(event_ts AS DATE) AS day,
+           trim(result_text, ' ') AS result,
+           coalesce(upper(result) = 'LDL' OR TRY_CAST(result AS BIGINT) < 1000
+                    OR result[1] = '<' AND TRY_CAST(result[2:] AS BIGINT) <= 1000, false) AS suppressed
+    FROM lab_results
+    WHERE test_name = 'viral_load' AND event_ts IS NOT NULL AND site_id IS NOT NULL AND patient IS NOT NULL
+      AND regexp_full_match(result, '(?i)ldl|[<>]?\d{{1,18}}')
+),
+handouts AS (SELECT *, CAST(event_ts AS DATE) AS day FROM dispensings WHERE regimen IS NOT NULL),
+retested AS (
+    SELECT *, (SELECT last(regimen ORDER BY event_ts, dispensing_id) FROM handouts
+               WHERE site_id = p.site_id AND patient_id = p.patient AND day <= high_date) AS failing,
+           (SELECT first({{'day': day, 'suppressed': suppressed}} ORDER BY event_ts, lab_id) FROM tests
+            WHERE site_id = p.site_id AND patient = p.patient AND day >= high_date + 90) AS retest
+    FROM (SELECT site_id, patient, min(day) AS high_date FROM tests WHERE NOT suppressed GROUP BY ALL) p
+),
+switched AS (
+    SELECT *, (SELECT min(day) FROM handouts WHERE site_id = p.site_id AND patient_id = p.patient
+               AND regimen <> failing AND day >= p.retest.day AND NOT p.retest.suppressed) AS switch_date
+    FROM retested p
+)
+SELECT site_id, patient AS patient_id, high_date, failing AS regimen, retest.day AS retest_date, switch_date,
+       CASE WHEN retest IS NULL THEN 'not_retested' WHEN retest.suppressed THEN 'resuppressed'
+            WHEN switch_date IS NULL THEN 'not_switched' ELSE 'switched' END AS stage
+FROM switched
+"""

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wardledger.functions.dates import ReportWindow
 from wardledger.operators.sites import synced_sites
 from wardledger.plans.indicators.enrolment import new_on_treatment, retention
+from wardledger.plans.indicators.line_list import line_list
 from wardledger.plans.indicators.treatment import current_on_treatment, episodes, movements
-from wardledger.plans.indicators.viral_load import viral_suppression
+from wardledger.plans.indicators.viral_load import follow_up, viral_suppression
 from wardledger.plans.periods import ALL_RECORDS, QUARTER, YEAR
 from wardledger.sources.tables import Tables
+from wardledger.storage.scratch import scratch_folder
 
 
 def indicator_new_on_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +46,14 @@ def cohort_retention(spark: SparkSession, data_dir: str, period: ReportWindow =
     """Measure how many of each month's new patients are still on treatment after 90, 180 and 365 days."""
     tables = Tables(spark, data_dir)
     return retention(tables["patients"], tables["dispensings"], period, offsets=(90, 180, 365))
+
+
+def patient_line_list(spark: SparkSession, data_dir: str, period: ReportWindow = QUARTER) -> DataFrame:
+    """Store each registered patient's latest visit, regimen, viral load and status on the period's last day."""
+    return scratch_folder(spark, "indicators").save("line_list", line_list(Tables(spark, data_dir), period.end))
+
+
+def high_viral_load_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each patient with a high viral load how far retesting and a change of regimen have come."""
+    tables = Tables(spark, data_dir)
+    return follow_up(tables["lab_results"], tables["dispensings"])

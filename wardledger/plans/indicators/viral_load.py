@@ -1,15 +1,18 @@
 """Whether treatment works, judged by viral load results."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.functions.dates import ReportWindow
+from wardledger.functions.dates import ReportWindow, day_of
 from wardledger.operators.cleaning import numeric_ids, with_patient_key
 from wardledger.schemas import PATIENT_KEY
 
 # Copies per millilitre.
 SUPPRESSED_BELOW = 1000
 
+# A test this many days after a high one shows whether counselling has worked.
+RETEST_AFTER_DAYS = 90
+
 # Results are a number, a bound such as '<40' or '>200000', or LDL: lower than the detection limit.
 NUMERIC_RESULT = r"\A[<>]?([0-9]{1,18})\z"
 UNDETECTABLE = r"(?i)\ALDL\z"
@@ -28,12 +31,55 @@ def is_suppressed(result_text: Column) -> Column:
 
 def viral_suppression(lab_results: DataFrame, window: ReportWindow) -> DataFrame:
     """Per site, the share of tested patients whose latest readable result in the window is suppressed."""
-    tests = with_patient_key(numeric_ids(lab_results.where((F.col("test_name") == "viral_load") & window.holds())))
-    readable = tests.withColumn("suppressed", is_suppressed(F.col("result_text"))).dropna(subset="suppressed")
     return (
-        readable.groupBy(*PATIENT_KEY)
+        _readable_tests(lab_results.where(window.holds()))
+        .groupBy(*PATIENT_KEY)
         .agg(F.max_by("suppressed", F.struct("event_ts", "lab_id")).alias("suppressed"))
         .groupBy("site_id")
         .agg(F.count("*").alias("n_tested"), F.count_if("suppressed").alias("n_suppressed"))
         .withColumn("suppression_rate", F.col("n_suppressed") / F.col("n_tested"))
     )
+
+
+def follow_up(lab_results: DataFrame, dispensings: DataFrame) -> DataFrame:
+    """Follow each patient from their first high result through its retest to a change of regimen.
+
+    The ``stage`` reached is 'not_retested', 'resuppressed', 'not_switched' or 'switched'. Both tables are first
+    reduced to a patient's days, so the calendar bounds every window and join key.
+    """
+    day, moment = F.col("day"), F.col("event_ts")
+    tests = _readable_tests(lab_results.where(moment.isNotNull())).groupBy(*PATIENT_KEY, day_of().alias("day"))
+    first_result = F.min_by("suppressed", F.struct("event_ts", "lab_id")).alias("suppressed")
+    test_days = tests.agg(first_result, F.bool_and("suppressed").alias("all_suppressed"))
+    high_date = F.min(F.when(~F.col("all_suppressed"), day)).over(Window.partitionBy(*PATIENT_KEY))
+    retest = F.min(F.when(F.datediff(day, "high_date") >= RETEST_AFTER_DAYS, F.struct("day", "suppressed")))
+    high = test_days.withColumn("high_date", high_date).dropna(subset="high_date")
+    cases = high.groupBy(*PATIENT_KEY, "high_date").agg(retest.alias("retest"))
+
+    handouts = with_patient_key(dispensings).where(moment.isNotNull() & F.col("regimen").isNotNull())
+    last_handout = F.max(F.struct("event_ts", "dispensing_id")).alias("handout")
+    regimen_days = handouts.groupBy(*PATIENT_KEY, "regimen", day_of().alias("day")).agg(last_handout)
+    by_regimen = (
+        cases.join(regimen_days, PATIENT_KEY, "left")
+        .groupBy(*cases.columns, "regimen")
+        .agg(
+            F.max(F.when(day <= F.col("high_date"), F.col("handout"))).alias("last_before"),
+            F.min(F.when(~F.col("retest.suppressed") & (day >= F.col("retest.day")), day)).alias("first_after"),
+        )
+        .withColumn("failing", F.max_by("regimen", "last_before").over(Window.partitionBy(*PATIENT_KEY)))
+    )
+    switch_date = F.min(F.when(F.col("regimen") != F.col("failing"), F.col("first_after"))).alias("switch_date")
+    stage = (
+        F.when(F.col("retest").isNull(), "not_retested")
+        .when(F.col("retest.suppressed"), "resuppressed")
+        .when(F.col("switch_date").isNotNull(), "switched")
+        .otherwise("not_switched")
+    )
+    followed = by_regimen.groupBy(*cases.columns, "failing").agg(switch_date)
+    named = F.col("failing").alias("regimen"), F.col("retest.day").alias("retest_date")
+    return followed.select(*PATIENT_KEY, "high_date", *named, "switch_date", stage.alias("stage"))
+
+
+def _readable_tests(lab_results: DataFrame) -> DataFrame:
+    tests = with_patient_key(numeric_ids(lab_results.where(F.col("test_name") == "viral_load")))
+    return tests.withColumn("suppressed", is_suppressed(F.col("result_text"))).dropna(subset="suppressed")
