@@ -15,7 +15,7 @@ from wardledger.llm.token_ledger import SCHEMA, TokenLedger, count_tokens, delet
 from wardledger.llm.tokenizing import Tokenizer
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
-TRICKY = st.sampled_from([*" \n\t\r\x1c\x85\xa0 ́.,!'7ΣİßÀàÿ中😀", "'s", " The", "word", "<|endoftext|>"])
+TRICKY = st.sampled_from([*" \n\t\r\x1c\x85\xa0 ́.,!'#<|×é7ΣİßÀàÿ中😀", "'s", " The", "word", "<|endoftext|>"])
 TEXTS = st.lists(st.lists(TRICKY | st.text(max_size=2), max_size=25).map("".join), min_size=1, max_size=4)
 
 

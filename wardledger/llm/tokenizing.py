@@ -13,7 +13,8 @@ import string
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cache, lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -27,8 +28,9 @@ from wardledger.llm.texts import bounds_of, ranges, text_function, utf8_bytes
 REMEMBERED_PARTS = 600_000
 LONGEST_REMEMBERED = 32
 
-# Texts are cut before these: white space that follows anything else, and punctuation that follows a letter.
-CUT_SPACES, CUT_MARKS = " \n", ".,;:!?"
+# Texts are cut before white space that follows anything else, and before punctuation that follows a letter, unless
+# a special token such as <|end_of_text|> may hold it.
+CUT_SPACES, CUT_MARKS = " \n", re.sub("[|/_>]", "", string.punctuation)
 
 # The split pattern of word-level BPE vocabularies and the normalizers that go with it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -82,19 +84,18 @@ class _Encoder:
         tokenizer.no_padding()
         self._tokenizer, self._model = tokenizer, tokenizer.model
         self._normalize_word = _word_normalizer(tokenizer)
-        self._cuts_between = _word_cuts().ravel() & (self._normalize_word is not None)
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_bounds = utf8_bytes(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = self._cuts_between[content[:-1].astype(np.uint16) << 8 | content[1:]]
+        is_cut = _word_cuts(content) if self._normalize_word else np.zeros(len(content) + 1, bool)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
         coded = parts.dictionary_encode()
         if len(self._known) > REMEMBERED_PARTS:
-            self._known.clear()
+            # The parts that came first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), REMEMBERED_PARTS * 2 // 3))
         recall, learn = self._known.get, self._learn
         encoded = [recall(part) or learn(part) for part in coded.dictionary.to_numpy(zero_copy_only=False).tolist()]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
@@ -115,8 +116,22 @@ class _Encoder:
         return encoded
 
 
-def _word_cuts() -> np.ndarray:
-    """For every two neighbouring bytes, whether a tokenizer that splits into words surely splits between them."""
+def _word_cuts(content: np.ndarray) -> np.ndarray:
+    """For each byte and the end, whether a tokenizer that splits into words surely splits before it."""
+    # All characters that begin with the byte 0xC3 are letters, but for two arithmetic signs. They stand in as "aa".
+    plain, leads = content.copy(), np.flatnonzero(content == 0xC3)
+    leads = leads[content[leads + 1] | 0x20 != 0xB7]
+    plain[leads] = plain[leads + 1] = ord("a")
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = _cuts_between().take(plain[:-1].astype(np.uint16) << 8 | plain[1:])
+    line_starts = np.flatnonzero(is_cut[:-2] & (content[:-1] == ord("\n"))) + 1
+    is_cut[line_starts] = np.strings.isalpha(plain[line_starts].view("S1"))
+    return is_cut
+
+
+@cache
+def _cuts_between() -> np.ndarray:
+    """That answer for every two neighbouring bytes."""
     cuts = np.zeros((256, 256), bool)
     space_ends = {character.encode()[-1] for character in map(chr, range(0x3001)) if character.isspace()}
     cuts[np.ix_(sorted(set(range(256)) - space_ends), list(CUT_SPACES.encode()))] = True
