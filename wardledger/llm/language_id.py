@@ -20,9 +20,8 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.llm.texts import plain_text, slice_batches, text_function
+from wardledger.llm.texts import plain_text, prepare_workers, slice_batches, text_function
 from wardledger.storage.scratch import materialize
-from wardledger.storage.shipping import ship_package
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -79,7 +78,7 @@ def fit_languages(
     Document frequencies are counted over all of them. The centroids are fitted to a bounded sample: at most
     ``sample_per_language`` texts of each of the ``most_languages`` commonest languages.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(lang_col).cast("string"), plain_text(text_col)).toDF("lang", "text")
     texts = texts.where(F.col("lang").isNotNull())
     idf = _inverse_document_frequencies(texts)

@@ -6,7 +6,7 @@ A weight is evidence in natural log odds: how much likelier a word is in an abus
 import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.llm.fuzzy_trie import FuzzyTrie
-from wardledger.llm.texts import Words, map_slices, ranges, text_function
+from wardledger.llm.texts import Words, map_slices, ranges
 from wardledger.storage.scratch import materialize
 
 # Symbols that stand for letters inside a disguised word.
@@ -49,6 +49,11 @@ class Lexicon:
         misspelled = dict.fromkeys(exact, weight + math.log(MISSPELLED_SHARE))
         return cls(exact, misspelled, ordinary=frozenset(map(str.lower, ordinary)))
 
+    @cached_property
+    def trie(self) -> FuzzyTrie:
+        """The terms, each with the edits that its length allows."""
+        return FuzzyTrie({term: (len(term) >= ONE_EDIT_FROM) + (len(term) >= TWO_EDITS_FROM) for term in self.terms})
+
     def weigh(self, tokens: pa.Array) -> np.ndarray:
         """The evidence in each lower-cased token, which may be several words joined by punctuation."""
         parts = words_in(tokens)
@@ -62,7 +67,7 @@ class Lexicon:
             begins = pc.is_in(pc.utf8_slice_codeunits(words, 0, length), pa.array(list(self.stems), words.type))
             for place in np.flatnonzero(begins):
                 weights[place] = 0 if spelled[place] in self.ordinary else self.stems[spelled[place][:length]]
-        for place, match in enumerate(map(_trie(tuple(self.terms)).nearest, spelled)):
+        for place, match in enumerate(map(self.trie.nearest, spelled)):
             if match and not match.edits:
                 weights[place] = self.terms[match.term]
             elif match and spelled[place] not in self.ordinary:
@@ -76,12 +81,6 @@ def words_in(tokens: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(parts.offsets, pc.utf8_trim(parts.flatten(), MASKS))
 
 
-@lru_cache(maxsize=1)
-def _trie(terms: tuple[str, ...]) -> FuzzyTrie:
-    """The worker's trie, which keeps the states that it has built from one task to the next."""
-    return FuzzyTrie({term: (len(term) >= ONE_EDIT_FROM) + (len(term) >= TWO_EDITS_FROM) for term in terms})
-
-
 def learn_lexicon(sample: DataFrame, most_entries: int) -> Lexicon:
     """Learn from rows of ``text`` and ``label``, keeping the ``most_entries`` surest of each kind of entry.
 
@@ -105,7 +104,7 @@ def learn_lexicon(sample: DataFrame, most_entries: int) -> Lexicon:
     terms, others = entries(words), words.where(belief <= 0.5)
     beginnings = others.withColumn("length", F.explode(F.lit(list(STEM_LENGTHS)))).where("length < length(word)")
     stems = entries(_summed(beginnings, F.left("word", "length")))
-    near = materialize(others.withColumn("term", _nearest_term([row.word for row in terms])).dropna())
+    near = materialize(_near_misses(others, Lexicon.of(row.word for row in terms)))
     by_chance = dict(near.where("clean = 1").groupBy("term").count().collect())
     ordinary = near.where("clean > 1").orderBy(F.desc("clean"), "word").limit(most_entries).collect()
 
@@ -146,9 +145,13 @@ def _belief(odds: float) -> Column:
     return 1 / (1 + F.exp(-evidence) / ABUSIVE_SHARE)
 
 
-def _nearest_term(terms: list[str]) -> Column:
-    def nearest(words: pa.Array) -> pa.Array:
-        matches = map(_trie(tuple(terms)).nearest, words.to_pylist())
-        return pa.array([match and match.term for match in matches], pa.string())
+def _near_misses(words: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each ``word`` of ``clean`` documents that could be a misspelling of a ``term``."""
+
+    def match(rows: pa.RecordBatch) -> pa.RecordBatch:
+        matches = map(lexicon.trie.nearest, rows["text"].to_pylist())
+        terms = pa.array([found and found.term for found in matches], pa.string())
+        return pa.record_batch([rows["text"], rows["clean"], terms], names=["word", "clean", "term"]).drop_null()
 
-    return text_function(nearest, "string", "word")
+    in_clean = words.where("clean > 0").select(F.col("word").alias("text"), "clean")
+    return map_slices(in_clean, match, "word string, clean bigint, term string")

@@ -13,11 +13,22 @@ from pyspark.sql import functions as F
 from wardledger.storage.shipping import ship_package
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a row counts towards its slice besides its text, so that slices of tiny texts stay small too.
 ROW_BYTES = 1024
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the operators importable in Python workers and, unless the session has its own limit, keep batches small.
+
+    The JVM and the worker each buffer a batch outside the heap, where Spark's default of 64 MB adds up quickly.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
+
+
 def plain_text(text: Column | str) -> Column:
     """A text as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -27,7 +38,7 @@ def text_function(
     compute: Callable[..., pa.Array], returns: str, *texts: Column | str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """A column computed from whole texts. ``compute`` gets one array per text column and gives a value per row."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf(returns)
     def sliced(*columns: pa.Array) -> pa.Array:
@@ -39,7 +50,7 @@ def text_function(
 
 def map_slices(rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Turn each slice of rows, which have a ``text`` column, into any number of new rows."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     readable = rows.withColumn("text", plain_text("text"))
     return readable.mapInArrow(lambda batches: map(compute, slice_batches(batches)), schema)
 

@@ -1,7 +1,7 @@
 """Token ids from a ``tokenizers`` JSON file, several times faster than encoding each text anew.
 
 Most words of a corpus have been seen before. Texts are cut only where the tokenizer's own pre-tokenizer cuts too, and
-each worker remembers the ids of the parts, so the ids are exactly those of encoding the whole text. A tokenizer that
+each task remembers the ids of the parts, so the ids are exactly those of encoding the whole text. A tokenizer that
 is not known to cut at those places is given whole texts.
 """
 
@@ -13,7 +13,7 @@ import string
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cache, lru_cache
+from functools import cache, cached_property
 from itertools import islice
 from pathlib import Path
 
@@ -65,17 +65,19 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without added special tokens, and the bounds of each text in them."""
-        return _encoder(self).encode(texts)
+        return self._encoder.encode(texts)
 
     def count(self, text: Column | str) -> Column:
         """The number of tokens of a whole text; 0 for null."""
         return text_function(lambda texts: pa.array(np.diff(self.encode(texts)[1])), "bigint", text)
 
+    def __reduce__(self) -> tuple:
+        """Each task starts from the definition alone and frees what it has remembered when it ends."""
+        return Tokenizer, (self.version, self.definition)
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer: Tokenizer) -> "_Encoder":
-    """The worker's encoder, which keeps what it has learned from one task to the next."""
-    return _Encoder(tokenizers.Tokenizer.from_str(tokenizer.definition))
+    @cached_property
+    def _encoder(self) -> "_Encoder":
+        return _Encoder(tokenizers.Tokenizer.from_str(self.definition))
 
 
 class _Encoder:
