@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``: the session, all that the stage befo
 stages but the last return the columns of ``documents``. The settings are those of ``wardledger.llm.recipe``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.llm import recipe
@@ -11,6 +13,7 @@ from wardledger.llm.exact_dedup import drop_exact_duplicates, fold_ascii_case
 from wardledger.llm.mixing import mix_sources, word_count
 from wardledger.llm.near_dedup import drop_near_duplicates
 from wardledger.llm.toxicity import fit_toxicity
+from wardledger.session import build_session
 from wardledger.sources.tables import Tables
 from wardledger.storage.scratch import materialize
 
@@ -57,3 +60,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into a manifest of packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the manifest")
+    arguments = parser.parse_args()
+    with build_session() as spark:
+        run(spark, arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
