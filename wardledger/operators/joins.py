@@ -1,7 +1,7 @@
 """Equi-joins for a left side in which one key may hold a large share of all rows.
 
 Nothing here forces a broadcast. If the right side is within the session's broadcast threshold, Spark broadcasts it
-and skew is harmless. Beyond that the join is salted: left rows are spread by the partition that they came from,
+and skew is harmless. Beyond that its hot keys are salted: their rows are spread by the partition that they came from,
 which is the same when a task is retried and also separates exact copies, and the matching right rows are repeated
 once per salt. Adaptive execution alone would not do, as it leaves a join unsplit when one side is an aggregate.
 """
@@ -31,9 +31,7 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how
     """
     if not _fits_broadcast(dimension):
         dimension = materialize(dimension)
-    if _fits_broadcast(dimension):
-        return rows.join(dimension, list(on), how)
-    return _salted_join(rows, dimension, on, how, is_hot=F.lit(True))
+    return join_splitting_hot_keys(rows, dimension, on, how)
 
 
 def join_splitting_hot_keys(rows: DataFrame, other: DataFrame, on: Sequence[str], how: JoinKind = "inner") -> DataFrame:

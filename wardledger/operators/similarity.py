@@ -88,7 +88,7 @@ def _signatures(texts: DataFrame, segments: int) -> DataFrame:
 
 def _verified_pairs(filed: DataFrame) -> DataFrame:
     owners = filed.where("own").select("bucket", "block", F.col("text").alias("partner"))
-    candidates = filed.join(owners, ["bucket", "block"]).where(F.col("text") != F.col("partner"))
+    candidates = join_splitting_hot_keys(filed, owners, ["bucket", "block"]).where(F.col("text") != F.col("partner"))
     return candidates.select(
         "block",
         F.least("text", "partner").alias("text_a"),

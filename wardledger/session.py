@@ -15,6 +15,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line of every expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes of its own, so executors need not ask for each one that generated code might mean.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Jobs repeat their steps per table, pass and batch, with more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,13 +90,21 @@ def read_site_files(
     folder: Folder, reports: Sequence[str] = REPORT_NAMES, schema: StructType | str = TYPED_SCHEMA
 ) -> DataFrame:
     """Read back what :func:`write_site_files` wrote, with ``file_name``. A foreign header or bad value fails."""
-    files = folder.spark.read.schema(schema).options(**READ_OPTIONS, recursiveFileLookup=True).csv(folder.path)
+    with _listing_in_few_tasks(folder):
+        files = folder.spark.read.schema(schema).options(**READ_OPTIONS, recursiveFileLookup=True).csv(folder.path)
     return _with_site_file_name(files, site_file_pattern(reports, ANY_SITE))
 
 
 def read_site_lines(folder: Folder, reports: Sequence[str] = REPORT_NAMES) -> DataFrame:
     """Read site files of any origin by position and as text, with ``file_name``. Header lines come back as rows."""
-    return parse_site_lines(folder.spark.read.text(folder.path, **LINE_OPTIONS), reports)
+    with _listing_in_few_tasks(folder):
+        return parse_site_lines(folder.spark.read.text(folder.path, **LINE_OPTIONS), reports)
+
+
+def _listing_in_few_tasks(folder: Folder) -> AbstractContextManager:
+    """Spark would start a task for every site's folder; one per core lists them as fast."""
+    cores = str(folder.spark.sparkContext.defaultParallelism)
+    return session_settings(folder.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
 def parse_site_lines(text_files: DataFrame, reports: Sequence[str] = REPORT_NAMES) -> DataFrame:
