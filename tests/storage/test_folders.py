@@ -9,7 +9,8 @@ from tests.support.frames import column
 from tests.support.plans import CRASH, crash, crashing
 from wardledger.storage.folders import INCOMING, REPLACED, Folder
 from wardledger.storage.journal import Journal
-from wardledger.storage.scratch import materialize, shared_root
+from wardledger.storage.scratch import materialize, shared_root, short_lived_copies
+from wardledger.storage.shipping import ARCHIVE, ship_package
 
 
 def test_saving_again_keeps_the_earlier_table_out_of_view(spark, make, folder):
@@ -75,3 +76,15 @@ def test_a_cluster_must_name_a_shared_folder():
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(session)
+
+
+def test_short_lived_copies_are_gone_after_their_block(spark, folder, tmp_path):
+    with short_lived_copies(folder):
+        assert all(folder.path in path for path in materialize(spark.range(3)).inputFiles())
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_the_package_is_sent_to_the_executors_once(spark):
+    for _ in range(2):
+        ship_package(spark)
+    assert sum(path.endswith(ARCHIVE) for path in spark.sparkContext.listFiles) == 1

@@ -156,3 +156,9 @@ def test_the_example_settings_take_the_password_from_the_environment(spark, monk
     # The password is made up for the test.
     monkeypatch.setenv("SITES_PASSWORD", "made-up")
     assert settings.store("load.source").database.options["password"] == "made-up"
+
+
+def test_a_release_takes_its_secret_from_the_settings(run, folder):
+    # The secret is made up for the test.
+    assert run("release", f"release = {{ source = 'care', secret = 'made-up', output = '{folder.path}/shared' }}") == OK
+    assert (folder / "shared").names() == ["visits", "withheld"]

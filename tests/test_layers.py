@@ -16,3 +16,9 @@ def test_a_layer_imports_none_above_it(layer):
     for module in (Path(wardledger.__file__).parent / layer).rglob("*.py"):
         imported = re.findall(r"^from wardledger\.(\w+)", module.read_text(encoding="utf-8"), re.MULTILINE)
         assert above.isdisjoint(imported), module
+
+
+def test_nothing_outside_the_corpus_operators_imports_them():
+    root = Path(wardledger.__file__).parent
+    for module in set(root.rglob("*.py")) - set(root.glob("llm/**/*.py")):
+        assert "wardledger.llm" not in module.read_text(encoding="utf-8"), module

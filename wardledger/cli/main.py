@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 import wardledger
-from wardledger.cli import loading, queries, reconciling, reporting, streams
+from wardledger.cli import loading, queries, reconciling, reporting, sharing, streams
 from wardledger.cli.commands import BAD_USAGE, Command
 from wardledger.cli.settings import Settings
 from wardledger.errors import SchemaError, UsageError
@@ -29,7 +29,7 @@ def build_parser() -> ArgumentParser:
         arguments.set_defaults(command=command)
         return arguments
 
-    for module in (loading, reporting, reconciling, streams, queries):
+    for module in (loading, reporting, reconciling, sharing, streams, queries):
         module.register(add_command)
     return parser
 
