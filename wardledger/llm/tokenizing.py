@@ -13,7 +13,7 @@ import string
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cache, cached_property
+from functools import cache, cached_property, lru_cache
 from itertools import islice
 from pathlib import Path
 
@@ -77,7 +77,13 @@ class Tokenizer:
 
     @cached_property
     def _encoder(self) -> "_Encoder":
-        return _Encoder(tokenizers.Tokenizer.from_str(self.definition))
+        return _Encoder(_parsed(self.definition))
+
+
+@lru_cache(maxsize=2)
+def _parsed(definition: str) -> tokenizers.Tokenizer:
+    """One instance serves all of a worker's tasks, as every instance leaves some megabytes behind when it goes."""
+    return tokenizers.Tokenizer.from_str(definition)
 
 
 class _Encoder:
