@@ -1,5 +1,6 @@
 """Numbered pulls are loaded exactly once, into folders and databases alike."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -13,6 +14,7 @@ from wardledger.plans.loading.pulls import load_new_arrivals, load_pull
 from wardledger.plans.loading.quarantine import clean_with_quarantine
 from wardledger.plans.loading.register import merge_register, register_table
 from wardledger.plans.loading.table_list import load_audit, load_tables
+from wardledger.sources.jdbc import Database
 from wardledger.sources.pull_targets import PULL, DatabaseTarget, ParquetTarget
 from wardledger.storage.journal import Journal
 
@@ -62,6 +64,33 @@ def test_a_run_that_stopped_just_after_writing_is_not_loaded_again(source, targe
     assert_same_rows(target.read(), pulls(1))
 
 
+def test_a_pull_that_stopped_between_two_slices_stays_hidden_and_is_loaded_afresh(
+    make, source, database, journal, monkeypatch
+):
+    target = DatabaseTarget(replace(database, transaction_rows=4), "patients")
+    load_pull(source, target, journal)
+    grown, append_slice = make.frame(SCHEMA, [(n, n, "F") for n in range(10)]), Database._append_slice
+
+    def stop_at_the_last_slice(self, rows, table):
+        return append_slice(self, rows, table) if rows.count() == 4 else crash()
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=CRASH):
+        patch.setattr(Database, "_append_slice", stop_at_the_last_slice)
+        load_pull(grown, target, journal, run="nightly")
+    assert database.read("patients").count() == len(CLEANED) + 8
+    assert_same_rows(target.read(), pulls(1))
+    assert load_pull(grown, target, journal, run="nightly").rows_loaded == 10
+    assert_same_rows(database.read("patients"), pulls(1) + [(str(n), n, "F", 2) for n in range(10)])
+
+
+def test_a_finished_pull_in_a_database_is_never_opened_again(source, database, journal):
+    target = DatabaseTarget(database, "patients")
+    load_pull(source, target, journal)
+    with pytest.raises(ValueError, match="already has pull 1"):
+        target.append(target.read(), 1, "another run")
+    assert_same_rows(target.read(), pulls(1))
+
+
 def test_columns_are_matched_by_name_as_they_come_and_go(make, folder, journal):
     load_pull(make.frame(f"{SCHEMA}, village string", [(1, 7, "F", "Hill")]), ParquetTarget(folder / "t"), journal)
     drifted = make.frame("phone string, gender string, site_id bigint, patient_id bigint", [("5", "M", 8, 2)])

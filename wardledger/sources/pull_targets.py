@@ -1,6 +1,7 @@
 """Append-only tables that collect numbered pulls, as a Parquet folder or in a database."""
 
 import hashlib
+import re
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from wardledger.errors import SchemaError
 from wardledger.operators.frames import empty_frame
-from wardledger.sources.jdbc import Database
+from wardledger.sources.jdbc import Database, table_beside
 from wardledger.storage.folders import Folder, write_counted
 
 PULL = "pull_number"
@@ -154,28 +155,63 @@ def _owner_mark(owner: str) -> str:
 
 
 class DatabaseTarget(PullTarget):
-    """A database table, created on first use. Columns that the source gains must be added by its owner."""
+    """A database table, created on first use. Columns that the source gains must be added by its owner.
+
+    A pull is committed in slices. Until the last one, its number stands in the table ``unfinished_<table>``, which
+    hides it from every reader here. The next load takes out what a stopped one has left of its pull.
+    """
 
     def __init__(self, database: Database, table: str, readers: int = 1) -> None:
         self.database = database
         self.name = table
         self.readers = readers
+        self._unfinished = table_beside(table, "unfinished_" + re.sub(r"\W", "", table.rpartition(".")[2]))
+        self._pull = database.quote(PULL)
 
     def latest_pull(self) -> int | None:
         if not self.database.has_table(self.name):
             return None
-        latest = self.database.query(f"SELECT MAX({self.database.quote(PULL)}) AS latest FROM {self.name}").first()[0]
-        return None if latest is None else int(latest)
+        greatest = f"SELECT MAX({self._pull}) FROM {self.name}"
+        # In this order, a pull that begins between the two questions is not taken for a finished one.
+        latest, unfinished = self.database.number(greatest), self._unfinished_pull()
+        return latest if unfinished is None else self.database.number(f"{greatest} WHERE {self._pull} < {unfinished}")
 
     def schema(self) -> StructType | None:
         return self.database.read(self.name).drop(PULL).schema if self.database.has_table(self.name) else None
 
-    def read(self) -> DataFrame:
-        return self.database.read(self.name, self.readers)
+    def read(self, where: str | None = None) -> DataFrame:
+        """The pulls that are finished now, or their rows that meet a condition in the database's SQL.
+
+        A table that no load has written to is read as it is.
+        """
+        rows = self.database.read(self.name, self.readers, where=where)
+        if not self.database.has_table(self._unfinished):
+            return rows
+        return rows.where(F.col(PULL).isNull() | (F.col(PULL) <= F.lit(self.latest_pull())))
 
     def holds(self, pull_number: int, owner: str) -> bool:
         """Only batch loads write here, and they settle each other's unfinished runs first, so any owner is the one."""
         return self.next_pull() > pull_number
 
     def append(self, rows: DataFrame, pull_number: int, owner: str) -> int:
-        return self.database.append_once(rows.withColumn(PULL, F.lit(pull_number)), self.name)
+        if self.holds(pull_number, owner):
+            raise ValueError(f"{self.name} already has pull {pull_number} or a later one")
+        self._take_out_unfinished()
+        self.database.execute(f"INSERT INTO {self._unfinished} VALUES ({pull_number:d})")
+        n_rows = self.database.append_once(rows.withColumn(PULL, F.lit(pull_number)), self.name)
+        self.database.execute(f"DELETE FROM {self._unfinished}")
+        return n_rows
+
+    def _unfinished_pull(self) -> int | None:
+        if not self.database.has_table(self._unfinished):
+            return None
+        return self.database.number(f"SELECT MIN({self._pull}) FROM {self._unfinished}")
+
+    def _take_out_unfinished(self) -> None:
+        """Leave the table with finished pulls only, and an empty list of unfinished ones beside it."""
+        if not self.database.has_table(self._unfinished):
+            self.database.execute(f"CREATE TABLE {self._unfinished} ({self._pull} INTEGER NOT NULL PRIMARY KEY)")
+        elif (stopped := self._unfinished_pull()) is not None:
+            if self.database.has_table(self.name):
+                self.database.delete(self.name, f"{self._pull} = {stopped}")
+            self.database.execute(f"DELETE FROM {self._unfinished}")

@@ -33,8 +33,8 @@ class DatabaseStore:
     readers: int = 1
 
     def read(self, table: str) -> DataFrame:
-        """A table with the columns that it has today."""
-        return self.database.read(table, self.readers)
+        """A table with the columns that it has today, without any pull that is still being loaded."""
+        return self.target(table).read()
 
     def target(self, table: str) -> DatabaseTarget:
         """The table as the target of numbered pulls."""
