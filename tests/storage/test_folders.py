@@ -9,7 +9,7 @@ from tests.support.frames import column
 from tests.support.plans import CRASH, crash, crashing
 from wardledger.storage.folders import INCOMING, REPLACED, Folder
 from wardledger.storage.journal import Journal
-from wardledger.storage.scratch import materialize, shared_root, short_lived_copies
+from wardledger.storage.scratch import materialize, shared_root, short_lived_copies, storing_only_result
 from wardledger.storage.shipping import ARCHIVE, ship_package
 
 
@@ -84,6 +84,17 @@ def test_short_lived_copies_are_gone_after_their_block(spark, folder, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_job_within_a_job_leaves_only_the_outer_result(spark, folder, tmp_path):
+    @storing_only_result
+    def doubled(rows):
+        return materialize(rows).union(materialize(rows))
+
+    with short_lived_copies(folder):
+        result = storing_only_result(lambda: doubled(doubled(spark.range(3))))()
+        assert len(list(tmp_path.rglob("rows-*"))) == 1
+        assert result.count() == 12
+
+
 def test_the_package_is_sent_to_the_executors_once(spark):
     for _ in range(2):
         ship_package(spark)

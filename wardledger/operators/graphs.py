@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from wardledger.operators.frames import union_all
 from wardledger.operators.joins import join_splitting_hot_keys
-from wardledger.storage.scratch import materialize, materialize_counting
+from wardledger.storage.scratch import materialize, materialize_counting, storing_only_result
 
 
+@storing_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that the undirected edges ``(a, b)`` link to another with a member of its ``component``.
 
@@ -25,9 +26,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = led.drop(end).withColumnRenamed("leader", end)
         edges, n_edges = materialize_counting(_simple_edges(edges))
     labels = merges.pop() if merges else edges.toDF("node", "leader")
-    for leaders in reversed(merges):
-        onward = join_splitting_hot_keys(leaders, labels.toDF("leader", "final"), ["leader"], "left")
-        labels = materialize(onward.select("node", F.coalesce("final", "leader").alias("leader")))
+    while merges:
+        onward = join_splitting_hot_keys(merges.pop(), labels.toDF("leader", "final"), ["leader"], "left")
+        labels = onward.select("node", F.coalesce("final", "leader").alias("leader"))
+        if merges:
+            labels = materialize(labels)
     return labels.toDF("node", "component")
 
 
@@ -62,6 +65,7 @@ def group_by_shared_keys(members: DataFrame) -> DataFrame:
     return connected_components(join_splitting_hot_keys(members, shared, ["key"]).select("a", F.col("node").alias("b")))
 
 
+@storing_only_result
 def chain_ends(links: DataFrame) -> DataFrame:
     """Follow links ``(node, next)``, one per node, to the ``end`` that has no link, counting ``hops``.
 

@@ -1,9 +1,10 @@
 """Working space that every executor can reach, so that intermediate results outlive the loss of any of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,10 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, but the copy is columnar and Spark learns its true size, which
     lets it choose the joins that follow.
     """
-    spark = rows.sparkSession
-    path = (_SHORT_LIVED.get() or scratch_folder(spark, "step")).path_of(f"rows-{unique_token()}")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _working_folder(rows.sparkSession))
 
 
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
@@ -70,3 +68,25 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
     count = F.count("*") if condition is None else F.count_if(condition)
     stored = materialize(rows.observe(seen, count.alias("rows")))
     return stored, seen.get["rows"]
+
+
+def storing_only_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job :func:`materialize` its result and then free every copy that it has stored on the way."""
+
+    @wraps(job)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        folder = _working_folder(SparkSession.active())
+        with short_lived_copies(folder):
+            return _store(job(*arguments, **options), folder)
+
+    return run
+
+
+def _working_folder(spark: SparkSession) -> Folder:
+    return _SHORT_LIVED.get() or scratch_folder(spark, "step")
+
+
+def _store(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = folder.path_of(f"rows-{unique_token()}")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
