@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows
 from tests.support.frames import arrow_table, column
@@ -116,6 +117,17 @@ def test_a_later_page_withdraws_the_differences_that_it_settles(make, folder, st
     assert_same_rows(table.read().select("patient_id", "side"), [("3", DB_ONLY), ("8", API_ONLY)])
 
 
+def test_a_stream_reconciles_sites_that_go_by_a_code(make, folder, stage):
+    table = reconciliation.open_differences_table(folder / "open", site_type="string")
+    loaded = make.frame("site_id string, patient_id string", [("N-1", "1"), ("N-1", "2"), ("N-2", "3")])
+    responses = stage.feed("api_responses").withColumn("site_id", F.expr("'N-' || site_id"))
+    given = "site_id tx_indicator start_date end_date status_code payload"
+    stage.land("api_responses", given, [(1, "tx_ever", "2024-10-01", "2024-12-31", 200, "[1, 8]")])
+    stage.run(partial(reconciliation.start_reconciliation, responses, loaded, "tx_ever", table))
+    wanted = [("N-1", "2", DB_ONLY), ("N-1", "8", API_ONLY)]
+    assert_same_rows(table.read().select("site_id", "patient_id", "side"), wanted)
+
+
 def test_a_handout_serves_a_visit_whichever_arrives_first(folder, stage):
     table = unserved_visits.unserved_visits_table(folder / "unserved")
     job = partial(unserved_visits.start_unserved_visits, stage.feed("visits"), stage.feed("dispensings"), table)

@@ -16,12 +16,12 @@ from wardledger.storage.scratch import materialize, scratch_folder
 from wardledger.streaming.batches import Trigger, for_each_batch
 
 CALL = ["site_id", "start_date", "end_date"]
-CALL_SCHEMA = "site_id bigint, start_date string, end_date string"
+CALL_SCHEMA = "site_id {}, start_date string, end_date string"
 
 
-def open_differences_table(folder: Folder) -> KeyedTable:
-    """Per call, the ids that so far only one side has."""
-    return KeyedTable(folder, f"{CALL_SCHEMA}, patient_id string, side string", [*CALL, "patient_id"])
+def open_differences_table(folder: Folder, site_type: str = "bigint") -> KeyedTable:
+    """Per call, the ids that so far only one side has. ``site_type`` is ``string`` where responses name site codes."""
+    return KeyedTable(folder, f"{CALL_SCHEMA.format(site_type)}, patient_id string, side string", [*CALL, "patient_id"])
 
 
 def start_reconciliation(
@@ -38,8 +38,8 @@ def start_reconciliation(
     its difference if it is loaded and opens one if it is not. Doing either twice changes nothing, so all that has
     to be remembered is which calls have begun. A batch reads the loaded ids of its own sites' buckets only.
     """
-    begun = KeyedTable(checkpoint / "calls", CALL_SCHEMA, CALL)
-    ids, by_site = stored_ids(loaded).distinct(), F.xxhash64(F.col("site_id").cast("bigint"))
+    begun = KeyedTable(checkpoint / "calls", CALL_SCHEMA.format(dict(responses.dtypes)["site_id"]), CALL)
+    ids, by_site = stored_ids(loaded, responses).distinct(), F.xxhash64(F.col("site_id").cast("string"))
     laid_out = scratch_folder(checkpoint.spark, "loaded-ids")
     save_bucketed(laid_out, "ids", ids, by_site)
 
