@@ -4,8 +4,10 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+import pytest
+
 from tests.support.comparing import assert_same_rows
-from wardledger.operators.graphs import ancestors, chain_ends, connected_components
+from wardledger.operators.graphs import FEW_EDGES, ancestors, chain_ends, connected_components
 
 # A long chain, a crowd that joins it, a loop with a way in, and a node that leads to itself.
 LINKS = {
@@ -24,7 +26,8 @@ def path_from(node):
     return path
 
 
-def test_components_equal_those_of_merging_sets(make, as_if_large):
+@pytest.mark.parametrize("few_edges", [0, 40, FEW_EDGES])
+def test_components_equal_those_of_merging_sets(make, as_if_large, few_edges):
     rng = random.Random(1)
     edges = [
         *pairwise(rng.sample(range(60), 60)),
@@ -36,8 +39,8 @@ def test_components_equal_those_of_merging_sets(make, as_if_large):
         touched = [group for group in wanted if group & edge]
         wanted = [group for group in wanted if not group & edge] + [edge.union(*touched)]
 
-    found = defaultdict(set)
-    for node, component in connected_components(make.frame("a bigint, b bigint", [*edges, (999, 999)])).collect():
+    found, graph = defaultdict(set), make.frame("a bigint, b bigint", [*edges, (999, 999)])
+    for node, component in connected_components(graph, few_edges).collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == set(wanted)
     assert all(label in members for label, members in found.items())

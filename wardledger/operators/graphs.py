@@ -7,33 +7,47 @@ from wardledger.operators.frames import union_all
 from wardledger.operators.joins import join_splitting_hot_keys
 from wardledger.storage.scratch import materialize, materialize_counting, storing_only_result
 
+# A graph that has shrunk to this many edges is finished in one step, as further passes would be nothing but waiting.
+FEW_EDGES = 1_000
+
 
 @storing_only_result
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
     """Label each ``node`` that the undirected edges ``(a, b)`` link to another with a member of its ``component``.
 
     Every pass merges each node into the first node of its neighbourhood in a shuffled order, so the graph shrinks
     by a constant factor and all passes together cost little more than the first (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    "In-database connected component analysis", 2020). The last ``few_edges`` are joined up by one task.
     """
     edges, n_edges = materialize_counting(_simple_edges(edges))
     merges = []
-    while n_edges:
+    while n_edges > few_edges:
         leaders = materialize(_leaders(edges, len(merges)))
         merges.append(leaders)
         for end in ("a", "b"):
             led = join_splitting_hot_keys(edges, leaders.withColumnRenamed("node", end), [end])
             edges = led.drop(end).withColumnRenamed("leader", end)
         edges, n_edges = materialize_counting(_simple_edges(edges))
-    labels = merges.pop() if merges else edges.toDF("node", "leader")
-    while merges:
-        onward = join_splitting_hot_keys(merges.pop(), labels.toDF("leader", "final"), ["leader"], "left")
+    labels = _leaders_of_few(edges)
+    for leaders in reversed(merges):
+        onward = join_splitting_hot_keys(leaders, materialize(labels).toDF("leader", "final"), ["leader"], "left")
         labels = onward.select("node", F.coalesce("final", "leader").alias("leader"))
-        if merges:
-            labels = materialize(labels)
     return labels.toDF("node", "component")
 
 
+def _leaders_of_few(edges: DataFrame) -> DataFrame:
+    """For each node of a small graph, the least node of its component. Edge by edge, the groups at its ends unite."""
+
+    def unite(groups: Column, ends: Column) -> Column:
+        touched = F.filter(groups, lambda group: F.arrays_overlap(group, ends))
+        others = F.filter(groups, lambda group: ~F.arrays_overlap(group, ends))
+        return F.array_append(others, F.array_union(F.flatten(touched), ends))
+
+    listed = edges.agg(F.collect_list(F.array("a", "b")).alias("edges"))
+    groups = listed.select(F.explode(F.aggregate("edges", F.slice("edges", 1, 0), unite)).alias("group"))
+    return groups.select(F.explode("group").alias("node"), F.array_min("group").alias("leader"))
+
+
 def _simple_edges(edges: DataFrame) -> DataFrame:
     linking = edges.where(F.col("a") != F.col("b"))
     return linking.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -20,7 +20,7 @@ from wardledger.operators.spelling import shortened_forms, with_usual_spellings
 from wardledger.operators.survivors import keep_greatest
 from wardledger.plans.identity.clusters import cluster_records, rule_keys, same_registration
 from wardledger.schemas import PATIENT_KEY
-from wardledger.storage.scratch import materialize
+from wardledger.storage.scratch import materialize, storing_only_result
 
 NAMES = ("given_name", "family_name")
 FIELDS = (*NAMES, "birthdate", "phone", "village")
@@ -57,11 +57,12 @@ class LinkageModel:
         return float(np.log(confidence / (1 - confidence) * (1 - unrelated) / unrelated))
 
 
+@storing_only_result
 def comparable_records(patients: DataFrame) -> DataFrame:
     """The records as they are compared: without case, padding or empty text, and with names as usually spelled."""
     plain = (F.lower(stripped(F.col(field).cast("string"))).alias(field) for field in FIELDS)
     records = patients.select(*PATIENT_KEY, *LATEST_EDIT, "treatment_start", *plain).distinct()
-    return materialize(with_usual_spellings(records, NAMES))
+    return with_usual_spellings(records, NAMES)
 
 
 def count_patterns(records: DataFrame) -> list[int]:
