@@ -49,6 +49,12 @@ def test_no_link_is_lost_in_crowded_buckets(spark, as_if_large):
     assert dict(found.select("doc_id", "class_id").collect()) == plain.near_classes(texts)
 
 
+def test_a_loose_group_that_takes_several_passes_loses_no_link(spark):
+    texts = {variant: edited("loose", 110, 2, variant) for variant in range(150)}
+    found = near_duplicate_classes(texts_frame(spark, texts.items()), Similarity(block_bytes=16_384))
+    assert dict(found.select("doc_id", "class_id").collect()) == plain.near_classes(texts)
+
+
 def test_the_threshold_is_inclusive_and_one_whole_row_of_each_class_stays(spark):
     long, other = words("long", 104), words("other", 104)
     kept = [(1, " ".join(long[:84])), (3, " ".join(other)), (4, " ".join(other[:83])), (5, "Two  Words"), (7, None)]

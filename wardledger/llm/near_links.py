@@ -3,11 +3,13 @@
 1. Every member of a bucket is verified against the bucket's leader. That joins up a group of near copies, however
    large, with a few checks per member.
 2. A bucket whose members are then still in several classes is settled exactly. Its members outside the largest class
-   meet all others in tiles of bounded size, and a tile returns only the links that join two classes.
+   meet all others in tiles (see ``bucket_tiles``), and a tile returns only the links that join two classes.
 3. A bucket that is crowded by unrelated texts with a common passage first loses the members that cannot reach the
    threshold with anyone, because too much of their weight lies on shingles of their own.
+4. Where many members are left outside, they meet a few blocks first and more in each pass. Those that have joined the
+   largest class by then drop out, so a loose group of near copies is never compared pair by pair.
 
-So the classes are those of all pairs that share a bucket and reach the threshold; no bucket is capped.
+So all pairs that share a bucket and reach the threshold end in one class; no bucket is capped.
 """
 
 from dataclasses import dataclass
@@ -17,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.llm.bucket_tiles import TILE, deal_blocks, exceeds, pool_buckets, spread_over_tiles
 from wardledger.llm.prob_minhash import probability_jaccard, shingle_bags, similarity_ceilings
 from wardledger.llm.texts import map_slices, text_function
 from wardledger.operators.graphs import connected_components
@@ -29,6 +32,9 @@ ROUNDING = 1e-9
 # In a block of a tile, a text counts as at least this many bytes, which also bounds the number of texts.
 LEAST_TEXT_BYTES = 2_048
 
+# How many blocks a minor block seeks out in the first pass, and by what factor that grows with each further one.
+FIRST_REACH, REACH_GROWTH = 2, 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -55,16 +61,22 @@ def link_members(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     classed = members.where("bucket_size > 2").join(components, "node", "left")
     cost = F.greatest("text_bytes", F.lit(LEAST_TEXT_BYTES)) / similarity.block_bytes
     classed = classed.select("bucket", "node", F.coalesce("component", "node").alias("component"), cost.alias("cost"))
-    unsettled, n_crowded = materialize_counting(_unsettled(materialize(classed)), F.col("minor_blocks") > 1)
-    if n_crowded:
-        crowded = unsettled.where("minor_blocks > 1").select(classed.columns)
-        loners = _loners(texts.join(crowded.select("node").distinct(), "node"), similarity)
-        hopeful = materialize(crowded.join(loners, "node", "left_anti"))
-        unsettled = unsettled.where("minor_blocks = 1").unionByName(_unsettled(hopeful))
-    merges = connected_components(_tile_links(unsettled.join(texts, "node"), similarity)).toDF("component", "merged")
-    onward = join_splitting_hot_keys(components, merges, ["component"], "left")
-    moved = onward.select("node", F.coalesce("merged", "component").alias("component"))
-    return moved.union(merges).distinct()
+    dealt = _without_loners(deal_blocks(pool_buckets(materialize(classed), components)), texts, similarity)
+    reach = FIRST_REACH
+    while True:
+        dealt, n_unsettled = materialize_counting(dealt, exceeds(reach))
+        merges = connected_components(_tile_links(spread_over_tiles(dealt.join(texts, "node"), reach), similarity))
+        components = _merged(components, merges).union(merges).distinct()
+        if not n_unsettled:
+            return components
+        components, dealt = materialize(components), deal_blocks(_merged(dealt.where(exceeds(reach)), merges))
+        reach *= REACH_GROWTH
+
+
+def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    """The rows with each ``component`` replaced by the one that it has become part of, if any."""
+    onward = join_splitting_hot_keys(rows, merges.toDF("component", "merged"), ["component"], "left")
+    return onward.withColumn("component", F.coalesce("merged", "component")).select(rows.columns)
 
 
 def _leader_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -79,25 +91,14 @@ def _leader_links(members: DataFrame, texts: DataFrame, similarity: Similarity)
     return verified.select("leader", "node").toDF("a", "b")
 
 
-def _unsettled(classed: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, each dealt to a ``block``.
-
-    The first ``minor_blocks`` of a bucket's ``blocks`` hold the members outside its largest class.
-    """
-    classes = classed.groupBy("bucket", "component").agg(F.sum("cost").alias("cost"))
-    buckets = classes.groupBy("bucket").agg(
-        F.max(F.struct("cost", "component")).alias("major"), F.sum("cost").alias("total"), F.count("*").alias("classes")
-    )
-    minor_blocks, major_blocks = F.ceil(F.col("total") - F.col("major.cost")), F.ceil("major.cost")
-    draw = F.xxhash64("node")
-    in_major = F.col("component") == F.col("major.component")
-    block = F.when(in_major, minor_blocks + F.pmod(draw, major_blocks)).otherwise(F.pmod(draw, minor_blocks))
-    return join_splitting_hot_keys(classed, materialize(buckets.where("classes > 1")), ["bucket"]).select(
-        *classed.columns,
-        block.alias("block"),
-        minor_blocks.alias("minor_blocks"),
-        (minor_blocks + major_blocks).alias("blocks"),
-    )
+def _without_loners(dealt: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The dealt members, the buckets with several minor blocks dealt again without their :func:`_loners`."""
+    dealt, n_crowded = materialize_counting(dealt, exceeds(1))
+    if not n_crowded:
+        return dealt
+    crowded = dealt.where(exceeds(1))
+    loners = _loners(texts.join(crowded.select("node").distinct(), "node"), similarity)
+    return dealt.where(~exceeds(1)).unionByName(deal_blocks(crowded.join(loners, "node", "left_anti")))
 
 
 def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -114,8 +115,8 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return own.where(F.col("share") > 1 - similarity.threshold + 2 * ROUNDING).select("node")
 
 
-def _tile_links(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between components from the tiles: every minor block of a bucket with every other block of it."""
+def _tile_links(tiled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between the components that have a pair of near copies within a tile."""
 
     def link(tile: pa.Table) -> pa.Table:
         bags = shingle_bags(tile["text"].combine_chunks(), similarity.shingle_words)
@@ -129,9 +130,4 @@ def _tile_links(members: DataFrame, similarity: Similarity) -> DataFrame:
                     classes[classes == classes[second]] = classes[first]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
-    block = F.col("block")
-    n_partners = F.when(block < F.col("minor_blocks"), F.col("blocks")).otherwise(F.col("minor_blocks"))
-    paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1))).where("partner <> block")
-    corners = F.least(block, "partner").alias("low"), F.greatest(block, "partner").alias("high")
-    tiles = paired.select("bucket", *corners, "component", "text").groupBy("bucket", "low", "high")
-    return tiles.applyInArrow(link, "a bigint, b bigint")
+    return tiled.select(*TILE, "component", "text").groupBy(*TILE).applyInArrow(link, "a bigint, b bigint")
