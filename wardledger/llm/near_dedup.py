@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from wardledger.llm.exact_dedup import precedence
 from wardledger.llm.near_links import Similarity, link_members
 from wardledger.llm.prob_minhash import band_keys, shingle_bags
-from wardledger.llm.sieve import sieve
+from wardledger.llm.sieve import sieve, suspects_among
 from wardledger.llm.texts import plain_text, text_function
 from wardledger.operators.joins import join_splitting_hot_keys
-from wardledger.storage.scratch import materialize
+from wardledger.storage.scratch import materialize, storing_only_result
 
 USUAL_SIMILARITY = Similarity()
 
@@ -76,6 +76,7 @@ def _bands(similarity: Similarity) -> Column:
     return text_function(bands, "array<bigint>", "text", slice_bytes=1 << 20).alias("bands")
 
 
+@storing_only_result
 def _component_of_contents(rows: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of every ``content`` that has an exact or a near copy."""
     same_for_all = (F.first(name).alias(name) for name in ("text_bytes", "bands"))
@@ -83,13 +84,14 @@ def _component_of_contents(rows: DataFrame, sketches: DataFrame, similarity: Sim
     nodes = materialize(nodes)
     members = _bucket_members(nodes)
     wanted = materialize(members.select("content", "node").distinct())
-    found = sieve(rows.select("content", "text"), wanted, "content").suspects.dropDuplicates(["content"])
+    found = suspects_among(rows.select("content", "text"), wanted, "content").dropDuplicates(["content"])
     texts = materialize(found.join(wanted, "content").select("node", "text"))
     linked = nodes.join(link_members(members, texts, similarity), "node", "left")
     copied = linked.where("component IS NOT NULL OR copies > 1")
-    return materialize(copied.select("content", F.coalesce("component", "node").alias("component")))
+    return copied.select("content", F.coalesce("component", "node").alias("component"))
 
 
+@storing_only_result
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The members of the buckets that hold several texts. Of buckets with the same members one is enough."""
     banded = nodes.select(F.explode("bands").alias("bucket"), "node", "content", "text_bytes")
@@ -98,5 +100,5 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     )
     rosters = buckets.where("bucket_size > 1").groupBy("leader", "bucket_size", "roster")
     shared = materialize(rosters.agg(F.min("bucket").alias("bucket")).drop("roster"))
-    suspects = materialize(sieve(banded, shared, "bucket").suspects)
-    return materialize(join_splitting_hot_keys(suspects, shared, ["bucket"]))
+    suspects = materialize(suspects_among(banded, shared, "bucket"))
+    return join_splitting_hot_keys(suspects, shared, ["bucket"])

@@ -24,12 +24,29 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> Sieved:
     The suspects still need an exact join or grouping. As the filter fills up, from some ten million keys on, more
     rows become suspects; that costs time and never changes a result.
     """
-    hashed = F.xxhash64(key)
-    word, mask = F.pmod(hashed, F.lit(FILTER_WORDS)), _three_bits(hashed)
-    words = materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    words = materialize(_filter_words(wanted, key))
+    return Sieved(_probed(rows, words, key, passing=True), _probed(rows, words, key, passing=False))
+
+
+def suspects_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Only the suspects of :func:`sieve`. The filter is not stored, so they are meant to be read once."""
+    return _probed(rows, _filter_words(wanted, key), key, passing=True)
+
+
+def _filter_words(wanted: DataFrame, key: str) -> DataFrame:
+    word, mask = _place(key)
+    return wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+
+
+def _probed(rows: DataFrame, words: DataFrame, key: str, passing: bool) -> DataFrame:
+    word, mask = _place(key)
     probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    suspect = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
-    return Sieved(*(probed.where(side).drop("_word", "_bits") for side in (suspect, ~suspect)))
+    return probed.where(F.col("_bits").bitwiseAND(mask).eqNullSafe(mask) == passing).drop("_word", "_bits")
+
+
+def _place(key: str) -> tuple[Column, Column]:
+    hashed = F.xxhash64(key)
+    return F.pmod(hashed, F.lit(FILTER_WORDS)), _three_bits(hashed)
 
 
 def _three_bits(hashed: Column) -> Column:
