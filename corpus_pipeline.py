@@ -15,7 +15,7 @@ from wardledger.llm.near_dedup import drop_near_duplicates
 from wardledger.llm.toxicity import fit_toxicity
 from wardledger.session import build_session
 from wardledger.sources.tables import Tables
-from wardledger.storage.scratch import materialize
+from wardledger.storage.scratch import storing_only_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = Tables(spark, sf_dir).as_stored("documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = storing_only_result(stage)(spark, docs, sf_dir)
     return docs
 
 
