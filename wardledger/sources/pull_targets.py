@@ -14,6 +14,7 @@ from wardledger.sources.jdbc import Database, table_beside
 from wardledger.storage.folders import Folder, write_counted
 
 PULL = "pull_number"
+OWNER_PREFIX = "_owner-"
 
 
 class PullTarget(ABC):
@@ -121,19 +122,32 @@ class ParquetTarget(PullTarget):
     def put_pulls(self, rows: DataFrame) -> None:
         """Store rows that carry their pull number, replacing exactly the pulls that they hold.
 
-        This imports the history of another table and rewrites pulls that need repair.
+        This imports the history of another table and rewrites pulls that need repair, which keep their owners.
         """
         rows = self._with_table_columns(rows)
         with self.folder.draft() as draft:
             rows.write.partitionBy(PULL).parquet(self.folder.path_of(draft))
             for name in (self.folder / draft).names():
+                self._copy_owner(name, self.folder / draft)
                 self.folder.replace(f"{draft}/{name}", name)
         self._schema_as_of[self.latest_pull()] = rows.drop(PULL).schema
 
+    def copy_with(self, rows: DataFrame, to: Folder) -> None:
+        """Write other rows to a new folder as this table's pulls. Even an emptied pull keeps its number and owner."""
+        rows.write.partitionBy(PULL).parquet(to.path)
+        for name in self.folder.names():
+            if not to.exists(name):
+                empty_frame(to.spark, rows.drop(PULL).schema).write.parquet(to.path_of(name))
+            self._copy_owner(name, to)
+
     def retire(self, pull_number: int) -> None:
         """Take a pull out of the table."""
         self.folder.set_aside(f"{PULL}={pull_number}")
 
+    def _copy_owner(self, pull_name: str, to: Folder) -> None:
+        for mark in self.folder.names(f"{pull_name}/{OWNER_PREFIX}*", hidden=True):
+            to.write_text(mark, self.folder.read_text(mark))
+
     def _open(self, draft: str, pull_number: int, owner: str) -> None:
         (self.folder / draft).write_text(_owner_mark(owner), owner)
         self.folder.move(draft, f"{PULL}={pull_number}")
@@ -151,7 +165,7 @@ class ParquetTarget(PullTarget):
 
 
 def _owner_mark(owner: str) -> str:
-    return f"_owner-{hashlib.sha256(owner.encode()).hexdigest()[:32]}"
+    return f"{OWNER_PREFIX}{hashlib.sha256(owner.encode()).hexdigest()[:32]}"
 
 
 class DatabaseTarget(PullTarget):

@@ -69,12 +69,12 @@ class Folder:
         """Make a subfolder, or without a name the folder itself, along with missing parents."""
         self._fs.mkdirs(self._at(name))
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The sorted relative names that match a glob, leaving out hidden entries."""
+    def names(self, pattern: str = "*", hidden: bool = False) -> list[str]:
+        """The sorted relative names that match a glob, leaving out ``hidden`` entries unless they are asked for."""
         depth = pattern.count("/") + 1
         found = self._fs.globStatus(self._at(pattern)) or []
         paths = (status.getPath().toString().split("/")[-depth:] for status in found)
-        return sorted("/".join(parts) for parts in paths if not parts[-1].startswith(("_", ".")))
+        return sorted("/".join(parts) for parts in paths if hidden or not parts[-1].startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
