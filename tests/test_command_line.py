@@ -66,6 +66,16 @@ def test_loading_compacting_and_extracting(run, register, folder):
     assert sizes == [3, 1, 4]
 
 
+def test_purging_asks_for_the_old_files_to_be_destroyed(run, register, database, folder):
+    assert run("load patients") == OK
+    assert run("purge") == OK
+    database.execute(f"DELETE FROM patients WHERE {database.quote('record_id')} = 1")
+    assert run("purge") == NEEDS_ATTENTION
+    database.execute("DELETE FROM patients")
+    assert run("purge") == BAD_USAGE
+    assert FolderStore(folder / "central").read("patients").count() == 2
+
+
 def test_merging_the_register(run, register, folder):
     for action in ("inserted", "unchanged"):
         assert run("merge-register") == OK

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 
 from wardledger.cli.commands import NEEDS_ATTENTION, OK, AddCommand, day
 from wardledger.cli.settings import Settings
-from wardledger.errors import SettingsError
+from wardledger.errors import SettingsError, UsageError
+from wardledger.plans.history.purge import purge
 from wardledger.plans.history.upkeep import compact
 from wardledger.plans.loading.extract import extract_table
 from wardledger.plans.loading.pulls import load_new_arrivals
 from wardledger.plans.loading.register import merge_register, register_table
 from wardledger.plans.loading.table_list import LOADED, load_tables, table_journal
 from wardledger.sources.stores import DatabaseStore
-from wardledger.storage.folders import Folder
+from wardledger.storage.folders import SUPERSEDED_SUFFIX, Folder
 
 
 def register(add_command: AddCommand) -> None:
@@ -39,6 +40,9 @@ def register(add_command: AddCommand) -> None:
     parser.add_argument("table")
     parser.add_argument("--keep", type=int, default=2, help="how many pulls stay in the target (default: %(default)s)")
 
+    parser = add_command("purge", purge_store)
+    parser.add_argument("--archive", action="store_true", help="purge load.archive instead of load.target")
+
 
 def load(settings: Settings, arguments: Namespace) -> int:
     """Clean each source table and append it to the target as its next numbered pull.
@@ -89,3 +93,21 @@ def compact_table(settings: Settings, arguments: Namespace) -> int:
     target, archive = (settings.folder_store(key).target(arguments.table) for key in ("load.target", "load.archive"))
     compact(target, archive, arguments.keep)
     return OK
+
+
+def purge_store(settings: Settings, arguments: Namespace) -> int:
+    """Erase the patients who have left the source register from the stored pulls and care tables.
+
+    The old files leave the store but are not deleted. The exit code is 1 for as long as they exist.
+    """
+    patients = settings.store("load.source").read("patients")
+    if patients.isEmpty():
+        raise UsageError("the source register is empty, so every patient would be erased")
+    store = settings.folder_store("load.archive" if arguments.archive else "load.target")
+    counts = purge(store, "patients", patients, settings.folder("load.state") / "purge_audit")
+    counts.drop("site_id").groupBy("table_name").sum().orderBy("table_name").show()
+    old_files = Folder(settings.spark, store.folder.path + SUPERSEDED_SUFFIX)
+    if not old_files.names():
+        return OK
+    print(f"To complete the erasure, destroy {old_files.path}")
+    return NEEDS_ATTENTION

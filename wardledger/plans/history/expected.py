@@ -77,3 +77,26 @@ SELECT pull_number, site_id, patient_id, record_id, gender, updated_at,
        CASE WHEN age <= 2 THEN 'target' ELSE 'archive' END AS store
 FROM snapshots JOIN steps USING (pull_number)
 """
+
+WITHDRAWN_PATIENT_PURGE = """
+WITH withdrawn AS (
+    SELECT site_id, patient_id FROM patient_pulls WHERE site_id IS NOT NULL AND patient_id IS NOT NULL
+    EXCEPT SELECT site_id, patient_id::VARCHAR FROM patients
+), stored AS (
+    SELECT 'outcomes' AS table_name, site_id, patient_id::VARCHAR AS patient_id, to_site_id, to_patient_id FROM outcomes
+    UNION ALL SELECT 'patient_pulls', site_id, patient_id, NULL, NULL FROM patient_pulls
+    UNION ALL SELECT 'visits', site_id, patient_id::VARCHAR, NULL, NULL FROM visits
+    UNION ALL SELECT 'dispensings', site_id, patient_id::VARCHAR, NULL, NULL FROM dispensings
+    UNION ALL SELECT 'lab_results', site_id,
+                     CASE WHEN patient_id = floor(patient_id) THEN TRY_CAST(patient_id AS BIGINT)::VARCHAR END,
+                     NULL, NULL
+              FROM lab_results
+)
+SELECT table_name, s.site_id, count(*) AS rows_before, count(w.patient_id) AS rows_erased,
+       count(*) - count(w.patient_id) AS rows_after,
+       count(t.patient_id) FILTER (w.patient_id IS NULL) AS rows_unlinked, count(DISTINCT w.patient_id) AS n_patients
+FROM stored s
+LEFT JOIN withdrawn w ON w.site_id = s.site_id AND w.patient_id = s.patient_id
+LEFT JOIN withdrawn t ON t.site_id = s.to_site_id AND t.patient_id = s.to_patient_id::VARCHAR
+GROUP BY ALL
+"""

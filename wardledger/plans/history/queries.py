@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from wardledger.operators.frames import union_all
 from wardledger.plans.history.changes import change_feed, latest_known, version_history
+from wardledger.plans.history.purge import purge
 from wardledger.plans.history.upkeep import compact, integrity_audit
-from wardledger.schemas import PATIENT_DETAILS, PATIENT_KEY
+from wardledger.schemas import CARE_TABLES, PATIENT_DETAILS, PATIENT_KEY
 from wardledger.sources.pull_targets import PULL, ParquetTarget
+from wardledger.sources.stores import FolderStore
 from wardledger.sources.tables import Tables
 from wardledger.storage.scratch import scratch_folder
 
@@ -44,3 +46,12 @@ def pull_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         compact(stores["target"], stores["archive"])
     stored = union_all(store.read().withColumn("store", F.lit(name)) for name, store in stores.items())
     return stored.select(PULL, *PATIENT_KEY, "record_id", "gender", "updated_at", "store")
+
+
+def withdrawn_patient_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the patients who have left the register from a trial copy of the store, and count what went."""
+    tables, workspace = Tables(spark, data_dir), scratch_folder(spark, "purge")
+    store = FolderStore(workspace / "store")
+    for table in ("patient_pulls", *CARE_TABLES):
+        store.rewrite(table, tables[table])
+    return purge(store, "patient_pulls", tables["patients"], workspace / "audit")

@@ -1,12 +1,13 @@
 """A set of named tables, kept in a folder or in a database, as the source or target of a job."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from wardledger.sources.jdbc import Database
 from wardledger.sources.pull_targets import PULL, DatabaseTarget, ParquetTarget
-from wardledger.storage.folders import Folder
+from wardledger.storage.folders import SUPERSEDED_SUFFIX, Folder
 
 
 @dataclass(frozen=True)
@@ -17,13 +18,37 @@ class FolderStore:
 
     def read(self, table: str) -> DataFrame:
         """A table with the columns that it has today."""
-        location = self.folder / f"{table}.parquet"
-        return self.target(table).read() if location.names(f"{PULL}=*") else location.spark.read.parquet(location.path)
+        if self._has_pulls(table):
+            return self.target(table).read()
+        return self.folder.spark.read.parquet(self.folder.path_of(f"{table}.parquet"))
 
     def target(self, table: str) -> ParquetTarget:
         """The table as the target of numbered pulls."""
         return ParquetTarget(self.folder / f"{table}.parquet")
 
+    def has_table(self, table: str) -> bool:
+        """Whether a table exists."""
+        return self.folder.exists(f"{table}.parquet")
+
+    def rewrite(self, table: str, rows: DataFrame) -> None:
+        """Replace all of a table's rows at once. A table of numbered pulls stays one."""
+        with self.folder.draft() as draft:
+            if self._has_pulls(table):
+                self.target(table).copy_with(rows, self.folder / draft)
+            else:
+                rows.write.parquet(self.folder.path_of(draft))
+            self.folder.replace(draft, f"{table}.parquet")
+
+    def hand_over_old_copies(self, tables: Iterable[str]) -> None:
+        """Move all that any job has replaced in these tables out of the store, to ``<folder>_superseded``."""
+        for table in tables:
+            self.target(table).folder.hand_over_replaced()
+            self.folder.set_aside(f"{table}.parquet{SUPERSEDED_SUFFIX}")
+        self.folder.hand_over_replaced()
+
+    def _has_pulls(self, table: str) -> bool:
+        return bool(self.target(table).folder.names(f"{PULL}=*"))
+
 
 @dataclass(frozen=True)
 class DatabaseStore:
