@@ -1,11 +1,14 @@
 """Looking at how Spark runs a query, and making it fail."""
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.storage.folders import unique_token
+
 CRASH = "crash staged by the test"
 
 
@@ -23,6 +26,20 @@ def largest_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+@contextmanager
+def stage_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, once the block is left, holds the number of tasks in each stage of the block's jobs."""
+    context, group, sizes = spark.sparkContext, unique_token(), []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        sizes.extend(stage.numTasks for stage in map(tracker.getStageInfo, job.stageIds) if stage)
+
+
 def crashing(rows: DataFrame) -> DataFrame:
     """Rows whose plan is sound but whose tasks fail."""
     return rows.repartition(2).where(F.assert_true(F.rand() < 0, CRASH).isNull())

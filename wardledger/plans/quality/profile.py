@@ -2,23 +2,38 @@
 
 Every figure follows from how often each value occurs. Those counts are taken spread by value, so no column is a
 bottleneck, and for all columns of one type together, so values keep their compact form and each is scanned once.
+
+A task holds every distinct value that it meets. Spark sizes tasks by compressed bytes, in which an id takes a small
+fraction of its room in memory, so here the number of tasks follows the number of values.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping
+import math
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wardledger.functions.ids import is_float
 from wardledger.operators.frames import literal_frame, union_all
+from wardledger.session import session_settings, shuffle_partitions, side_by_side
+from wardledger.storage.scratch import materialize
 
 COUNTS = ["n_rows", "n_null", "n_blank", "n_distinct"]
 
+# Some 200 MB of memory if they are short and all differ.
+VALUES_PER_TASK = 2_000_000
+
+# Consecutive ids, which compress best, take about this much each in a shuffle.
+LEAST_SHUFFLED_BYTES = 4
+
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: the rows, nulls, blanks (spaces only, or NaN), exact distinct values and longest text."""
+    """Per table and column: the rows, nulls, blanks (spaces only, or NaN), exact distinct values and longest text.
+
+    The profile is computed and stored during the call, which sets the session's task sizes for as long as it runs.
+    """
     columns, cells_by_type = [], defaultdict(list)
     for table_name, table in tables.items():
         of_type = defaultdict(list)
@@ -33,8 +48,29 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("column")
         .agg(*(F.sum(name).alias(name) for name in COUNTS), F.max("length").alias("max_length"))
     )
-    names = literal_frame(figures.sparkSession, columns, "column int, table_name string, column_name string")
-    return names.join(figures, "column", "left").drop("column").fillna(0, COUNTS)
+    spark = figures.sparkSession
+    names = literal_frame(spark, columns, "column int, table_name string, column_name string")
+    with session_settings(spark, _task_sizes(spark, tables.values())):
+        return materialize(names.join(figures, "column", "left").drop("column").fillna(0, COUNTS))
+
+
+def _task_sizes(spark: SparkSession, tables: Collection[DataFrame]) -> dict[str, str]:
+    """Settings under which a task reads from files, or gets from the shuffle, about ``VALUES_PER_TASK`` or fewer.
+
+    A Parquet row group, or a partition of a source other than files, is still read by one task.
+    """
+    largest_scan, shuffled = 0, Counter()
+    for table, n_rows in zip(tables, side_by_side(spark, DataFrame.count, tables), strict=True):
+        for data_type, n_columns in Counter(field.dataType for field in table.schema).items():
+            largest_scan = max(largest_scan, n_rows * n_columns)
+            shuffled[data_type] += n_rows * n_columns
+    readers, counters = (math.ceil(values / VALUES_PER_TASK) for values in (largest_scan, max(shuffled.values())))
+    usual_readers = int(spark.conf.get("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism)))
+    return {
+        "spark.sql.files.minPartitionNum": str(max(readers, usual_readers)),
+        "spark.sql.shuffle.partitions": str(max(counters, shuffle_partitions(spark))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(VALUES_PER_TASK * LEAST_SHUFFLED_BYTES),
+    }
 
 
 def _describe_values(cells: DataFrame) -> DataFrame:
