@@ -158,6 +158,46 @@ def test_a_failure_stays_with_its_report_and_site(spark, make, folder):
     assert column(spark.read.text(folder.path_of(f"{CURRENT}/REPORT_3_1.results.csv"))) == ["n"]
 
 
+def test_the_search_for_a_failing_site_does_not_read_the_source_at_every_step(spark, make):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def visit_at(site):
+        rows_read.add(1)
+        return site, site, None
+
+    source = spark.sparkContext.range(16, numSlices=1).map(visit_at)
+    visits = spark.createDataFrame(source, "visit_id bigint, site_id bigint, gender string")
+    query = f"SELECT 60 div (latest - 5) FROM (SELECT max(visit_id) AS latest {OWN} GROUP BY gender)"
+    with sql_scope(spark, {"visits": visits}):
+        rows, failures = AllSites(make.sites(*range(16)), QUARTER).query_isolating_failures(query)
+    assert (rows.count(), column(failures)) == (15, [5])
+    assert rows_read.value <= 3 * 16
+
+
+BY_GENDER = f"SELECT gender, count(*) AS n {OWN} GROUP BY gender"
+FAILING_AT_ONE_SITE = [
+    f"SELECT 6 div (count(*) - 2) {OWN}",
+    f"SELECT *, 6 div (`count(1)` - 2) FROM (SELECT gender AS c2, 7 AS `a``b`, count(*) {OWN} GROUP BY gender)",
+    f"SELECT * FROM (SELECT 6 div (sum(n) - 2) FROM ({BY_GENDER}) GROUP BY gender)",
+    f"WITH visits AS (SELECT * FROM visits WHERE visit_id < 2) SELECT 6 div (n - 1) FROM ({BY_GENDER})",
+    "SELECT 6 div (coalesce(sum(total), 0) - 2) FROM own",
+]
+
+
+@pytest.mark.parametrize("query", FAILING_AT_ONE_SITE)
+def test_retries_give_the_rows_and_errors_of_each_site_on_its_own(make, visits_view, query):
+    def run(*site_ids):
+        all_sites = AllSites(make.sites(*site_ids), QUARTER)
+        all_sites.execute(f"CREATE TEMP VIEW own (gender, total) AS {BY_GENDER}")
+        return all_sites.query_isolating_failures(query)
+
+    together, alone = run(None, 1, 1, 2, 3), [run(site) for site in (1, 2, 3)]
+    assert column(together.failures) == [1]
+    assert together.failures.collect() == alone[0].failures.collect()
+    assert_same_rows(together.rows, [row for results in alone for row in results.rows.collect()])
+    assert run().rows.collect() == []
+
+
 def test_a_replaced_snapshot_leaves_the_results(folder, tmp_path):
     results = folder / "results"
     for month in ("october", "november"):

Reuse grouped subqueries when retrying a failed report

Symptom: report_failure_isolation read a failing report's whole source again at every step of the search for the bad sites.
Evidence: two bad sites among 116 cost 3,443,877 rows read, 279 stages and 115 exchanges on 0.01 GB; each halving regrouped all dispensings and ran three more queries to pick its cut.
Fix: after the first failure, store the report's grouped subqueries once and retry on that copy, with one query per cut and no retry of a half that must fail; a site is still marked failed only by the SQL as written.
Effect: at 1 GB of input CPU 495 -> 361 s, shuffle 0.14 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 0.74 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 1202 -> 516 s, shuffle 0.81 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 23.91 -> 4.42 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 558 -> 341 s, shuffle 0.14 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 0.74 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -8,24 +8,32 @@ reads a staging table sees every site's rows in it and must pick its own. A temp
 
 import logging
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.errors import UsageError, first_lines
 from wardledger.functions.dates import ReportWindow
 from wardledger.operators.frames import union_all
-from wardledger.plans.reporting.site_scope import SITE, SITES, site_carried_inwards, site_columns_outside, with_views
+from wardledger.plans.reporting.site_scope import (
+    SITE,
+    SITES,
+    replace_summaries,
+    site_carried_inwards,
+    site_columns_outside,
+    with_views,
+)
 from wardledger.sources.sql_files import fill, run_statement, sql_scope
 from wardledger.storage.folders import unique_token
 from wardledger.storage.journal import Journal
-from wardledger.storage.scratch import scratch_folder
+from wardledger.storage.scratch import materialize, materialize_counting, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +51,8 @@ SPARK_ERRORS = (PySparkException, Py4JJavaError)
 # A query that has to run site by site does so for this many sites in one job.
 SITES_PER_JOB = 32
 
+type SiteId = int | str
+
 
 class SiteResults(NamedTuple):
     """The stored rows of the sites at which a query ran, and the ``site_id`` and ``error`` of the others."""
@@ -104,44 +114,93 @@ class AllSites:
         """Run a query, keeping an error that some site's data causes to that site.
 
         All sites are tried together. A range of sites that fails is halved, so a few bad sites cost a few jobs each.
+        These retries read the query's grouped subqueries from a stored copy instead of computing them again, but a
+        site only counts as failed once the query as it was written has failed there.
         """
         schema, folder = self.no_rows(query).schema, scratch_folder(self.spark, "site-results")
         failures, site_id = Journal(folder / "failures"), F.col("site_id")
 
-        def attempt(in_range: Column) -> None:
-            sites = self.sites.where(in_range)
-            low, high = sites.agg(F.min(site_id), F.max(site_id)).first()
-            some = AllSites(sites, self.window, self.views)
+        def attempt(rows: Callable[[], DataFrame], blamed: SiteId | None = None) -> bool:
             try:
                 with folder.draft() as draft:
-                    rows = self._for_site(query, low) if low == high and low is not None else some.query(query)
-                    rows.write.parquet(folder.path_of(draft))
+                    rows().write.parquet(folder.path_of(draft))
                     folder.move(draft, f"rows/{unique_token()}")
             except SPARK_ERRORS as error:
-                if low == high:
-                    failures.append({"site_id": low, "error": first_lines(error)})
-                    return
-                middle = sites.orderBy(site_id).offset(sites.count() // 2).first().site_id
-                attempt(site_id.between(low, middle) & (site_id != middle))
-                attempt(site_id.between(middle, high))
+                if blamed is not None:
+                    failures.append({"site_id": blamed, "error": first_lines(error)})
+                return False
+            return True
+
+        def attempt_alone(site: SiteId) -> bool:
+            return attempt(lambda: self._for_site(query, site), blamed=site)
+
+        def retry(shortened: str | None, low: SiteId, high: SiteId) -> bool:
+            sites = self.sites.where(site_id.between(low, high))
+            if shortened:
+                saved = attempt(lambda: AllSites(sites, self.window).query(shortened))
+            else:
+                saved = low != high and attempt(lambda: AllSites(sites, self.window, self.views).query(query))
+            return saved or (low == high and attempt_alone(low))
 
         folder.create("rows")
         folder.create("failures")
-        attempt(F.lit(True))
+        first, last = self.sites.agg(F.min(site_id), F.max(site_id)).first()
+        if first == last and first is not None:
+            attempt_alone(first)
+        elif not attempt(lambda: self.query(query)) and first != last:
+            site_ids, n_sites = materialize_counting(self.sites.select(site_id).dropna().distinct())
+            shortened, summaries = AllSites(site_ids, self.window)._store_summaries(with_views(query, self.views))
+            with sql_scope(self.spark, summaries):
+                _halve(site_ids, first, last, n_sites, partial(retry, shortened))
         failure_columns = f"{self.sites.select(site_id).schema.toDDL()}, error string"
         return SiteResults(
             self.spark.read.schema(schema).parquet(folder.path_of("rows"), recursiveFileLookup=True),
             self.spark.read.schema(failure_columns).json(failures.folder.path),
         )
 
-    def _site_ids(self) -> Iterator[int | str]:
+    def _store_summaries(self, query: str) -> tuple[str | None, dict[str, DataFrame]]:
+        """Store the grouped subqueries for all sites. Gives the query that reads them, if any, and the views for it."""
+        summaries = {}
+
+        def store(subquery: str) -> str | None:
+            view = f"_summary_{unique_token()}"
+            try:
+                summaries[view] = materialize(self.query(subquery).withColumnRenamed(SITE, "_owner"))
+            except (*SPARK_ERRORS, UsageError):
+                # It names no site, needs the query around it, or is itself the part that fails.
+                return None
+            names = (name.replace("`", "``") for name in self._bound(subquery, 0).columns)
+            columns = ", ".join(f"c{place} AS `{name}`" for place, name in enumerate(names, 1))
+            return f"SELECT {columns} FROM {view} WHERE _owner = {SITE_PLACEHOLDER}"
+
+        shortened = replace_summaries(query, store)
+        return (shortened if summaries else None), summaries
+
+    def _site_ids(self) -> Iterator[SiteId]:
         return (row.site_id for row in self.sites.toLocalIterator())
 
-    def _for_site(self, query: str, site_id: int | str) -> DataFrame:
+    def _for_site(self, query: str, site_id: SiteId) -> DataFrame:
+        site = F.lit(site_id).cast(dict(self.sites.dtypes)["site_id"])
+        return _numbered(self._bound(query, site_id).select(site, "*"))
+
+    def _bound(self, query: str, site_id: SiteId) -> DataFrame:
         kind = dict(self.sites.dtypes)["site_id"]
         markers = {"site_id": f"CAST(:site_id AS {kind})", **{name: f":{name}" for name in self.dates}}
-        rows = self.spark.sql(fill(with_views(query, self.views), markers), {**self.dates, "site_id": site_id})
-        return _numbered(rows.select(F.lit(site_id).cast(kind), "*"))
+        return self.spark.sql(fill(with_views(query, self.views), markers), {**self.dates, "site_id": site_id})
+
+
+def _halve(sites: DataFrame, low: SiteId, high: SiteId, size: int, retry: Callable[[SiteId, SiteId], bool]) -> None:
+    """Retry a failed range of ``size`` distinct sites in halves, until each part has succeeded or is a single site."""
+    if size == 1:
+        return
+    n_lower, n_upper = size // 2, size - size // 2
+    in_order = sites.where(F.col("site_id").between(low, high)).orderBy("site_id")
+    below, above = (row.site_id for row in in_order.offset(n_lower - 1).take(2))
+    if not (lower_is_sound := retry(low, below)):
+        _halve(sites, low, below, n_lower, retry)
+    # After a sound lower half the fault must lie in the upper one, so that is cut without being tried as a whole.
+    if (lower_is_sound and n_upper > 1) or not retry(above, high):
+        _halve(sites, above, high, n_upper, retry)
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
