@@ -9,6 +9,7 @@ import pytest
 from tests.llm import plain
 from tests.llm.corpora import prose, texts_frame, words
 from tests.support.comparing import assert_same_rows
+from tests.support.plans import written_plans
 from wardledger.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from wardledger.llm.near_links import Similarity
 from wardledger.llm.prob_minhash import probability_jaccard, shingle_bags, signatures, similarity_ceilings
@@ -55,6 +56,17 @@ def test_a_loose_group_that_takes_several_passes_loses_no_link(spark):
     assert dict(found.select("doc_id", "class_id").collect()) == plain.near_classes(texts)
 
 
+def test_texts_meet_their_leaders_in_one_join_and_odd_rows_keep_their_classes(spark, as_if_large):
+    # These differ only in white space, so they all share one bucket, which is too large for a single part.
+    group = [(number, prose("group", 30) + " " * number) for number in range(100)]
+    odd = [group[0], (None, group[1][1]), (100, None), (101, ""), (102, "alone"), (102, "under the same id")]
+    with written_plans() as plans:
+        found = near_duplicate_classes(texts_frame(spark, group + odd))
+    in_group = [(0, 0, 102, True), *((doc_id, 0, 102, False) for doc_id in (None, *range(100)))]
+    assert_same_rows(found, [*in_group, (100, 100, 2, True), (101, 100, 2, False), *[(102, 102, 1, True)] * 2])
+    assert [plan.count(") Exchange") for plan in plans if "leader_text" in plan] == [2]
+
+
 def test_the_threshold_is_inclusive_and_one_whole_row_of_each_class_stays(spark):
     long, other = words("long", 104), words("other", 104)
     kept = [(1, " ".join(long[:84])), (3, " ".join(other)), (4, " ".join(other[:83])), (5, "Two  Words"), (7, None)]

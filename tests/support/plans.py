@@ -3,8 +3,9 @@
 import io
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.storage.folders import unique_token
@@ -19,6 +20,19 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gives a list that gathers the plan of everything that is written as Parquet inside the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the fullest task of the last stage holds."""
     tasks = rows.select(F.spark_partition_id().alias("task"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.llm.exact_dedup import precedence
-from wardledger.llm.near_links import Similarity, link_members
+from wardledger.llm.near_links import Similarity, leaders_of_nodes, link_members
 from wardledger.llm.prob_minhash import band_keys, shingle_bags
 from wardledger.llm.sieve import sieve, suspects_among
 from wardledger.llm.texts import plain_text, text_function
@@ -83,9 +83,9 @@ def _component_of_contents(rows: DataFrame, sketches: DataFrame, similarity: Sim
     nodes = sketches.groupBy("content").agg(F.min("number").alias("node"), F.count("*").alias("copies"), *same_for_all)
     nodes = materialize(nodes)
     members = _bucket_members(nodes)
-    wanted = materialize(members.select("content", "node").distinct())
+    wanted = materialize(leaders_of_nodes(members))
     found = suspects_among(rows.select("content", "text"), wanted, "content").dropDuplicates(["content"])
-    texts = materialize(found.join(wanted, "content").select("node", "text"))
+    texts = materialize(found.join(wanted, "content").select("node", "leaders", "text"))
     linked = nodes.join(link_members(members, texts, similarity), "node", "left")
     copied = linked.where("component IS NOT NULL OR copies > 1")
     return copied.select("content", F.coalesce("component", "node").alias("component"))

@@ -24,6 +24,7 @@ from wardledger.llm.prob_minhash import probability_jaccard, shingle_bags, simil
 from wardledger.llm.texts import map_slices, text_function
 from wardledger.operators.graphs import connected_components
 from wardledger.operators.joins import join_splitting_hot_keys
+from wardledger.session import shuffle_partitions
 from wardledger.storage.scratch import materialize, materialize_counting
 
 # A similarity of exactly the threshold must pass although it is summed in floating point.
@@ -32,6 +33,9 @@ ROUNDING = 1e-9
 # In a block of a tile, a text counts as at least this many bytes, which also bounds the number of texts.
 LEAST_TEXT_BYTES = 2_048
 
+# The members of a bucket meet their leader in parts of about this many, so that many tasks share a large bucket.
+MEMBERS_PER_PART = 32
+
 # How many blocks a minor block seeks out in the first pass, and by what factor that grows with each further one.
 FIRST_REACH, REACH_GROWTH = 2, 8
 
@@ -51,13 +55,23 @@ class Similarity:
     block_bytes: int = 1 << 20
 
 
+def leaders_of_nodes(members: DataFrame) -> DataFrame:
+    """Each member's ``content`` and ``node`` once, with the ``leaders`` of its buckets: at most one per band.
+
+    Beside each ``leader`` stands the number of ``parts`` that the largest bucket of the two is verified in.
+    """
+    parts = F.least(F.ceil(F.col("bucket_size") / MEMBERS_PER_PART), F.lit(shuffle_partitions(members.sparkSession)))
+    pairs = members.groupBy("content", "node", "leader").agg(F.max(parts).alias("parts"))
+    return pairs.groupBy("content", "node").agg(F.collect_list(F.struct("leader", "parts")).alias("leaders"))
+
+
 def link_members(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that has a near copy.
 
     ``members`` has a ``bucket``, its ``leader`` and ``bucket_size``, a ``node`` and its ``text_bytes``. ``texts`` has
-    the ``text`` of each such node. Both should be stored, as they are read several times.
+    each such node's ``text`` and :func:`leaders_of_nodes`. Both should be stored, as they are read several times.
     """
-    components = connected_components(_leader_links(members, texts, similarity))
+    components = connected_components(_leader_links(texts, similarity))
     classed = members.where("bucket_size > 2").join(components, "node", "left")
     cost = F.greatest("text_bytes", F.lit(LEAST_TEXT_BYTES)) / similarity.block_bytes
     classed = classed.select("bucket", "node", F.coalesce("component", "node").alias("component"), cost.alias("cost"))
@@ -79,16 +93,22 @@ def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
     return onward.withColumn("component", F.coalesce("merged", "component")).select(rows.columns)
 
 
-def _leader_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _leader_links(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links to the leaders that members are near copies of. As texts name their leaders, one join pairs them up."""
+
     def are_similar(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
         bags, n = shingle_bags(pa.concat_arrays([firsts, seconds]), similarity.shingle_words), len(firsts)
         scores = np.array([probability_jaccard(bags[pair], bags[n + pair]) for pair in range(n)])
         return pa.array(scores >= similarity.threshold - ROUNDING)
 
-    pairs = materialize(members.where("node <> leader").select("leader", "node").distinct())
-    led = join_splitting_hot_keys(pairs, texts.select("node", "text").toDF("leader", "leader_text"), ["leader"])
-    verified = led.join(texts, "node").where(text_function(are_similar, "boolean", "leader_text", "text"))
-    return verified.select("leader", "node").toDF("a", "b")
+    roles = texts.select("node", "text", F.inline("leaders"))
+    own_part, every_part = F.pmod(F.xxhash64("node"), F.col("parts")), F.sequence(F.lit(0), F.col("parts") - 1)
+    led = roles.where("node <> leader").select("leader", own_part.alias("part"), "node", "text")
+    leading = roles.where("node = leader").select("leader", F.explode(every_part), "text")
+    paired = led.join(leading.toDF("leader", "part", "leader_text"), ["leader", "part"])
+    verified = paired.where(text_function(are_similar, "boolean", "leader_text", "text"))
+    # Stored, so that the tasks that hold the texts need not also group the links.
+    return materialize(verified.select("leader", "node").toDF("a", "b"))
 
 
 def _without_loners(dealt: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
