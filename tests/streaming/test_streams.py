@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows
 from tests.support.frames import arrow_table, column
-from tests.support.plans import CRASH, crashing
+from tests.support.plans import CRASH, crashing, written_plans
 from wardledger.plans.loading.pulls import load_pull
 from wardledger.plans.reconciliation.compare import API_ONLY, DB_ONLY
 from wardledger.schemas import SCHEMAS
@@ -145,6 +145,28 @@ def test_a_handout_serves_a_visit_whichever_arrives_first(folder, stage):
     assert sorted(column(table.read())) == [3, 4]
 
 
+def test_new_and_listed_visits_are_matched_in_one_join_whatever_copies_and_nulls_arrive(folder, stage, as_if_large):
+    table = unserved_visits.unserved_visits_table(folder / "unserved")
+    job = partial(unserved_visits.start_unserved_visits, stage.feed("visits"), stage.feed("dispensings"), table)
+    # A week ends between these two.
+    sunday, monday = "2024-06-02 23:00", "2024-06-03 05:00"
+    incomplete = [(None, 3, sunday), (1, None, sunday), (1, 3, None)]
+
+    def deliver(run, visits, handouts):
+        stage.land("visits", "visit_id site_id patient_id event_ts visit_type", [(*row, "refill") for row in visits])
+        stage.land("dispensings", "site_id patient_id event_ts", handouts)
+        run(job)
+        return sorted(column(table.read()))
+
+    first_visits = [(1, 1, 1, sunday), *[(3, 1, 3, sunday)] * 9, *((n, *row) for n, row in enumerate(incomplete, 7))]
+    assert deliver(stage.run_twice, first_visits, []) == [1, 3]
+    assert deliver(stage.run, [], [(1, 2, monday), (1, 2, monday), *incomplete]) == [1, 3]
+    with written_plans() as plans:
+        assert deliver(stage.run, [(n, 1, n, sunday) for n in (1, 2, 3, 4)] * 9, [(1, 1, monday)]) == [3, 4]
+    assert sum(plan.count("Join type: LeftOuter") for plan in plans if "last_in_slot" in plan) == 1
+    assert not any("last_in_slot" in plan and "LeftAnti" in plan for plan in plans)
+
+
 def test_sessions_run_across_batches_and_an_overtaken_row_can_join_two(folder, stage):
     table = upload_sessions.upload_sessions_table(folder / "sessions")
     job = partial(upload_sessions.start_upload_sessions, stage.feed("visits"), table)

@@ -57,6 +57,10 @@ class RowLog:
         rows = self._scan(self._live(before), buckets)
         return rows if buckets is None else rows.where(in_buckets(self.bucket_by, buckets))
 
+    def read_newest(self, version: int) -> DataFrame:
+        """The rows of the version that was appended last, which is never folded."""
+        return self._scan([Part(version, 0, version)])
+
     def append(self, version: int, rows: DataFrame) -> None:
         """Store the log's columns of these rows as the next version, or as the newest one again."""
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]

@@ -51,15 +51,18 @@ def start_unserved_visits(
     is_visit, served = F.col("visit_id").isNotNull(), F.col("served")
 
     def match(batch: DataFrame, batch_number: int) -> None:
-        new_slots, new_visits = materialize(handout_slots(batch.where(~is_visit))), batch.where(is_visit)
-        handouts.append(batch_number, new_slots)
-        # A new visit may be served by any handout so far, a listed one only by a new handout.
-        slots = handouts.read(buckets=touched_buckets(new_visits, _week(_slot()), _week(_slot() + 1)))
-        their_slots = slots.join(new_visits.select(PATIENT_KEY).distinct(), PATIENT_KEY, "left_semi")
-        to_list = mark_served(new_visits, their_slots).where(~served).distinct()
-        weeks_served = touched_buckets(new_slots, _week(F.col("slot")), _week(F.col("slot") - 1))
-        to_withdraw = mark_served(table.read(batch_number, weeks_served), new_slots)
-        table.upsert(batch_number, to_list.unionByName(to_withdraw.where(served)), delete_where=served)
+        handouts.append(batch_number, handout_slots(batch.where(~is_visit)))
+        slots, candidates = handouts.read_newest(batch_number), batch.where(is_visit).withColumn("listed", F.lit(False))
+        if batch_number > 0:
+            # A new visit may be served by any handout so far, a listed one only by a new handout.
+            weeks_served = touched_buckets(slots, _week(F.col("slot")), _week(F.col("slot") - 1))
+            weeks_visited = touched_buckets(candidates, _week(_slot()), _week(_slot() + 1))
+            slots = slots.unionByName(_slots_near(handouts.read(batch_number, weeks_visited), candidates))
+            listed = materialize(table.read(batch_number, weeks_served))
+            candidates = candidates.unionByName(listed.withColumn("listed", F.lit(True)))
+        # The table changes where a new visit is unserved or a listed one is served.
+        changes = mark_served(candidates, slots).where(served == F.col("listed")).distinct()
+        table.upsert(batch_number, changes, delete_where=served)
 
     return for_each_batch(with_patient_key(both_feeds).where(F.col("event_ts").isNotNull()), match, checkpoint, trigger)
 
@@ -87,6 +90,12 @@ def mark_served(visits: DataFrame, slots: DataFrame) -> DataFrame:
     return paired.select(*visits.columns, F.coalesce(served, F.lit(False)).alias("served"))
 
 
+def _slots_near(slots: DataFrame, visits: DataFrame) -> DataFrame:
+    """The slots that could serve one of the visits: its patient's in its own slot and in the next."""
+    wanted = visits.select(*PATIENT_KEY, F.explode(F.array(_slot(), _slot() + 1)).alias("slot"))
+    return slots.join(wanted.distinct(), wanted.columns, "left_semi")
+
+
 def _slot() -> Column:
     return time_slot(F.col("event_ts"), SERVED_WITHIN_SECONDS)
 
